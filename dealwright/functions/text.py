@@ -13,7 +13,9 @@ SPACE_SEPARATORS = "".join(
 
 def trimmed(text: str) -> Column:
     """The text without Unicode space separators at either end."""
-    return F.expr(f"btrim({text}, {literal(SPACE_SEPARATORS)})")
+    # Trimming a set of characters costs five times a plain trim, which is enough for ASCII text.
+    is_ascii = f"length({text}) = octet_length({text})"
+    return F.expr(f"if({is_ascii}, trim({text}), btrim({text}, {literal(SPACE_SEPARATORS)}))")
 
 
 def name_key(name: str) -> Column:

@@ -62,8 +62,8 @@ def sales_cycle_model(deals: DataFrame, accounts: DataFrame, cutoff: date) -> Pr
     Cycles have a long tail, so the model works on their logarithm and is then shifted to the median,
     which minimises absolute error. The baseline is the product's mean.
     """
-    timed = deals.where("engage_date IS NOT NULL AND (NOT is_closed OR days_to_close >= 0)")
-    training, unseen = _split(timed, accounts, cutoff)
+    timed = "engage_date IS NOT NULL AND (deal_set = 'open' OR days_to_close >= 0)"
+    training, unseen = (part.where(timed) for part in _split(deals, accounts, cutoff))
     model = AdditiveModel.fit(training, "log1p(days_to_close)", _CYCLE_FACTORS, logistic=False)
     shift, mean_days = (
         model.predict(training, "log_days")
@@ -79,7 +79,7 @@ def sales_cycle_model(deals: DataFrame, accounts: DataFrame, cutoff: date) -> Pr
         )
     )
     means = training.groupBy("product").agg(*named(baseline="avg(days_to_close)"))
-    tested = join_null_safe(predicted.where("deal_set = 'test'"), means, ["product"], "left")
+    tested = predicted.where("deal_set = 'test'").join(means, "product", "left")
     return Predictions(
         predicted.selectExpr(
             "opportunity_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dealwright.functions.expressions import literal, named
 from dealwright.learning.outcomes import Predictions
 from dealwright.operators.accounts import product_baskets, shared_owners
+from dealwright.primitives.frames import spread_by
 from dealwright.sources.scratch import materialize
 
 # The matrix of common owners is inverted in memory, which is quick up to this many products.
@@ -37,10 +38,8 @@ def next_product_recommendations(
     Quality counts the offers that the account took up later; the baseline offers the products
     with the most buyers.
     """
-    purchases = deals.where("is_won").join(accounts, "account", "semi")
-    baskets = materialize(
-        product_baskets(purchases.where(f"close_date <= {literal(cutoff)}"), products)
-    )
+    purchases = deals.where(f"is_won AND close_date <= {literal(cutoff)}")
+    baskets = materialize(product_baskets(purchases, products).join(accounts, "account", "semi"))
 
     def place(score: str):
         best_first = Window.partitionBy("account").orderBy(F.desc(score), "product")
@@ -48,7 +47,7 @@ def next_product_recommendations(
 
     # An account has one candidate per product at most, and stays in one task throughout.
     ranked = materialize(
-        baskets.repartition(int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions")), "account")
+        spread_by(baskets, "account")
         .select("account", F.explode("basket").alias("owned"))
         .join(_weights(baskets, penalty), "owned")
         .groupBy("account", "product", "buyers")

@@ -1,14 +1,14 @@
 """Data checks. A check returns what offends it and passes if that is nothing."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, literals, named, quoted
-from dealwright.primitives.frames import union_all
+from dealwright.primitives.frames import constant_rows, union_all
 
 _WON_WITHOUT_VALUE = "is_won AND close_value <= 0"
 
@@ -47,84 +47,86 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """A check of a named relation that fails once for each row that meets ``fails_if``."""
-
-    relation: str
-    column: str
-    name: str
-    fails_if: str
+class Check:
+    """A declared check of one column of a named relation.
 
-
-@dataclass(frozen=True)
-class ValueCheck:
-    """A check of a named relation that fails once for each repeated, or unaccepted, value."""
+    The rows that meet ``suspect`` are counted per value of the column, and ``failures`` says how
+    many failures a value with ``n_records`` such rows makes.
+    """
 
     relation: str
     column: str
     name: str
-    accepted: Sequence[str] | None = None
+    suspect: str
+    failures: str = "n_records"
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        """The failing values with their row counts."""
-        if self.accepted is None:
-            return check_unique(rows, self.column)
-        return check_accepted_values(rows, self.column, self.accepted)
 
+def not_null(relation: str, column: str) -> Check:
+    """The column is always filled; every null row is a failure."""
+    return Check(relation, column, "not_null", f"{quoted(column)} IS NULL")
 
-Check = RowCheck | ValueCheck
 
+def unique(relation: str, column: str) -> Check:
+    """No value occurs twice; every repeated value is one failure."""
+    return Check(relation, column, "unique", f"{quoted(column)} IS NOT NULL", "int(n_records > 1)")
 
-def not_null(relation: str, column: str) -> RowCheck:
-    """Declare that a column is always filled."""
-    return RowCheck(relation, column, "not_null", f"{quoted(column)} IS NULL")
 
+def accepted_values(relation: str, column: str, values: Sequence[str]) -> Check:
+    """Only the listed values occur; every other value is one failure."""
+    unlisted = f"{quoted(column)} NOT IN ({literals(values)})"
+    return Check(relation, column, "accepted_values", unlisted, failures="1")
 
-def won_value_positive(relation: str) -> RowCheck:
-    """Declare that won deals have a value above zero."""
-    return RowCheck(relation, "close_value", "won_value_positive", _WON_WITHOUT_VALUE)
 
+def won_value_positive(relation: str) -> Check:
+    """Won deals have a value above zero; every other won deal is a failure."""
+    return Check(relation, "close_value", "won_value_positive", _WON_WITHOUT_VALUE)
 
-def unique(relation: str, column: str) -> ValueCheck:
-    """Declare that no value of a column occurs twice."""
-    return ValueCheck(relation, column, "unique")
 
+def failing_values(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The values that fail the checks, with their relation, column and number of rows."""
+    findings = _findings(relations, checks)
+    return findings.join(_numbered(findings.sparkSession, checks), "check_no").select(
+        "relation", "column_name", "value", "n_records"
+    )
 
-def accepted_values(relation: str, column: str, values: Sequence[str]) -> ValueCheck:
-    """Declare the values that a column may take."""
-    return ValueCheck(relation, column, "accepted_values", values)
+
+def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check, passed or not, with its number of failures."""
+    totals = _findings(relations, checks).groupBy("check_no").agg(*named(failures="sum(failures)"))
+    return (
+        _numbered(totals.sparkSession, checks)
+        .join(totals, "check_no", "left")
+        .fillna({"failures": 0})
+        .withColumn("passed", F.expr("failures = 0"))
+        .drop("check_no")
+    )
 
 
-def failing_values(relations: Mapping[str, DataFrame], checks: Iterable[ValueCheck]) -> DataFrame:
-    """The values that fail each of the checks, labelled with their relation and column."""
-    return union_all(
-        check.offenders(relations[check.relation]).selectExpr(
-            f"{literal(check.relation)} AS relation",
-            f"{literal(check.column)} AS column_name",
-            "string(value) AS value",
-            "n_records",
+def _findings(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The failing values of all checks, from one pass per relation and one shuffle."""
+    probes = defaultdict(list)
+    for number, check in enumerate(checks):
+        probes[check.relation].append(
+            f"if({check.suspect}, {number}, NULL),"
+            f" if({check.suspect}, string({quoted(check.column)}), NULL)"
         )
-        for check in checks
+    suspects = union_all(
+        relations[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (check_no, value)")
+        for name, pairs in probes.items()
+    )
+    failures = " ".join(f"WHEN {n} THEN {check.failures}" for n, check in enumerate(checks))
+    return (
+        suspects.where("check_no IS NOT NULL")
+        .groupBy("check_no", "value")
+        .agg(*named(n_records="count(*)"))
+        .withColumn("failures", F.expr(f"CASE check_no {failures} END"))
+        .where("failures > 0")
     )
 
 
-def quality_report(relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """One row per check with its number of failures. A relation's row checks share one pass."""
-    row_checks, counts = defaultdict(list), []
-    for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks[check.relation].append((check, f"count_if({check.fails_if})"))
-        else:
-            offenders = check.offenders(relations[check.relation])
-            counts.append(_count_failures(offenders, [(check, "count(*)")]))
-    counts += [_count_failures(relations[name], group) for name, group in row_checks.items()]
-    return union_all(counts).withColumn("passed", F.expr("failures = 0"))
-
-
-def _count_failures(rows: DataFrame, counts: Sequence[tuple[Check, str]]) -> DataFrame:
-    results = ", ".join(
-        f"struct({literal(check.relation)} AS relation, {literal(check.column)} AS column_name,"
-        f" {literal(check.name)} AS check_name, {count} AS failures)"
-        for check, count in counts
+def _numbered(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    return constant_rows(
+        spark,
+        [(n, check.relation, check.column, check.name) for n, check in enumerate(checks)],
+        "check_no int, relation string, column_name string, check_name string",
     )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")

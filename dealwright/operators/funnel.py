@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import measures
 from dealwright.functions.expressions import literals, named
 from dealwright.functions.numbers import percent, rounded_ratio
-from dealwright.primitives.frames import add_totals, join_null_safe
+from dealwright.primitives.frames import add_totals, join_null_safe, spread_by
 from dealwright.sources.scratch import materialize
 
 FUNNEL_KEYS = ("engage_cohort_month", "account_size_tier", "product_series", "regional_office")
@@ -119,7 +119,7 @@ def funnel_cube(transitions: DataFrame) -> DataFrame:
     # An account has at most one row per funnel cell, however many deals it has. With those rows in
     # one task, their sixteen copies are deduplicated on the spot instead of being shuffled.
     cells = per_account.where("account IS NOT NULL").select(*FUNNEL_KEYS, "account")
-    accounts = _at_every_level(cells.repartition("account")).distinct().groupBy(*keys).count()
+    accounts = _at_every_level(spread_by(cells, "account")).distinct().groupBy(*keys).count()
     return join_null_safe(funnel_report(totals, keys), accounts, keys, "left").selectExpr(
         *keys, *_CUBE_MEASURES, "coalesce(count, 0) AS distinct_accounts"
     )

@@ -48,12 +48,12 @@ def judge_dimension(clean: DataFrame, key: str) -> DataFrame:
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    """The accepted rows, once each, in their original columns."""
-    return judged.where(f"verdict = {literal(ACCEPTED)}").drop("copies", "verdict")
+    """The accepted rows; no key occurs twice among them."""
+    return judged.where(f"verdict = {literal(ACCEPTED)}")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """All other rows, with their copies and verdicts."""
+    """All other rows."""
     return judged.where(f"verdict != {literal(ACCEPTED)}")
 
 

@@ -1,21 +1,20 @@
-"""Repeatable sampling. Chance comes from seeded hashes, so retries and row order change nothing."""
+"""Repeatable sampling. Chance is seeded by the data, so retries and row order change nothing."""
 
 import math
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.functions.expressions import banded, named
+from dealwright.functions.expressions import named
 from dealwright.operators.reps import REP_KEYS
-from dealwright.primitives.frames import join_null_safe, only_unrepeated
+from dealwright.primitives.frames import join_null_safe, only_unrepeated, spread_by
 from dealwright.primitives.groups import Groups
 from dealwright.sources.scratch import materialize
 
-# A rep's wins are resampled in lots of about this many, so that many tasks can share a busy rep.
-_WINS_PER_LOT = 2_000
-
-_UNIFORM_BITS = 32
+# A rep's deal values are resampled in lots of about this many, so that tasks can share a busy rep.
+_VALUES_PER_LOT = 2_000
 
 
 def audit_sample(enriched: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -44,71 +43,59 @@ def rep_rank_intervals(enriched: DataFrame, resamples: int = 200, seed: int = 0)
     This is the Poisson bootstrap: a resample counts every win a random number of times with mean 1,
     which each task can decide alone.
     """
-    deals = materialize(
-        enriched.groupBy(
-            *REP_KEYS, *named(cents="if(is_won, bigint(close_value * 100), 0)")
-        ).agg(*named(copies="count(*)"))
-    )
+    # Deals that were not won count as 0, which keeps reps without a win in the ranking.
+    won_cents = named(cents="if(is_won, bigint(close_value * 100), 0)")
+    values = materialize(enriched.groupBy(*REP_KEYS, *won_cents).agg(*named(deals="count(*)")))
     reps = materialize(
-        deals.groupBy(*REP_KEYS)
+        values.groupBy(*REP_KEYS)
         .agg(
             *named(
-                total_revenue="double(sum(CAST(cents AS DECIMAL(14, 0)) * copies) * 0.01)",
-                lots=f"sum(if(cents = 0, 0, copies)) DIV {_WINS_PER_LOT} + 1",
+                total_revenue="double(sum(CAST(cents AS DECIMAL(12, 0)) * deals) * 0.01)",
+                lots=f"count(*) DIV {_VALUES_PER_LOT} + 1",
             )
         )
         .withColumn("rep", F.monotonically_increasing_id())
     )
-    revenues = materialize(_resampled_revenues(deals, reps, resamples, seed))
-    ranks = Groups.of(revenues, "regional_office", "resample").rank(revenues, rank="revenue")
-    intervals = ranks.groupBy("rep").agg(*named(ranks="sort_array(collect_list(rank))"))
+    offices = Groups.of(reps, "regional_office")
+    revenues = _resampled_revenues(join_null_safe(values, reps, REP_KEYS), resamples, seed)
+    ranks = offices.split_by(revenues, "resample").rank(revenues, rank="revenue")
     tail = math.ceil(resamples / 20)
-    return (
-        Groups.of(reps, "regional_office")
-        .rank(reps, rank_in_region="total_revenue")
-        .join(intervals, "rep")
+    intervals = (
+        ranks.groupBy("rep")
+        .agg(*named(ranks="sort_array(collect_list(rank))"))
         .selectExpr(
-            *REP_KEYS,
-            "total_revenue",
-            "rank_in_region",
+            "rep",
             f"element_at(ranks, {tail}) AS best_rank",
             f"element_at(ranks, -{tail}) AS worst_rank",
         )
     )
+    return (
+        offices.rank(reps, rank_in_region="total_revenue")
+        .join(intervals, "rep")
+        .drop("rep", "lots")
+    )
 
 
-def _resampled_revenues(deals: DataFrame, reps: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Revenue in cents per rep and resample, from a tally of each rep's deal values."""
-    partitions = int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # One row without value stands for all such deals and keeps reps without wins in the ranking.
-    runs = (
-        join_null_safe(deals, reps, REP_KEYS)
-        .withColumn("copies", F.expr("if(cents = 0, 1, copies)"))
-        .selectExpr(
-            "rep",
-            "regional_office",
-            "lots",
-            "cents",
-            "copies",
-            f"xxhash64({seed}, to_json(struct({', '.join(REP_KEYS)})), cents) AS luck",
-            f"explode(sequence(1, copies, {_WINS_PER_LOT})) AS first_copy",
+def _resampled_revenues(values: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Revenue in cents per rep and resample, from the number of each rep's deals at each value."""
+
+    # Drawing in NumPy is far cheaper than making a Spark row per deal and resample.
+    @F.pandas_udf("array<bigint>")
+    def resample(seeds: pd.Series, cents: pd.Series, deals: pd.Series) -> pd.Series:
+        return pd.Series(
+            np.random.default_rng(lot_seed).poisson(counts, (resamples, len(counts))) @ amounts
+            for lot_seed, amounts, counts in zip(seeds, cents, deals, strict=True)
         )
-        .repartition(partitions, "rep", F.expr("pmod(xxhash64(luck, first_copy), lots)"))
+
+    lot = f"xxhash64({seed}, to_json(struct({', '.join(REP_KEYS)})), pmod(xxhash64(cents), lots))"
+    lots = (
+        spread_by(values.withColumn("lot", F.expr(f"shiftrightunsigned({lot}, 1)")), "lot")
+        .groupBy("rep", "regional_office", "lot")
+        .agg(*named(content="sort_array(collect_list(struct(cents, deals)))"))
     )
-    last_copy = f"least(copies, first_copy + {_WINS_PER_LOT - 1})"
-    uniform = f"shiftrightunsigned(xxhash64(luck, copy, resample), {64 - _UNIFORM_BITS})"
+    totals = F.posexplode(resample("lot", "content.cents", "content.deals"))
     return (
-        runs.withColumn("copy", F.expr(f"explode(sequence(first_copy, {last_copy}))"))
-        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
-        .withColumn("uniform", F.expr(uniform))
-        .withColumn("times", _poisson("uniform"))
+        lots.select("rep", "regional_office", totals.alias("resample", "revenue"))
         .groupBy("rep", "regional_office", "resample")
-        .agg(*named(revenue="sum(cents * times)"))
+        .agg(*named(revenue="sum(revenue)"))
     )
-
-
-def _poisson(uniform: str) -> Column:
-    """A Poisson count with mean 1 from a uniform whole number. 13 is rarer than it can resolve."""
-    chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(13))
-    bounds = {int(chance * 2**_UNIFORM_BITS): times for times, chance in enumerate(chances)}
-    return banded(uniform, bounds, 13)

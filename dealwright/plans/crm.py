@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.operators import cleaning
 from dealwright.operators.enrichment import Dimensions, stage_transitions
+from dealwright.primitives.frames import fits_broadcast
 from dealwright.settings import EXPORT_DATE
 from dealwright.sources.scratch import materialize
 from dealwright.sources.tables import read_table
@@ -43,7 +44,13 @@ class Crm:
         return stage_transitions(self.enriched)
 
     def joined_once(self) -> "Crm":
-        """The same relations with the joins computed now, for jobs that read them many times."""
+        """The same relations, for jobs that read the enriched deals many times.
+
+        Joins that shuffle the deals are computed now. Broadcast joins cost less to repeat than
+        their result does to store, so if all three are, nothing changes.
+        """
+        if all(map(fits_broadcast, self.dimensions.by_key().values())):
+            return self
         return replace(self, enriched=materialize(self.enriched))
 
     def views(self) -> dict[str, DataFrame]:

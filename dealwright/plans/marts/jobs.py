@@ -74,8 +74,8 @@ def publish_checked_marts(
 ) -> DataFrame:
     """Build the marts from trusted rows only and publish them only if every check passes.
 
-    Rejected rows are stored first, as ``quarantined_<table>``. If a check fails, the job raises
-    :class:`ChecksFailed` and the earlier marts stay in use.
+    The inputs are first split into ``trusted_<table>`` and ``quarantined_<table>``. If a check
+    fails, the job raises :class:`ChecksFailed` and the earlier marts stay in use.
     """
     warehouse = Warehouse(spark, output_dir)
     trusted = _quarantine_inputs(spark, data_dir, warehouse)
@@ -94,7 +94,7 @@ def publish_checked_marts(
 def _quarantine_inputs(
     spark: SparkSession, data_dir: str, warehouse: Warehouse
 ) -> dict[str, DataFrame]:
-    """Store each input's rejected rows and return its accepted ones."""
+    """Store each input's accepted and rejected rows apart, and return the accepted ones."""
     raw_deals = read_table(spark, data_dir, "opportunities")
     dimensions = read_dimensions(spark, data_dir)
     judged = in_parallel(
@@ -106,10 +106,12 @@ def _quarantine_inputs(
             "products": partial(quarantine.judge_dimension, dimensions.products, "product"),
         },
     )
-    warehouse.commit(
-        {f"quarantined_{name}": Replace(quarantine.rejected(rows)) for name, rows in judged.items()}
-    )
-    return {name: quarantine.accepted(rows) for name, rows in judged.items()}
+    changes = {}
+    for name, rows in judged.items():
+        changes[f"trusted_{name}"] = Replace(quarantine.accepted(rows))
+        changes[f"quarantined_{name}"] = Replace(quarantine.rejected(rows))
+    warehouse.commit(changes)
+    return {name: warehouse.read(f"trusted_{name}").drop("copies", "verdict") for name in judged}
 
 
 def _store_mart(name: str, crm: Crm, output_dir: str | None) -> DataFrame:

@@ -54,7 +54,7 @@ def quarantine_bad_deals(
     warehouse = Warehouse(spark, output_dir)
     warehouse.commit(
         {
-            "trusted_deals": Replace(judged.where(judged.verdict == quarantine.ACCEPTED)),
+            "trusted_deals": Replace(quarantine.accepted(judged)),
             "quarantined_deals": Replace(quarantine.rejected(judged)),
         }
     )

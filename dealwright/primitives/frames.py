@@ -36,6 +36,25 @@ def constant_rows(
     return spark.sql(f"SELECT {columns} FROM VALUES {values}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys over all tasks, ahead of a step that does much work per row.
+
+    Adaptive execution goes by bytes and would otherwise merge the small partitions.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the input files, would broadcast the rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

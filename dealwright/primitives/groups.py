@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literals, named
-from dealwright.primitives.frames import join_null_safe
+from dealwright.primitives.frames import join_null_safe, shuffle_partitions
 from dealwright.sources.scratch import materialize
 
 # A group is crowded if it is above both this floor and one shuffle partition's fair share of the
@@ -90,12 +90,11 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Find crowded groups by counting rows in a fixed number of hash buckets."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {partitions * _BUCKETS_PER_PARTITION})"
         sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
         fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) // partitions)
-        limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
         crowded = sorted(number for number, size in sizes.items() if size > limit)
         return cls(keys, f"{bucket} IN ({literals(crowded)})" if crowded else None)
 
