@@ -57,12 +57,11 @@ def _standardised_points(accounts: DataFrame) -> DataFrame:
     spreads = points.selectExpr(
         *(f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in _AXES)
     ).first()
-    return points.withColumns(
-        {
-            axis: F.expr(f"({axis} - {literal(spread[0])}) / {literal(spread[1])}" if spread else "0D")
-            for axis, spread in zip(_AXES, spreads, strict=True)
-        }
-    )
+    scaled = {
+        axis: f"({axis} - {literal(spread[0])}) / {literal(spread[1])}" if spread else "0D"
+        for axis, spread in zip(_AXES, spreads, strict=True)
+    }
+    return points.select("account", "account_size_tier", *named(**scaled))
 
 
 def _summarise(points: DataFrame, cluster: str, earlier: str) -> tuple[dict[int, tuple], float]:

@@ -59,8 +59,8 @@ def win_probability_model(deals: DataFrame, accounts: DataFrame, cutoff: date) -
 def sales_cycle_model(deals: DataFrame, accounts: DataFrame, cutoff: date) -> Predictions:
     """Days to close and an expected close date for each dated deal open or closed after the cutoff.
 
-    Cycles have a long tail, so the model works on their logarithm and is then shifted to the median,
-    which minimises absolute error. The baseline is the product's mean.
+    Cycles have a long tail, so the model works on their logarithm and is then shifted to the
+    median, which minimises absolute error. The baseline is the product's mean.
     """
     timed = "engage_date IS NOT NULL AND (deal_set = 'open' OR days_to_close >= 0)"
     training, unseen = (part.where(timed) for part in _split(deals, accounts, cutoff))

@@ -9,7 +9,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, named
@@ -41,7 +41,7 @@ def next_product_recommendations(
     purchases = deals.where(f"is_won AND close_date <= {literal(cutoff)}")
     baskets = materialize(product_baskets(purchases, products).join(accounts, "account", "semi"))
 
-    def place(score: str):
+    def place(score: str) -> Column:
         best_first = Window.partitionBy("account").orderBy(F.desc(score), "product")
         return F.row_number().over(best_first)
 

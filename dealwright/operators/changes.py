@@ -5,30 +5,22 @@ records that pair with each row and keeps deleted deals as markers, so that an o
 recognised however late or often it arrives.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import named
 from dealwright.operators.cleaning import clean_opportunities
 from dealwright.primitives.frames import latest_per_key
 from dealwright.sources.schemas import DEAL_COLUMNS
-from dealwright.sources.scratch import materialize
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
-
-@dataclass(frozen=True)
-class DealChanges:
-    """The effect of one batch: the versioned rows that it brings and those that they supersede."""
-
-    arriving: DataFrame
-    superseded: DataFrame
+_IS_DELETE = "change_type = 'delete' AS is_delete"
 
 
 def clean_updates(updates: DataFrame) -> DataFrame:
     """Updates that name a deal, as clean deals with their order columns and ``is_delete``."""
-    flagged = updates.selectExpr("*", "change_type = 'delete' AS is_delete")
+    flagged = updates.selectExpr("*", _IS_DELETE)
     return clean_opportunities(flagged, carry=["update_id", "updated_at", "is_delete"])
 
 
@@ -47,25 +39,21 @@ def live_deals(versioned: DataFrame) -> DataFrame:
     return versioned.where("NOT is_delete").selectExpr(*DEAL_COLUMNS, "update_id AS last_update_id")
 
 
-def deal_changes(versioned: DataFrame, updates: DataFrame) -> DealChanges:
-    """What a batch of updates changes in a versioned table, which is scanned once."""
-    deciding = materialize(
-        latest_per_key(
-            updates.where("opportunity_id IS NOT NULL").selectExpr(
-                *DEAL_COLUMNS, *UPDATE_ORDER, "change_type = 'delete' AS is_delete"
-            ),
-            ["opportunity_id"],
-            UPDATE_ORDER,
-        )
+def deciding_updates(updates: DataFrame) -> DataFrame:
+    """The deciding one among the raw updates of each deal, as a versioned row."""
+    versioned = updates.where("opportunity_id IS NOT NULL").selectExpr(
+        *DEAL_COLUMNS, *UPDATE_ORDER, _IS_DELETE
     )
+    return latest_per_key(versioned, ["opportunity_id"], UPDATE_ORDER)
+
+
+def newer_than(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The offered versioned rows for which no held row is of the same or a later update."""
     version = f"struct({', '.join(UPDATE_ORDER)})"
-    offered = deciding.select("opportunity_id", *named(offered=version))
-    held = materialize(
-        versioned.join(offered, "opportunity_id").selectExpr(
-            *versioned.columns, f"update_id IS NULL OR {version} < offered AS outdated"
-        )
+    # Exported rows never stand in the way, and this filter lets the scan skip their files.
+    rivals = held.where("update_id IS NOT NULL").select(
+        *named(held_id="opportunity_id", held_version=version)
     )
-    return DealChanges(
-        arriving=deciding.join(held.where("NOT outdated"), "opportunity_id", "anti"),
-        superseded=held.where("outdated").drop("outdated"),
+    return offered.join(
+        rivals, F.expr(f"opportunity_id = held_id AND {version} <= held_version"), "anti"
     )

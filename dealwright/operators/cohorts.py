@@ -44,7 +44,7 @@ def attach_rep_tenure(enriched: DataFrame, tenure: DataFrame) -> DataFrame:
 
 
 def cohort_metrics(tenured: DataFrame) -> DataFrame:
-    """Each cohort's results, and its closure rate, which says if it is mature enough to judge."""
+    """Each cohort's results, and its closure rate, which says how final those results are."""
     totals = tenured.groupBy(*COHORT_KEYS).agg(
         *named(
             total_deals=measures.DEALS,

@@ -11,7 +11,7 @@ from dealwright.sources.scratch import materialize
 LINE_KEYS = ("line_id", "file_name", "line_no")
 LOADED = "loaded"
 
-_TYPED_FIELDS = {"engage_date": strict_date, "close_date": strict_date, "close_value": strict_double}
+_PARSERS = {"engage_date": strict_date, "close_date": strict_date, "close_value": strict_double}
 
 
 def parse_deal_lines(lines: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_deal_lines(lines: DataFrame) -> DataFrame:
         .distinct()
     )
     text = {name: f"get(fields, {position})" for position, name in enumerate(DEAL_COLUMNS)}
-    unfit = " OR ".join(f"({text[name]} IS NOT NULL AND {name} IS NULL)" for name in _TYPED_FIELDS)
+    unfit = " OR ".join(f"({text[name]} IS NOT NULL AND {name} IS NULL)" for name in _PARSERS)
     status = f"""
         CASE WHEN sound_header IS NULL THEN 'bad_header'
              WHEN array_size(fields) IS DISTINCT FROM {len(DEAL_COLUMNS)} THEN 'bad_shape'
@@ -37,7 +37,7 @@ def parse_deal_lines(lines: DataFrame) -> DataFrame:
         lines.where("line_no > 1")
         .join(sound_files, "file_name", "left")
         .withColumn("fields", split_fields("line_text"))
-        .withColumns({name: _TYPED_FIELDS.get(name, F.expr)(text[name]) for name in DEAL_COLUMNS})
+        .withColumns({name: _PARSERS.get(name, F.expr)(text[name]) for name in DEAL_COLUMNS})
         .withColumn("status", F.expr(status))
         .selectExpr(
             *LINE_KEYS,

@@ -42,7 +42,7 @@ def deal_survival_curve(enriched: DataFrame) -> DataFrame:
     losing competes with winning.
     """
     series = Window.partitionBy("product_series")
-    youngest_first = series.orderBy("age_days")
+    so_far = series.orderBy("age_days")
     return (
         enriched.withColumn("age_days", F.expr("if(is_closed, days_to_close, open_deal_age_days)"))
         .where("age_days >= 0")
@@ -50,9 +50,9 @@ def deal_survival_curve(enriched: DataFrame) -> DataFrame:
         .agg(*named(at_risk=measures.DEALS, won=measures.WON_DEALS, lost=measures.LOST_DEALS))
         .withColumn("at_risk", F.sum("at_risk").over(series.orderBy(F.desc("age_days"))))
         .where("won + lost > 0")
-        .withColumn("still_open", F.product(F.expr("1 - (won + lost) / at_risk")).over(youngest_first))
-        .withColumn("open_before", F.lag("still_open", default=1.0).over(youngest_first))
-        .withColumn("won_by_now", F.expr("sum(open_before * won / at_risk)").over(youngest_first))
+        .withColumn("still_open", F.product(F.expr("1 - (won + lost) / at_risk")).over(so_far))
+        .withColumn("open_before", F.lag("still_open", default=1.0).over(so_far))
+        .withColumn("won_by_now", F.expr("sum(open_before * won / at_risk)").over(so_far))
         .withColumn("won_by_now", F.expr("least(won_by_now, 1)"))
         .drop("open_before")
     )

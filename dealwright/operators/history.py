@@ -6,7 +6,7 @@ pass to remove it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions import dates, measures, rules
@@ -109,7 +109,7 @@ def stage_win_probability(updates: DataFrame) -> DataFrame:
     """
     product = Window.partitionBy("product")
 
-    def of_other_stage(share: str):
+    def of_other_stage(share: str) -> Column:
         prospecting, engaging = (
             F.expr(f"max(if(from_stage = '{stage}', {share}, 0))").over(product)
             for stage in ("Prospecting", "Engaging")
@@ -226,14 +226,14 @@ def open_value_waterfall(
             month=dates.month_number("day"),
             version=f"struct({', '.join(UPDATE_ORDER)})",
             state=_state(
-                "CASE WHEN is_delete THEN 'deleted' WHEN is_won THEN 'won'"
+                "CASE WHEN is_delete THEN 'absent' WHEN is_won THEN 'won'"
                 " WHEN is_closed THEN 'lost' ELSE 'open' END",
                 "if(is_delete OR is_closed, 0, close_value)",
             ),
         ),
     )
     in_export = _state(
-        "CASE bool_and(is_closed) WHEN false THEN 'open' WHEN true THEN 'closed' ELSE 'deleted' END",
+        "CASE bool_and(is_closed) WHEN false THEN 'open' WHEN true THEN 'closed' ELSE 'absent' END",
         f"coalesce({measures.OPEN_VALUE}, 0)",
     )
     books = (
@@ -251,8 +251,9 @@ def open_value_waterfall(
     )
     steps = ", ".join(f"{month}, at_{month}, at_{month + 1}" for month in borders[:-1])
     movement = """
-        CASE WHEN before.status = 'deleted' THEN 'created'
+        CASE WHEN before.status = 'absent' THEN 'created'
              WHEN before.status != 'open' THEN 'reopened'
+             WHEN after.status = 'absent' THEN 'deleted'
              WHEN after.status != 'open' THEN after.status
              WHEN after.value > before.value THEN 'increased'
              WHEN after.value < before.value THEN 'decreased'
@@ -273,5 +274,5 @@ def open_value_waterfall(
 
 
 def _state(status: str, open_value: str) -> str:
-    """A deal's standing in the book. One that is not in it, for whatever reason, is 'deleted'."""
+    """A deal's standing in the book at one moment."""
     return f"struct({status} AS status, CAST({open_value} AS DECIMAL(22, 2)) AS value)"

@@ -21,7 +21,7 @@ _DEAL_FAULTS = {
 }
 
 
-def judge_deals(raw: DataFrame, require_owner: bool = False) -> DataFrame:
+def screen_deals(raw: DataFrame, require_owner: bool = False) -> DataFrame:
     """Each distinct raw deal, unchanged, with its number of ``copies`` and a ``verdict``.
 
     With ``require_owner``, a deal that is sound but has no rep is rejected as ``no_owner``.
@@ -35,7 +35,7 @@ def judge_deals(raw: DataFrame, require_owner: bool = False) -> DataFrame:
     )
 
 
-def judge_dimension(clean: DataFrame, key: str) -> DataFrame:
+def screen_dimension(clean: DataFrame, key: str) -> DataFrame:
     """Each distinct dimension row with ``copies`` and a ``verdict``.
 
     A name with several different rows is rejected outright, since nothing says which one is right.
@@ -47,14 +47,14 @@ def judge_dimension(clean: DataFrame, key: str) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The accepted rows; no key occurs twice among them."""
-    return judged.where(f"verdict = {literal(ACCEPTED)}")
+    return screened.where(f"verdict = {literal(ACCEPTED)}")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """All other rows."""
-    return judged.where(f"verdict != {literal(ACCEPTED)}")
+    return screened.where(f"verdict != {literal(ACCEPTED)}")
 
 
 def _distinct_rows(rows: DataFrame, key: str) -> DataFrame:

@@ -58,15 +58,13 @@ def reconcile_marts(
     must equal ``enriched`` and the rep mart, and the other marts must lack just ``undated``.
     """
     # Cleaning drops deals without an id, so they get a blank one in order to be counted.
-    deals = clean_opportunities(
-        raw.withColumn("has_id", F.expr("opportunity_id IS NOT NULL")).fillna({"opportunity_id": ""}),
-        carry=["has_id"],
-    ).withColumn("copies", F.expr("1L"))
+    flagged = raw.selectExpr("*", "opportunity_id IS NOT NULL AS has_id", "1L AS copies")
+    deals = clean_opportunities(flagged.fillna({"opportunity_id": ""}), carry=["has_id", "copies"])
     repeated = materialize(_listings(dimensions).where("matches > 1"))
     for key in dimensions:
-        matches = repeated.where(f"dimension = {literal(key)}").selectExpr(f"name AS {key}", "matches")
+        names = repeated.where(f"dimension = {literal(key)}")
         deals = (
-            deals.join(matches, key, "left")
+            deals.join(names.selectExpr(f"name AS {key}", "matches"), key, "left")
             .withColumn("copies", F.expr("copies * coalesce(matches, 1)"))
             .drop("matches")
         )

@@ -123,13 +123,13 @@ def adjust_for_territory(stats: DataFrame) -> DataFrame:
 
 
 def _territory_adjusted_revenue() -> Column:
-    # Exact while the products fit 38 digits, which decides ties; in doubles beyond that.
+    # Exact, which decides ties, while the products and the quotient fit; in doubles beyond that.
     numerator = "revenue * office_territories * nullif(firm.territory, 0)"
     denominator = "office_territory * firm.territories"
-    fits = F.expr(f"abs(1D * {numerator}) < 1e30 AND abs(1D * {denominator}) < 1e30")
-    return F.when(fits, rounded_ratio(numerator, denominator, 2)).otherwise(
-        F.round(ratio(f"1D * {numerator}", f"1D * {denominator}"), 2)
-    )
+    above, below = f"1D * {numerator}", f"1D * {denominator}"
+    fits = F.expr(f"abs({above}) < least(1e30, abs({below}) * 1e16) AND abs({below}) < 1e30")
+    exactly = rounded_ratio(numerator, denominator, 2)
+    return F.when(fits, exactly).otherwise(F.round(ratio(above, below), 2))
 
 
 def rep_index_adjusted_revenue(reps: DataFrame) -> DataFrame:

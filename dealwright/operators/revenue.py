@@ -27,7 +27,8 @@ def monthly_bookings(enriched: DataFrame) -> DataFrame:
     year = Window.partitionBy(*keys, F.expr("month DIV 12")).orderBy("month")
     return (
         fill_gaps(monthly, keys, "month", start=str(first), through=str(last))
-        .withColumns({"ytd": F.sum("revenue").over(year), "prior": F.lag("revenue", 12).over(series)})
+        .withColumn("prior", F.lag("revenue", 12).over(series))
+        .withColumn("ytd", F.sum("revenue").over(year))
         .select(
             *keys,
             *named(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,7 +107,9 @@ def top_deals_per_rep(
         .withColumn("priority", F.row_number().over(worklist))
         .where(f"priority <= {size}")
         .withColumn("deal_tier", scores.deal_tier(rules=rules))
-        .select("sales_agent", "priority", "opportunity_id", "deal_score", "deal_tier", "is_stalled")
+        .select(
+            "sales_agent", "priority", "opportunity_id", "deal_score", "deal_tier", "is_stalled"
+        )
     )
 
 
@@ -174,29 +177,23 @@ def score_backtest(
     )
 
 
-def score_weight_sensitivity(
-    scored: DataFrame, step: int = 5, rules: ScoringRules = DEFAULT_RULES
-) -> DataFrame:
-    """Tier counts under every weighting in positive multiples of ``step`` that adds up to 100.
+def score_weight_sensitivity(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Tier counts under every weighting in positive multiples of 5 that adds up to 100.
 
     Deals are first reduced to their distinct components, of which the rules allow a few thousand,
     so trying the weightings costs the same for any number of deals.
     """
-    if step < 1 or step > 25 or 100 % step:
-        raise ValueError("step must divide 100 into at least four parts")
     profiles = scored.groupBy(*COMPONENTS, "deal_tier").agg(*named(deals="count(*)"))
     # A profile without deals keeps every weighting in the report when no deal is open.
     blank = scored.sparkSession.range(1).select(*named(deals="0L"))
-
-    def choices(spent: str, still_to_choose: int):
-        return F.expr(f"explode(sequence({step}, {100 - step * still_to_choose} - {spent}, {step}))")
-
+    weightings = ", ".join(
+        f"({literals(weights)}, {100 - sum(weights)})"
+        for weights in product(range(5, 100, 5), repeat=len(_WEIGHTS) - 1)
+        if sum(weights) < 100
+    )
     return (
         profiles.unionByName(blank, allowMissingColumns=True)
-        .withColumn("stage_weight", choices("0", 3))
-        .withColumn("recency_weight", choices("stage_weight", 2))
-        .withColumn("account_weight", choices("(stage_weight + recency_weight)", 1))
-        .withColumn("history_weight", F.expr("100 - stage_weight - recency_weight - account_weight"))
+        .selectExpr("*", f"inline(array({weightings})) AS ({', '.join(_WEIGHTS)})")
         .withColumn("new_score", scores.composite_score(_WEIGHTS))
         .withColumn("new_tier", scores.deal_tier("new_score", rules))
         .groupBy(*_WEIGHTS)

@@ -16,9 +16,10 @@ def win_rates(relation: DataFrame, *segments: str | Column) -> DataFrame:
     ``relation`` is anything with ``is_closed`` and ``is_won``. A segment is a column name, a SQL
     expression or a Column, and keeps its name. Null is a segment value like any other.
     """
+    keys = [F.expr(segment) if isinstance(segment, str) else segment for segment in segments]
     return (
         relation.where("is_closed")
-        .groupBy(*(F.expr(segment) if isinstance(segment, str) else segment for segment in segments))
+        .groupBy(*keys)
         .agg(*named(total_closed=measures.DEALS, won=measures.WON_DEALS))
         .withColumn("win_rate_pct", percent("won", "total_closed"))
     )

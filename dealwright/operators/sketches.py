@@ -15,12 +15,13 @@ def approx_active_accounts(enriched: DataFrame, sketch_bits: int = 14) -> DataFr
     the standard error is 0.8 percent.
     """
     keys = ("regional_office", "product_series")
+    # The sketch would skip an empty name, but not its hash.
+    sketch = f"hll_sketch_agg(xxhash64(account), {sketch_bits})"
     year = Window.partitionBy(*keys).orderBy("month").rangeBetween(-11, 0)
     return (
         enriched.where("account IS NOT NULL AND engage_date IS NOT NULL")
         .groupBy(*keys, *named(month=dates.month_number("engage_date")))
-        # The sketch would skip an empty name, but not its hash.
-        .agg(*named(deals=measures.DEALS, sketch=f"hll_sketch_agg(xxhash64(account), {sketch_bits})"))
+        .agg(*named(deals=measures.DEALS, sketch=sketch))
         .select(
             *keys,
             *named(

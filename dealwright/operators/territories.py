@@ -44,5 +44,5 @@ def rebalance_territories(deals: DataFrame, teams: DataFrame, accounts: DataFram
         picks.join(office_sizes, "regional_office")
         .withColumn("seat", F.expr(seat))
         .join(seats, ["regional_office", "seat"])
-        .selectExpr("account", "regional_office", "account_revenue", "sales_agent AS assigned_agent")
+        .selectExpr(*homed.columns, "sales_agent AS assigned_agent")
     )

@@ -1,7 +1,8 @@
 -- Every win is held against each quarter from its account's first win up to the export.
 -- Uses: clean_opportunities
 WITH win AS (
-    SELECT account, close_value, close_date, min(close_date) OVER (PARTITION BY account) AS first_win
+    SELECT account, close_value, close_date,
+           min(close_date) OVER (PARTITION BY account) AS first_win
     FROM clean_opportunities
     WHERE is_won AND account IS NOT NULL AND close_date <= DATE '2025-06-30'
 )

@@ -22,8 +22,8 @@ WITH keyed AS (
 )
 SELECT account, listed, similar_account, (a != b)::INT AS edits
 FROM (
-    SELECT *, ifnull(list_position([a[i] = b[i] FOR i IN range(1, shorter + 1)], false), shorter + 1)
-                  AS spot
+    SELECT *, ifnull(list_position([a[i] = b[i] FOR i IN range(1, shorter + 1)], false),
+                     shorter + 1) AS spot
     FROM pair
 )
 WHERE substr(a, spot + (length(a) >= length(b))::INT)

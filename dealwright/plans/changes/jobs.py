@@ -10,8 +10,8 @@ from dealwright.operators.funnel import FUNNEL_SUMS
 from dealwright.plans.crm import read_deals, read_dimensions
 from dealwright.settings import EXPORT_DATE
 from dealwright.sources.tables import read_table
-from dealwright.sources.warehouse import Replace, Warehouse
-from dealwright.streaming import deals, totals
+from dealwright.sources.warehouse import Warehouse
+from dealwright.streaming import merging
 from dealwright.streaming.backfill import run_in_batches
 
 FEED_START = EXPORT_DATE + timedelta(days=1)
@@ -25,11 +25,8 @@ def merge_opportunity_updates(
     The first run stores the export as ``deals``; later runs merge only what has arrived since.
     """
     warehouse = Warehouse(spark, output_dir)
-    if "deals" not in warehouse:
-        export = read_table(spark, data_dir, "opportunities")
-        warehouse.commit({"deals": Replace(changes.versioned_export(export))})
-    feed = read_table(spark, data_dir, "opportunity_updates")
-    run_in_batches(feed, warehouse, deals.merge_updates, batch_days)
+    merging.start_from_export(warehouse, read_table(spark, data_dir, "opportunities"))
+    run_in_batches(_feed(spark, data_dir), warehouse, merging.merge_updates, batch_days)
     return changes.live_deals(warehouse.read("deals"))
 
 
@@ -40,17 +37,12 @@ def incremental_funnel_refresh(
 
     The first run stores the export and its funnel. The dimensions must stay as they were then.
     """
-    warehouse, dimensions = Warehouse(spark, output_dir), read_dimensions(spark, data_dir)
-    if "deals" not in warehouse:
-        export = read_table(spark, data_dir, "opportunities")
-        funnel = totals.with_funnel_report(totals.funnel_totals_of(export, dimensions))
-        warehouse.commit(
-            {"deals": Replace(changes.versioned_export(export)), "funnel_analysis": Replace(funnel)}
-        )
-    feed = read_table(spark, data_dir, "opportunity_updates")
-    step = partial(totals.refresh_funnel, dimensions=dimensions)
-    run_in_batches(feed, warehouse, step, batch_days)
-    return warehouse.read("funnel_analysis").drop(*FUNNEL_SUMS)
+    warehouse = Warehouse(spark, output_dir)
+    mart = merging.funnel_mart(read_dimensions(spark, data_dir))
+    merging.start_from_export(warehouse, read_table(spark, data_dir, "opportunities"), mart)
+    step = partial(merging.merge_and_correct, totals=mart)
+    run_in_batches(_feed(spark, data_dir), warehouse, step, batch_days)
+    return warehouse.read(mart.table).drop(*FUNNEL_SUMS)
 
 
 def opportunity_history(
@@ -80,5 +72,9 @@ def open_value_waterfall(
     )
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "opportunity_updates")
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.clean_updates(read_table(spark, data_dir, "opportunity_updates"))
+    return changes.clean_updates(_feed(spark, data_dir))

@@ -1,7 +1,8 @@
 -- The whole book is rebuilt at each of seven month borders, and neighbouring books are compared.
 -- Uses: clean_opportunities, clean_updates
 WITH border AS (
-    SELECT unnest(generate_series(DATE '2025-07-01', DATE '2026-01-01', INTERVAL 1 MONTH)) AS instant
+    SELECT unnest(generate_series(DATE '2025-07-01', DATE '2026-01-01', INTERVAL 1 MONTH))
+               AS instant
 ), changed AS (
     SELECT instant, opportunity_id, is_delete, is_closed, is_won, close_value
     FROM border JOIN clean_updates ON epoch_us(updated_at) < epoch_us(instant)

@@ -2,7 +2,8 @@
 -- Uses: enrich_deals
 WITH age AS (
     SELECT product_series, if(is_closed, days_to_close, open_deal_age_days) AS age_days,
-           sum(count(*)) OVER (PARTITION BY product_series ORDER BY age_days DESC)::BIGINT AS at_risk,
+           sum(count(*)) OVER (PARTITION BY product_series ORDER BY age_days DESC)::BIGINT
+               AS at_risk,
            count(*) FILTER (is_won) AS won,
            count(*) FILTER (is_closed AND NOT is_won) AS lost
     FROM enrich_deals

@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealwright.operators import changes, reps, scoring
+from dealwright.operators import reps, scoring
 from dealwright.operators.funnel import FUNNEL_KEYS
 from dealwright.plans.crm import read_accounts, read_crm, read_dimensions
 from dealwright.sources.scratch import materialize
 from dealwright.sources.tables import read_table, stream_table
-from dealwright.sources.warehouse import Replace, Warehouse
-from dealwright.streaming import deals, totals
+from dealwright.sources.warehouse import Warehouse
+from dealwright.streaming import deals, merging, totals
 from dealwright.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -75,9 +75,9 @@ def stream_funnel_counts(
     """Funnel counts that grow as further files of exported deals land."""
     warehouse = Warehouse(spark, output_dir)
     exports = stream_table(spark, data_dir, "opportunities", pace.files_per_batch)
-    step = partial(totals.count_funnel, dimensions=read_dimensions(spark, data_dir))
-    run_stream(exports, warehouse, step, pace)
-    return warehouse.read("funnel_counts").select(
+    mart = merging.funnel_mart(read_dimensions(spark, data_dir))
+    run_stream(exports, warehouse, partial(totals.count_new_deals, totals=mart), pace)
+    return warehouse.read(mart.table).select(
         *FUNNEL_KEYS,
         "total_deals_entered",
         "deals_engaging",
@@ -93,16 +93,11 @@ def stream_rep_leaderboard(
 ) -> DataFrame:
     """Reps ranked by revenue, which is taken back when a win is corrected, moved or deleted."""
     warehouse = Warehouse(spark, output_dir)
-    if "deals" not in warehouse:
-        export = read_table(spark, data_dir, "opportunities")
-        warehouse.commit(
-            {
-                "deals": Replace(changes.versioned_export(export)),
-                "rep_totals": Replace(totals.rep_totals_of(export)),
-            }
-        )
-    run_stream(_feed(spark, data_dir, pace), warehouse, totals.refresh_rep_totals, pace)
-    return reps.leaderboard(materialize(warehouse.read("rep_totals")))
+    export = read_table(spark, data_dir, "opportunities")
+    merging.start_from_export(warehouse, export, merging.REP_TOTALS)
+    step = partial(merging.merge_and_correct, totals=merging.REP_TOTALS)
+    run_stream(_feed(spark, data_dir, pace), warehouse, step, pace)
+    return reps.leaderboard(materialize(warehouse.read(merging.REP_TOTALS.table)))
 
 
 def stream_weekly_activity(

@@ -13,8 +13,8 @@ WITH cell AS (
 SELECT file_name, column_no, column_name,
        CASE WHEN bool_and(regexp_full_match(field, '-?[0-9]{1,18}')) THEN 'bigint'
             WHEN bool_and(regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
-            WHEN bool_and(length(field) = 10 AND ifnull(try_cast(field AS DATE)::VARCHAR, '') = field)
-                THEN 'date'
+            WHEN bool_and(length(field) = 10
+                          AND ifnull(try_cast(field AS DATE)::VARCHAR, '') = field) THEN 'date'
             ELSE 'string'
        END AS inferred_type,
        count(field) AS filled

@@ -84,7 +84,9 @@ def publish_checked_marts(
 
     staged = stage_marts(crm, warehouse)
     report = quality_report({**crm.views(), **stored_marts(warehouse, staged)}, checks).collect()
-    failed = [f"{row.relation}.{row.column_name} {row.check_name}" for row in report if row.failures]
+    failed = [
+        f"{row.relation}.{row.column_name} {row.check_name}" for row in report if not row.passed
+    ]
     if failed:
         raise ChecksFailed(", ".join(failed))
     warehouse.publish(staged)
@@ -97,21 +99,21 @@ def _quarantine_inputs(
     """Store each input's accepted and rejected rows apart, and return the accepted ones."""
     raw_deals = read_table(spark, data_dir, "opportunities")
     dimensions = read_dimensions(spark, data_dir)
-    judged = in_parallel(
+    screened = in_parallel(
         spark,
         {
-            "deals": partial(quarantine.judge_deals, raw_deals, require_owner=True),
-            "sales_teams": partial(quarantine.judge_dimension, dimensions.teams, "sales_agent"),
-            "accounts": partial(quarantine.judge_dimension, dimensions.accounts, "account"),
-            "products": partial(quarantine.judge_dimension, dimensions.products, "product"),
+            "deals": partial(quarantine.screen_deals, raw_deals, require_owner=True),
+            "sales_teams": partial(quarantine.screen_dimension, dimensions.teams, "sales_agent"),
+            "accounts": partial(quarantine.screen_dimension, dimensions.accounts, "account"),
+            "products": partial(quarantine.screen_dimension, dimensions.products, "product"),
         },
     )
     changes = {}
-    for name, rows in judged.items():
+    for name, rows in screened.items():
         changes[f"trusted_{name}"] = Replace(quarantine.accepted(rows))
         changes[f"quarantined_{name}"] = Replace(quarantine.rejected(rows))
     warehouse.commit(changes)
-    return {name: warehouse.read(f"trusted_{name}").drop("copies", "verdict") for name in judged}
+    return {name: warehouse.read(f"trusted_{name}").drop("copies", "verdict") for name in screened}
 
 
 def _store_mart(name: str, crm: Crm, output_dir: str | None) -> DataFrame:

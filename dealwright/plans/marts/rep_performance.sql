@@ -8,7 +8,8 @@ WITH rep AS (
            ifnull(sum((close_value * 100)::BIGINT) FILTER (is_won), 0) AS cents,
            sum(days_to_close) FILTER (is_won) AS days,
            count(days_to_close) FILTER (is_won) AS timed,
-           round(sum((account_revenue * 100)::BIGINT) / count(account_revenue))::HUGEINT AS territory
+           round(sum((account_revenue * 100)::BIGINT) / count(account_revenue))::HUGEINT
+               AS territory
     FROM enrich_deals
     GROUP BY ALL
 ), compared AS (

@@ -50,12 +50,12 @@ def quarantine_bad_deals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store raw deals as ``trusted_deals`` or ``quarantined_deals``; return both with verdicts."""
-    judged = quarantine.judge_deals(read_table(spark, data_dir, "opportunities"))
+    screened = quarantine.screen_deals(read_table(spark, data_dir, "opportunities"))
     warehouse = Warehouse(spark, output_dir)
     warehouse.commit(
         {
-            "trusted_deals": Replace(quarantine.accepted(judged)),
-            "quarantined_deals": Replace(quarantine.rejected(judged)),
+            "trusted_deals": Replace(quarantine.accepted(screened)),
+            "quarantined_deals": Replace(quarantine.rejected(screened)),
         }
     )
     return warehouse.read("trusted_deals").union(warehouse.read("quarantined_deals"))

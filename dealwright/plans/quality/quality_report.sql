@@ -11,7 +11,8 @@ WITH keyed (relation, column_name) AS (
            ('deal_scoring', 'deal_tier')
 ), counted (relation, column_name, check_name, failures) AS (
     SELECT *, 'not_null',
-           (SELECT count(*) FROM model_keys AS k WHERE k.relation = keyed.relation AND value IS NULL)
+           (SELECT count(*) FROM model_keys AS k
+            WHERE k.relation = keyed.relation AND value IS NULL)
     FROM keyed
     UNION ALL
     SELECT *, 'unique', (SELECT count(*) FROM check_unique AS u WHERE u.relation = keyed.relation)

@@ -66,10 +66,10 @@ def join_null_safe(
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``. Every task reduces its own rows before the shuffle."""
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    last = f"max_by(struct({others}), struct({', '.join(order)}))"
-    return rows.groupBy(*keys).agg(*named(_last=last)).select(*keys, "_last.*")
+    """Each key's last row by ``order``. Spark keeps one per key in each task before the shuffle."""
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    numbered = rows.withColumn("_place", F.row_number().over(latest_first))
+    return numbered.where("_place = 1").drop("_place")
 
 
 def only_unrepeated(rows: DataFrame, key: str) -> DataFrame:
@@ -117,11 +117,12 @@ def fill_gaps(
         if column not in (*keys, period)
     }
     first = f"if(_previous IS NULL, {start or period}, {period})"
+    last = f"coalesce(_next - 1, {through})"
     return (
         totals.where(f"{period} <= {through}")
         .withColumns(
             {"_previous": F.lag(period).over(in_order), "_next": F.lead(period).over(in_order)}
         )
-        .withColumn("_period", F.expr(f"explode(sequence({first}, coalesce(_next - 1, {through})))"))
+        .withColumn("_period", F.expr(f"explode(sequence({first}, {last}))"))
         .select(*keys, *named(**{period: "_period"}, **measures))
     )

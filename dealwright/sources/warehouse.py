@@ -7,7 +7,7 @@ to a location.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
@@ -91,20 +91,18 @@ class Warehouse:
 
     def read(self, name: str, commit: Commit | None = None) -> DataFrame:
         """The published table, or its state in a staged commit."""
-        table = self._table(name, commit or self.current)
-        schema = StructType.fromJson(table.schema)
-        if not table.upserts:
-            return self._scan(table.folders, schema)
-        tagged = StructType(list(schema)).add("_commit", "long").add("_removed", "boolean")
-        upserts = self._scan(table.upserts, tagged)
-        newest = upserts
-        if len(table.upserts) > 1:
-            newest = latest_per_key(upserts, table.key, ["_commit"])
-        rows = newest.where("NOT _removed").select(*schema.names)
-        if not table.folders:
-            return rows
-        older = self._scan(table.folders, schema)
-        return join_null_safe(older, upserts.select(*table.key), table.key, "anti").union(rows)
+        return self._read(self._table(name, commit or self.current), self._scan)
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys``; for a table with upserts, give its key columns.
+
+        Each folder is filtered as it is scanned, so a few keys shuffle only their own rows.
+        """
+
+        def scan_matches(folders: Sequence[str], schema: StructType) -> DataFrame:
+            return join_null_safe(self._scan(folders, schema), keys, keys.columns, "semi")
+
+        return self._read(self._table(name, self.current), scan_matches)
 
     def locations(self, name: str) -> list[str]:
         """The plain Parquet folders of a table, for other tools to read."""
@@ -147,6 +145,23 @@ class Warehouse:
         """Rewrite a table that appends or upserts have spread over several folders."""
         self.commit({name: Replace(self.read(name))})
 
+    @staticmethod
+    def _read(
+        table: StoredTable, scan: Callable[[Sequence[str], StructType], DataFrame]
+    ) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if not table.upserts:
+            return scan(table.folders, schema)
+        tagged = StructType(list(schema)).add("_commit", "long").add("_removed", "boolean")
+        upserts = newest = scan(table.upserts, tagged)
+        if len(table.upserts) > 1:
+            newest = latest_per_key(upserts, table.key, ["_commit"])
+        rows = newest.where("NOT _removed").select(*schema.names)
+        if not table.folders:
+            return rows
+        older = scan(table.folders, schema)
+        return join_null_safe(older, upserts.select(*table.key), table.key, "anti").union(rows)
+
     def _write(self, name: str, change: Change) -> StoredTable:
         number = self.current.number + 1
         folder = f"{name}/{number:010d}-{uuid4().hex}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import dates, scores
 from dealwright.functions.expressions import named
 from dealwright.operators import history, scoring
-from dealwright.operators.changes import UPDATE_ORDER, clean_updates, deal_changes
+from dealwright.operators.changes import UPDATE_ORDER, clean_updates
 from dealwright.operators.enrichment import Dimensions
 from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
@@ -49,11 +49,6 @@ def store_states(warehouse: Warehouse, changed: DataFrame) -> dict[str, Change]:
     return {"current_deals": Upsert(changed, _DEAL, removed="is_delete")}
 
 
-def merge_updates(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
-    """Merge updates into the versioned table ``deals``. Merging them again changes nothing."""
-    return {"deals": Upsert(deal_changes(warehouse.read("deals"), updates).arriving, _DEAL)}
-
-
 def append_enriched(
     warehouse: Warehouse, updates: DataFrame, dimensions: Dimensions
 ) -> dict[str, Change]:
@@ -76,9 +71,9 @@ def append_scores(
 def pair_closes(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
     """Log distinct updates and pair the closes of the deals they touch in ``engage_to_close``."""
     new = materialize(
-        clean_updates(updates)
-        .where("NOT is_delete AND stage_order >= 2")
-        .drop("product", "account", "deal_stage", "close_date", "close_value", "days_to_close"),
+        clean_updates(updates).select(
+            *_DEAL, *UPDATE_ORDER, "is_delete", "is_closed", "is_won", "stage_order", "sales_agent"
+        ),
         warehouse.spark,
     )
     pairs = history.engage_to_close(_with_earlier_updates(warehouse, new))
@@ -96,17 +91,12 @@ def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
         *_DEAL, *UPDATE_ORDER, "is_delete", "is_closed", "sales_agent", "engage_date"
     )
     rescheduled = materialize(history.stall_schedule(_with_earlier_updates(warehouse, new)))
-    times, affected = updates.select("updated_at"), rescheduled
-    if "clock" in warehouse:
-        times = times.union(warehouse.read("clock"))
-    clock = times.agg(*named(updated_at="max(updated_at)"))
+    times = updates.select("updated_at")
     if "clock" in warehouse:
-        before, now = warehouse.read("clock").scalar(), clock.scalar()
-        first, last = F.col("stalled_at"), F.col("stalled_for_good_at")
-        due = warehouse.read("stall_schedule").where(
-            ((first > before) & (first <= now)) | ((last > before) & (last <= now))
-        )
-        affected = rescheduled.union(due.join(rescheduled, _DEAL, "anti"))
+        clock = _latest(times.union(warehouse.read("clock")))
+        affected = rescheduled.union(_fallen_due(warehouse, clock).join(rescheduled, _DEAL, "anti"))
+    else:
+        clock, affected = _latest(times), rescheduled
     alerts = affected.withColumn("now", clock.scalar()).selectExpr(
         *_DEAL,
         "stalled_at",
@@ -123,6 +113,19 @@ def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
     }
 
 
+def _latest(times: DataFrame) -> DataFrame:
+    return times.agg(*named(updated_at="max(updated_at)"))
+
+
+def _fallen_due(warehouse: Warehouse, clock: DataFrame) -> DataFrame:
+    """The stored schedules with a stall after the stored clock and up to the new one."""
+    before, now = warehouse.read("clock").scalar(), clock.scalar()
+    first, last = F.col("stalled_at"), F.col("stalled_for_good_at")
+    return warehouse.read("stall_schedule").where(
+        ((first > before) & (first <= now)) | ((last > before) & (last <= now))
+    )
+
+
 def _enriched(warehouse: Warehouse, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     deals = materialize(
         clean_updates(updates).where("NOT is_delete").drop("is_delete"), warehouse.spark
@@ -135,5 +138,5 @@ def _with_earlier_updates(warehouse: Warehouse, new: DataFrame) -> DataFrame:
     """The new updates together with the logged ones of the same deals."""
     if "update_log" not in warehouse:
         return new
-    earlier = warehouse.read("update_log").join(new, _DEAL, "semi")
+    earlier = warehouse.look_up("update_log", new.select(*_DEAL))
     return materialize(new.unionByName(earlier))

@@ -26,6 +26,13 @@ class Pace:
     files_per_batch: int = 1000
     poll_interval: str | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments for ``DataStreamWriter.trigger``."""
+        if self.poll_interval:
+            return {"processingTime": self.poll_interval}
+        return {"availableNow": True}
+
 
 CATCH_UP = Pace()
 
@@ -52,12 +59,11 @@ def run_stream(
         with scratch_scope(spark):
             warehouse.commit(step(warehouse, batch), {_LAST_BATCH: number})
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_stream")
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
         .start()
     )
     try:

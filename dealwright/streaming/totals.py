@@ -1,6 +1,6 @@
 """Batch steps that keep additive totals current. None of them rereads earlier input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from dealwright.functions import dates, measures, rules
 from dealwright.functions.expressions import literals, named
 from dealwright.functions.text import trimmed
-from dealwright.operators import funnel, reps
-from dealwright.operators.changes import DealChanges, clean_updates, deal_changes, live_deals
-from dealwright.operators.cleaning import clean_opportunities
-from dealwright.operators.enrichment import Dimensions, stage_transitions
-from dealwright.primitives.frames import add_totals, join_null_safe, negated
+from dealwright.operators.changes import clean_updates
+from dealwright.primitives.frames import add_totals
 from dealwright.sources.scratch import materialize
-from dealwright.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from dealwright.sources.warehouse import Append, Change, Replace, Warehouse
+from dealwright.streaming.merging import DealTotals
 
 # An update is late if it arrived more than this long after it was made.
 LATE_AFTER_HOURS = 72
@@ -25,48 +23,26 @@ _IS_LATE = (
 )
 
 
-def funnel_totals_of(raw_deals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The funnel's sums for raw deals. They involve no ages, so any day serves as the clock."""
-    enriched = dimensions.enrich(clean_opportunities(raw_deals), as_of="engage_date")
-    return funnel.funnel_totals(funnel.dated(stage_transitions(enriched)))
-
-
-def with_funnel_report(totals: DataFrame) -> DataFrame:
-    """The funnel's sums together with the reported columns that follow from them."""
-    return funnel.funnel_report(totals, totals.columns)
-
-
-def rep_totals_of(raw_deals: DataFrame) -> DataFrame:
-    """The leaderboard's sums for raw deals."""
-    return reps.rep_totals(clean_opportunities(raw_deals))
-
-
-def count_funnel(warehouse: Warehouse, deals: DataFrame, dimensions: Dimensions) -> dict[str, Change]:
-    """Add newly exported deals to ``funnel_counts``. Every row is a further deal."""
-    totals = funnel_totals_of(deals, dimensions)
-    totals = _plus_stored(warehouse, "funnel_counts", funnel.FUNNEL_KEYS, totals)
-    return {"funnel_counts": Replace(with_funnel_report(totals))}
+def count_new_deals(
+    warehouse: Warehouse, deals: DataFrame, totals: DealTotals
+) -> dict[str, Change]:
+    """Add newly exported raw deals to a table of totals. Every row is a further deal."""
+    sums = _plus_stored(warehouse, totals.table, totals.keys, totals.sums(deals))
+    return {totals.table: Replace(totals.report(sums))}
 
 
-def count_faults(warehouse: Warehouse, updates: DataFrame, accounts: DataFrame) -> dict[str, Change]:
+def count_faults(
+    warehouse: Warehouse, updates: DataFrame, accounts: DataFrame
+) -> dict[str, Change]:
     """Add delivered updates to ``feed_quality``, the counts of faults per UTC day of arrival.
 
     Values are judged without being cast to money, so that no row can fail the stream.
     """
     is_deal = "change_type != 'delete' AND opportunity_id IS NOT NULL"
     below_one_cent = "coalesce(close_value, 0) * 100 < 0.5"
-    listed = accounts.where(F.col("account") == F.col("name").outer()).exists()
-    faults = (
-        updates.withColumns(
-            {
-                "received_day": dates.utc_date("received_at"),
-                "stage": trimmed("deal_stage"),
-                "name": trimmed("account"),
-                **rules.outcome_flags(),
-            }
-        )
-        .withColumn("listed", listed)
-        .groupBy("received_day")
+    per_account = (
+        updates.withColumns({"stage": trimmed("deal_stage"), **rules.outcome_flags()})
+        .groupBy(*named(received_day=dates.utc_date("received_at"), account=trimmed("account")))
         .agg(
             *named(
                 delivered_rows="count(*)",
@@ -74,10 +50,16 @@ def count_faults(warehouse: Warehouse, updates: DataFrame, accounts: DataFrame)
                 late_rows=f"count_if({_IS_LATE})",
                 bad_stages=f"count_if({is_deal} AND stage NOT IN ({literals(rules.STAGES)}))",
                 bad_won_values=f"count_if({is_deal} AND is_won AND {below_one_cent})",
-                unknown_accounts=f"count_if({is_deal} AND name IS NOT NULL AND NOT listed)",
+                with_account=f"count_if({is_deal} AND account IS NOT NULL)",
             )
         )
     )
+    listed = accounts.selectExpr("account", "true AS listed").distinct()
+    faults = (
+        per_account.join(listed, "account", "left")
+        .withColumn("unknown_accounts", F.expr("if(listed, 0, with_account)"))
+        .drop("account", "listed", "with_account")
+    )
     totals = _plus_stored(warehouse, "feed_quality", ["received_day"], faults)
     passed = F.expr("null_ids + bad_stages + bad_won_values = 0")
     return {"feed_quality": Replace(totals.withColumn("passed", passed))}
@@ -104,60 +86,14 @@ def count_weekly_activity(warehouse: Warehouse, updates: DataFrame) -> dict[str,
         )
     )
     week = F.window(dates.utc_midnight("day"), "7 days", "1 day")
-    keys = ["window_start", "product"]
-    weekly = add_totals(keys, daily.withColumn("window_start", week.start).drop("day"))
-    return {
-        "weekly_activity": Replace(_plus_stored(warehouse, "weekly_activity", keys, weekly)),
-        "late_updates": Append(updates.where(_IS_LATE)),
-    }
-
-
-def refresh_funnel(
-    warehouse: Warehouse, updates: DataFrame, dimensions: Dimensions
-) -> dict[str, Change]:
-    """Merge updates into ``deals`` and rewrite only the ``funnel_analysis`` groups they touch."""
-    changes = deal_changes(warehouse.read("deals"), updates)
-    touched = _touched_totals(
-        warehouse.read("funnel_analysis"),
-        funnel.FUNNEL_KEYS,
-        changes,
-        lambda deals: funnel_totals_of(deals, dimensions),
-    )
-    groups = with_funnel_report(touched).withColumn("is_empty", F.expr("entered = 0"))
-    return {
-        "deals": Upsert(changes.arriving, ["opportunity_id"]),
-        "funnel_analysis": Upsert(groups, funnel.FUNNEL_KEYS, removed="is_empty"),
-    }
-
-
-def refresh_rep_totals(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
-    """Merge updates into ``deals`` and correct the ``rep_totals`` of their old and new owners."""
-    changes = deal_changes(warehouse.read("deals"), updates)
-    touched = _touched_totals(warehouse.read("rep_totals"), ["sales_agent"], changes, rep_totals_of)
-    touched = touched.withColumn("is_empty", F.expr("deals_open + deals_won + deals_lost = 0"))
-    return {
-        "deals": Upsert(changes.arriving, ["opportunity_id"]),
-        "rep_totals": Upsert(touched, ["sales_agent"], removed="is_empty"),
-    }
+    weekly = daily.withColumn("window_start", week.start).drop("day")
+    totals = _plus_stored(warehouse, "weekly_activity", ["window_start", "product"], weekly)
+    return {"weekly_activity": Replace(totals), "late_updates": Append(updates.where(_IS_LATE))}
 
 
 def _plus_stored(
-    warehouse: Warehouse, table: str, keys: Sequence[str], totals: DataFrame
-) -> DataFrame:
-    if table not in warehouse:
-        return totals
-    return add_totals(keys, totals, warehouse.read(table).select(*totals.columns))
-
-
-def _touched_totals(
-    stored: DataFrame,
-    keys: Sequence[str],
-    changes: DealChanges,
-    totals_of: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse, table: str, keys: Sequence[str], counts: DataFrame
 ) -> DataFrame:
-    """New totals for the groups that deals enter or leave: stored, plus new rows, less old rows."""
-    gained = totals_of(live_deals(changes.arriving))
-    lost = totals_of(live_deals(changes.superseded))
-    difference = materialize(add_totals(keys, gained, negated(lost, keys)))
-    before = join_null_safe(stored.select(*gained.columns), difference.select(*keys), keys, "semi")
-    return add_totals(keys, before, difference)
+    """The counts summed per key, together with those that the table holds so far."""
+    stored = [warehouse.read(table).select(*counts.columns)] if table in warehouse else []
+    return add_totals(keys, counts, *stored)

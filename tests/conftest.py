@@ -4,8 +4,6 @@ import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.session import get_session
 from tests.support.awkward import awkward_tables

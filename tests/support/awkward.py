@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from dealwright.sources.schemas import DEAL_COLUMNS
 from tests.support.tables import TODAY, account, product, rep, utc
 
-_REPS = ["Ana", "Ana", "Ana", " Ana", "Bo", "Bo\N{NO-BREAK SPACE}", "Cy", "Di", "Éd", "ana", "", None]
+_REPS = ["Ana"] * 3 + [" Ana", "Bo", "Bo\N{NO-BREAK SPACE}", "Cy", "Di", "Éd", "ana", "", None]
 _ACCOUNTS = ["Acme"] * 6 + ["Acme\t", "acme", "Acmee", "A-cne", "Bolt", "Böl", "Cog", "Dyn", "Eon"]
 _ACCOUNTS += ["\N{IDEOGRAPHIC SPACE}Bolt ", "𠮷屋", "吉屋", "!!", "", None]
 _PRODUCTS = ["Desk", "Desk", "Desk ", "Rack", "Rack", "Kit", "Free", "Loose", "Ghost", None]
@@ -83,7 +83,7 @@ def awkward_tables(seed):
             product(None),
         ],
         "data_dictionary": [
-            {"table_name": "accounts", "field_name": "sector", "description": 'Its "trade",\nif any'},
+            {"table_name": "accounts", "field_name": "sector", "description": 'A "trade",\nor none'},
             {"table_name": "accounts", "field_name": "sector", "description": "Noted twice"},
             {"table_name": "products", "field_name": "series", "description": None},
             {"table_name": "products", "field_name": "colour", "description": "Gone"},

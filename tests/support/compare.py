@@ -21,29 +21,29 @@ def column(frame, name):
     return [value for (value,) in rows(frame, name)]
 
 
-def expected(name, data_dir):
-    """A relation of the SQL files over the tables in ``data_dir``, as column names and rows."""
+def run_sql(sql, data_dir):
+    """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     connection = duckdb.connect()
     try:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        result = connection.execute(expected_sql(name))
+        result = connection.execute(sql)
         return [entry[0] for entry in result.description], result.fetchall()
     finally:
         connection.close()
 
 
 def expected_table(name, data_dir):
-    """:func:`expected` as a pandas table."""
-    names, values = expected(name, data_dir)
+    """The relation of the named SQL file, as a pandas table."""
+    names, values = run_sql(expected_sql(name), data_dir)
     return pd.DataFrame(values, columns=names)
 
 
 def assert_as_expected(frame, name, data_dir):
     """The frame has the columns and the rows of the named SQL file."""
-    names, wanted = expected(name, data_dir)
+    names, wanted = run_sql(expected_sql(name), data_dir)
     assert frame.columns == names
     assert_same_rows(rows(frame), wanted)
 

@@ -32,12 +32,14 @@ def deal(opportunity_id="d", stage="Won", engaged="2025-01-01", closed=None, val
 def update(update_id, at, opportunity_id="d", stage="Engaging", received=None, **fields):
     """A raw change, made at a UTC time given as text. The stage ``delete`` makes it a delete."""
     is_delete = stage == "delete"
+    content = {} if is_delete else deal(opportunity_id, stage, **fields)
     return {
         "update_id": update_id,
         "updated_at": utc(at),
         "received_at": utc(received or at),
         "change_type": "delete" if is_delete else "upsert",
-        **({"opportunity_id": opportunity_id} if is_delete else deal(opportunity_id, stage, **fields)),
+        "opportunity_id": opportunity_id,
+        **content,
     }
 
 

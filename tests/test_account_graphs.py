@@ -78,7 +78,8 @@ def test_orphans_find_every_candidate_exactly_once(spark, names):
         near = sorted(pair for pair in distances if pair[0] <= 1)
         distance, best = near[0] if near else (None, None)
         wanted.append((name, [n.strip() for n in used].count(name), len(near), best, distance))
-    assert_same_rows(rows(matching.match_orphan_accounts(crm.deals, crm.dimensions.accounts)), wanted)
+    matches = matching.match_orphan_accounts(crm.deals, crm.dimensions.accounts)
+    assert_same_rows(rows(matches), wanted)
 
 
 def test_clusters_follow_chains_of_edits(spark, names):

@@ -69,7 +69,8 @@ def test_the_audit_sample_is_even_and_unbiased(spark, data_dir):
         found = [drawn[name] for name in stratum.opportunity_id[chosen]]
         assert found == [(size, size / min(size, 5))] * min(size, 5)
         if size > 5:
-            positions.append((stratum[["opportunity_id", "close_value"]].rank()[chosen] - 0.5) / size)
+            ranks = stratum[["opportunity_id", "close_value"]].rank()
+            positions.append((ranks[chosen] - 0.5) / size)
     positions = pd.concat(positions)
     assert ((positions.mean() - 0.5).abs() <= 1.5 / np.sqrt(len(positions))).all()
 

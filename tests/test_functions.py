@@ -89,10 +89,10 @@ def test_only_exact_stages_close_a_deal(check):
 
 
 def test_account_tiers(check):
-    sizes = {99: "SMB", 100: "Mid-Market", 999: "Mid-Market", 1000: "Enterprise", None: "Enterprise"}
-    check(rules.account_size_tier("x"), "int", sizes)
-    revenues = {9999999.999: "Small", 1e7: "Medium", 1e8: "Medium", 1e8 + 0.01: "Large", None: "Large"}
-    check(rules.revenue_tier("x"), "double", revenues)
+    sizes = {99: "SMB", 100: "Mid-Market", 999: "Mid-Market", 1000: "Enterprise"}
+    check(rules.account_size_tier("x"), "int", sizes | {None: "Enterprise"})
+    revenues = {9999999.999: "Small", 1e7: "Medium", 1e8: "Medium", 1e8 + 0.01: "Large"}
+    check(rules.revenue_tier("x"), "double", revenues | {None: "Large"})
     check(rules.revenue_in_dollars("x"), "double", {-1.0: -1.0, 2.5: 2.5e6, 1e5: 1e5, None: None})
 
 

@@ -102,7 +102,8 @@ def test_late_updates_go_to_the_side_output_once(spark, tmp_path):
     late = update(2, "2025-07-01", received="2025-07-04T00:00:01")
     feed = [update(1, "2025-07-01", received="2025-07-04"), late, late]
     data_dir = write_tables(tmp_path, opportunity_updates=feed)
-    assert column(live.stream_weekly_activity(spark, data_dir, tmp_path / "out"), "updates") == [1] * 7
+    activity = live.stream_weekly_activity(spark, data_dir, tmp_path / "out")
+    assert column(activity, "updates") == [1] * 7
     assert column(Warehouse(spark, tmp_path / "out").read("late_updates"), "update_id") == [2]
 
 

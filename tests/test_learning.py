@@ -182,7 +182,7 @@ def test_segments_are_settled_and_tighter_than_size_tiers(spark, data_dir):
     assert set(segment.index) == set(points.index)
     means = points.groupby(segment).mean()
     assert list(means.index) == [1, 2, 3, 4] and means.employees.round(9).is_monotonic_increasing
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     assert (distances.idxmin(axis=1) == segment[points.index]).mean() >= 0.99
 
     def scatter(groups):

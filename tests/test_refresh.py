@@ -44,7 +44,8 @@ def export_dir(tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_text_survives_loading_exactly(spark, tmp_path, line_end):
-    names = [" a ", "a\t", 'say "hi"', "a,b", "back\\", '\\"', "x\ny", "x\r\ny", "x\r", "#1", "𠮷", " "]
+    names = [" a ", "a\t", 'say "hi"', "a,b", "back\\", '\\"', "x\ny", "x\r\ny", "x\r"]
+    names += ["#1", "𠮷", " "]
     lines = ['"' + name.replace('"', '""') + '",,1.5' for name in names] + [' b ,"",', ",,"]
     path = write_csv(tmp_path / "p.csv", "product,series,sales_price", *lines, line_end=line_end)
     assert rows(read_typed_csv(spark, path, "products", line_end)) == [
@@ -88,7 +89,8 @@ def test_a_refresh_after_a_stop_reports_failures_and_keeps_the_marts(spark, expo
     report = rows(refresh.full_refresh(spark, export_dir, tmp_path))
     assert len(report) == 19
     assert ("load", "opportunities", 2, "ok") in report
-    assert [row for row in report if row[3] != "ok"] == [("test", "clean_opportunities", 1, "failed")]
+    failed = [row for row in report if row[3] != "ok"]
+    assert failed == [("test", "clean_opportunities", 1, "failed")]
     scores = Warehouse(spark, tmp_path / "marts").read("deal_scoring")
     assert column(scores, "open_deal_age_days") == [(date.today() - date(2025, 6, 20)).days]
     assert spark.sql("SELECT count(*) FROM enrich_deals WHERE manager = 'Max'").first()[0] == 2
