@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, named
 from dealwright.learning.additive import AdditiveModel
-from dealwright.primitives.frames import join_null_safe, only_unrepeated
+from dealwright.primitives.frames import attach, join_null_safe, only_unrepeated
 from dealwright.sources.scratch import materialize
 
 # Factors with few levels come first, so the large tables of effects are joined least often. The
@@ -113,9 +113,7 @@ def _split(deals: DataFrame, accounts: DataFrame, cutoff: date) -> tuple[DataFra
     segments = materialize(
         accounts.groupBy("account").agg(*named(**{name: f"min({name})" for name in _SEGMENT}))
     )
-    examples = materialize(
-        only_unrepeated(facts, "opportunity_id").join(segments, "account", "left")
-    )
+    examples = materialize(attach(only_unrepeated(facts, "opportunity_id"), segments, "account"))
     return examples.where("deal_set = 'training'"), examples.where("deal_set != 'training'")
 
 

@@ -70,6 +70,34 @@ def account_retention_cohorts(deals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def lapsed_accounts(
+    deals: DataFrame, as_of: date, min_buying_days: int = 4, patience: int = 3
+) -> DataFrame:
+    """Regular buyers who have been silent for over ``patience`` times their mean gap between wins.
+
+    Several wins on one day are one purchase. ``open_deals`` tells if anybody is on the case.
+    """
+    is_purchase = f"is_won AND close_date <= {literal(as_of)}"
+    return (
+        deals.where(f"account IS NOT NULL AND (NOT is_closed OR {is_purchase})")
+        .withColumn("bought_on", F.expr("if(is_won, close_date, NULL)"))
+        .groupBy("account")
+        .agg(
+            *named(
+                buying_days="count(DISTINCT bought_on)",
+                revenue=f"double({measures.WON_VALUE})",
+                last_win_date="max(bought_on)",
+                mean_gap_days=ratio(
+                    "datediff(max(bought_on), min(bought_on))", "count(DISTINCT bought_on) - 1"
+                ),
+                silent_days=f"datediff({literal(as_of)}, max(bought_on))",
+                open_deals=measures.OPEN_DEALS,
+            )
+        )
+        .where(f"buying_days >= {min_buying_days} AND silent_days > {patience} * mean_gap_days")
+    )
+
+
 def product_baskets(wins: DataFrame, products: DataFrame) -> DataFrame:
     """Each account's sorted ``basket`` of listed products, which the catalog's size bounds."""
     return (

@@ -10,7 +10,7 @@ from dealwright.functions.expressions import literal, literals, named
 from dealwright.functions.numbers import percent, ratio, rounded_ratio
 from dealwright.functions.rules import SIZE_TIERS
 from dealwright.operators.funnel import dated
-from dealwright.primitives.frames import fill_gaps
+from dealwright.primitives.frames import attach, fill_gaps
 from dealwright.sources.scratch import materialize
 
 COHORT_KEYS = (
@@ -40,7 +40,7 @@ def in_cohort_order(cohorts: DataFrame) -> DataFrame:
 def attach_rep_tenure(enriched: DataFrame, tenure: DataFrame) -> DataFrame:
     """Add each rep's present ``tenure_bucket`` from ``rep_tenure`` to their deals."""
     buckets = materialize(tenure.select("sales_agent", "tenure_bucket"))
-    return enriched.join(buckets, "sales_agent", "left")
+    return attach(enriched, buckets, "sales_agent")
 
 
 def cohort_metrics(tenured: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.csv_fields import split_fields, strict_bigint, strict_date, strict_double
 from dealwright.functions.expressions import literal, named
+from dealwright.primitives.frames import attach
 from dealwright.sources.schemas import DEAL_COLUMNS
 from dealwright.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def parse_deal_lines(lines: DataFrame) -> DataFrame:
              ELSE {literal(LOADED)} END"""
     return (
         lines.where("line_no > 1")
-        .join(sound_files, "file_name", "left")
+        .transform(attach, sound_files, "file_name")
         .withColumn("fields", split_fields("line_text"))
         .withColumns({name: _PARSERS.get(name, F.expr)(text[name]) for name in DEAL_COLUMNS})
         .withColumn("status", F.expr(status))

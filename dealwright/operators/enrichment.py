@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions import rules
 from dealwright.functions.dates import month_label
+from dealwright.primitives.frames import attach
 
 _DIMENSION_COLUMNS = (
     "manager",
@@ -53,14 +54,11 @@ def enrich_deals(
 
     A deal without a match keeps nulls, and a name listed twice doubles its deals. ``as_of``, a date
     or the name of a date column, sets the clock and filters nothing.
-
-    Reps and accounts grow with the deals, so nothing is broadcast by force: Spark broadcasts what
-    is small, and otherwise adaptive execution splits the partitions of a dominant name.
     """
     return (
-        deals.join(teams, "sales_agent", "left")
-        .join(accounts, "account", "left")
-        .join(products, "product", "left")
+        deals.transform(attach, teams, "sales_agent")
+        .transform(attach, accounts, "account")
+        .transform(attach, products, "product")
         .selectExpr(*deals.columns, *_DIMENSION_COLUMNS)
         .withColumn("open_deal_age_days", rules.open_deal_age(as_of))
         .withColumn("is_stalled", rules.is_stalled(days=stalled_after_days))

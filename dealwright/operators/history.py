@@ -51,6 +51,32 @@ def opportunity_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def deal_handoffs(updates: DataFrame) -> DataFrame:
+    """How often each rep took a deal over or gave one away, and the won value that came with it.
+
+    A deal that changes hands in the update that shows it as won moves revenue, and so rank, from
+    one rep to another. Deletes and updates without an owner are passed over.
+    """
+    owned = updates.where("NOT is_delete AND sales_agent IS NOT NULL").selectExpr(
+        "opportunity_id", *UPDATE_ORDER, "sales_agent", "if(is_won, close_value, 0) AS won_value"
+    )
+    return (
+        Groups.of(owned, "opportunity_id")
+        .scan(owned, UPDATE_ORDER, giver=last_before("sales_agent"))
+        .where("giver != sales_agent")
+        .selectExpr("won_value", "stack(2, sales_agent, true, giver, false) AS (rep, takes)")
+        .groupBy(*named(sales_agent="rep"))
+        .agg(
+            *named(
+                taken_over="count_if(takes)",
+                given_away="count_if(NOT takes)",
+                won_value_taken="double(sum(if(takes, won_value, 0)))",
+                won_value_given="double(sum(if(takes, 0, won_value)))",
+            )
+        )
+    )
+
+
 def stage_moves(updates: DataFrame) -> DataFrame:
     """Every move of a deal from one known stage to another, with the ``micros`` spent before it.
 

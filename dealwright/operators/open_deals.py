@@ -51,6 +51,30 @@ def expected_open_revenue(scored: DataFrame) -> DataFrame:
     )
 
 
+def sales_velocity(enriched: DataFrame, as_of: date, history_days: int = 365) -> DataFrame:
+    """The revenue per day that each office's open deals in a series should yield.
+
+    It is the number of open deals times the win rate times the mean won value, divided by the mean
+    days to win. The last three come from the deals closed in the ``history_days`` up to ``as_of``.
+    """
+    recent = f"datediff({literal(as_of)}, close_date) BETWEEN 0 AND {history_days - 1}"
+    expected = "open_deals * win_rate_pct / 100 * avg_deal_size"
+    return (
+        enriched.where(f"NOT is_closed OR ({recent} AND days_to_close >= 0)")
+        .groupBy("regional_office", "product_series")
+        .agg(
+            *named(
+                open_deals=measures.OPEN_DEALS,
+                closed_deals=measures.CLOSED_DEALS,
+                win_rate_pct=ratio(f"100 * {measures.WON_DEALS}", measures.CLOSED_DEALS),
+                avg_deal_size=ratio(measures.WON_VALUE, measures.WON_DEALS),
+                avg_days_to_close=ratio(measures.WON_DAYS, measures.WON_DEALS),
+            )
+        )
+        .withColumn("revenue_per_day", ratio(expected, "avg_days_to_close"))
+    )
+
+
 def daily_open_deals(enriched: DataFrame, as_of: date) -> DataFrame:
     """How many deals each office had open and stalled on every day up to ``as_of``.
 

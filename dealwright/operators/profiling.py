@@ -1,13 +1,14 @@
-"""Exact per-column statistics of raw tables."""
+"""Exact per-column statistics of tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField
 
-from dealwright.functions.expressions import named, quoted
+from dealwright.functions.expressions import literals, named, quoted
 from dealwright.functions.text import trimmed
+from dealwright.operators.checks import Check
 from dealwright.primitives.frames import constant_rows, union_all
 
 
@@ -70,6 +71,27 @@ def flag_documented(profile: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def describe_relations(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Every column's position, type, row and null counts, and the names of the checks on it."""
+
+    def entry(relation: str, position: int, column: str, data_type: str) -> str:
+        names = sorted(c.name for c in checks if (c.relation, c.column) == (relation, column))
+        constants = literals([relation, position, column, data_type, ", ".join(names) or None])
+        return f"{constants}, total, total - filled[{position - 1}]"
+
+    described = []
+    for relation, rows in relations.items():
+        filled = ", ".join(f"count({quoted(column)})" for column in rows.columns)
+        entries = [entry(relation, n, *column) for n, column in enumerate(rows.dtypes, 1)]
+        described.append(
+            rows.selectExpr("count(*) AS total", f"array({filled}) AS filled").selectExpr(
+                f"stack({len(entries)}, {', '.join(entries)}) AS"
+                " (relation, column_no, column_name, data_type, checks, row_count, null_count)"
+            )
+        )
+    return union_all(described)
+
+
 def _as_text_or_number(field: StructField) -> str:
     """A value as a pair of string and double. Types that a double holds exactly skip formatting."""
     value = quoted(field.name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, literals, named
 from dealwright.functions.rules import CLOSED_STAGES, STAGES
+from dealwright.primitives.frames import attach
 from dealwright.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -63,4 +64,4 @@ def _distinct_rows(rows: DataFrame, key: str) -> DataFrame:
     conflicts = materialize(
         distinct.groupBy(key).agg(*named(conflicting="count(*) > 1")).where("conflicting")
     )
-    return distinct.join(conflicts, key, "left").select(*distinct.columns, "conflicting")
+    return attach(distinct, conflicts, key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import measures
 from dealwright.functions.expressions import literal, named
 from dealwright.operators.cleaning import clean_opportunities
-from dealwright.primitives.frames import union_all
+from dealwright.primitives.frames import attach, union_all
 from dealwright.sources.scratch import materialize
 
 # Per mart, the columns that hold its deal count and its won revenue.
@@ -64,7 +64,7 @@ def reconcile_marts(
     for key in dimensions:
         names = repeated.where(f"dimension = {literal(key)}")
         deals = (
-            deals.join(names.selectExpr(f"name AS {key}", "matches"), key, "left")
+            attach(deals, names.selectExpr(f"name AS {key}", "matches"), key)
             .withColumn("copies", F.expr("copies * coalesce(matches, 1)"))
             .drop("matches")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import measures, rules
 from dealwright.functions.expressions import named
 from dealwright.functions.numbers import exact, percent, ratio, rounded_ratio
-from dealwright.primitives.frames import join_null_safe
+from dealwright.primitives.frames import attach, join_null_safe
 from dealwright.primitives.groups import Groups
 from dealwright.sources.scratch import materialize
 
@@ -17,18 +17,9 @@ TEAM_KEYS = ("manager", "regional_office")
 
 
 def rep_performance(enriched: DataFrame, as_of: date) -> DataFrame:
-    """Each rep's results, tenure and territory quality, with raw and territory-adjusted ranks.
-
-    Ranks go by revenue, highest first and nulls last; ties share a rank and leave gaps.
-    """
+    """Each rep's results, tenure and territory quality, with raw and territory-adjusted ranks."""
     stats = materialize(rep_stats(enriched, as_of))
-    ranked = Groups.of(stats, "regional_office").rank(
-        adjust_for_territory(stats), rank_in_region="total_revenue"
-    )
-    ranked = Groups.of(stats).rank(
-        ranked, global_rank_raw="total_revenue", global_rank_normalized="territory_adjusted_revenue"
-    )
-    return ranked.selectExpr(
+    return rep_revenue_ranks(adjust_for_territory(stats)).selectExpr(
         *stats.columns,
         "region_avg_revenue",
         "territory_quality_index",
@@ -132,6 +123,20 @@ def _territory_adjusted_revenue() -> Column:
     return F.when(fits, exactly).otherwise(F.round(ratio(above, below), 2))
 
 
+def rep_revenue_ranks(adjusted: DataFrame) -> DataFrame:
+    """Rank reps by revenue in their office and in the firm, and by adjusted revenue in the firm.
+
+    The highest comes first and nulls come last; ties share a rank and leave gaps.
+    """
+    firm = Groups.of(adjusted)
+    offices = firm.split_by(adjusted, "regional_office")
+    return firm.rank(
+        offices.rank(adjusted, rank_in_region="total_revenue"),
+        global_rank_raw="total_revenue",
+        global_rank_normalized="territory_adjusted_revenue",
+    )
+
+
 def rep_index_adjusted_revenue(reps: DataFrame) -> DataFrame:
     """Rank the stored rep mart on revenue divided by each rep's own territory index.
 
@@ -187,7 +192,7 @@ def rep_ramp_curve(deals: DataFrame, period_days: int = 90) -> DataFrame:
     worked = deals.where("sales_agent IS NOT NULL AND engage_date IS NOT NULL")
     starts = materialize(worked.groupBy("sales_agent").agg(*named(start="min(engage_date)")))
     return (
-        worked.join(starts, "sales_agent")
+        attach(worked, starts, "sales_agent")
         .groupBy(
             *named(
                 start_year="year(start)",

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.functions import measures
+from dealwright.functions import dates, measures
 from dealwright.functions.expressions import literal, named
 from dealwright.functions.numbers import percent
+from dealwright.primitives.frames import add_totals
 
 
 def win_rates(relation: DataFrame, *segments: str | Column) -> DataFrame:
@@ -46,3 +47,51 @@ def win_rate_by_age(transitions: DataFrame) -> DataFrame:
     return win_rates(transitions, "deal_age_bucket").withColumnsRenamed(
         {"total_closed": "closed_deals", "won": "won_deals"}
     )
+
+
+def win_rate_mix_shift(enriched: DataFrame) -> DataFrame:
+    """Split each office's change in win rate since the quarter before into mix and performance.
+
+    Mix is what selling other series to other size tiers explains, and performance what winning
+    more often within them does. Each weighs one change by the other quantity's mean over the two
+    quarters, so they add up exactly. A segment seen in only one quarter counts wholly as mix.
+    """
+    office_quarter = ("regional_office", "quarter")
+    keys = (*office_quarter, "product_series", "account_size_tier")
+    quarterly = (
+        enriched.where("is_closed AND close_date IS NOT NULL")
+        .withColumn("quarter", dates.quarter_number("close_date"))
+        .groupBy(*keys)
+        .agg(*named(closed=measures.DEALS, won=measures.WON_DEALS))
+    )
+    earlier = quarterly.withColumn("quarter", F.expr("quarter + 1")).withColumnsRenamed(
+        {"closed": "prior_closed", "won": "prior_won"}
+    )
+    paired = add_totals(keys, quarterly.unionByName(earlier, allowMissingColumns=True))
+    office = Window.partitionBy(*office_quarter)
+    share, prior_share = (
+        F.expr(f"coalesce({deals}, 0)") / F.sum(deals).over(office)
+        for deals in ("closed", "prior_closed")
+    )
+    segments = paired.select(
+        "*",
+        *named(
+            share=share,
+            prior_share=prior_share,
+            rate="coalesce(won / closed, prior_won / prior_closed)",
+            prior_rate="coalesce(prior_won / prior_closed, won / closed)",
+        ),
+    )
+    return (
+        segments.groupBy("regional_office", *named(close_quarter=dates.label_of_quarter("quarter")))
+        .agg(
+            *named(
+                closed_deals="sum(closed)",
+                win_rate_pct="100 * sum(won) / sum(closed)",
+                prior_win_rate_pct="100 * sum(prior_won) / sum(prior_closed)",
+                mix_points="50 * sum((share - prior_share) * (rate + prior_rate))",
+                performance_points="50 * sum((rate - prior_rate) * (share + prior_share))",
+            )
+        )
+        .where("win_rate_pct IS NOT NULL AND prior_win_rate_pct IS NOT NULL")
+    )

@@ -22,6 +22,11 @@ def account_retention_cohorts(
     return accounts.account_retention_cohorts(read_deals(spark, data_dir), as_of)
 
 
+def lapsed_accounts(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Regular buyers who have gone quiet for much longer than is usual for them."""
+    return accounts.lapsed_accounts(read_deals(spark, data_dir), as_of)
+
+
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the same accounts buy, and how many accounts are left to cross-sell to."""
     products = cleaning.clean_products(read_table(spark, data_dir, "products"))

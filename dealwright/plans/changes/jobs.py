@@ -53,6 +53,11 @@ def opportunity_history(
     return Warehouse(spark, output_dir).store("opportunity_history", versions)
 
 
+def deal_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals and the won value that each rep gained or lost through changes of owner."""
+    return history.deal_handoffs(_updates(spark, data_dir))
+
+
 def observed_stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage moves that really happen, and how long deals wait before each."""
     return history.observed_stage_moves(_updates(spark, data_dir))

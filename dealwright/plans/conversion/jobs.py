@@ -33,6 +33,11 @@ def win_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.win_rate_by_age(read_crm(spark, data_dir).transitions)
 
 
+def win_rate_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an office's win rate moved because it sold other things or because it sold better."""
+    return segments.win_rate_mix_shift(read_crm(spark, data_dir).enriched)
+
+
 def historical_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rates per series and size tier behind deal scores, with the deals behind each."""
     return scoring.historical_win_rates(read_crm(spark, data_dir).enriched)

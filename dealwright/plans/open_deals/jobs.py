@@ -27,6 +27,11 @@ def expected_open_revenue(
     return open_deals.expected_open_revenue(_scored(spark, data_dir, as_of))
 
 
+def sales_velocity(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Revenue per day from open deals per office and series, with the four levers behind it."""
+    return open_deals.sales_velocity(read_crm(spark, data_dir, as_of).enriched, as_of)
+
+
 def daily_open_deals(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Each office's number of open and stalled deals on every past day."""
     return open_deals.daily_open_deals(read_crm(spark, data_dir, as_of).enriched, as_of)

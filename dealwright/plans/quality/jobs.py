@@ -93,6 +93,12 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.flag_documented(profile.drop("data_type", "text_length"), dictionary)
 
 
+def describe_models(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """A catalog of the ten models' columns, with their types, their gaps and their checks."""
+    crm = read_crm(spark, data_dir, as_of).joined_once()
+    return profiling.describe_relations({**crm.views(), **models.compute_marts(crm)}, models.CHECKS)
+
+
 def _checked_relations(crm: Crm, wanted: Sequence[checks.Check]) -> dict[str, DataFrame]:
     """The views, and those of the marts that one of the checks reads."""
     marts = sorted({check.relation for check in wanted} & set(models.MARTS))

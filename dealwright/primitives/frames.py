@@ -65,6 +65,16 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def attach(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left join of many facts to a dimension of any size. A null key matches nothing.
+
+    Spark broadcasts the dimension if it is small. Otherwise adaptive execution splits the
+    partitions of a dominant key, but by default only if no later step relies on them. Joining by
+    null-safe equality partitions on a derived key, which no later step can rely on.
+    """
+    return join_null_safe(facts, dimension.where(f"{key} IS NOT NULL"), [key], "left")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. Spark keeps one per key in each task before the shuffle."""
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -21,7 +21,9 @@ from dealwright.sources.scratch import materialize
 SMALL_GROUP_ROWS = 100_000
 MAX_GROUP_ROWS_SETTING = "spark.dealwright.maxGroupRows"
 
+# Buckets and slices are both kept well below the limit, since neither comes out perfectly even.
 _BUCKETS_PER_PARTITION = 4
+_SLICES_PER_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -81,11 +83,13 @@ class Groups:
     """A grouping whose sizes were checked. Nulls form groups; no keys mean the whole table.
 
     The check holds for the counted rows and for any frame derived from them with about as many
-    rows per group or fewer, so one check on a cheap input can serve several steps.
+    rows per group or fewer, so one check on a cheap input can serve several steps. ``crowded`` is
+    the SQL condition for the rows that must be cut into ``slices``, if there are any.
     """
 
     keys: tuple[str, ...]
-    crowded: str | None
+    crowded: str | None = None
+    slices: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
@@ -96,20 +100,24 @@ class Groups:
         fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) // partitions)
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
         crowded = sorted(number for number, size in sizes.items() if size > limit)
-        return cls(keys, f"{bucket} IN ({literals(crowded)})" if crowded else None)
+        if not crowded:
+            return cls(keys)
+        slices = _SLICES_PER_LIMIT * sum(map(sizes.get, crowded)) // max(limit, 1)
+        return cls(keys, f"{bucket} IN ({literals(crowded)})", min(slices, partitions))
 
     def split_by(self, rows: DataFrame, *more_keys: str) -> "Groups":
         """A finer grouping of the same rows. Parts of small groups need no new check."""
         keys = (*self.keys, *more_keys)
-        return Groups.of(rows, *keys) if self.crowded else Groups(keys, None)
+        return Groups.of(rows, *keys) if self.crowded else Groups(keys)
 
     def scan(self, rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
         """Add a column per scan. Rows ascend by ``order``, nulls first; ties fall either way."""
         if not self.crowded:
             return _windowed(rows, self.keys, order, scans)
         small = _windowed(rows.where(f"NOT {self.crowded}"), self.keys, order, scans)
-        sliced = _windowed_in_slices(rows.where(self.crowded), self.keys, order, scans)
-        return small.unionByName(sliced)
+        sliced = _sliced(rows.where(self.crowded), [*self.keys, *order], self.slices)
+        large = _windowed_by_slice(sliced, self.keys, [*order, "_serial"], scans)
+        return small.union(large.select(*small.columns))
 
     def rank(self, rows: DataFrame, **ranked_by: str) -> DataFrame:
         """Add ranks, each given as ``name=column``: highest first, nulls last, ties share one."""
@@ -150,17 +158,22 @@ def _windowed(
     )
 
 
-def _windowed_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
-) -> DataFrame:
-    # A serial number lets a slice end among identical rows. It and the slice numbers are stored
-    # before anything depends on them, so that a retried task sees the same ones.
-    order, slice_keys = [*order, "_serial"], [*keys, "_slice"]
+def _sliced(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Add ``_slice``, which rises along ``order``, and ``_serial``, which breaks its ties.
+
+    Breaking ties lets a slice end among identical rows. Both numbers are stored before anything
+    depends on them, so that a retried task sees the same ones.
+    """
     numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    sliced = materialize(
-        numbered.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    ranges = numbered.repartitionByRange(slices, *order, "_serial")
+    stored = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return stored.repartitionById(slices, "_slice")
+
 
+def _windowed_by_slice(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in scans}
     summaries = sliced.groupBy(*slice_keys).agg(
         *named(**{name: scan.summary(order) for name, scan in scans.items()})
@@ -173,7 +186,6 @@ def _windowed_in_slices(
         .select(*slice_keys, *carried.values())
     )
     local = _windowed(sliced, slice_keys, order, scans)
-    return join_null_safe(local, F.broadcast(borders), slice_keys, "left").select(
-        *rows.columns,
-        *named(**{name: scan.combine(name, carried[name]) for name, scan in scans.items()}),
+    return join_null_safe(local, F.broadcast(borders), slice_keys, "left").withColumns(
+        {name: scan.combine(name, carried[name]) for name, scan in scans.items()}
     )

@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even if the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per report cell in memory instead of sorting the deals after 128 cells.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streaming state grows with the number of deals and updates, so it must not live on the heap.

@@ -18,8 +18,9 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """The feed with each update once.
 
     A repeat may come at any later time, so no watermark expires the state, which is one number per
-    update. Stateful queries run without adaptive execution, so steps that go on to join first land
-    their batch in the caller's session.
+    update. The copies of an update in one micro-batch meet in one task, which only looks them up.
+    Stateful queries run without adaptive execution, so steps that go on to join first land their
+    batch in the caller's session.
     """
     return feed.dropDuplicates(["update_id"])
 

@@ -83,7 +83,7 @@ def awkward_tables(seed):
             product(None),
         ],
         "data_dictionary": [
-            {"table_name": "accounts", "field_name": "sector", "description": 'A "trade",\nor none'},
+            {"table_name": "accounts", "field_name": "sector", "description": '"Trade",\nor none'},
             {"table_name": "accounts", "field_name": "sector", "description": "Noted twice"},
             {"table_name": "products", "field_name": "series", "description": None},
             {"table_name": "products", "field_name": "colour", "description": "Gone"},

@@ -82,10 +82,9 @@ def test_a_key_with_a_third_of_the_rows_is_found_without_being_named(spark):
     assert Groups.of(table.where("key != -1"), "key").crowded is None
 
 
-def test_even_identical_rows_are_spread_over_tasks(spark, settings, all_groups_crowded):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_even_identical_rows_are_spread_over_tasks(spark, all_groups_crowded):
     copies = spark.range(8000).selectExpr("'hot' AS key", "0 AS position")
     numbered = Groups.of(copies, "key").scan(copies, ["position"], number=sum_before("1"))
     numbers, tasks = zip(*rows(numbered, "number", F.spark_partition_id()), strict=True)
     assert sorted(numbers) == list(range(8000))
-    assert max(map(tasks.count, set(tasks))) < 4500
+    assert max(map(tasks.count, set(tasks))) < 1500

@@ -1,10 +1,16 @@
 """Every job with a fixed result returns what its SQL file states, by a plan that can scale."""
 
+from dataclasses import dataclass
+from functools import cache, partial
+
 import pytest
+from pyspark.sql import DataFrame
 
 from dealwright.plans.catalog import all_jobs
-from dealwright.plans.expected import sql_files
-from tests.support.compare import assert_as_expected, rows
+from dealwright.plans.expected import expected_sql, sql_files
+from dealwright.primitives.concurrency import in_parallel
+from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
+from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.tables import write_tables
 
 JOBS_WITH_SQL = sorted(all_jobs().keys() & sql_files().keys())
@@ -14,6 +20,7 @@ JOBS_WITH_GROUPS = [
     "account_revenue_concentration",
     "account_tier_at_engagement",
     "contested_deals",
+    "deal_handoffs",
     "deal_value_outliers",
     "manager_scorecard",
     "observed_stage_moves",
@@ -28,6 +35,7 @@ JOBS_WITH_GROUPS = [
 # The reports that have the same rows whatever the data.
 FIXED_ROWS = {
     "build_marts": 4,
+    "describe_models": 150,
     "profile_raw_tables": 21,
     "publish_checked_marts": 4,
     "quality_report": 25,
@@ -35,30 +43,68 @@ FIXED_ROWS = {
     "score_weight_sensitivity": 969,
 }
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# Settings under which small tables take the paths of huge ones.
+AS_IF_HUGE = {MAX_GROUP_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_awkward_export(spark, awkward_dir, name, capsys):
-    result = all_jobs()[name](spark, awkward_dir)
-    assert_as_expected(result, name, awkward_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
+@dataclass(frozen=True)
+class Run:
+    data_dir: str
+    frame: DataFrame
+    rows: list
+
+    def assert_matches_sql(self, name):
+        names, wanted = run_sql(expected_sql(name), self.data_dir)
+        assert self.frame.columns == names
+        assert_same_rows(self.rows, wanted)
+
+
+@pytest.fixture(scope="module")
+def runs_of(spark, awkward_dir, sample_dir, tmp_path_factory):
+    """A job's runs on all exports. They share the cores, which one small run would leave idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    exports = dict(awkward=awkward_dir, sample=sample_dir, empty=empty_dir, huge=awkward_dir)
+    sessions = {case: spark.newSession() for case in exports}
+    for setting, value in AS_IF_HUGE.items():
+        sessions["huge"].conf.set(setting, value)
+
+    def run(name, case):
+        frame = all_jobs()[name](sessions[case], exports[case])
+        return Run(exports[case], frame, rows(frame))
 
-@pytest.mark.slow
+    @cache
+    def runs(name):
+        cases = ["empty"]
+        if name in JOBS_WITH_SQL:
+            cases += ["awkward", "sample"]
+        if name in JOBS_WITH_GROUPS:
+            cases += ["huge"]
+        return in_parallel(spark, {case: partial(run, name, case) for case in cases})
+
+    return runs
+
+
+@pytest.mark.parametrize("export", ["awkward", "sample"])
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_realistic_export(spark, sample_dir, name):
-    assert_as_expected(all_jobs()[name](spark, sample_dir), name, sample_dir)
+def test_job_matches_its_sql(runs_of, name, export):
+    runs_of(name)[export].assert_matches_sql(name)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_GROUPS)
-def test_slicing_crowded_groups_changes_nothing(spark, awkward_dir, all_groups_crowded, name):
-    assert_as_expected(all_jobs()[name](spark, awkward_dir), name, awkward_dir)
+def test_slicing_crowded_groups_changes_nothing(runs_of, name):
+    runs_of(name)["huge"].assert_matches_sql(name)
+
+
+@pytest.mark.parametrize("name", sorted(all_jobs()))
+def test_job_takes_an_empty_export(runs_of, name):
+    assert len(runs_of(name)["empty"].rows) == FIXED_ROWS.get(name, 0)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", sorted(all_jobs()))
-def test_empty_export(spark, tmp_path, name):
-    assert len(rows(all_jobs()[name](spark, write_tables(tmp_path)))) == FIXED_ROWS.get(name, 0)
+def test_no_cross_join_and_no_python_per_row(runs_of, name, capsys):
+    for run in runs_of(name).values():
+        run.frame.explain()
+    plans = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from dealwright.functions.scores import ScoringRules
 from dealwright.operators import checks, cleaning, reps, scoring, segments
 from dealwright.operators.enrichment import enrich_deals
+from dealwright.plans.marts.models import CHECKS
+from dealwright.plans.quality.jobs import describe_models
 from dealwright.primitives.frames import constant_rows
-from tests.support.compare import column, rows
+from tests.support.compare import assert_same_rows, column, expected_table, rows
 from tests.support.tables import TODAY, account, crm_of, deal, frame, rep
 
 
@@ -89,3 +91,18 @@ def test_checks_can_be_declared_for_any_relation(spark):
         ("t", "code", "unique", 1, False),
         ("u", "code", "accepted_values", 2, False),
     ]
+
+
+def test_the_model_catalog_counts_every_column(spark, awkward_dir):
+    catalog = rows(describe_models(spark, awkward_dir))
+    wanted = []
+    for relation in {check.relation for check in CHECKS}:
+        table = expected_table(relation, awkward_dir)
+        for position, name in enumerate(table, 1):
+            wanted.append((relation, position, name, len(table), table[name].isna().sum()))
+    assert_same_rows([(*row[:3], *row[5:]) for row in catalog], wanted)
+    assert {row[2:5] for row in catalog if row[0] == "clean_products"} == {
+        ("product", "string", "not_null, unique"),
+        ("series", "string", None),
+        ("sales_price", "decimal(12,2)", None),
+    }
