@@ -14,8 +14,6 @@ from dealwright.session import get_session
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.runner import Pace
 
-_LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if ``refresh`` or ``test`` finds failed checks."""
@@ -28,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> bool:
     """Load a CSV export, build the marts and run the checks."""
     report = refresh.full_refresh(
-        _spark(options), options.export_dir, options.output_dir, options.as_of, _layout(options)
+        _spark(options), options.export_dir, options.output_dir, options.as_of, dict(options.file)
     )
     _show(report, options)
     return not report.where("status = 'failed'").isEmpty()
@@ -36,8 +34,8 @@ def _refresh(options: argparse.Namespace) -> bool:
 
 def _load(options: argparse.Namespace) -> None:
     """Load a CSV export into the raw tables."""
-    spark, layout = _spark(options), _layout(options)
-    _show(refresh.load_raw_tables(spark, options.export_dir, options.output_dir, layout), options)
+    spark, names = _spark(options), dict(options.file)
+    _show(refresh.load_raw_tables(spark, options.export_dir, options.output_dir, names), options)
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -113,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (full, build, run):
         subparser.add_argument("--as-of", type=date.fromisoformat, help="the day to count ages to")
     for subparser in (full, load):
-        subparser.add_argument("--line-end", choices=_LINE_ENDS, default="crlf")
         subparser.add_argument(
             "--file",
             nargs=2,
@@ -129,9 +126,5 @@ def _spark(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or get_session(options.master)
 
 
-def _layout(options: argparse.Namespace) -> refresh.ExportLayout:
-    return refresh.ExportLayout(_LINE_ENDS[options.line_end], dict(options.file))
-
-
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.show, truncate=40)

@@ -1,25 +1,29 @@
 """Finding jobs by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-_PLANS = Path(__file__).parent
+from dealwright import plans
 
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir)`` in the ``jobs`` modules, by its name."""
-    jobs = {}
-    for path in sorted(_PLANS.glob("*/jobs.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.jobs")
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__:
-                parameters = list(inspect.signature(member).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
-    return jobs
+    subjects = (entry.name for entry in pkgutil.iter_modules(plans.__path__) if entry.ispkg)
+    modules = (import_module(f"{plans.__name__}.{subject}.jobs") for subject in subjects)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return not function.__name__.startswith("_") and parameters[:2] == ["spark", "data_dir"]

@@ -6,8 +6,8 @@ alone, and a stopped refresh is simply started again.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,44 +17,27 @@ from dealwright.operators.profiling import profile_columns
 from dealwright.plans.crm import Crm
 from dealwright.plans.marts.jobs import write_marts
 from dealwright.plans.marts.models import CHECKS, stored_marts
+from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.frames import union_all
-from dealwright.sources.csv_files import CRLF, read_inferred_csv, read_typed_csv
+from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import CORE_TABLES
 from dealwright.sources.warehouse import Replace, Warehouse
 
 RAW_TABLES = (*CORE_TABLES, "data_dictionary")
 
 
-@dataclass(frozen=True)
-class ExportLayout:
-    """How an export is written. A table is ``<table>.csv``, a file or a folder, unless renamed."""
-
-    line_end: str = CRLF
-    file_names: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, export_dir: str, table: str) -> DataFrame:
-        """A core table with its declared types, or any other with inferred ones."""
-        path = f"{export_dir}/{self.file_names.get(table, f'{table}.csv')}"
-        if table in CORE_TABLES:
-            return read_typed_csv(spark, path, table, self.line_end)
-        return read_inferred_csv(spark, path, self.line_end)
-
-
-STANDARD_LAYOUT = ExportLayout()
-
-
 def full_refresh(
     spark: SparkSession,
     export_dir: str,
     output_dir: str,
     as_of: date | None = None,
-    layout: ExportLayout = STANDARD_LAYOUT,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run all three phases; return the rows per table and mart and the failures per model.
 
     ``as_of`` defaults to today. Failed checks are reported, and neither stop nor undo anything.
     """
-    raw = _store_raw_tables(spark, export_dir, output_dir, layout)
+    raw = _store_raw_tables(spark, export_dir, output_dir, file_names)
     built = build_models(spark, output_dir, as_of)
     failures = run_checks(spark, output_dir).groupBy("relation").agg(*named(n="sum(failures)"))
     return union_all(
@@ -67,13 +50,17 @@ def full_refresh(
 
 
 def load_raw_tables(
-    spark: SparkSession, export_dir: str, output_dir: str, layout: ExportLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the five raw tables with the export's and describe each column as it was stored.
 
+    A table is ``<table>.csv``, a file or a folder, unless ``file_names`` gives it another name.
     A wrong header or a value that does not fit its type fails the load and changes nothing.
     """
-    return profile_columns(_store_raw_tables(spark, export_dir, output_dir, layout)).select(
+    return profile_columns(_store_raw_tables(spark, export_dir, output_dir, file_names)).select(
         "table_name",
         "column_name",
         "data_type",
@@ -96,14 +83,20 @@ def run_checks(spark: SparkSession, output_dir: str) -> DataFrame:
     built = stored_marts(marts)
     as_of = date.fromisoformat(marts.current.marks["as_of"])
     views = Crm.from_raw(_raw(spark, output_dir).read, as_of).views()
-    return marts.store("quality_report", quality_report({**views, **built}, CHECKS).repartition(1))
+    return marts.store("quality_report", quality_report({**views, **built}, CHECKS))
 
 
 def _store_raw_tables(
-    spark: SparkSession, export_dir: str, output_dir: str, layout: ExportLayout
+    spark: SparkSession, export_dir: str, output_dir: str, file_names: Mapping[str, str] | None
 ) -> dict[str, DataFrame]:
+    def load(table: str) -> Replace:
+        path = f"{export_dir}/{(file_names or {}).get(table, f'{table}.csv')}"
+        if table in CORE_TABLES:
+            return Replace(read_typed_csv(spark, path, table))
+        return Replace(read_inferred_csv(spark, path))
+
     raw = _raw(spark, output_dir)
-    raw.commit({table: Replace(layout.read(spark, export_dir, table)) for table in RAW_TABLES})
+    raw.commit(in_parallel(spark, {table: partial(load, table) for table in RAW_TABLES}))
     return {table: raw.read(table) for table in RAW_TABLES}
 
 

@@ -37,8 +37,9 @@ def constant_rows(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session shuffles, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,34 +2,38 @@
 
 Empty fields become null and everything else survives exactly, line breaks inside quotes included.
 Because of those, Spark reads each file in one task, so a large table should come as many files.
+Lines may end in CRLF or LF, alike in all files of a table.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from dealwright.sources.schemas import SCHEMAS
 
-CRLF = "\r\n"
 
-
-def read_typed_csv(spark: SparkSession, path: str, table: str, line_end: str = CRLF) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read with the table's declared types; a wrong header or an unfit value fails the job."""
-    return _strict_reader(spark, line_end).schema(SCHEMAS[table]).csv(path)
+    return _strict_reader(spark, path).schema(SCHEMAS[table]).csv(path)
 
 
-def read_inferred_csv(spark: SparkSession, path: str, line_end: str = CRLF) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that declare no types, at the cost of one more pass to infer them."""
-    return _strict_reader(spark, line_end).option("inferSchema", True).csv(path)
+    return _strict_reader(spark, path).option("inferSchema", True).csv(path)
 
 
-def _strict_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
+def _strict_reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.options(
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=True,
-        lineSep=line_end,
+        lineSep=_line_end(spark, path),
         escape='"',
         dateFormat="yyyy-MM-dd",
         enableDateTimeParsingFallback=False,
     )
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first header ends. Left to find out, the parser would rewrite quoted line breaks."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

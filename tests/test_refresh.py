@@ -48,7 +48,7 @@ def test_text_survives_loading_exactly(spark, tmp_path, line_end):
     names += ["#1", "𠮷", " "]
     lines = ['"' + name.replace('"', '""') + '",,1.5' for name in names] + [' b ,"",', ",,"]
     path = write_csv(tmp_path / "p.csv", "product,series,sales_price", *lines, line_end=line_end)
-    assert rows(read_typed_csv(spark, path, "products", line_end)) == [
+    assert rows(read_typed_csv(spark, path, "products")) == [
         *((name, None, 1.5) for name in names),
         (" b ", None, None),
         (None, None, None),
