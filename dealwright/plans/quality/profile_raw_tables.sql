@@ -13,7 +13,8 @@ SELECT table_name, column_name,
                  AND note.description IS NOT NULL) AS documented
 FROM (
     SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS alike
-    FROM raw_cells
+    FROM (SELECT * REPLACE (if(type = 'DOUBLE' AND value = '-0.0', '0.0', value) AS value)
+          FROM raw_cells)
     WHERE table_name != 'data_dictionary'
 ) AS cell
 GROUP BY table_name, column_name, type

@@ -116,7 +116,7 @@ class Groups:
             return _windowed(rows, self.keys, order, scans)
         small = _windowed(rows.where(f"NOT {self.crowded}"), self.keys, order, scans)
         sliced = _sliced(rows.where(self.crowded), [*self.keys, *order], self.slices)
-        large = _windowed_by_slice(sliced, self.keys, [*order, "_serial"], scans)
+        large = _windowed_by_slice(sliced, self.slices, self.keys, [*order, "_serial"], scans)
         return small.union(large.select(*small.columns))
 
     def rank(self, rows: DataFrame, **ranked_by: str) -> DataFrame:
@@ -166,13 +166,17 @@ def _sliced(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """
     numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
     ranges = numbered.repartitionByRange(slices, *order, "_serial")
-    stored = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    return stored.repartitionById(slices, "_slice")
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _windowed_by_slice(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+    sliced: DataFrame,
+    slices: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
 ) -> DataFrame:
+    """Scan each slice in a task of its own and add what the group's other slices contribute."""
     slice_keys = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in scans}
     summaries = sliced.groupBy(*slice_keys).agg(
@@ -185,7 +189,7 @@ def _windowed_by_slice(
         .where("_slices > 1")
         .select(*slice_keys, *carried.values())
     )
-    local = _windowed(sliced, slice_keys, order, scans)
+    local = _windowed(sliced.repartitionById(slices, "_slice"), slice_keys, order, scans)
     return join_null_safe(local, F.broadcast(borders), slice_keys, "left").withColumns(
         {name: scan.combine(name, carried[name]) for name, scan in scans.items()}
     )

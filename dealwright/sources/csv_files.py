@@ -28,6 +28,8 @@ def _strict_reader(spark: SparkSession, path: str) -> DataFrameReader:
         multiLine=True,
         lineSep=_line_end(spark, path),
         escape='"',
+        # By default this is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
         dateFormat="yyyy-MM-dd",
         enableDateTimeParsingFallback=False,
     )

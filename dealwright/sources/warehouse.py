@@ -21,8 +21,8 @@ from dealwright.primitives.frames import join_null_safe, latest_per_key
 from dealwright.sources.files import Folder
 from dealwright.sources.scratch import scratch_path
 
-# A table is rewritten as one folder once this many upserts lie on top of it.
-MAX_UPSERT_FOLDERS = 32
+# This many folders of upserts, or of equally old appends, are merged into one.
+FOLDERS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class StoredTable:
 
     schema: dict
     folders: Sequence[str] = ()
+    appends: int = 0
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
 
@@ -133,7 +134,7 @@ class Warehouse:
         """Stage and publish in one step, and compact the tables on which upserts have piled up."""
         self.publish(self.stage(changes, marks))
         for name in changes:
-            if len(self.current.tables[name].upserts) >= MAX_UPSERT_FOLDERS:
+            if len(self.current.tables[name].upserts) >= FOLDERS_PER_MERGE:
                 self.compact(name)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -178,10 +179,26 @@ class Warehouse:
             )
             table = replace(table, upserts=[*table.upserts, folder], key=list(change.key))
         else:
-            rows, table = change.rows, replace(table, folders=[*table.folders, folder])
+            rows, kept = self._with_due_folders(table, change.rows)
+            table = replace(table, folders=[*kept, folder], appends=table.appends + 1)
         rows.write.parquet(f"{self.root}/{folder}")
         return table
 
+    def _with_due_folders(
+        self, table: StoredTable, rows: DataFrame
+    ) -> tuple[DataFrame, Sequence[str]]:
+        """The rows to append plus those of the folders due for merging, and the other folders.
+
+        Folders merge as the digits of a counter carry, so an endless stream keeps few of them and
+        rewrites each row only a few times.
+        """
+        count, kept = table.appends + 1, table.folders
+        while count % FOLDERS_PER_MERGE == 0:
+            kept, due = kept[: 1 - FOLDERS_PER_MERGE], kept[1 - FOLDERS_PER_MERGE :]
+            rows = rows.union(self._scan(due, StructType.fromJson(table.schema)))
+            count //= FOLDERS_PER_MERGE
+        return rows, kept
+
     def _table(self, name: str, commit: Commit) -> StoredTable:
         if name not in commit.tables:
             raise LookupError(f"No table {name!r} has been stored in {self.root}")

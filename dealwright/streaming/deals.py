@@ -139,5 +139,5 @@ def _with_earlier_updates(warehouse: Warehouse, new: DataFrame) -> DataFrame:
     """The new updates together with the logged ones of the same deals."""
     if "update_log" not in warehouse:
         return new
-    earlier = warehouse.look_up("update_log", new.select(*_DEAL))
+    earlier = warehouse.look_up("update_log", new.select(*_DEAL).distinct())
     return materialize(new.unionByName(earlier))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealwright.operators import changes, funnel, reps
 from dealwright.operators.cleaning import clean_opportunities
 from dealwright.operators.enrichment import Dimensions, stage_transitions
-from dealwright.primitives.frames import add_totals, negated
+from dealwright.primitives.frames import add_totals, join_null_safe, negated
 from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Change, Replace, Upsert, Warehouse
 
@@ -87,7 +87,7 @@ def merge_and_correct(
     held = materialize(warehouse.look_up("deals", offered.select(*_DEAL)))
     arriving = changes.newer_than(offered, held)
     gained = totals.sums(changes.live_deals(arriving))
-    lost = totals.sums(changes.live_deals(held.join(arriving, _DEAL, "semi")))
+    lost = totals.sums(changes.live_deals(join_null_safe(held, arriving, _DEAL, "semi")))
     difference = materialize(add_totals(totals.keys, gained, negated(lost, totals.keys)))
 
     before = warehouse.look_up(totals.table, difference.select(*totals.keys))

@@ -1,5 +1,7 @@
 """From CSV files to checked marts, through the library and the command line."""
 
+import csv
+import random
 from datetime import date
 
 import pytest
@@ -28,8 +30,8 @@ EXPORT = {
 }
 
 
-def write_csv(path, *lines, line_end="\r\n"):
-    path.write_bytes("".join(line + line_end for line in lines).encode())
+def write_csv(path, *lines):
+    path.write_bytes("".join(line + "\r\n" for line in lines).encode())
     return str(path)
 
 
@@ -42,17 +44,21 @@ def export_dir(tmp_path):
     return folder
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-def test_text_survives_loading_exactly(spark, tmp_path, line_end):
-    names = [" a ", "a\t", 'say "hi"', "a,b", "back\\", '\\"', "x\ny", "x\r\ny", "x\r"]
-    names += ["#1", "𠮷", " "]
-    lines = ['"' + name.replace('"', '""') + '",,1.5' for name in names] + [' b ,"",', ",,"]
-    path = write_csv(tmp_path / "p.csv", "product,series,sales_price", *lines, line_end=line_end)
-    assert rows(read_typed_csv(spark, path, "products")) == [
-        *((name, None, 1.5) for name in names),
-        (" b ", None, None),
-        (None, None, None),
+def test_text_survives_loading_exactly(spark, tmp_path, line_end, quoting):
+    # Made-up names, drawn from the characters that CSV parsers tend to alter.
+    pieces = [*" \t\r\n\0\"',\\#aé𠮷\N{BYTE ORDER MARK}\N{LINE SEPARATOR}", "\r\n"]
+    chance = random.Random(0)
+    roster = [
+        tuple("".join(chance.choices(pieces, k=chance.randint(0, 4))) or None for _ in range(3))
+        for _ in range(5000)
     ]
+    path = tmp_path / "roster.csv"
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
+        writer.writerows([SCHEMAS["sales_teams"].names, *roster])
+    assert rows(read_typed_csv(spark, str(path), "sales_teams")) == roster
 
 
 def test_undeclared_types_are_inferred(spark, tmp_path):

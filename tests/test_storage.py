@@ -62,7 +62,7 @@ def test_upserts_supersede_remove_and_revive_keys(spark, pairs, reopen, monkeypa
         changed = pairs(*values).selectExpr("*", "value IS NULL AS gone")
         reopen().commit({"t": Upsert(changed, ["key"], removed="gone")})
 
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
     reopen().store("t", pairs(("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), ("c", 5)))
     upsert(("a", 10), (None, 40), ("c", None), ("d", 6))
     upsert(("c", 50), ("d", None))
@@ -75,6 +75,16 @@ def test_upserts_supersede_remove_and_revive_keys(spark, pairs, reopen, monkeypa
     assert_same_rows(rows(spark.read.parquet(*reopen().locations("t"))), [*wanted, ("e", 7)])
 
 
+def test_many_appends_end_up_in_few_folders(pairs, reopen, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
+    folders = []
+    for number in range(10):
+        reopen().commit({"t": Append(pairs(("a", number)))})
+        folders.append(len(reopen().locations("t")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(rows(reopen().read("t")), [("a", number) for number in range(10)])
+
+
 def test_rows_of_another_shape_cannot_be_appended(spark, pairs, reopen):
     reopen().store("t", pairs(("a", 1)))
     with pytest.raises(ValueError, match="columns and types"):
