@@ -1,3 +1,7 @@
-"""Sales analytics for CRM exports, built on Spark DataFrames."""
+"""Sales analytics for CRM exports, built on Spark DataFrames.
+
+``plans`` holds the runnable jobs, and ``operators`` and ``learning`` the DataFrame functions that
+they are made of. ``python -m dealwright --help`` describes the command line.
+"""
 
 __version__ = "0.1.0"
