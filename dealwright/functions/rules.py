@@ -84,6 +84,11 @@ def age_bucket(days: str) -> Column:
     return banded(days, AGE_BUCKETS, TOP_AGE_BUCKET)
 
 
+def deal_age_bucket() -> Column:
+    """The bucket of a closed deal's age at closing; null for open deals."""
+    return F.when(F.col("is_closed"), age_bucket("days_to_close"))
+
+
 def tenure(first_deal_date: str, as_of: date) -> dict[str, Column]:
     """``tenure_years`` and ``tenure_bucket`` of a rep who started with their first deal."""
     days = f"datediff({literal(as_of)}, {first_deal_date})"

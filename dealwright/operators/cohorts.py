@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealwright.functions import dates, measures
@@ -44,7 +44,7 @@ def attach_rep_tenure(enriched: DataFrame, tenure: DataFrame) -> DataFrame:
 
 
 def cohort_metrics(tenured: DataFrame) -> DataFrame:
-    """Each cohort's results, and its closure rate, which says how final those results are."""
+    """Each cohort's results and maturity."""
     totals = tenured.groupBy(*COHORT_KEYS).agg(
         *named(
             total_deals=measures.DEALS,
@@ -66,9 +66,16 @@ def cohort_metrics(tenured: DataFrame) -> DataFrame:
             avg_deal_size_won=rounded_ratio("won_value", "won_deals", 2),
             avg_sales_cycle_days=rounded_ratio("won_days", "timed_wins", 1),
             total_revenue="double(won_value)",
-            open_pipeline_value="double(open_value)",
-            cohort_closure_rate_pct=percent("closed_deals", "total_deals"),
         ),
+        *cohort_maturity(),
+    )
+
+
+def cohort_maturity() -> list[Column]:
+    """The value still open and the share already closed, which say how final results are."""
+    return named(
+        open_pipeline_value="double(open_value)",
+        cohort_closure_rate_pct=percent("closed_deals", "total_deals"),
     )
 
 

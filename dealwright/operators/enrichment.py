@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealwright.functions import rules
 from dealwright.functions.dates import month_label
@@ -102,4 +101,4 @@ def stage_transitions(enriched: DataFrame) -> DataFrame:
         f"int(stage_order >= {rules.STAGE_ORDER['Engaging']}) AS reached_engaging",
         "int(is_closed) AS reached_terminal",
         "int(is_won) AS reached_won",
-    ).withColumn("deal_age_bucket", F.when(F.col("is_closed"), rules.age_bucket("days_to_close")))
+    ).withColumn("deal_age_bucket", rules.deal_age_bucket())

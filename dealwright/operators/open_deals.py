@@ -11,6 +11,22 @@ from dealwright.functions.numbers import ratio
 from dealwright.primitives.frames import add_totals, fill_gaps
 
 
+def stalled_deals(enriched: DataFrame) -> DataFrame:
+    """The stalled deals themselves, with who answers for each and what is at stake."""
+    return enriched.where("is_stalled").select(
+        "regional_office",
+        "manager",
+        "sales_agent",
+        "opportunity_id",
+        "account",
+        "product",
+        "deal_stage",
+        "open_deal_age_days",
+        "close_value",
+        "product_list_price",
+    )
+
+
 def stalled_deal_aging(enriched: DataFrame) -> DataFrame:
     """Each team's stalled deals by age band, with their value and share of its open deals."""
     team = ("regional_office", "manager")

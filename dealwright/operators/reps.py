@@ -81,10 +81,21 @@ def rep_stats(enriched: DataFrame, as_of: date) -> DataFrame:
 def adjust_for_territory(stats: DataFrame) -> DataFrame:
     """Compare each row of :func:`rep_stats` with its office, and the office with the firm.
 
-    A rep's territory is the mean revenue of the accounts on their deals. The quality index divides
-    it by the office's mean over reps. Adjusted revenue scales a rep's revenue by the firm's mean
-    territory over the office's, so it reorders offices but not the reps within one.
+    A rep's territory is the mean revenue of the accounts on their deals. Office and firm means are
+    taken over reps, unweighted.
     """
+    return with_office_totals(stats).select(
+        *stats.columns,
+        *named(
+            region_avg_revenue=region_avg_revenue(),
+            territory_quality_index=territory_quality_index(),
+            territory_adjusted_revenue=territory_adjusted_revenue(),
+        ),
+    )
+
+
+def with_office_totals(stats: DataFrame) -> DataFrame:
+    """Add the exact sums of each rep's office and of the firm, which the columns below read."""
     reps = stats.withColumns(
         {"revenue": exact("total_revenue"), "territory": exact("avg_territory_account_revenue")}
     )
@@ -97,23 +108,21 @@ def adjust_for_territory(stats: DataFrame) -> DataFrame:
         )
     )
     firm = reps.selectExpr("struct(count(territory) AS territories, sum(territory) AS territory)")
-    return (
-        join_null_safe(reps, offices, ["regional_office"])
-        .withColumn("firm", firm.scalar())
-        .select(
-            *stats.columns,
-            *named(
-                region_avg_revenue=rounded_ratio("office_revenue", "office_reps", 2),
-                territory_quality_index=rounded_ratio(
-                    "territory * office_territories", "office_territory", 3
-                ),
-                territory_adjusted_revenue=_territory_adjusted_revenue(),
-            ),
-        )
-    )
+    return join_null_safe(reps, offices, ["regional_office"]).withColumn("firm", firm.scalar())
+
+
+def region_avg_revenue() -> Column:
+    """The mean revenue of the reps in the office."""
+    return rounded_ratio("office_revenue", "office_reps", 2)
+
+
+def territory_quality_index() -> Column:
+    """The rep's territory over the office's mean territory."""
+    return rounded_ratio("territory * office_territories", "office_territory", 3)
 
 
-def _territory_adjusted_revenue() -> Column:
+def territory_adjusted_revenue() -> Column:
+    """Revenue times the firm's mean territory over the office's: one factor for a whole office."""
     # Exact, which decides ties, while the products and the quotient fit; in doubles beyond that.
     numerator = "revenue * office_territories * nullif(firm.territory, 0)"
     denominator = "office_territory * firm.territories"

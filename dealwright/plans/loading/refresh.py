@@ -17,7 +17,6 @@ from dealwright.operators.profiling import profile_columns
 from dealwright.plans.crm import Crm
 from dealwright.plans.marts.jobs import write_marts
 from dealwright.plans.marts.models import CHECKS, stored_marts
-from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.frames import union_all
 from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import CORE_TABLES
@@ -96,7 +95,7 @@ def _store_raw_tables(
         return Replace(read_inferred_csv(spark, path))
 
     raw = _raw(spark, output_dir)
-    raw.commit(in_parallel(spark, {table: partial(load, table) for table in RAW_TABLES}))
+    raw.commit({table: partial(load, table) for table in RAW_TABLES})
     return {table: raw.read(table) for table in RAW_TABLES}
 
 

@@ -85,7 +85,11 @@ def compute_marts(crm: Crm, names: Iterable[str] = MARTS) -> dict[str, DataFrame
 
 def stage_marts(crm: Crm, warehouse: Warehouse, names: Iterable[str] = MARTS) -> Commit:
     """Write the named marts; they replace the earlier ones once the commit is published."""
-    changes = {name: Replace(rows) for name, rows in compute_marts(crm, names).items()}
+
+    def rebuilt(name: str) -> Replace:
+        return Replace(MARTS[name].build(crm))
+
+    changes = {name: partial(rebuilt, name) for name in names}
     return warehouse.stage(changes, {"as_of": crm.as_of.isoformat()})
 
 

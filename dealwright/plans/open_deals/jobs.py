@@ -15,6 +15,11 @@ def top_deals_per_rep(spark: SparkSession, data_dir: str, as_of: date = EXPORT_D
     return scoring.top_deals_per_rep(_scored(spark, data_dir, as_of))
 
 
+def stalled_deals(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """Every open deal that is more than 30 days old, with its rep and manager."""
+    return open_deals.stalled_deals(read_crm(spark, data_dir, as_of).enriched)
+
+
 def stalled_deal_aging(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Each manager's stalled deals by age and value, to be pushed or written off."""
     return open_deals.stalled_deal_aging(read_crm(spark, data_dir, as_of).enriched)

@@ -54,6 +54,10 @@ class Upsert:
 
 Change = Replace | Append | Upsert
 
+# Changes by table. One that takes work to prepare may be given as a function that returns it.
+Changes = Mapping[str, Change | Callable[[], Change]]
+Marks = Mapping[str, str | int]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -72,7 +76,7 @@ class Commit:
 
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    marks: Mapping[str, str | int] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
 
 
 class Warehouse:
@@ -112,11 +116,14 @@ class Warehouse:
             raise ValueError(f"{name} has upserts; compact it first")
         return [f"{self.root}/{folder}" for folder in table.folders]
 
-    def stage(
-        self, changes: Mapping[str, Change], marks: Mapping[str, str | int] | None = None
-    ) -> Commit:
-        """Write the changes without showing them to readers."""
-        writes = {name: partial(self._write, name, change) for name, change in changes.items()}
+    def stage(self, changes: Changes, marks: Marks | None = None) -> Commit:
+        """Prepare and write the changes side by side, without showing them to readers."""
+
+        def write(name: str) -> StoredTable:
+            change = changes[name]
+            return self._write(name, change() if callable(change) else change)
+
+        writes = {name: partial(write, name) for name in changes}
         return Commit(
             self.current.number + 1,
             {**self.current.tables, **in_parallel(self.spark, writes)},
@@ -128,9 +135,7 @@ class Warehouse:
         self._log.create_text(_file_name(commit.number), json.dumps(asdict(commit)))
         self.current = commit
 
-    def commit(
-        self, changes: Mapping[str, Change], marks: Mapping[str, str | int] | None = None
-    ) -> None:
+    def commit(self, changes: Changes, marks: Marks | None = None) -> None:
         """Stage and publish in one step, and compact the tables on which upserts have piled up."""
         self.publish(self.stage(changes, marks))
         for name in changes:
