@@ -3,7 +3,7 @@
 Names are compared by their keys (see ``name_key``), and no two are ever compared directly. A key
 of length n yields about 2n variants with one position masked or removed, and two keys are at most
 one edit apart exactly if they meet in a variant. Variants travel as 128-bit hashes and keys as
-numbers, so that a long name costs rows but not long rows.
+short ids, so that a long name costs rows but not long rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import named
 from dealwright.functions.text import name_key
+from dealwright.primitives.frames import attach
 from dealwright.primitives.graphs import connected_components
 from dealwright.sources.scratch import materialize
 
@@ -32,8 +33,9 @@ def match_orphan_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(*named(deals="count(*)"))
         .join(accounts, "account", "anti")
-        .withColumns({"key": name_key("account"), "orphan_id": F.monotonically_increasing_id()})
+        .withColumn("key", name_key("account"))
     )
+    wanted = orphans.select("key").where("key != ''").distinct().withColumn("digest", F.md5("key"))
     listed = _numbered_keys(_keyed_names(accounts))
     offers = (
         _one_edit_variants(listed, "listed", "orphan")
@@ -41,25 +43,22 @@ def match_orphan_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(*named(names="sum(names)", key_id="min(key_id)"))
     )
     near = (
-        _one_edit_variants(orphans.where("key != ''"), "orphan", "listed")
+        _one_edit_variants(wanted, "orphan", "listed")
         .join(offers, _VARIANT)
-        .groupBy("orphan_id")
+        .groupBy("digest")
         .agg(*named(meetings="sum(names)", key_id="min(key_id)"))
         .join(listed.selectExpr("key_id", "first_name AS near_name"), "key_id")
     )
     same = listed.selectExpr("key", "names AS same_names", "first_name AS same_name")
     # A key one edit away is met once, but an equal key is met at each of its masked positions.
-    candidates = "coalesce(meetings, 0) - coalesce(same_names, 0) * (length(key) - 1)"
-    return (
-        orphans.join(near, "orphan_id", "left")
-        .join(same, "key", "left")
-        .selectExpr(
-            "account",
-            "deals",
-            f"{candidates} AS candidates",
-            "coalesce(same_name, near_name) AS suggested_account",
-            "CASE WHEN same_name IS NOT NULL THEN 0 WHEN near_name IS NOT NULL THEN 1 END AS edits",
-        )
+    candidates = "meetings - coalesce(same_names, 0) * (length(key) - 1)"
+    matches = wanted.join(near, "digest", "left").join(same, "key", "left")
+    return attach(orphans, matches, "key").selectExpr(
+        "account",
+        "deals",
+        f"coalesce({candidates}, 0) AS candidates",
+        "coalesce(same_name, near_name) AS suggested_account",
+        "CASE WHEN same_name IS NOT NULL THEN 0 WHEN near_name IS NOT NULL THEN 1 END AS edits",
     )
 
 
@@ -75,19 +74,17 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
         .where("key_id != b")
         .selectExpr("key_id AS a", "b")
     )
-    linked = keys.join(connected_components(edges).withColumnRenamed("node", "key_id"), "key_id")
-    clusters = materialize(
-        linked.groupBy("component").agg(*named(canonical="min(first_name)", size="sum(names)"))
+    # A component is labelled by one of its keys, so a key without links can be its own label.
+    members = keys.join(connected_components(edges).toDF("key_id", "component"), "key_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "key_id"))
+    clusters = members.groupBy("component").agg(
+        *named(canonical="min(first_name)", size="sum(names)")
     )
-    return (
-        names.join(keys, "key", "left")
-        .join(linked.join(clusters, "component").select("key", "canonical", "size"), "key", "left")
-        .selectExpr(
-            "account",
-            "records",
-            "coalesce(canonical, first_name, account) AS canonical_account",
-            "coalesce(size, names, 1) AS cluster_size",
-        )
+    return attach(names, attach(members, clusters, "component"), "key").selectExpr(
+        "account",
+        "records",
+        "coalesce(canonical, account) AS canonical_account",
+        "coalesce(size, 1) AS cluster_size",
     )
 
 

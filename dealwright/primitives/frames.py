@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from dealwright.functions.expressions import Constant, literals, named
 
+# A bitmap of key hashes has at most this many 64-bit words, however many keys there are.
+_BITMAP_WORDS = 2**22
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -76,6 +79,21 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return join_null_safe(facts, dimension.where(f"{key} IS NOT NULL"), [key], "left")
 
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns, null matching null.
+
+    If the keys are too many to broadcast, a fixed-size bitmap of their hashes is broadcast instead.
+    Up to tens of millions of keys, it drops most other rows before the exact join shuffles them.
+    """
+    if not fits_broadcast(keys):
+        position = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * _BITMAP_WORDS})"
+        word, bit = f"{position} DIV 64", f"shiftleft(1L, int({position} % 64))"
+        bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
+        rows = rows.join(F.broadcast(bitmap), is_set, "semi")
+    return join_null_safe(rows, keys, keys.columns, "semi")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. Spark keeps one per key in each task before the shuffle."""
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -65,7 +65,7 @@ class Forest:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` of the undirected edges ``a``, ``b``.
+    """Every ``node`` of the undirected edges ``a``, ``b`` with one node of its ``component``.
 
     In each pass every node joins its neighbour with the lowest hash, or stays if its own is
     lower. With a new hash each time the graph shrinks by a constant share even along a chain

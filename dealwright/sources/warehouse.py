@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from dealwright.functions.expressions import named
 from dealwright.primitives.concurrency import in_parallel
-from dealwright.primitives.frames import join_null_safe, latest_per_key
+from dealwright.primitives.frames import join_null_safe, latest_per_key, with_keys_in
 from dealwright.sources.files import Folder
 from dealwright.sources.scratch import scratch_path
 
@@ -101,11 +101,11 @@ class Warehouse:
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match one of ``keys``; for a table with upserts, give its key columns.
 
-        Each folder is filtered as it is scanned, so a few keys shuffle only their own rows.
+        Each folder is filtered as it is scanned, so the rest of the table is not shuffled.
         """
 
         def scan_matches(folders: Sequence[str], schema: StructType) -> DataFrame:
-            return join_null_safe(self._scan(folders, schema), keys, keys.columns, "semi")
+            return with_keys_in(self._scan(folders, schema), keys)
 
         return self._read(self._table(name, self.current), scan_matches)
 

@@ -15,20 +15,24 @@ from tests.support.tables import write_tables
 
 JOBS_WITH_SQL = sorted(all_jobs().keys() & sql_files().keys())
 
-# The jobs that rank, take medians or scan within groups that the data can make any size.
-JOBS_WITH_GROUPS = [
+# Jobs that take another path when a group, a dimension or a batch is large.
+JOBS_WITH_SIZE_CHECKS = [
     "account_revenue_concentration",
     "account_tier_at_engagement",
+    "build_marts",
     "contested_deals",
     "deal_handoffs",
     "deal_value_outliers",
+    "incremental_funnel_refresh",
     "manager_scorecard",
+    "merge_opportunity_updates",
     "observed_stage_moves",
     "opportunity_history",
     "price_realization",
     "prior_account_record",
     "rep_performance",
     "stream_engage_to_close",
+    "stream_rep_leaderboard",
     "stream_stalled_alerts",
 ]
 
@@ -79,7 +83,7 @@ def runs_of(spark, awkward_dir, sample_dir, tmp_path_factory):
         cases = ["empty"]
         if name in JOBS_WITH_SQL:
             cases += ["awkward", "sample"]
-        if name in JOBS_WITH_GROUPS:
+        if name in JOBS_WITH_SIZE_CHECKS:
             cases += ["huge"]
         return in_parallel(spark, {case: partial(run, name, case) for case in cases})
 
@@ -92,8 +96,8 @@ def test_job_matches_its_sql(runs_of, name, export):
     runs_of(name)[export].assert_matches_sql(name)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_GROUPS)
-def test_slicing_crowded_groups_changes_nothing(runs_of, name):
+@pytest.mark.parametrize("name", JOBS_WITH_SIZE_CHECKS)
+def test_the_paths_for_huge_data_give_the_same_result(runs_of, name):
     runs_of(name)["huge"].assert_matches_sql(name)
 
 

@@ -7,7 +7,9 @@ import pytest
 from dealwright.operators import funnel, history, point_in_time, sampling, scoring
 from dealwright.operators.changes import clean_updates
 from dealwright.plans.crm import Crm, read_crm
+from dealwright.primitives.frames import with_keys_in
 from dealwright.sources.tables import read_table
+from tests.support.compare import column
 from tests.support.tables import TODAY
 
 
@@ -68,6 +70,13 @@ def test_large_dimensions_are_not_broadcast_and_the_busiest_account_is_split(crm
     assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(account", plan(per_account))
 
 
+def test_many_keys_still_filter_a_table_before_it_is_shuffled(spark, plan, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = with_keys_in(spark.range(100_000), spark.range(0, 200_000, 1000))
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin", plan(found))
+    assert sorted(column(found, "id")) == list(range(0, 100_000, 1000))
+
+
 def test_joins_are_stored_for_reuse_only_if_they_shuffle(crm, plan, settings):
     assert crm.joined_once() is crm
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
