@@ -68,8 +68,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _jobs(options: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items())
+    print("".join(sorted(lines)), end="")
 
 
 def _locate(options: argparse.Namespace) -> None:

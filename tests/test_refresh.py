@@ -114,6 +114,12 @@ def test_the_phases_run_alone_from_the_command_line(spark, export_dir, tmp_path,
     assert rows(scores, "product_series", "open_deal_age_days") == [("Renamed", 10)]
 
 
+def test_a_sound_export_refreshes_with_exit_status_zero(spark, export_dir, tmp_path):
+    header = ",".join(SCHEMAS["opportunities"].names)
+    write_csv(export_dir / "opportunities.csv", header, EXPORT["opportunities"][1])
+    assert main(["refresh", str(export_dir), str(tmp_path)]) == 0
+
+
 def test_any_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert main(["run", "rep_tenure", awkward_dir, "--output-dir", str(tmp_path)]) == 0
     assert_as_expected(Warehouse(spark, tmp_path).read("rep_tenure"), "rep_tenure", awkward_dir)
