@@ -1,7 +1,6 @@
 """Trees and connected components by repeated joins, in a logarithmic number of passes."""
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,26 +72,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(edges)
-    for seed in count():
-        merge = materialize(
-            edges.select(
-                F.explode(F.array("a", "b")).alias("node"),
-                *named(lower=f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"),
-            )
-            .groupBy("node")
-            .agg(*named(component=f"min_by(lower, xxhash64({seed}, lower))"))
-        )
+    while not merges or not edges.isEmpty():
+        merge, edges = contract(edges, seed=len(merges))
         merges.append(merge)
-        edges = materialize(
-            edges.join(merge.toDF("a", "x"), "a")
-            .join(merge.toDF("b", "y"), "b")
-            .where("x != y")
-            .select(*named(a="least(x, y)", b="greatest(x, y)"))
-            .distinct()
+    return expand(merges[-1], merges[:-1])
+
+
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the ``component`` that each ``node`` joins, and the edges left between those."""
+    merge = materialize(
+        edges.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            *named(lower=f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"),
         )
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
+        .groupBy("node")
+        .agg(*named(component=f"min_by(lower, xxhash64({seed}, lower))"))
+    )
+    return merge, materialize(
+        edges.join(merge.toDF("a", "x"), "a")
+        .join(merge.toDF("b", "y"), "b")
+        .where("x != y")
+        .select(*named(a="least(x, y)", b="greatest(x, y)"))
+        .distinct()
+    )
+
+
+def expand(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Hand the components of a contracted graph back through its passes to the first nodes."""
     for merge in reversed(merges):
         labels = materialize(
             merge.join(labels.toDF("component", "final"), "component", "left").select(
