@@ -1,28 +1,25 @@
 """Which products to offer each account next.
 
-The model is EASE (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019): a ridge
-regression of owning each product on owning the others. It needs only the number of common owners
-of every two products, which Spark counts and whose size depends on the catalog alone.
+The model is a sparse nearest-neighbour one (Deshpande and Karypis, "Item-based top-N recommendation
+algorithms", 2004). Two products are companions when an account first buys them close together in
+its order of purchases. Every product that an account owns votes for its strongest companions, and
+popularity ranks the products without votes. All steps are linear in the purchases, so neither the
+catalog nor a basket has a limit.
 """
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, named
 from dealwright.learning.outcomes import Predictions
-from dealwright.operators.accounts import product_baskets, shared_owners
-from dealwright.primitives.frames import spread_by
+from dealwright.primitives.frames import attach, union_all
+from dealwright.primitives.groups import Groups, last_before, sum_before
 from dealwright.sources.scratch import materialize
 
-# The matrix of common owners is inverted in memory, which is quick up to this many products.
-MAX_PRODUCTS = 2_000
-
-# Weights are whole multiples of this, so that their sums do not depend on the order of rows.
-_WEIGHT_UNIT = 2.0**-30
+# Votes are whole multiples of one over this, so that their sums do not depend on the order of rows.
+_VOTE_UNITS = 2**20
 
 
 def next_product_recommendations(
@@ -31,61 +28,83 @@ def next_product_recommendations(
     products: DataFrame,
     cutoff: date,
     offers: int = 3,
-    penalty: float = 200,
+    neighbours: int = 10,
 ) -> Predictions:
     """The best products that each buying account had not bought by the cutoff.
 
     Quality counts the offers that the account took up later; the baseline offers the products
     with the most buyers.
     """
-    purchases = deals.where(f"is_won AND close_date <= {literal(cutoff)}")
-    baskets = materialize(product_baskets(purchases, products).join(accounts, "account", "semi"))
+    owned = materialize(
+        deals.where(f"is_won AND close_date <= {literal(cutoff)}")
+        .groupBy("account", "product")
+        .agg(*named(since="min(close_date)"))
+        .join(products, "product", "semi")
+        .join(accounts, "account", "semi")
+    )
+    popularity = materialize(_popularity(owned))
+    voted = owned.join(materialize(_companions(owned, neighbours)), "product").select(
+        "account", *named(product="companion"), "votes"
+    )
+    # Among the most popular products, so many more than the account owns leave enough to offer.
+    popular = (
+        owned.groupBy("account")
+        .count()
+        .select("account", *named(place=f"explode(sequence(0, count + {offers - 1}))"))
+        .join(popularity, "place")
+        .select("account", "product", *named(votes="0L"))
+    )
+    candidates = materialize(
+        union_all([voted, popular])
+        .groupBy("account", "product")
+        .agg(*named(score=f"sum(votes) / {_VOTE_UNITS}"))
+        .join(owned, ["account", "product"], "anti")
+        .transform(attach, popularity, "product")
+    )
 
-    def place(score: str) -> Column:
-        best_first = Window.partitionBy("account").orderBy(F.desc(score), "product")
-        return F.row_number().over(best_first)
+    def best(*order: Column) -> DataFrame:
+        priority = F.row_number().over(Window.partitionBy("account").orderBy(*order))
+        return candidates.withColumn("priority", priority).where(f"priority <= {offers}")
 
-    # An account has one candidate per product at most, and stays in one task throughout.
-    ranked = materialize(
-        spread_by(baskets, "account")
-        .select("account", F.explode("basket").alias("owned"))
-        .join(_weights(baskets, penalty), "owned")
-        .groupBy("account", "product", "buyers")
-        .agg(*named(score="sum(weight)", is_owned="bool_or(owned = product)"))
-        .where("NOT is_owned")
-        .withColumns({"model": place("score"), "baseline": place("buyers")})
-        .where(f"least(model, baseline) <= {offers}")
-    )
+    offered = {"model": best(F.desc("score"), F.asc("place")), "baseline": best(F.asc("place"))}
     later = deals.where(f"is_won AND close_date > {literal(cutoff)}")
     taken_up = later.selectExpr("account", "product", "true AS hit").distinct()
     return Predictions(
-        ranked.where(f"model <= {offers}").selectExpr(
-            "account", "model AS priority", "product", "score"
-        ),
-        ranked.join(taken_up, ["account", "product"], "left")
-        .selectExpr("hit", "stack(2, 'model', model, 'baseline', baseline) AS (predictor, place)")
-        .where(f"place <= {offers}")
+        offered["model"].select("account", "priority", "product", "score"),
+        union_all(rows.withColumn("predictor", F.lit(name)) for name, rows in offered.items())
+        .join(taken_up, ["account", "product"], "left")
         .groupBy("predictor")
         .agg(*named(offers="count(*)", hits="count(hit)")),
     )
 
 
-def _weights(baskets: DataFrame, penalty: float) -> DataFrame:
-    """How much having ``owned`` speaks for each ``product``, and that product's ``buyers``."""
-    counts = shared_owners(baskets).limit(MAX_PRODUCTS**2 + 1).toArrow().to_pydict()
-    names = sorted({*counts["product"], *counts["other_product"]})
-    if len(names) > MAX_PRODUCTS:
-        raise ValueError(f"Recommendations support up to {MAX_PRODUCTS} sold products")
-    index = {name: position for position, name in enumerate(names)}
-    owners = np.zeros((len(names), len(names)))
-    for product, other, shared in zip(*counts.values(), strict=True):
-        owners[index[product], index[other]] = shared
-    precision = np.linalg.inv(owners + penalty * np.eye(len(names)))
-    weights = np.rint(-precision / np.diag(precision) / _WEIGHT_UNIT) * _WEIGHT_UNIT
-    table = {
-        "owned": pa.array([name for name in names for _ in names], pa.string()),
-        "product": pa.array(names * len(names), pa.string()),
-        "weight": weights.ravel(),
-        "buyers": np.tile(np.diag(owners), len(names)),
-    }
-    return baskets.sparkSession.createDataFrame(pa.table(table))
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each sold product's ``place`` from 0, by its number of buyers and then by name."""
+    sold = owned.groupBy("product").agg(*named(fewer_buyers="-count(*)"))
+    ranked = Groups.of(sold).scan(sold, ["fewer_buyers", "product"], place=sum_before("1"))
+    return ranked.select("product", "place")
+
+
+def _companions(owned: DataFrame, neighbours: int) -> DataFrame:
+    """Each product's strongest companions, whose ``votes`` are their shares of its pairings.
+
+    A purchase is paired with the account's two purchases before it and the two after it.
+    """
+    accounts, order = Groups.of(owned, "account"), ["since", "product"]
+    with_last = accounts.scan(owned, order, last=last_before("product"))
+    both_ways = "product, last, last, product, product, earlier, earlier, product"
+    pairings = (
+        accounts.scan(with_last, order, earlier=last_before("last"))
+        .selectExpr(f"stack(4, {both_ways}) AS (product, companion)")
+        .dropna()
+        .groupBy("product", "companion")
+        .count()
+    )
+    totals = pairings.groupBy("product").agg(*named(total="sum(count)"))
+    strongest_first = Window.partitionBy("product").orderBy(F.desc("count"), "companion")
+    return (
+        pairings.withColumn("place", F.row_number().over(strongest_first))
+        .where(f"place <= {neighbours}")
+        .join(totals, "product")
+        .select("product", "companion", *named(votes=f"count * {_VOTE_UNITS} DIV total"))
+    )

@@ -18,7 +18,7 @@ from dealwright.plans.reps.jobs import rep_skill_effects
 from dealwright.settings import TRAINING_CUTOFF
 from dealwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, column, expected_table, rows
-from tests.support.tables import account, crm_of, deal
+from tests.support.tables import account, crm_of, deal, product
 
 
 def split(deals):
@@ -117,6 +117,24 @@ def test_recommendations(spark, data_dir, tmp_path):
         assert hits["model"] > hits["baseline"]
 
 
+def test_recommendations_take_a_large_catalog_and_an_account_that_owns_nearly_all(spark):
+    names, buyers = [f"p{n}" for n in range(5000)], [f"a{n}" for n in range(1000)]
+    wins = [(buyers[n % 1000], name) for n, name in enumerate(names)]
+    wins += [("whale", name) for name in names[2:]]
+    crm = crm_of(
+        spark,
+        [deal(closed="2024-01-01", account=buyer, product=name) for buyer, name in wins],
+        accounts=[account(buyer) for buyer in (*buyers, "whale")],
+        products=[product(name) for name in names],
+    )
+    offers = recommendations.next_product_recommendations(
+        crm.deals, crm.dimensions.accounts, crm.dimensions.products, TRAINING_CUTOFF
+    )
+    offered = set(rows(offers.rows, "account", "product"))
+    assert Counter(buyer for buyer, _ in offered) == {**dict.fromkeys(buyers, 3), "whale": 2}
+    assert not offered & set(wins)
+
+
 def test_later_outcomes_do_not_leak_into_predictions(spark, sample_dir):
     crm = read_crm(spark, sample_dir)
     is_later = F.col("is_closed") & (F.col("close_date") > TRAINING_CUTOFF)
