@@ -1,8 +1,8 @@
 """Exact rounding for money and rates.
 
-Halves round away from zero. All helpers use the identity ``round(x) = trunc(2x) - trunc(x)``,
-which needs only truncation, so a ratio of whole numbers or decimals is rounded from its exact
-value and does not depend on the order in which partitions were added up.
+Halves round away from zero. The identity ``round(x) = trunc(2x) - trunc(x)`` needs only
+truncation, so a ratio of whole numbers or decimals is rounded from its exact value and does not
+depend on the order in which partitions were added up.
 """
 
 from pyspark.sql import Column
@@ -39,6 +39,28 @@ def rounded_ratio(numerator: str, denominator: str, scale: int) -> Column:
     return F.expr(f"({doubled} - {doubled} DIV 2) / {unit}")
 
 
+def rounded_scaling(amount: str, numerator: str, denominator: str) -> Column:
+    """Money times a ratio of whole numbers below 1e36, to the cent; null on a zero divisor.
+
+    The product would outgrow any decimal. It is therefore divided as it is formed, one digit of the
+    amount at a time, and only a quotient and a remainder are carried along.
+    """
+    whole = "DECIMAL(38, 0)"
+    start = f"""named_struct(
+        'quotient', CAST(0 AS {whole}), 'rest', CAST(0 AS {whole}),
+        'above', CAST(abs({numerator}) AS {whole}),
+        'below', CAST(nullif(abs({denominator}), 0) AS {whole}))"""
+    carried = "(s.rest * 10 + int(digit) * s.above)"
+    step = f"""named_struct(
+        'quotient', s.quotient * 10 + CAST(({carried} - {carried} % s.below) / s.below AS {whole}),
+        'rest', {carried} % s.below, 'above', s.above, 'below', s.below)"""
+    digits = f"split(string(CAST(abs({amount}) * 100 AS {whole})), '')"
+    rounded = "s.quotient + int(2 * s.rest >= s.below)"
+    cents = f"aggregate({digits}, {start}, (s, digit) -> {step}, s -> {rounded})"
+    sign = f"int(sign({amount}) * sign({numerator}) * sign({denominator}))"
+    return F.expr(f"double({sign} * {cents}) / 100")
+
+
 def percent(part: str, whole: str) -> Column:
     """``100 * part / whole`` to one decimal place; null if ``whole`` is zero."""
     return rounded_ratio(f"({part}) * 100", whole, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions import measures, rules
 from dealwright.functions.expressions import named
-from dealwright.functions.numbers import exact, percent, ratio, rounded_ratio
+from dealwright.functions.numbers import exact, percent, ratio, rounded_ratio, rounded_scaling
 from dealwright.primitives.frames import attach, join_null_safe
 from dealwright.primitives.groups import Groups
 from dealwright.sources.scratch import materialize
@@ -19,7 +19,7 @@ TEAM_KEYS = ("manager", "regional_office")
 def rep_performance(enriched: DataFrame, as_of: date) -> DataFrame:
     """Each rep's results, tenure and territory quality, with raw and territory-adjusted ranks."""
     stats = materialize(rep_stats(enriched, as_of))
-    return rep_revenue_ranks(adjust_for_territory(stats)).selectExpr(
+    return rep_revenue_ranks(stats).selectExpr(
         *stats.columns,
         "region_avg_revenue",
         "territory_quality_index",
@@ -123,24 +123,22 @@ def territory_quality_index() -> Column:
 
 def territory_adjusted_revenue() -> Column:
     """Revenue times the firm's mean territory over the office's: one factor for a whole office."""
-    # Exact, which decides ties, while the products and the quotient fit; in doubles beyond that.
-    numerator = "revenue * office_territories * nullif(firm.territory, 0)"
-    denominator = "office_territory * firm.territories"
-    above, below = f"1D * {numerator}", f"1D * {denominator}"
-    fits = F.expr(f"abs({above}) < least(1e30, abs({below}) * 1e16) AND abs({below}) < 1e30")
-    exactly = rounded_ratio(numerator, denominator, 2)
-    return F.when(fits, exactly).otherwise(F.round(ratio(above, below), 2))
+    return rounded_scaling(
+        "revenue",
+        "office_territories * CAST(nullif(firm.territory, 0) * 100 AS DECIMAL(38, 0))",
+        "firm.territories * CAST(office_territory * 100 AS DECIMAL(38, 0))",
+    )
 
 
-def rep_revenue_ranks(adjusted: DataFrame) -> DataFrame:
-    """Rank reps by revenue in their office and in the firm, and by adjusted revenue in the firm.
+def rep_revenue_ranks(stats: DataFrame) -> DataFrame:
+    """Adjust for territory, and rank by revenue in office and firm and by adjusted revenue.
 
     The highest comes first and nulls come last; ties share a rank and leave gaps.
     """
-    firm = Groups.of(adjusted)
-    offices = firm.split_by(adjusted, "regional_office")
+    firm = Groups.of(stats)
+    offices = firm.split_by(stats, "regional_office")
     return firm.rank(
-        offices.rank(adjusted, rank_in_region="total_revenue"),
+        offices.rank(adjust_for_territory(stats), rank_in_region="total_revenue"),
         global_rank_raw="total_revenue",
         global_rank_normalized="territory_adjusted_revenue",
     )
