@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines.
+"""Strict reading and exact writing of single CSV lines.
 
 Spark's CSV reader repairs stray quotes and accepts loose dates and numbers. A loader that must
 say why a line is bad needs the opposite, so these helpers accept exactly one spelling.
@@ -11,20 +11,33 @@ from pyspark.sql import functions as F
 # quantifiers keep matching linear and off the stack however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+OPENS_QUOTED_FIELD = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# How programs spell the values of each declared type.
+_SPELLINGS = {
+    "int": r"\A[+-]?[0-9]++\z",
+    "bigint": r"\A[+-]?[0-9]++\z",
+    "decimal": _NUMBER,
+    "double": r"\A(?:NaN|[+-]?(?:Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?))\z",
+    "date": _DAY,
+    "boolean": r"\A(?:true|false)\z",
+}
 
-def split_fields(line: str) -> Column:
-    """The line's unquoted fields, with null for empty ones; null if the line is malformed."""
+
+def split_fields(line: str, keep_empty_text: bool = False) -> Column:
+    """The line's unquoted fields, or null if it is malformed.
+
+    Empty fields are null, except for quoted ones with ``keep_empty_text``.
+    """
     text = F.expr(line)
     pieces = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_LINE), F.transform(pieces, _unquoted)
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_LINE), pieces)
+    nulls = [""] if keep_empty_text else ["", '""']
+    return F.transform(fields, lambda field: F.when(~field.isin(nulls), _unquoted(field)))
 
 
 def _unquoted(field: Column) -> Column:
@@ -47,6 +60,30 @@ def strict_date(field: str) -> Column:
     return _cast_if(field, _DAY, "date")
 
 
+def typed_field(field: str, data_type: str) -> Column:
+    """The field as a value of a declared type, or null if it does not spell one."""
+    return _cast_if(field, _SPELLINGS[data_type.partition("(")[0]], data_type)
+
+
+def as_field(value: str, data_type: str) -> str:
+    """SQL that writes a value as a field: text quoted, numbers without exponent, null as nothing."""
+    text = f"string({value})"
+    if data_type == "string":
+        text = f"""'"' || replace({value}, '"', '""') || '"'"""
+    elif data_type == "double":
+        text = f"if(contains({text}, 'E'), {_without_exponent(value)}, {text})"
+    return f"coalesce({text}, '')"
+
+
+def _without_exponent(value: str) -> str:
+    """Move the point of a double that Spark prints like ``1.25E7``, keeping all its digits."""
+    digits = f"rtrim('0', replace(substring_index(string(abs({value})), 'E', 1), '.'))"
+    whole = f"(int(substring_index(string({value}), 'E', -1)) + 1)"
+    large = f"rtrim('.', rpad({digits}, {whole}, '0') || '.' || substr({digits}, {whole} + 1))"
+    small = f"'0.' || repeat('0', -{whole}) || {digits}"
+    return f"if({value} < 0, '-', '') || if({whole} > 0, {large}, {small})"
+
+
 def _cast_if(field: str, pattern: str, data_type: str) -> Column:
     text = F.expr(field)
     return F.when(text.rlike(pattern), text.try_cast(data_type))

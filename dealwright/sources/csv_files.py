@@ -1,41 +1,165 @@
-"""Headered CSV files of a CRM export: UTF-8, ``yyyy-MM-dd`` dates, quotes escaped by doubling.
+"""Headered CSV files: UTF-8, ``yyyy-MM-dd`` dates, quotes escaped by doubling, CRLF or LF.
 
-Empty fields become null and everything else survives exactly, line breaks inside quotes included.
-Because of those, Spark reads each file in one task, so a large table should come as many files.
-Lines may end in CRLF or LF, alike in all files of a table.
+Spark's own reader takes a file in one task if fields may hold line breaks, and it accepts loose
+numbers and headers. Here files are read as plain lines, which any number of tasks can share. A line
+break lies inside a field exactly if an odd number of quotes precedes it, so only the few lines with
+an odd number of quotes are put in order, and only records of several lines are shuffled.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from dealwright.functions.csv_fields import (
+    OPENS_QUOTED_FIELD,
+    as_field,
+    split_fields,
+    typed_field,
+)
+from dealwright.functions.expressions import literal, named, quoted
+from dealwright.primitives.groups import Groups, first_after, sum_before
 from dealwright.sources.schemas import SCHEMAS
+from dealwright.sources.scratch import materialize
+
+CRLF = "\r\n"
+
+# The types that a column may be inferred to have, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean")
+_LINE = ["file", "line_no"]
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read with the table's declared types; a wrong header or an unfit value fails the job."""
-    return _strict_reader(spark, path).schema(SCHEMAS[table]).csv(path)
+    """:func:`read_csv` with the declared types of an input table."""
+    return read_csv(spark, path, SCHEMAS[table])
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
+) -> DataFrame:
+    """Read a file or a folder. A wrong header, a malformed record or an unfit value fails the job.
+
+    Empty fields become null, except for quoted ones with ``keep_empty_text``. Everything else
+    survives exactly. Blank lines are skipped.
+    """
+    return _typed(_below_header(_records(spark, path), schema.names, keep_empty_text), schema)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that declare no types, at the cost of one more pass to infer them."""
-    return _strict_reader(spark, path).option("inferSchema", True).csv(path)
-
-
-def _strict_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    return spark.read.options(
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep=_line_end(spark, path),
-        escape='"',
-        # By default this is the NUL character, which would then vanish from quoted fields.
-        charToEscapeQuoteEscaping='"',
-        dateFormat="yyyy-MM-dd",
-        enableDateTimeParsingFallback=False,
+    records = _records(spark, path)
+    (names,) = records.where("line_no = 0").agg(F.min(split_fields("text"))).first()
+    if not names or not all(names):
+        raise ValueError(f"{path} has no header that names every column")
+    rows = _below_header(records, names, keep_empty_text=False)
+
+    def narrowest(field: str) -> Column:
+        filled = F.count(F.expr(field))
+        fitting = (
+            F.when((filled > 0) & (F.count(typed_field(field, kind)) == filled), kind)
+            for kind in _INFERRED_TYPES
+        )
+        return F.coalesce(*fitting, F.lit("string"))
+
+    kinds = rows.select(*(narrowest(f"fields[{n}]") for n in range(len(names)))).first()
+    columns = (f"{quoted(name)} {kind}" for name, kind in zip(names, kinds, strict=True))
+    return _typed(rows, StructType.fromDDL(", ".join(columns)))
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write files with a header each to a new folder. Text is always quoted, and null never is."""
+    # Spark's CSV writer rewrites line breaks inside quotes, so the lines are put together here.
+    fields = ", ".join(as_field(quoted(name), kind) for name, kind in rows.dtypes)
+    header = ",".join(rows.columns)
+    starts_file = f"(monotonically_increasing_id() & {2**33 - 1}) = 0"
+    line = f"if({starts_file}, {literal(header + CRLF)}, '') || concat_ws(',', {fields})"
+    if rows.isEmpty():
+        rows, line = rows.sparkSession.range(0, 1, numPartitions=1), literal(header)
+    rows.selectExpr(line).write.option("maxRecordsPerFile", 0).text(path, lineSep=CRLF)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each record under its first line's number; null on its further lines."""
+    lines, has_breaks = _numbered_lines(spark, path)
+    if has_breaks:
+        joined = lines.join(_continued_lines(lines), _LINE, "left")
+        lines = joined.withColumn("text", F.expr("if(first IS NULL, text, record)"))
+    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    return lines.withColumn("text", F.expr(without_return))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """All lines, numbered from 0 in each file, and whether any of them ``toggles`` quoting."""
+    # The serial numbers depend on how the files were split, so they are stored before any use.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            *named(
+                file="_metadata.file_path",
+                split="_metadata.file_block_start",
+                serial="monotonically_increasing_id()",
+                text="value",
+                toggles="""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""",
+            )
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
+    splits = materialize(
+        lines.groupBy("file", "split")
+        .agg(*named(lines="count(*)", last="max(serial)", has_breaks="bool_or(toggles)"))
+        .select("file", "split", "has_breaks", (so_far - 1 - F.col("last")).alias("shift"))
+    )
+    numbered = lines.join(splits, ["file", "split"]).withColumn("line_no", F.expr("serial + shift"))
+    return numbered.select(*_LINE, "text", "toggles"), not splits.where("has_breaks").isEmpty()
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of records that have several, with the ``first``, which gets the ``record``."""
+    opens = F.col("text").rlike(OPENS_QUOTED_FIELD)
+    toggles = materialize(lines.where("toggles").select(*_LINE, opens.alias("opens")))
+    is_sound = F.expr("opens AND last IS NOT NULL")
+    last = F.when(is_sound, F.col("last")).otherwise(_failure("an unmatched quote"))
+    members = materialize(
+        Groups.of(toggles, "file")
+        .scan(toggles, ["line_no"], earlier=sum_before("1"), last=first_after("line_no"))
+        .where("earlier % 2 = 0")
+        .select("file", "line_no", F.explode(F.sequence("line_no", last)))
+        .toDF("file", "first", "line_no")
+    )
+    text = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"
+    records = lines.join(members, _LINE).groupBy("file", "first").agg(*named(record=text))
+    heads, tails = records.withColumn("line_no", F.col("first")), members.where("line_no > first")
+    return materialize(heads.unionByName(tails, allowMissingColumns=True))
+
+
+def _below_header(records: DataFrame, names: Sequence[str], keep_empty_text: bool) -> DataFrame:
+    """Check each file's header, and return the ``fields`` of the records after it."""
+    is_declared = split_fields("text").eqNullSafe(F.lit(list(names)))
+    if wrong := records.where((F.col("line_no") == 0) & ~is_declared).agg(F.min("file")).first()[0]:
+        raise ValueError(f"The header of {wrong} is not {','.join(names)}")
+    # Spark may evaluate a later filter first, so the check itself must pass over other lines too.
+    is_data = F.expr("line_no > 0 AND text != ''")
+    misshapen = _failure(f"something other than {len(names)} well-formed fields")
+    checked = F.when(F.array_size("fields") == len(names), F.col("fields")).otherwise(misshapen)
+    return (
+        records.where(is_data)
+        .withColumn("fields", split_fields("text", keep_empty_text))
+        .select(*_LINE, F.when(is_data, checked).alias("fields"))
+    )
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    def value(field: str, column: StructField) -> Column:
+        if column.dataType == StringType():
+            return F.expr(field)
+        unfit = F.when(F.expr(field).isNotNull(), _failure(f"an unfit {column.name}"))
+        return F.coalesce(typed_field(field, column.dataType.simpleString()), unfit)
+
+    return rows.select(
+        *(value(f"fields[{n}]", column).alias(column.name) for n, column in enumerate(schema))
     )
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the first header ends. Left to find out, the parser would rewrite quoted line breaks."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _failure(what: str) -> Column:
+    place = F.col("line_no") + 1, F.col("file")
+    return F.raise_error(F.format_string("Line %d of %s has %s", *place, F.lit(what)))
