@@ -14,6 +14,7 @@ from dealwright.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from dealwright.functions.expressions import literals, named
 from dealwright.functions.numbers import ratio
 from dealwright.operators.changes import UPDATE_ORDER
+from dealwright.primitives.frames import only_unrepeated
 from dealwright.primitives.groups import Groups, first_after, last_before, sum_before
 from dealwright.sources.scratch import materialize
 
@@ -51,18 +52,23 @@ def opportunity_history(updates: DataFrame) -> DataFrame:
     )
 
 
-def deal_handoffs(updates: DataFrame) -> DataFrame:
+def deal_handoffs(deals: DataFrame, updates: DataFrame) -> DataFrame:
     """How often each rep took a deal over or gave one away, and the won value that came with it.
 
-    A deal that changes hands in the update that shows it as won moves revenue, and so rank, from
-    one rep to another. Deletes and updates without an owner are passed over.
+    A deal starts with its owner in the export, or with none if it is new or its exported rows name
+    different ones. A deal that changes hands in the update that shows it as won moves revenue, and
+    so rank, from one rep to another. Deletes and rows without an owner are passed over.
     """
-    owned = updates.where("NOT is_delete AND sales_agent IS NOT NULL").selectExpr(
+    changed = updates.where("NOT is_delete AND sales_agent IS NOT NULL").selectExpr(
         "opportunity_id", *UPDATE_ORDER, "sales_agent", "if(is_won, close_value, 0) AS won_value"
     )
+    owners = deals.where("sales_agent IS NOT NULL").select("opportunity_id", "sales_agent")
+    exported = only_unrepeated(owners.distinct(), "opportunity_id")
+    # An exported row has no time, which sorts it before all updates.
+    timeline = changed.unionByName(exported, allowMissingColumns=True)
     return (
-        Groups.of(owned, "opportunity_id")
-        .scan(owned, UPDATE_ORDER, giver=last_before("sales_agent"))
+        Groups.of(changed, "opportunity_id")
+        .scan(timeline, UPDATE_ORDER, giver=last_before("sales_agent"))
         .where("giver != sales_agent")
         .selectExpr("won_value", "stack(2, sales_agent, true, giver, false) AS (rep, takes)")
         .groupBy(*named(sales_agent="rep"))

@@ -24,7 +24,7 @@ def merge_opportunity_updates(
 
     The first run stores the export as ``deals``; later runs merge only what has arrived since.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="merge_opportunity_updates")
     merging.start_from_export(warehouse, read_table(spark, data_dir, "opportunities"))
     run_in_batches(_feed(spark, data_dir), warehouse, merging.merge_updates, batch_days)
     return changes.live_deals(warehouse.read("deals"))
@@ -37,7 +37,7 @@ def incremental_funnel_refresh(
 
     The first run stores the export and its funnel. The dimensions must stay as they were then.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="incremental_funnel_refresh")
     mart = merging.funnel_mart(read_dimensions(spark, data_dir))
     merging.start_from_export(warehouse, read_table(spark, data_dir, "opportunities"), mart)
     step = partial(merging.merge_and_correct, totals=mart)
@@ -55,7 +55,7 @@ def opportunity_history(
 
 def deal_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals and the won value that each rep gained or lost through changes of owner."""
-    return history.deal_handoffs(_updates(spark, data_dir))
+    return history.deal_handoffs(read_deals(spark, data_dir), _updates(spark, data_dir))
 
 
 def observed_stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:

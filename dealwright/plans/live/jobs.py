@@ -23,9 +23,9 @@ def stream_enrich_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean and enrich each change once, as it arrives."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_enrich_updates")
     step = partial(deals.append_enriched, dimensions=read_dimensions(spark, data_dir))
-    run_stream(deals.first_deliveries(_feed(spark, data_dir, pace)), warehouse, step, pace)
+    run_stream(_feed(spark, data_dir, pace), warehouse, deals.once_per_update(step), pace)
     return warehouse.read("enriched_updates")
 
 
@@ -33,7 +33,7 @@ def stream_current_deals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The latest clean state of every deal that the feed has changed and not deleted."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_current_deals")
     states = deals.latest_states(_feed(spark, data_dir, pace))
     run_stream(states, warehouse, deals.store_states, pace, output_mode="update")
     return warehouse.read("current_deals")
@@ -43,10 +43,11 @@ def stream_deal_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Score each open deal whenever it changes, against the win rates of the last export."""
-    warehouse, crm = Warehouse(spark, output_dir), read_crm(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_deal_scores")
+    crm = read_crm(spark, data_dir)
     rates = materialize(scoring.historical_win_rates(crm.enriched))
     step = partial(deals.append_scores, dimensions=crm.dimensions, rates=rates)
-    run_stream(deals.first_deliveries(_feed(spark, data_dir, pace)), warehouse, step, pace)
+    run_stream(_feed(spark, data_dir, pace), warehouse, deals.once_per_update(step), pace)
     return warehouse.read("update_scores")
 
 
@@ -54,7 +55,7 @@ def stream_stalled_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """An alert for each open deal that passes 30 days of age, even if no change comes for it."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_stalled_alerts")
     run_stream(_feed(spark, data_dir, pace), warehouse, deals.watch_stalls, pace)
     return warehouse.read("stalled_alerts")
 
@@ -63,9 +64,9 @@ def stream_engage_to_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Live sales velocity: the hours from engaging to closing, for closes within 90 days."""
-    warehouse = Warehouse(spark, output_dir)
-    updates = deals.first_deliveries(_feed(spark, data_dir, pace))
-    run_stream(updates, warehouse, deals.pair_closes, pace)
+    warehouse = Warehouse(spark, output_dir, owner="stream_engage_to_close")
+    step = deals.once_per_update(deals.pair_closes)
+    run_stream(_feed(spark, data_dir, pace), warehouse, step, pace)
     return warehouse.read("engage_to_close")
 
 
@@ -73,7 +74,7 @@ def stream_funnel_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Funnel counts that grow as further files of exported deals land."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_funnel_counts")
     exports = stream_table(spark, data_dir, "opportunities", pace.files_per_batch)
     mart = merging.funnel_mart(read_dimensions(spark, data_dir))
     run_stream(exports, warehouse, partial(totals.count_new_deals, totals=mart), pace)
@@ -92,7 +93,7 @@ def stream_rep_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Reps ranked by revenue, which is taken back when a win is corrected, moved or deleted."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_rep_leaderboard")
     export = read_table(spark, data_dir, "opportunities")
     merging.start_from_export(warehouse, export, merging.REP_TOTALS)
     step = partial(merging.merge_and_correct, totals=merging.REP_TOTALS)
@@ -104,9 +105,9 @@ def stream_weekly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Changes, wins and losses per product in sliding weeks, with late changes set aside."""
-    warehouse = Warehouse(spark, output_dir)
-    updates = deals.first_deliveries(_feed(spark, data_dir, pace))
-    run_stream(updates, warehouse, totals.count_weekly_activity, pace)
+    warehouse = Warehouse(spark, output_dir, owner="stream_weekly_activity")
+    step = deals.once_per_update(totals.count_weekly_activity)
+    run_stream(_feed(spark, data_dir, pace), warehouse, step, pace)
     return warehouse.read("weekly_activity").withColumn("won_value", F.expr("double(won_value)"))
 
 
@@ -114,7 +115,7 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The feed's faults per day of arrival: missing ids, late rows, bad stages and bad values."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="stream_quality_monitor")
     step = partial(totals.count_faults, accounts=read_accounts(spark, data_dir))
     run_stream(_feed(spark, data_dir, pace), warehouse, step, pace)
     return warehouse.read("feed_quality")

@@ -14,10 +14,19 @@ class Folder:
         self._location = self._to_path(path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same in every session."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._fs.exists(self._entry(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        entries = self._fs.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

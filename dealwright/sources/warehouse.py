@@ -4,47 +4,58 @@ Every write goes to a new folder. A small numbered JSON file under ``_commits``
 folders that make up each table, and readers follow the highest number. A stopped job thus leaves
 the earlier tables in use, and nothing is ever overwritten or removed. One job at a time may write
 to a location.
+
+Tables that are looked up by key are partitioned into hash buckets, so that a batch reads and
+compacts only the buckets that its keys fall into.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealwright.functions.expressions import named
 from dealwright.primitives.concurrency import in_parallel
-from dealwright.primitives.frames import join_null_safe, latest_per_key, with_keys_in
+from dealwright.primitives.frames import join_null_safe, no_rows, with_keys_in
 from dealwright.sources.files import Folder
 from dealwright.sources.scratch import scratch_path
 
-# This many folders of upserts, or of equally old appends, are merged into one.
+# This many folders of one bucket, or of equally old appends, are merged into one.
 FOLDERS_PER_MERGE = 32
 
+# The session setting for the number of buckets, which a table keeps from its first write on.
+BUCKETS_SETTING = "spark.dealwright.tableBuckets"
+DEFAULT_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table."""
+    """The rows become the whole table, which is to be looked up by ``key`` if one is given."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added to the table."""
+    """The rows are added to the table, which is to be looked up by ``key`` if one is given."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Each row, one per key, supersedes all stored rows of its key.
+    """The rows of each key supersede all stored rows of that key.
 
-    ``removed`` names an extra boolean column that marks the keys to delete instead. Only the given
-    rows are written; reading lays them over the older ones.
+    ``removed`` names an extra boolean column that marks rows which only delete. Only the given rows
+    are written; reading lays them over the older ones.
     """
 
     rows: DataFrame
@@ -61,13 +72,34 @@ Marks = Mapping[str, str | int]
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where one table lies: folders of rows, and folders of upserts by ``key`` on top of them."""
+    """Where one table lies: folders of rows, and folders of upserts on top of them.
+
+    In a table with a ``key``, each folder holds rows of one of its ``buckets``.
+    """
 
     schema: dict
     folders: Sequence[str] = ()
     appends: int = 0
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def only(self, buckets: Collection[int]) -> "StoredTable":
+        """The part of the table that lies in these buckets."""
+        return replace(
+            self,
+            folders=[folder for folder in self.folders if _bucket_in(folder) in buckets],
+            upserts=[folder for folder in self.upserts if _bucket_in(folder) in buckets],
+        )
+
+    def piled_up(self) -> set[int]:
+        """The buckets that are due for compaction."""
+        folders = Counter(map(_bucket_in, [*self.folders, *self.upserts] if self.key else []))
+        return {bucket for bucket, count in folders.items() if count >= FOLDERS_PER_MERGE}
 
 
 @dataclass(frozen=True)
@@ -77,19 +109,26 @@ class Commit:
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    owner: str | None = None
 
 
 class Warehouse:
     """The result tables under ``root``, as they stood when it was opened or last written.
 
-    Without a root they go to scratch space and last as long as the application.
+    Without a root they go to scratch space and last as long as the application. A job that resumes
+    from its marks names itself as ``owner``, and then shares the location with no other writer.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, owner: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark)
+        self.owner = owner
         self._log = Folder(spark, f"{self.root}/_commits")
         self.current = self._latest_commit()
+        if owner:
+            self._check_owner()
 
     def __contains__(self, name: str) -> bool:
         return name in self.current.tables
@@ -99,15 +138,17 @@ class Warehouse:
         return self._read(self._table(name, commit or self.current), self._scan)
 
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that match one of ``keys``; for a table with upserts, give its key columns.
+        """The rows that match one of ``keys``, which has the table's key columns.
 
-        Each folder is filtered as it is scanned, so the rest of the table is not shuffled.
+        Only the keys' buckets are read, and they are filtered before anything is shuffled.
         """
 
         def scan_matches(folders: Sequence[str], schema: StructType) -> DataFrame:
             return with_keys_in(self._scan(folders, schema), keys)
 
-        return self._read(self._table(name, self.current), scan_matches)
+        table = self._table(name, self.current)
+        (touched,) = keys.select(F.collect_set(table.bucket())).first()
+        return self._read(table.only(set(touched)), scan_matches)
 
     def locations(self, name: str) -> list[str]:
         """The plain Parquet folders of a table, for other tools to read."""
@@ -116,8 +157,18 @@ class Warehouse:
             raise ValueError(f"{name} has upserts; compact it first")
         return [f"{self.root}/{folder}" for folder in table.folders]
 
+    def superseded(self) -> list[str]:
+        """The folders that no table uses any more. They may be deleted while no job is writing."""
+        unused = []
+        for name, table in sorted(self.current.tables.items()):
+            used = {folder.split("/")[1] for folder in (*table.folders, *table.upserts)}
+            present = Folder(self.spark, f"{self.root}/{name}").subfolders()
+            unused += [f"{self.root}/{name}/{folder}" for folder in present if folder not in used]
+        return unused
+
     def stage(self, changes: Changes, marks: Marks | None = None) -> Commit:
         """Prepare and write the changes side by side, without showing them to readers."""
+        self._check_owner()
 
         def write(name: str) -> StoredTable:
             change = changes[name]
@@ -128,6 +179,7 @@ class Warehouse:
             self.current.number + 1,
             {**self.current.tables, **in_parallel(self.spark, writes)},
             {**self.current.marks, **(marks or {})},
+            self.owner,
         )
 
     def publish(self, commit: Commit) -> None:
@@ -136,20 +188,35 @@ class Warehouse:
         self.current = commit
 
     def commit(self, changes: Changes, marks: Marks | None = None) -> None:
-        """Stage and publish in one step, and compact the tables on which upserts have piled up."""
+        """Stage and publish in one step, and compact the buckets in which folders pile up."""
         self.publish(self.stage(changes, marks))
         for name in changes:
-            if len(self.current.tables[name].upserts) >= FOLDERS_PER_MERGE:
-                self.compact(name)
+            if due := self.current.tables[name].piled_up():
+                self.compact(name, due)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit({name: Replace(rows)})
         return self.read(name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that appends or upserts have spread over several folders."""
-        self.commit({name: Replace(self.read(name))})
+    def compact(self, name: str, buckets: Collection[int] | None = None) -> None:
+        """Rewrite a table, or some of its buckets, without upserts and in a folder per bucket."""
+        table = self._table(name, self.current)
+        if table.key:
+            every = set(range(table.buckets))
+            due = every if buckets is None else set(buckets)
+            merged = self._new_folders(name, table, self._read(table.only(due), self._scan))
+            others = table.only(every - due)
+            table = replace(others, folders=[*others.folders, *merged])
+        else:
+            table = self._write(name, Replace(self.read(name)))
+        tables = {**self.current.tables, name: table}
+        self.publish(replace(self.current, number=self.current.number + 1, tables=tables))
+
+    def _check_owner(self) -> None:
+        if self.current.number and self.current.owner != self.owner:
+            holder = self.current.owner or "another job"
+            raise PermissionError(f"{self.root} belongs to {holder}; choose another output folder")
 
     @staticmethod
     def _read(
@@ -161,7 +228,8 @@ class Warehouse:
         tagged = StructType(list(schema)).add("_commit", "long").add("_removed", "boolean")
         upserts = newest = scan(table.upserts, tagged)
         if len(table.upserts) > 1:
-            newest = latest_per_key(upserts, table.key, ["_commit"])
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_commit")))
+            newest = upserts.withColumn("_age", age).where("_age = 1")
         rows = newest.where("NOT _removed").select(*schema.names)
         if not table.folders:
             return rows
@@ -169,25 +237,38 @@ class Warehouse:
         return join_null_safe(older, upserts.select(*table.key), table.key, "anti").union(rows)
 
     def _write(self, name: str, change: Change) -> StoredTable:
-        number = self.current.number + 1
-        folder = f"{name}/{number:010d}-{uuid4().hex}"
         removed = change.removed if isinstance(change, Upsert) else None
         schema = StructType([column for column in change.rows.schema if column.name != removed])
-        table = StoredTable(schema.toNullable().jsonValue())
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        table = StoredTable(schema.toNullable().jsonValue(), key=list(change.key), buckets=buckets)
         if name in self and not isinstance(change, Replace):
             table = self.current.tables[name]
             if StructType.fromJson(table.schema).simpleString() != schema.simpleString():
                 raise ValueError(f"The new rows of {name} do not have its columns and types")
+            if list(table.key) != list(change.key):
+                raise ValueError(f"The new rows of {name} do not have its key")
         if isinstance(change, Upsert):
-            rows = change.rows.select(
-                *schema.names, *named(_commit=f"{number}L", _removed=removed or "false")
-            )
-            table = replace(table, upserts=[*table.upserts, folder], key=list(change.key))
-        else:
-            rows, kept = self._with_due_folders(table, change.rows)
-            table = replace(table, folders=[*kept, folder], appends=table.appends + 1)
-        rows.write.parquet(f"{self.root}/{folder}")
-        return table
+            tags = named(_commit=f"{self.current.number + 1}L", _removed=removed or "false")
+            written = self._new_folders(name, table, change.rows.select(*schema.names, *tags))
+            return replace(table, upserts=[*table.upserts, *written])
+        rows, kept = change.rows, table.folders
+        if not table.key:
+            rows, kept = self._with_due_folders(table, rows)
+        written = self._new_folders(name, table, rows)
+        return replace(table, folders=[*kept, *written], appends=table.appends + 1)
+
+    def _new_folders(self, name: str, table: StoredTable, rows: DataFrame) -> list[str]:
+        """Write rows in the table's layout and return the folders that hold them."""
+        folder = f"{name}/{self.current.number + 1:010d}-{uuid4().hex}"
+        path = f"{self.root}/{folder}"
+        if not table.key:
+            rows.write.parquet(path)
+            return [folder]
+        by_bucket = rows.withColumn("_bucket", table.bucket()).hint("rebalance", "_bucket")
+        by_bucket.sortWithinPartitions("_bucket", *table.key).write.parquet(
+            path, partitionBy="_bucket"
+        )
+        return [f"{folder}/{bucket}" for bucket in Folder(self.spark, path).subfolders()]
 
     def _with_due_folders(
         self, table: StoredTable, rows: DataFrame
@@ -211,6 +292,8 @@ class Warehouse:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest_commit(self) -> Commit:
@@ -225,7 +308,11 @@ class Warehouse:
             return Commit()
         stored = json.loads(self._log.read_text(_file_name(number)))
         tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-        return Commit(number, tables, stored["marks"])
+        return Commit(number, tables, stored["marks"], stored.get("owner"))
+
+
+def _bucket_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def _file_name(number: int) -> str:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions.dates import MICROS_PER_DAY
-from dealwright.functions.expressions import named
-from dealwright.sources.scratch import scratch_scope
+from dealwright.sources.scratch import scratch_path, scratch_scope
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.runner import BatchStep
 
@@ -17,15 +16,21 @@ def run_in_batches(feed: DataFrame, warehouse: Warehouse, step: BatchStep, batch
     periods that it finds unchanged and repeats those that have grown, so ``step`` must be safe to
     repeat.
     """
-    length = batch_days * MICROS_PER_DAY
-    periods = feed.groupBy(
-        *named(start=f"unix_micros(received_at) - pmod(unix_micros(received_at), {length})")
-    ).agg(*named(fingerprint="count(*) || ':' || sum(CAST(xxhash64(update_id) AS DECIMAL(20, 0)))"))
-    for start, fingerprint in sorted(periods.collect()):
+    spark, length = warehouse.spark, batch_days * MICROS_PER_DAY
+    received = "unix_micros(received_at)"
+    dated = feed.withColumn("start", F.expr(f"{received} - pmod({received}, {length})"))
+    fingerprints = "count(*) || ':' || sum(CAST(xxhash64(update_id) AS DECIMAL(20, 0)))"
+    due = {}
+    for start, fingerprint in sorted(dated.groupBy("start").agg(F.expr(fingerprints)).collect()):
         mark = f"received:{start}+{length}"
-        if warehouse.current.marks.get(mark) == fingerprint:
-            continue
-        first, last = (F.timestamp_micros(F.lit(start + offset)) for offset in (0, length - 1))
-        batch = feed.where(F.col("received_at").between(first, last))
-        with scratch_scope(warehouse.spark):
-            warehouse.commit(step(warehouse, batch), {mark: fingerprint})
+        if warehouse.current.marks.get(mark) != fingerprint:
+            due[start] = {mark: fingerprint}
+    if not due:
+        return
+    with scratch_scope(spark):
+        periods = scratch_path(spark)
+        dated.where(F.col("start").isin(list(due))).write.parquet(periods, partitionBy="start")
+        for start, marks in due.items():
+            batch = spark.read.schema(feed.schema).parquet(f"{periods}/start={start}")
+            with scratch_scope(spark):
+                warehouse.commit(step(warehouse, batch), marks)

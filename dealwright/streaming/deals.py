@@ -10,19 +10,29 @@ from dealwright.operators.changes import UPDATE_ORDER, clean_updates
 from dealwright.operators.enrichment import Dimensions
 from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from dealwright.streaming.runner import BatchStep
 
 _DEAL = ["opportunity_id"]
+_UPDATE = ["update_id"]
+_PAIRING_DAYS = 90
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The feed with each update once.
+def once_per_update(step: BatchStep) -> BatchStep:
+    """Give a step only the first delivery of each update, as a stored table.
 
-    A repeat may come at any later time, so no watermark expires the state, which is one number per
-    update. The copies of an update in one micro-batch meet in one task, which only looks them up.
-    Stateful queries run without adaptive execution, so steps that go on to join first land their
-    batch in the caller's session.
+    Copies within a batch collapse in the tasks that read them. A repeat may also come at any later
+    time, so the ids are kept for good in ``seen_updates``, which is committed with the step's work.
     """
-    return feed.dropDuplicates(["update_id"])
+
+    def run(warehouse: Warehouse, batch: DataFrame) -> dict[str, Change]:
+        updates = materialize(batch.dropDuplicates(_UPDATE), warehouse.spark)
+        if "seen_updates" in warehouse:
+            seen = warehouse.look_up("seen_updates", updates.select(*_UPDATE))
+            updates = materialize(updates.join(seen, _UPDATE, "anti"))
+        ids = Append(updates.select(*_UPDATE), _UPDATE)
+        return {**step(warehouse, updates), "seen_updates": ids}
+
+    return run
 
 
 def latest_states(feed: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def append_enriched(
     warehouse: Warehouse, updates: DataFrame, dimensions: Dimensions
 ) -> dict[str, Change]:
     """Append distinct updates to ``enriched_updates``, each aged to the day it was made."""
-    return {"enriched_updates": Append(_enriched(warehouse, updates, dimensions))}
+    return {"enriched_updates": Append(_enriched(updates, dimensions))}
 
 
 def append_scores(
@@ -62,7 +72,7 @@ def append_scores(
 ) -> dict[str, Change]:
     """Append the best score of each distinct update of an open deal to ``update_scores``."""
     best = (
-        scoring.score_open_deals(_enriched(warehouse, updates, dimensions), rates)
+        scoring.score_open_deals(_enriched(updates, dimensions), rates)
         .groupBy("update_id", "opportunity_id", "updated_at", "sales_agent", "open_deal_age_days")
         .agg(*named(deal_score="max(deal_score)"))
     )
@@ -70,22 +80,29 @@ def append_scores(
 
 
 def pair_closes(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
-    """Log distinct updates and pair the closes of the deals they touch in ``engage_to_close``."""
-    new = materialize(
-        clean_updates(updates).select(
-            *_DEAL, *UPDATE_ORDER, "is_delete", "is_closed", "is_won", "stage_order", "sales_agent"
-        ),
-        warehouse.spark,
+    """Log distinct updates and pair the closes that they can affect in ``engage_to_close``.
+
+    Those are the closes of their deals from the batch's earliest update on, so the log is read back
+    only as far as a partner of these can lie.
+    """
+    new = clean_updates(updates).select(
+        *_DEAL, *UPDATE_ORDER, "is_delete", "is_closed", "is_won", "stage_order", "sales_agent"
     )
-    pairs = history.engage_to_close(_with_earlier_updates(warehouse, new))
-    return {"update_log": Append(new), "engage_to_close": Upsert(pairs, ["update_id"])}
+    (since,) = new.selectExpr("coalesce(min(unix_micros(updated_at)), 0)").first()
+    reach = f"unix_micros(updated_at) >= {since - _PAIRING_DAYS * dates.MICROS_PER_DAY}"
+    pairs = history.engage_to_close(_with_earlier_updates(warehouse, new, reach), _PAIRING_DAYS)
+    return {
+        "update_log": Append(new, _DEAL),
+        "engage_to_close": Upsert(pairs.where(f"unix_micros(closed_at) >= {since}"), _UPDATE),
+    }
 
 
 def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
     """Raise, correct and withdraw ``stalled_alerts``.
 
     The clock is the latest ``updated_at`` seen. ``stall_schedule`` holds when each deal will stall
-    if nothing happens, so a deal that no update touches is raised when the clock passes that time.
+    if nothing happens, and ``stall_calendar`` lists those deals by day, so a deal that no update
+    touches is found and raised when the clock passes that time.
     """
     updates = materialize(updates, warehouse.spark)
     new = clean_updates(updates).select(
@@ -107,7 +124,8 @@ def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
         "(stalled_at <= now) IS NOT TRUE AS withdrawn",
     )
     return {
-        "update_log": Append(new),
+        "update_log": Append(new, _DEAL),
+        "stall_calendar": Append(_coming_stalls(rescheduled, clock), ["due_day"]),
         "clock": Replace(clock),
         "stall_schedule": Upsert(rescheduled, _DEAL),
         "stalled_alerts": Upsert(alerts, _DEAL, removed="withdrawn"),
@@ -118,26 +136,35 @@ def _latest(times: DataFrame) -> DataFrame:
     return times.agg(*named(updated_at="max(updated_at)"))
 
 
+def _coming_stalls(schedules: DataFrame, clock: DataFrame) -> DataFrame:
+    """Each deal under the days on which it is yet to stall."""
+    stalls = schedules.selectExpr(*_DEAL, "stack(2, stalled_at, stalled_for_good_at) AS due_at")
+    coming = stalls.where(F.col("due_at") > clock.scalar())
+    return coming.select(dates.utc_date("due_at").alias("due_day"), *_DEAL).distinct()
+
+
 def _fallen_due(warehouse: Warehouse, clock: DataFrame) -> DataFrame:
     """The stored schedules with a stall after the stored clock and up to the new one."""
-    before, now = warehouse.read("clock").scalar(), clock.scalar()
+    stored_clock = warehouse.read("clock")
+    today = dates.utc_date("updated_at")
+    span = stored_clock.union(clock).agg(F.sequence(F.min(today), F.max(today)).alias("days"))
+    noted = warehouse.look_up("stall_calendar", span.select(F.explode("days").alias("due_day")))
+    before, now = stored_clock.scalar(), clock.scalar()
     first, last = F.col("stalled_at"), F.col("stalled_for_good_at")
-    return warehouse.read("stall_schedule").where(
+    return warehouse.look_up("stall_schedule", materialize(noted.select(*_DEAL))).where(
         ((first > before) & (first <= now)) | ((last > before) & (last <= now))
     )
 
 
-def _enriched(warehouse: Warehouse, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
-    deals = materialize(
-        clean_updates(updates).where("NOT is_delete").drop("is_delete"), warehouse.spark
-    )
+def _enriched(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
+    deals = clean_updates(updates).where("NOT is_delete").drop("is_delete")
     dated = deals.withColumn("updated_on", dates.utc_date("updated_at"))
     return dimensions.enrich(dated, as_of="updated_on").drop("updated_on")
 
 
-def _with_earlier_updates(warehouse: Warehouse, new: DataFrame) -> DataFrame:
-    """The new updates together with the logged ones of the same deals."""
+def _with_earlier_updates(warehouse: Warehouse, new: DataFrame, reach: str = "true") -> DataFrame:
+    """The new updates together with the logged ones of the same deals that meet ``reach``."""
     if "update_log" not in warehouse:
         return new
     earlier = warehouse.look_up("update_log", new.select(*_DEAL).distinct())
-    return materialize(new.unionByName(earlier))
+    return materialize(new.unionByName(earlier.where(reach)))

@@ -66,9 +66,9 @@ def start_from_export(
     """Store the exported deals and their totals, unless an earlier run has done so."""
     if "deals" in warehouse:
         return
-    tables = {"deals": Replace(changes.versioned_export(export))}
+    tables = {"deals": Replace(changes.versioned_export(export), _DEAL)}
     if totals:
-        tables[totals.table] = Replace(totals.report(totals.sums(export)))
+        tables[totals.table] = Replace(totals.report(totals.sums(export)), totals.keys)
     warehouse.commit(tables)
 
 

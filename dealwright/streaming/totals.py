@@ -10,7 +10,6 @@ from dealwright.functions.expressions import literals, named
 from dealwright.functions.text import trimmed
 from dealwright.operators.changes import clean_updates
 from dealwright.primitives.frames import add_totals
-from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Append, Change, Replace, Warehouse
 from dealwright.streaming.merging import DealTotals
 
@@ -71,7 +70,6 @@ def count_weekly_activity(warehouse: Warehouse, updates: DataFrame) -> dict[str,
     Lateness is read from each update's own two timestamps. A watermark would make it depend on
     batch boundaries. Updates are summed per day before they are spread over their seven windows.
     """
-    updates = materialize(updates, warehouse.spark)
     daily = (
         clean_updates(updates.where(f"NOT ({_IS_LATE})"))
         .where("NOT is_delete")

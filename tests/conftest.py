@@ -6,6 +6,7 @@ import pytest
 
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.session import get_session
+from dealwright.sources.warehouse import BUCKETS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -17,6 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            BUCKETS_SETTING: "3",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -53,6 +55,8 @@ def all_groups_crowded(settings):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic export of about thirty thousand deals."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,5 +1,6 @@
 """Batches, arrival order, repeats and stops do not change what incremental jobs end up with."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,10 +8,12 @@ import pytest
 from dealwright.plans.catalog import all_jobs
 from dealwright.plans.changes import jobs as changes
 from dealwright.plans.live import jobs as live
-from dealwright.sources.warehouse import Warehouse
+from dealwright.plans.marts import jobs as marts
+from dealwright.sources.warehouse import BUCKETS_SETTING, DEFAULT_BUCKETS, Warehouse
 from dealwright.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_expected, column, rows
+from tests.support.plans import rows_read_by, written_plans
 from tests.support.tables import deal, deliver, update, utc, write_tables
 
 STREAMS = sorted(name for name in all_jobs() if name.startswith("stream_"))
@@ -125,3 +128,38 @@ def test_rebuilding_the_history_adds_no_versions(spark, awkward_dir, tmp_path):
     changes.opportunity_history(spark, awkward_dir, tmp_path)
     again = changes.opportunity_history(spark, awkward_dir, tmp_path)
     assert_as_expected(again, "opportunity_history", awkward_dir)
+
+
+def test_a_batch_of_one_update_reads_a_small_share_of_the_deals(spark, tmp_path, settings):
+    settings({BUCKETS_SETTING: str(DEFAULT_BUCKETS)})
+    exported = [deal(f"d{number}") for number in range(20_000)]
+    data_dir = write_tables(tmp_path / "data", opportunities=exported)
+
+    def deals_won():
+        return column(live.stream_rep_leaderboard(spark, data_dir, tmp_path / "out"), "deals_won")
+
+    assert deals_won() == [20_000]
+    deliver(data_dir, "opportunity_updates", [update(1, "2025-07-01", "d7", "Lost")])
+    assert 0 < rows_read_by(spark, deals_won) < 0.05 * len(exported)
+    assert deals_won() == [19_999]
+
+
+def test_copies_of_an_update_collapse_before_they_are_shuffled(spark, tmp_path):
+    feed = [update(number, "2025-07-01") for number in range(200)] + [update(7, "2025-07-01")] * 100
+    with written_plans() as plans:
+        result = live.stream_enrich_updates(spark, write_tables(tmp_path, opportunity_updates=feed))
+    assert sorted(column(result, "update_id")) == list(range(200))
+    assert re.search(r"Aggregate\(keys?=\[update_id#\w+\], functions=\[partial_first", plans[0])
+
+
+def test_a_feed_job_shares_its_folder_with_no_other_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", opportunities=[deal()])
+    marts.funnel_analysis(spark, data_dir, tmp_path / "mart")
+    changes.merge_opportunity_updates(spark, data_dir, tmp_path / "merge")
+    for job, folder in [
+        (changes.incremental_funnel_refresh, "mart"),
+        (changes.incremental_funnel_refresh, "merge"),
+        (marts.funnel_analysis, "merge"),
+    ]:
+        with pytest.raises(PermissionError, match="belongs to"):
+            job(spark, data_dir, tmp_path / folder)

@@ -9,7 +9,7 @@ import pytest
 from dealwright.primitives.frames import constant_rows
 from dealwright.sources import warehouse as warehouse_module
 from dealwright.sources.scratch import materialize, scratch_scope, shared_folder
-from dealwright.sources.warehouse import Append, Replace, Upsert, Warehouse
+from dealwright.sources.warehouse import BUCKETS_SETTING, Append, Replace, Upsert, Warehouse
 from tests.support.compare import assert_same_rows, rows
 
 
@@ -57,13 +57,15 @@ def test_the_slower_of_two_writers_is_refused(pairs, reopen):
         second.store("t", pairs(("b", 2)))
 
 
-def test_upserts_supersede_remove_and_revive_keys(spark, pairs, reopen, monkeypatch):
+def test_upserts_supersede_remove_and_revive_keys(spark, pairs, reopen, settings, monkeypatch):
     def upsert(*values):
         changed = pairs(*values).selectExpr("*", "value IS NULL AS gone")
         reopen().commit({"t": Upsert(changed, ["key"], removed="gone")})
 
-    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
-    reopen().store("t", pairs(("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), ("c", 5)))
+    settings({BUCKETS_SETTING: "1"})
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 4)
+    first = pairs(("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), ("c", 5))
+    reopen().commit({"t": Replace(first, ["key"])})
     upsert(("a", 10), (None, 40), ("c", None), ("d", 6))
     upsert(("c", 50), ("d", None))
     wanted = [("a", 10), ("b", 3), ("b", 3), (None, 40), ("c", 50)]
@@ -75,6 +77,18 @@ def test_upserts_supersede_remove_and_revive_keys(spark, pairs, reopen, monkeypa
     assert_same_rows(rows(spark.read.parquet(*reopen().locations("t"))), [*wanted, ("e", 7)])
 
 
+def test_compaction_leaves_untouched_buckets_alone(pairs, reopen, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
+    others = [(f"k{number}", number) for number in range(30)]
+    reopen().commit({"t": Replace(pairs(("busy", 0), *others), ["key"])})
+    before = set(reopen().locations("t"))
+    for value in (1, 2):
+        reopen().commit({"t": Upsert(pairs(("busy", value)), ["key"])})
+    assert len(before) == 3 and len(before & set(reopen().locations("t"))) == 2
+    assert_same_rows(rows(reopen().read("t")), [("busy", 2), *others])
+    assert [Path(folder).name[:10] for folder in reopen().superseded()] == [f"{2:010}", f"{3:010}"]
+
+
 def test_many_appends_end_up_in_few_folders(pairs, reopen, monkeypatch):
     monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
     folders = []
