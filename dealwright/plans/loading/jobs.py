@@ -1,14 +1,18 @@
 """Jobs over deal files as they were delivered, line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealwright.functions.expressions import named
 from dealwright.operators import csv_lines
 from dealwright.operators.csv_lines import LINE_KEYS, LOADED
+from dealwright.primitives.frames import join_null_safe, union_all
 from dealwright.sources.schemas import DEAL_COLUMNS
 from dealwright.sources.scratch import materialize
 from dealwright.sources.tables import read_table
-from dealwright.sources.warehouse import Append, Warehouse
+from dealwright.sources.warehouse import Upsert, Warehouse
+
+_LINE = ["file_name", "line_no"]
 
 
 def load_opportunity_csv(
@@ -16,24 +20,32 @@ def load_opportunity_csv(
 ) -> DataFrame:
     """Type the lines of deal files, store good and bad ones apart and return each one's status.
 
-    Good lines are appended to ``loaded_deals`` and the others, with their text and the reason, to
-    ``quarantined_lines``. A line whose file and number are already stored is skipped.
+    Good lines go to ``loaded_deals`` and the others, with their text and the reason, to
+    ``quarantined_lines``. A line that is stored with the same text and status is left alone. One
+    that was corrected, or whose header was, supersedes what its file and number held before.
     """
     warehouse = Warehouse(spark, output_dir)
-    lines = csv_lines.parse_deal_lines(read_table(spark, data_dir, "opportunity_csv"))
-    if "loaded_deals" in warehouse:
-        lines = lines.join(_stored_lines(warehouse), ["file_name", "line_no"], "anti")
-    lines = materialize(lines)
+    lines = materialize(
+        csv_lines.parse_deal_lines(read_table(spark, data_dir, "opportunity_csv")).withColumn(
+            "line_digest", F.xxhash64("line_text", "status")
+        )
+    )
+    changed = _changed_lines(lines, warehouse)
+
+    def upsert(elsewhere: Column, *columns: str) -> Upsert:
+        rows = changed.where(~elsewhere | F.col("supersedes")).select(
+            *LINE_KEYS, *columns, "line_digest", elsewhere.alias("elsewhere")
+        )
+        return Upsert(rows, _LINE, removed="elsewhere")
+
     is_good = F.col("status") == LOADED
     warehouse.commit(
         {
-            "loaded_deals": Append(lines.where(is_good).select(*LINE_KEYS, *DEAL_COLUMNS)),
-            "quarantined_lines": Append(
-                lines.where(~is_good).select(*LINE_KEYS, "line_text", "status")
-            ),
+            "loaded_deals": upsert(~is_good, *DEAL_COLUMNS),
+            "quarantined_lines": upsert(is_good, "line_text", "status"),
         }
     )
-    return _stored_lines(warehouse)
+    return lines.select(*LINE_KEYS, "status", *DEAL_COLUMNS)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +53,21 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_csv_schema(read_table(spark, data_dir, "opportunity_csv"))
 
 
-def _stored_lines(warehouse: Warehouse) -> DataFrame:
-    return (
-        warehouse.read("loaded_deals")
-        .withColumn("status", F.lit(LOADED))
-        .unionByName(warehouse.read("quarantined_lines"), allowMissingColumns=True)
-        .select(*LINE_KEYS, "status", *DEAL_COLUMNS)
+def _changed_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The lines that are new or differ from the stored ones, which each then ``supersedes``."""
+    if "loaded_deals" not in warehouse:
+        return lines.withColumn("supersedes", F.lit(False))
+
+    def contents(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*_LINE).agg(*named(**{name: "sum(CAST(line_digest AS DECIMAL(20)))"}))
+
+    stored = union_all(
+        warehouse.look_up(table, lines.select(*_LINE)).select(*_LINE, "line_digest")
+        for table in ("loaded_deals", "quarantined_lines")
+    )
+    differing = (
+        join_null_safe(contents(lines, "delivered"), contents(stored, "held"), _LINE, "left")
+        .where("delivered IS DISTINCT FROM held")
+        .select(*_LINE, *named(supersedes="held IS NOT NULL"))
     )
+    return materialize(join_null_safe(lines, differing, _LINE))
