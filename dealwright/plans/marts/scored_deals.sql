@@ -1,11 +1,13 @@
 -- Points per component, their sum weighted 35, 30, 20 and 15 percent, and the tier.
 -- Uses: rated_deals
 SELECT *,
-       ifnull(MAP {'Prospecting': 30, 'Engaging': 70}[deal_stage], 0) AS stage_score,
-       ifnull([100, 75, 40, 15][list_position(
-           [open_deal_age_days <= last_day FOR last_day IN [14, 30, 60, 90]], true)], 0)
-           AS recency_score,
-       ifnull(MAP {'Small': 30, 'Medium': 60, 'Large': 100}[revenue_tier], 0)
+       CASE deal_stage WHEN 'Prospecting' THEN 30 WHEN 'Engaging' THEN 70 ELSE 0 END AS stage_score,
+       CASE WHEN open_deal_age_days <= 14 THEN 100
+            WHEN open_deal_age_days <= 30 THEN 75
+            WHEN open_deal_age_days <= 60 THEN 40
+            WHEN open_deal_age_days <= 90 THEN 15
+            ELSE 0 END AS recency_score,
+       CASE revenue_tier WHEN 'Small' THEN 30 WHEN 'Medium' THEN 60 WHEN 'Large' THEN 100 ELSE 0 END
            AS account_quality_score,
        round(segment_win_rate_pct) AS historical_win_rate_score,
        round((35 * stage_score + 30 * recency_score + 20 * account_quality_score

@@ -2,8 +2,10 @@
 -- Uses: clean_opportunities
 SELECT sales_agent, first_deal_date,
        (round(days * 10 / 365)::INT * 0.1)::DECIMAL(5, 1) AS tenure_years,
-       ifnull(['0-1 year', '1-2 years', '2-3 years'][if(days < 0, 0, days // 365) + 1], '3+ years')
-           AS tenure_bucket
+       CASE WHEN days < 365 THEN '0-1 year'
+            WHEN days < 730 THEN '1-2 years'
+            WHEN days < 1095 THEN '2-3 years'
+            ELSE '3+ years' END AS tenure_bucket
 FROM (
     SELECT sales_agent, min(engage_date) AS first_deal_date,
            date_diff('day', min(engage_date), DATE '2025-06-30') AS days

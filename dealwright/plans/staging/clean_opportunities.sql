@@ -8,7 +8,9 @@ SELECT opportunity_id,
        (o.deal_stage IN ('Won', 'Lost')) IS TRUE AS is_closed,
        (o.deal_stage = 'Won') IS TRUE AS is_won,
        if(is_closed, date_diff('day', engage_date, close_date), NULL)::INT AS days_to_close,
-       if(is_closed, 3, ifnull(list_position(['Prospecting', 'Engaging'], o.deal_stage), 0))::INT
-           AS stage_order
+       CASE WHEN o.deal_stage = 'Prospecting' THEN 1
+            WHEN o.deal_stage = 'Engaging' THEN 2
+            WHEN is_closed THEN 3
+            ELSE 0 END AS stage_order
 FROM opportunities AS o
 WHERE opportunity_id IS NOT NULL

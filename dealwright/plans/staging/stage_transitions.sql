@@ -7,8 +7,10 @@ SELECT opportunity_id, sales_agent, account, product, regional_office, account_s
        (stage_order >= 2)::INT AS reached_engaging,
        is_closed::INT AS reached_terminal,
        is_won::INT AS reached_won,
-       if(is_closed, ifnull(bucket.label, '180+ days'), NULL) AS deal_age_bucket
+       CASE WHEN NOT is_closed THEN NULL
+            WHEN days_to_close <= 30 THEN '0-30 days'
+            WHEN days_to_close <= 60 THEN '31-60 days'
+            WHEN days_to_close <= 90 THEN '61-90 days'
+            WHEN days_to_close <= 180 THEN '91-180 days'
+            ELSE '180+ days' END AS deal_age_bucket
 FROM enrich_deals
-ASOF LEFT JOIN (
-    VALUES (30, '0-30 days'), (60, '31-60 days'), (90, '61-90 days'), (180, '91-180 days')
-) AS bucket (last_day, label) ON days_to_close <= bucket.last_day
