@@ -10,6 +10,10 @@ from dealwright.functions.expressions import literal, named
 from dealwright.functions.numbers import ratio
 from dealwright.primitives.frames import add_totals, fill_gaps
 
+# What a scored open deal would bring, and its chance of being won as a whole number.
+OPEN_AMOUNT = "if(close_value > 0, close_value, coalesce(product_list_price, 0))"
+WIN_PER_MILLE = "int(rint(segment_win_rate_pct * 10))"
+
 
 def stalled_deals(enriched: DataFrame) -> DataFrame:
     """The stalled deals themselves, with who answers for each and what is at stake."""
@@ -54,13 +58,12 @@ def expected_open_revenue(scored: DataFrame) -> DataFrame:
 
     A deal without an estimate of its own is valued at its product's list price.
     """
-    amount = "if(close_value > 0, close_value, coalesce(product_list_price, 0))"
-    expected = f"{amount} * int(rint(segment_win_rate_pct * 10))"
+    expected = f"{OPEN_AMOUNT} * {WIN_PER_MILLE}"
     return scored.groupBy("regional_office", "product_series", "deal_tier").agg(
         *named(
             open_deals=measures.DEALS,
             valued_deals="count_if(close_value > 0)",
-            open_amount=f"double(sum({amount}))",
+            open_amount=f"double(sum({OPEN_AMOUNT}))",
             expected_revenue=ratio(f"sum({expected})", "1000"),
             stalled_expected_revenue=ratio(f"sum(if(is_stalled, {expected}, 0))", "1000"),
         )

@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealwright.functions.dates import quarter_number_of
 from dealwright.learning import skill
-from dealwright.operators import point_in_time, reps, sampling, territories
+from dealwright.operators import point_in_time, quotas, reps, sampling, scoring, territories
 from dealwright.plans.crm import read_crm, read_deals, read_dimensions
 from dealwright.plans.marts.jobs import rep_performance
 from dealwright.settings import EXPORT_DATE
+from dealwright.sources.tables import read_table
 
 
 def rep_tenure(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
@@ -52,3 +54,23 @@ def rebalance_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     return territories.rebalance_territories(
         read_deals(spark, data_dir), dimensions.teams, dimensions.accounts
     )
+
+
+def quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep's won revenue against quota per quarter, beside their territory-adjusted rank."""
+    return quotas.quota_attainment(
+        read_deals(spark, data_dir), _quotas(spark, data_dir), rep_performance(spark, data_dir)
+    )
+
+
+def quota_cover_probability(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE
+) -> DataFrame:
+    """The chance that each rep's open deals cover their quota for the quarter after ``as_of``."""
+    year, quarter = divmod(quarter_number_of(as_of) + 1, 4)
+    scored = scoring.score_open_deals(read_crm(spark, data_dir, as_of).enriched)
+    return quotas.quota_cover_probability(scored, _quotas(spark, data_dir), f"{year}-Q{quarter + 1}")
+
+
+def _quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quotas.clean_quotas(read_table(spark, data_dir, "rep_quotas"))

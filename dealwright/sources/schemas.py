@@ -47,6 +47,7 @@ SCHEMAS = {
     ),
     "account_revisions": _schema(revision_id=_BIGINT, valid_from=_DATE, **_ACCOUNT),
     "opportunity_csv": _schema(line_id=_BIGINT, file_name=_STRING, line_no=_INT, line_text=_STRING),
+    "rep_quotas": _schema(quota_id=_BIGINT, sales_agent=_STRING, quarter=_STRING, quota=_DOUBLE),
 }
 
 # The four tables that the marts are built from.

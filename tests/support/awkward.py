@@ -52,7 +52,7 @@ _CSV_FILES = {
 
 
 def awkward_tables(seed):
-    """The rows of all eight input tables."""
+    """The rows of all nine input tables."""
     chance = random.Random(seed)
     ids = [f"D{number}" for number in range(1500)] + [" D1", "", None] * 3
     deals = [_deal(chance, chance.choice(ids)) for _ in range(700)]
@@ -89,6 +89,7 @@ def awkward_tables(seed):
             {"table_name": "products", "field_name": "colour", "description": "Gone"},
         ],
         "opportunity_csv": _csv_lines(),
+        "rep_quotas": _quotas(chance),
     }
 
 
@@ -166,6 +167,19 @@ def _revisions(chance):
     ]
 
 
+def _quotas(chance):
+    quarters = ["2025-Q1", "2025-Q2", "2025-Q3", "2025-Q3", "2025-Q5", "2025-Q2\n", "Q3 2025", None]
+    return [
+        {
+            "quota_id": quota_id,
+            "sales_agent": chance.choice([*_REPS, "Idle", "Unlisted"]),
+            "quarter": chance.choice(quarters),
+            "quota": chance.choice([800.005, 1600.0, 1e6, 2e6, 3e6, 0.0, -5.0, None]),
+        }
+        for quota_id in chance.sample(range(1000), 120)
+    ]
+
+
 def _csv_lines():
     lines = [
         {"file_name": name, "line_no": line_no, "line_text": text}

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from dealwright.operators import sampling
+from dealwright.operators import quotas, sampling
 from dealwright.plans.accounts import jobs as accounts
+from dealwright.plans.conversion import jobs as conversion
 from dealwright.plans.crm import read_crm
 from dealwright.plans.reps import jobs as reps
 from dealwright.plans.revenue import jobs as revenue
@@ -75,6 +76,42 @@ def test_the_audit_sample_is_even_and_unbiased(spark, data_dir):
     assert ((positions.mean() - 0.5).abs() <= 1.5 / np.sqrt(len(positions))).all()
 
 
+def test_the_audit_job_draws_twenty_per_stratum(spark, sample_dir):
+    strata = ("regional_office", "product_series", "is_won", "stratum_deals")
+    drawn = Counter(rows(conversion.audit_sample(spark, sample_dir), *strata))
+    assert max(drawn.values()) == 20 and all(n == min(key[3], 20) for key, n in drawn.items())
+
+
+def test_quota_cover_agrees_with_a_large_simulation(spark, data_dir):
+    targets = expected_table("quota_attainment", data_dir).dropna(subset=["quota"])
+    targets = targets.query("quarter == '2025-Q3' and quota > 0")
+    scored, chance = expected_table("scored_deals", data_dir), np.random.default_rng(0)
+    result = rows(reps.quota_cover_probability(spark, data_dir))
+    assert {row[:2] for row in result} == set(zip(targets.sales_agent, targets.quota, strict=True))
+    for name, quota, count, amount, _, probability in result:
+        deals = scored[scored.sales_agent == name]
+        dollars = deals.close_value.where(deals.close_value > 0, deals.product_list_price)
+        cents = np.array([0 if pd.isna(value) else int(value * 100) for value in dollars])
+        won = chance.random((20_000, len(deals))) * 100 < deals.segment_win_rate_pct.to_numpy()
+        assert (count, amount) == (len(deals), cents.sum() / 100)
+        assert abs(probability - np.mean(won @ cents >= int(quota * 100))) < 0.025
+        assert probability == 0 or cents.sum() >= quota * 100
+
+
+def test_quota_cover_adds_up_the_lots_of_a_busy_rep(spark):
+    # With even odds, the total lies above half of all amounts as often as below it.
+    scored = spark.range(1, 3001).selectExpr(
+        "'busy' AS sales_agent",
+        "CAST(id AS DECIMAL(12, 2)) AS close_value",
+        "0 AS product_list_price",
+        "50D AS segment_win_rate_pct",
+    )
+    target = spark.sql("SELECT 'busy' AS sales_agent, 'next' AS quarter, 2250750.00 AS quota")
+    (first,) = rows(quotas.quota_cover_probability(scored, target, "next"))
+    assert abs(first[-1] - 0.5) < 0.02
+    assert rows(quotas.quota_cover_probability(scored.repartition(5), target, "next")) == [first]
+
+
 def test_samples_depend_on_the_seed_and_not_on_row_order(spark, awkward_dir):
     enriched = read_crm(spark, awkward_dir).enriched
     shuffled = enriched.repartition(5)
