@@ -28,14 +28,7 @@ def match_orphan_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The best has the fewest edits, then the smallest name.
     """
-    orphans = materialize(
-        deals.where("account IS NOT NULL")
-        .groupBy("account")
-        .agg(*named(deals="count(*)"))
-        .join(accounts, "account", "anti")
-        .withColumn("key", name_key("account"))
-    )
-    wanted = orphans.select("key").where("key != ''").distinct().withColumn("digest", F.md5("key"))
+    orphans, wanted = _orphans_and_their_keys(deals, accounts)
     listed = _numbered_keys(_keyed_names(accounts))
     offers = (
         _one_edit_variants(listed, "listed", "orphan")
@@ -88,6 +81,47 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
     )
 
 
+def master_names(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each listed ``account`` with the ``master_account`` that names its cluster.
+
+    An unlisted name on deals is ``recovered`` into a cluster if all names within one edit lie there.
+    """
+    clusters = materialize(
+        duplicate_account_clusters(accounts)
+        .select("account", *named(master_account="canonical_account", key=name_key("account")))
+        .withColumn("cluster", F.md5("master_account"))
+    )
+    orphans, wanted = _orphans_and_their_keys(deals, accounts)
+    listed = clusters.where("key != ''").select("key", "cluster").distinct()
+    sole = (
+        _one_edit_variants(listed, "listed", "orphan")
+        .groupBy(*_VARIANT)
+        .agg(*named(cluster="min(cluster)", rival="max(cluster)"))
+        .join(_one_edit_variants(wanted, "orphan", "listed"), _VARIANT)
+        .groupBy("digest")
+        .agg(*named(cluster="min(cluster)", rival="max(rival)"))
+        .where("cluster = rival")
+    )
+    heads = clusters.where("account = master_account").select("cluster", "master_account")
+    recovered = orphans.withColumn("digest", F.md5("key")).join(sole.join(heads, "cluster"), "digest")
+    return clusters.selectExpr("account", "master_account", "false AS recovered").union(
+        recovered.selectExpr("account", "master_account", "true")
+    )
+
+
+def _orphans_and_their_keys(deals: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unlisted names on deals, and their distinct non-empty keys, each with a ``digest``."""
+    orphans = materialize(
+        deals.where("account IS NOT NULL")
+        .groupBy("account")
+        .agg(*named(deals="count(*)"))
+        .join(accounts, "account", "anti")
+        .withColumn("key", name_key("account"))
+    )
+    keys = orphans.select("key").where("key != ''").distinct()
+    return orphans, keys.withColumn("digest", F.md5("key"))
+
+
 def _keyed_names(accounts: DataFrame) -> DataFrame:
     return (
         accounts.groupBy("account")

@@ -5,9 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.operators import accounts, cleaning, hierarchy, matching, point_in_time, sketches
+from dealwright.operators.consolidation import master_accounts, with_deal_totals
 from dealwright.plans.crm import read_accounts, read_crm, read_deals
+from dealwright.primitives.frames import attach
 from dealwright.settings import EXPORT_DATE
+from dealwright.sources.scratch import materialize, scratch_scope
 from dealwright.sources.tables import read_table
+from dealwright.sources.warehouse import Replace, Warehouse
 
 
 def account_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +82,27 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with so many of an office's deals that they dominate its territory figures."""
     return sketches.heavy_accounts(read_crm(spark, data_dir).enriched)
+
+
+def consolidate_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One master record per firm, with the deals of all its spellings moved onto it.
+
+    Stores ``master_accounts``, the mapping ``master_names``, all deals with their master in
+    ``consolidated_deals``, and the ``unresolved_names`` for review.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    deals, listed = read_deals(spark, data_dir), read_accounts(spark, data_dir)
+    with scratch_scope(spark):
+        names = materialize(matching.master_names(deals, listed))
+        per_name = deals.groupBy("account").count().withColumnRenamed("count", "deals")
+        warehouse.commit(
+            {
+                "master_accounts": Replace(master_accounts(listed, names)),
+                "master_names": Replace(names),
+                "consolidated_deals": Replace(attach(deals, names, "account")),
+                "unresolved_names": Replace(per_name.join(names, "account", "anti")),
+            }
+        )
+    return with_deal_totals(warehouse.read("master_accounts"), warehouse.read("consolidated_deals"))
