@@ -26,7 +26,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> bool:
     """Load a CSV export, build the marts and run the checks."""
     report = refresh.full_refresh(
-        _spark(options), options.export_dir, options.output_dir, options.as_of, dict(options.file)
+        _spark(options),
+        options.export_dir,
+        options.output_dir,
+        options.as_of,
+        dict(options.file),
+        options.namespace,
     )
     _show(report, options)
     return not report.where("status = 'failed'").isEmpty()
@@ -40,7 +45,8 @@ def _load(options: argparse.Namespace) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     """Build the marts from the loaded raw tables."""
-    _show(refresh.build_models(_spark(options), options.output_dir, options.as_of), options)
+    spark, output_dir = _spark(options), options.output_dir
+    _show(refresh.build_models(spark, output_dir, options.as_of, options.namespace), options)
 
 
 def _test(options: argparse.Namespace) -> bool:
@@ -50,14 +56,26 @@ def _test(options: argparse.Namespace) -> bool:
     return not report.where("NOT passed").isEmpty()
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL query over the ten built models."""
+    spark = _spark(options)
+    for name, rows in refresh.built_models(spark, options.output_dir).items():
+        rows.createOrReplaceTempView(name)
+    _show(spark.sql(options.query), options)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on the Parquet tables in a folder."""
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
     pace = Pace(poll_interval=options.poll_interval) if options.poll_interval else None
-    arguments = {name: value for name, value in (("as_of", options.as_of), ("pace", pace)) if value}
+    given = dict(as_of=options.as_of, cutoff=options.cutoff, namespace=options.namespace, pace=pace)
+    given["cutoffs"] = options.backtest_cutoff
+    arguments = {name: value for name, value in given.items() if value}
     if unknown := arguments.keys() - accepted.keys():
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    if "as_of" in accepted:
+        arguments.setdefault("as_of", date.today())
     if "output_dir" in accepted:
         arguments["output_dir"] = options.output_dir
     result = job(_spark(options), options.data_dir, **arguments)
@@ -80,6 +98,12 @@ def _locate(options: argparse.Namespace) -> None:
     print(*warehouse.locations(options.table), sep="\n")
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """Print the folders that no stored table uses any more, for your retention policy."""
+    for folder in Warehouse(_spark(options), options.output_dir).superseded():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealwright", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]")
@@ -97,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "export_dir", "output_dir")
     build = add("build", _build, "output_dir")
     add("test", _test, "output_dir")
+    add("sql", _sql, "output_dir", "query")
+    add("superseded", _superseded, "output_dir")
     add("jobs", _jobs)
 
     run = add("run", _run)
@@ -104,12 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where to keep the result")
     run.add_argument("--poll-interval", help="keep a stream running, such as '1 minute'")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the last day to train on")
+    run.add_argument(
+        "--backtest-cutoff", type=date.fromisoformat, action="append", help="a day to replay"
+    )
 
     locate = add("locate", _locate, "output_dir", "table")
     locate.add_argument("--compact", action="store_true", help="rewrite it as one folder first")
 
     for subparser in (full, build, run):
         subparser.add_argument("--as-of", type=date.fromisoformat, help="the day to count ages to")
+        subparser.add_argument("--namespace", help="where in the catalog to name the models")
     for subparser in (full, load):
         subparser.add_argument(
             "--file",

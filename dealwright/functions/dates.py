@@ -4,7 +4,7 @@ Months and quarters are numbered consecutively from year 0, so that differences
 periods are plain integer arithmetic.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,13 @@ def month_number_of(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
+def month_ends(first: date, last: date) -> list[date]:
+    """The last days of months from ``first`` through ``last``."""
+    following = range(month_number_of(first) + 1, month_number_of(last) + 2)
+    ends = (date(month // 12, month % 12 + 1, 1) - timedelta(days=1) for month in following)
+    return [end for end in ends if end <= last]
+
+
 def label_of_month(number: str) -> Column:
     """A consecutive month number, written like ``2024-03``."""
     return month_label(f"add_months(DATE '0001-01-01', ({number}) - 12)")

@@ -47,6 +47,13 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(versioned, ["opportunity_id"], UPDATE_ORDER)
 
 
+def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The raw deals after all the raw updates, computed in one step."""
+    deciding = deciding_updates(updates)
+    untouched = versioned_export(raw).join(deciding, "opportunity_id", "anti")
+    return live_deals(untouched.unionByName(deciding))
+
+
 def newer_than(offered: DataFrame, held: DataFrame) -> DataFrame:
     """The offered versioned rows for which no held row is of the same or a later update."""
     version = f"struct({', '.join(UPDATE_ORDER)})"

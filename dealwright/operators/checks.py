@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,13 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, as ``value`` and ``n_records``."""
-    return _value_counts(rows, column).where("n_records > 1")
+    """The non-null values that occur more than once, as text ``value`` and ``n_records``."""
+    return _offending_values(rows, unique("rows", column))
 
 
 def check_accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """The non-null values outside the list, as ``value`` and ``n_records``."""
-    return _value_counts(rows, column).where(f"value NOT IN ({literals(values)})")
+    return _offending_values(rows, accepted_values("rows", column, values))
 
 
 def check_won_value_positive(deals: DataFrame) -> DataFrame:
@@ -38,20 +38,13 @@ def check_won_value_positive(deals: DataFrame) -> DataFrame:
     return deals.where(_WON_WITHOUT_VALUE)
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return (
-        rows.groupBy(*named(value=quoted(column)))
-        .agg(*named(n_records="count(*)"))
-        .where("value IS NOT NULL")
-    )
-
-
 @dataclass(frozen=True)
 class Check:
     """A declared check of one column of a named relation.
 
     The rows that meet ``suspect`` are counted per value of the column, and ``failures`` says how
-    many failures a value with ``n_records`` such rows makes.
+    many failures a value with ``n_records`` such rows makes. A relation that takes the column
+    over row for row may name that ``source``, which is then read in its place.
     """
 
     relation: str
@@ -59,6 +52,11 @@ class Check:
     name: str
     suspect: str
     failures: str = "n_records"
+    source: str | None = None
+
+    def at_source(self) -> "Check":
+        """The check as it is run. Checks that are equal in this form are run once."""
+        return replace(self, relation=self.source or self.relation, source=None)
 
 
 def not_null(relation: str, column: str) -> Check:
@@ -102,8 +100,17 @@ def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check])
     )
 
 
+def _offending_values(rows: DataFrame, check: Check) -> DataFrame:
+    return _findings({check.relation: rows}, [check]).select("value", "n_records")
+
+
+def _distinct_runs(checks: Sequence[Check]) -> list[Check]:
+    return list(dict.fromkeys(check.at_source() for check in checks))
+
+
 def _findings(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The failing values of all checks, from one pass per relation and one shuffle."""
+    checks = _distinct_runs(checks)
     probes = defaultdict(list)
     for number, check in enumerate(checks):
         probes[check.relation].append(
@@ -125,8 +132,9 @@ def _findings(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
 
 
 def _numbered(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    runs = _distinct_runs(checks)
     return constant_rows(
         spark,
-        [(n, check.relation, check.column, check.name) for n, check in enumerate(checks)],
+        [(runs.index(c.at_source()), c.relation, c.column, c.name) for c in checks],
         "check_no int, relation string, column_name string, check_name string",
     )

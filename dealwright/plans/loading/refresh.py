@@ -15,11 +15,13 @@ from dealwright.functions.expressions import literal, named
 from dealwright.operators.checks import quality_report
 from dealwright.operators.profiling import profile_columns
 from dealwright.plans.crm import Crm
+from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.marts.jobs import write_marts
-from dealwright.plans.marts.models import CHECKS, stored_marts
+from dealwright.plans.marts.models import CHECKS, stored_marts, summarize_marts
 from dealwright.primitives.frames import union_all
 from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import CORE_TABLES
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.warehouse import Replace, Warehouse
 
 RAW_TABLES = (*CORE_TABLES, "data_dictionary")
@@ -31,13 +33,14 @@ def full_refresh(
     output_dir: str,
     as_of: date | None = None,
     file_names: Mapping[str, str] | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Run all three phases; return the rows per table and mart and the failures per model.
 
     ``as_of`` defaults to today. Failed checks are reported, and neither stop nor undo anything.
     """
     raw = _store_raw_tables(spark, export_dir, output_dir, file_names)
-    built = build_models(spark, output_dir, as_of)
+    built = build_models(spark, output_dir, as_of, namespace)
     failures = run_checks(spark, output_dir).groupBy("relation").agg(*named(n="sum(failures)"))
     return union_all(
         [
@@ -70,19 +73,33 @@ def load_raw_tables(
     )
 
 
-def build_models(spark: SparkSession, output_dir: str, as_of: date | None = None) -> DataFrame:
-    """Register the views over the stored raw tables, replace the marts and return their totals."""
+def build_models(
+    spark: SparkSession, output_dir: str, as_of: date | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Build the models from the stored raw tables, replace the marts and return their totals.
+
+    With a namespace, all ten get lasting names in the catalog. Otherwise the views are temporary.
+    """
     crm = Crm.from_raw(_raw(spark, output_dir).read, as_of or date.today())
-    return write_marts(crm, _marts(spark, output_dir))
+    marts = _marts(spark, output_dir)
+    if not namespace:
+        return write_marts(crm, marts)
+    publish_models(crm, marts, namespace)
+    return summarize_marts(stored_marts(marts))
 
 
-def run_checks(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Check the views and the stored marts; the result is also stored, as ``quality_report``."""
+def built_models(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The stored marts, and the views over the stored raw tables as of the same day."""
     marts = _marts(spark, output_dir)
     built = stored_marts(marts)
     as_of = date.fromisoformat(marts.current.marks["as_of"])
-    views = Crm.from_raw(_raw(spark, output_dir).read, as_of).views()
-    return marts.store("quality_report", quality_report({**views, **built}, CHECKS))
+    return {**Crm.from_raw(_raw(spark, output_dir).read, as_of).views(), **built}
+
+
+def run_checks(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Check the views and the stored marts; the result is also stored, as ``quality_report``."""
+    report = quality_report(built_models(spark, output_dir), CHECKS)
+    return _marts(spark, output_dir).store("quality_report", report)
 
 
 def _store_raw_tables(
@@ -95,7 +112,8 @@ def _store_raw_tables(
         return Replace(read_inferred_csv(spark, path))
 
     raw = _raw(spark, output_dir)
-    raw.commit({table: partial(load, table) for table in RAW_TABLES})
+    with scratch_scope(spark):
+        raw.commit({table: partial(load, table) for table in RAW_TABLES})
     return {table: raw.read(table) for table in RAW_TABLES}
 
 

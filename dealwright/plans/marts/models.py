@@ -1,7 +1,7 @@
 """Which marts there are, how each is built, and the checks that guard all ten models."""
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,20 @@ from dealwright.functions.expressions import literal
 from dealwright.functions.rules import SIZE_TIERS, STAGES
 from dealwright.functions.scores import DEAL_TIERS
 from dealwright.operators import cohorts, funnel, reps, scoring
-from dealwright.operators.checks import accepted_values, not_null, unique, won_value_positive
+from dealwright.operators.checks import Check, accepted_values, not_null, unique, won_value_positive
 from dealwright.plans.crm import Crm
 from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.frames import union_all
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.warehouse import Commit, Replace, Warehouse
 
 
 @dataclass(frozen=True)
 class Mart:
-    """How to build a mart, and what to add up for its number of deals and its control total."""
+    """How to build a mart, its key, and what to sum for its number of deals and control total."""
 
     build: Callable[[Crm], DataFrame]
+    key: tuple[str, ...]
     deals: str
     control: str
 
@@ -29,19 +31,25 @@ class Mart:
 MARTS = {
     "funnel_analysis": Mart(
         lambda crm: funnel.funnel_analysis(crm.transitions),
+        key=funnel.FUNNEL_KEYS,
         deals="total_deals_entered",
         control="total_revenue_won",
     ),
     "rep_performance": Mart(
         lambda crm: reps.rep_performance(crm.enriched, crm.as_of),
+        key=reps.REP_KEYS,
         deals="total_deals",
         control="total_revenue",
     ),
     "deal_scoring": Mart(
-        lambda crm: scoring.deal_scoring(crm.enriched), deals="1", control="deal_score"
+        lambda crm: scoring.deal_scoring(crm.enriched),
+        key=("opportunity_id",),
+        deals="1",
+        control="deal_score",
     ),
     "cohort_analysis": Mart(
         lambda crm: cohorts.cohort_analysis(crm.enriched, reps.rep_tenure(crm.deals, crm.as_of)),
+        key=cohorts.COHORT_KEYS,
         deals="total_deals",
         control="total_revenue",
     ),
@@ -56,7 +64,18 @@ _KEYS = {
     "rep_performance": "sales_agent",
     "deal_scoring": "opportunity_id",
 }
-UNIQUE_CHECKS = tuple(unique(relation, key) for relation, key in _KEYS.items())
+# Relations that have one row, with the same key, for each row of another.
+_SAME_KEYS = {"stage_transitions": "enrich_deals"}
+
+
+def _on_every_key(check: Callable[[str, str], Check]) -> tuple[Check, ...]:
+    return tuple(
+        replace(check(relation, key), source=_SAME_KEYS.get(relation))
+        for relation, key in _KEYS.items()
+    )
+
+
+UNIQUE_CHECKS = _on_every_key(unique)
 ACCEPTED_VALUE_CHECKS = (
     accepted_values("clean_opportunities", "deal_stage", STAGES),
     accepted_values("clean_accounts", "account_size_tier", SIZE_TIERS),
@@ -65,7 +84,7 @@ ACCEPTED_VALUE_CHECKS = (
 CHECKS = (
     *UNIQUE_CHECKS,
     *ACCEPTED_VALUE_CHECKS,
-    *(not_null(relation, key) for relation, key in _KEYS.items()),
+    *_on_every_key(not_null),
     not_null("clean_opportunities", "close_value"),
     not_null("clean_opportunities", "is_won"),
     not_null("clean_opportunities", "is_closed"),
@@ -83,14 +102,21 @@ def compute_marts(crm: Crm, names: Iterable[str] = MARTS) -> dict[str, DataFrame
     return in_parallel(crm.deals.sparkSession, builds)
 
 
-def stage_marts(crm: Crm, warehouse: Warehouse, names: Iterable[str] = MARTS) -> Commit:
-    """Write the named marts; they replace the earlier ones once the commit is published."""
+def stage_marts(
+    crm: Crm, warehouse: Warehouse, names: Iterable[str] = MARTS, with_views: bool = False
+) -> Commit:
+    """Write the named marts; they replace the earlier ones once the commit is published.
+
+    ``with_views`` also stores the rows of the six views. The marts' scratch tables are released.
+    """
 
     def rebuilt(name: str) -> Replace:
         return Replace(MARTS[name].build(crm))
 
     changes = {name: partial(rebuilt, name) for name in names}
-    return warehouse.stage(changes, {"as_of": crm.as_of.isoformat()})
+    views = {name: Replace(rows) for name, rows in crm.views().items()} if with_views else {}
+    with scratch_scope(warehouse.spark):
+        return warehouse.stage({**changes, **views}, {"as_of": crm.as_of.isoformat()})
 
 
 def stored_marts(warehouse: Warehouse, commit: Commit | None = None) -> dict[str, DataFrame]:

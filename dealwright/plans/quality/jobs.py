@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealwright.functions.expressions import mapped
 from dealwright.operators import checks, profiling, quarantine, reconciliation
 from dealwright.plans.crm import Crm, read_crm, read_deals, read_dimensions
 from dealwright.plans.marts import models
+from dealwright.plans.marts.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from dealwright.settings import EXPORT_DATE
 from dealwright.sources.schemas import CORE_TABLES
 from dealwright.sources.tables import read_table
@@ -16,10 +18,19 @@ from dealwright.sources.warehouse import Replace, Warehouse
 REQUIRED_DEAL_COLUMNS = ("sales_agent", "product", "account", "deal_stage", "engage_date")
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """The number of failures of each of the 25 checks on the ten models."""
-    crm = read_crm(spark, data_dir, as_of).joined_once()
-    return checks.quality_report(_checked_relations(crm, models.CHECKS), models.CHECKS)
+def quality_report(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, marts_dir: str | None = None
+) -> DataFrame:
+    """The number of failures of each of the 25 checks on the ten models.
+
+    The marts are those built earlier in ``marts_dir``, or else are computed now.
+    """
+    crm = read_crm(spark, data_dir, as_of)
+    if marts_dir:
+        relations = {**crm.views(), **models.stored_marts(Warehouse(spark, marts_dir))}
+    else:
+        relations = _checked_relations(crm.joined_once(), models.CHECKS)
+    return checks.quality_report(relations, models.CHECKS)
 
 
 def check_not_null(
@@ -94,9 +105,15 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_models(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """A catalog of the ten models' columns, with their types, their gaps and their checks."""
+    """A catalog of the ten models' columns, with their types, gaps, checks and descriptions."""
     crm = read_crm(spark, data_dir, as_of).joined_once()
-    return profiling.describe_relations({**crm.views(), **models.compute_marts(crm)}, models.CHECKS)
+    relations = {**crm.views(), **models.compute_marts(crm)}
+    return profiling.describe_relations(relations, models.CHECKS).withColumns(
+        {
+            "model_description": mapped("relation", MODEL_DESCRIPTIONS, None),
+            "description": mapped("column_name", COLUMN_DESCRIPTIONS, None),
+        }
+    )
 
 
 def _checked_relations(crm: Crm, wanted: Sequence[checks.Check]) -> dict[str, DataFrame]:

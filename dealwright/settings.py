@@ -8,6 +8,9 @@ from datetime import date
 # The day on which the CRM export was taken. Deal ages and rep tenure are counted up to it.
 EXPORT_DATE = date(2025, 6, 30)
 
+# The last day of the change feed that follows the export.
+FEED_END = date(2025, 12, 31)
+
 # The first day that the export covers.
 HISTORY_START = date(2021, 1, 1)
 

@@ -1,6 +1,6 @@
 """Every job with a fixed result returns what its SQL file states, by a plan that can scale."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 import pytest
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from dealwright.plans.catalog import all_jobs
 from dealwright.plans.expected import expected_sql, sql_files
+from dealwright.plans.marts.models import MARTS
 from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.plans import plan_of, unscalable_steps, written_plans
 from tests.support.tables import write_tables
 
 JOBS_WITH_SQL = sorted(all_jobs().keys() & sql_files().keys())
@@ -20,6 +22,7 @@ JOBS_WITH_SIZE_CHECKS = [
     "account_revenue_concentration",
     "account_tier_at_engagement",
     "build_marts",
+    "consolidate_accounts",
     "contested_deals",
     "deal_handoffs",
     "deal_value_outliers",
@@ -30,18 +33,34 @@ JOBS_WITH_SIZE_CHECKS = [
     "opportunity_history",
     "price_realization",
     "prior_account_record",
+    "publish_checked_marts",
+    "quality_report",
+    "quota_attainment",
+    "reconcile_marts",
+    "rep_index_adjusted_revenue",
     "rep_performance",
+    "stage_win_probability",
     "stream_engage_to_close",
     "stream_rep_leaderboard",
     "stream_stalled_alerts",
 ]
 
+# Such jobs without SQL, whose two paths are held against each other.
+SIZE_CHECKS_WITHOUT_SQL = [
+    "next_product_recommendations",
+    "rebalance_territories",
+    "rep_rank_intervals",
+]
+
 # The reports that have the same rows whatever the data.
 FIXED_ROWS = {
     "build_marts": 4,
     "describe_models": 150,
+    "diff_mart_builds": 61,
+    "export_dashboard_extracts": 75,
     "profile_raw_tables": 21,
     "publish_checked_marts": 4,
+    "publish_model_catalog": 10,
     "quality_report": 25,
     "reconcile_marts": 8,
     "score_weight_sensitivity": 969,
@@ -50,14 +69,13 @@ FIXED_ROWS = {
 # Settings under which small tables take the paths of huge ones.
 AS_IF_HUGE = {MAX_GROUP_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @dataclass(frozen=True)
 class Run:
     data_dir: str
     frame: DataFrame
     rows: list
+    written: list
 
     def assert_matches_sql(self, name):
         names, wanted = run_sql(expected_sql(name), self.data_dir)
@@ -74,9 +92,9 @@ def runs_of(spark, awkward_dir, sample_dir, tmp_path_factory):
     for setting, value in AS_IF_HUGE.items():
         sessions["huge"].conf.set(setting, value)
 
-    def run(name, case):
+    def run(name, case, written):
         frame = all_jobs()[name](sessions[case], exports[case])
-        return Run(exports[case], frame, rows(frame))
+        return Run(exports[case], frame, rows(frame), written)
 
     @cache
     def runs(name):
@@ -85,7 +103,10 @@ def runs_of(spark, awkward_dir, sample_dir, tmp_path_factory):
             cases += ["awkward", "sample"]
         if name in JOBS_WITH_SIZE_CHECKS:
             cases += ["huge"]
-        return in_parallel(spark, {case: partial(run, name, case) for case in cases})
+        if name in SIZE_CHECKS_WITHOUT_SQL:
+            cases += ["awkward", "huge"]
+        with written_plans() as written:
+            return in_parallel(spark, {case: partial(run, name, case, written) for case in cases})
 
     return runs
 
@@ -101,14 +122,25 @@ def test_the_paths_for_huge_data_give_the_same_result(runs_of, name):
     runs_of(name)["huge"].assert_matches_sql(name)
 
 
+@pytest.mark.parametrize("name", SIZE_CHECKS_WITHOUT_SQL)
+def test_both_paths_agree_where_there_is_no_sql(runs_of, name):
+    assert_same_rows(runs_of(name)["huge"].rows, runs_of(name)["awkward"].rows)
+
+
 @pytest.mark.parametrize("name", sorted(all_jobs()))
 def test_job_takes_an_empty_export(runs_of, name):
     assert len(runs_of(name)["empty"].rows) == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(all_jobs()))
-def test_no_cross_join_and_no_python_per_row(runs_of, name, capsys):
+def test_no_cross_join_and_no_python_per_row(runs_of, name):
     for run in runs_of(name).values():
-        run.frame.explain()
-    plans = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plans]
+        assert not unscalable_steps([plan_of(run.frame), *run.written])
+
+
+def test_a_cross_join_inside_a_stored_mart_would_be_noticed(spark, awkward_dir, monkeypatch):
+    planted = replace(MARTS["funnel_analysis"], build=lambda crm: crm.deals.join(spark.range(2)))
+    monkeypatch.setitem(MARTS, "funnel_analysis", planted)
+    with written_plans() as written:
+        all_jobs()["funnel_analysis"](spark, awkward_dir)
+    assert unscalable_steps(written) == ["BroadcastNestedLoopJoin"]

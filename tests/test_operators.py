@@ -1,9 +1,12 @@
 """Options and corner cases that the jobs' default arguments do not reach."""
 
 from datetime import date
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
+from dealwright.functions.numbers import rounded_scaling
 from dealwright.functions.scores import ScoringRules
 from dealwright.operators import checks, cleaning, reps, scoring, segments
 from dealwright.operators.enrichment import enrich_deals
@@ -77,6 +80,23 @@ def test_adjusted_revenue_does_not_overflow(spark):
     assert column(adjusted, "territory_adjusted_revenue")[1] == 8e16
 
 
+@pytest.mark.parametrize("magnitude", [10**3, 10**18, 10**35])
+def test_scaled_money_is_exact_at_any_magnitude(spark, magnitude):
+    cents = [2 * 7**power + 1 for power in range(20)] + [0, -3]
+    ratios = [(magnitude + 1, 2 * magnitude + 2), (magnitude, 2 * magnitude + 1), (-7, 3)]
+    cases = [(amount, *pair) for amount in cents for pair in ratios]
+    table = constant_rows(spark, cases, "cents long, above decimal(38), below decimal(38)")
+    scaled = rounded_scaling("CAST(cents * 0.01 AS DECIMAL(22, 2))", "above", "below")
+    exact = [Fraction(amount * above, below) for amount, above, below in cases]
+    assert rows(table.select(scaled)) == [(float(int(2 * x) - int(x)) / 100,) for x in exact]
+
+
+def test_single_checks_list_the_offending_values(spark):
+    table = constant_rows(spark, [("a",), ("a",), ("z",), (None,), (None,)], "code string")
+    assert rows(checks.check_unique(table, "code")) == [("a", 2)]
+    assert rows(checks.check_accepted_values(table, "code", ["a"])) == [("z", 1)]
+
+
 def test_checks_can_be_declared_for_any_relation(spark):
     table = constant_rows(spark, [("a",), ("a",), ("z",), (None,), (None,)], "code string")
     declared = [
@@ -100,7 +120,9 @@ def test_the_model_catalog_counts_every_column(spark, awkward_dir):
         table = expected_table(relation, awkward_dir)
         for position, name in enumerate(table, 1):
             wanted.append((relation, position, name, len(table), table[name].isna().sum()))
-    assert_same_rows([(*row[:3], *row[5:]) for row in catalog], wanted)
+    assert_same_rows([(*row[:3], *row[5:7]) for row in catalog], wanted)
+    assert len({row[7] for row in catalog}) == 10
+    assert all(row[8].startswith("Hot from") for row in catalog if row[2] == "deal_tier")
     assert {row[2:5] for row in catalog if row[0] == "clean_products"} == {
         ("product", "string", "not_null, unique"),
         ("series", "string", None),

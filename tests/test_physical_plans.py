@@ -7,9 +7,11 @@ import pytest
 from dealwright.operators import funnel, history, point_in_time, sampling, scoring
 from dealwright.operators.changes import clean_updates
 from dealwright.plans.crm import Crm, read_crm
+from dealwright.plans.marts.jobs import build_marts
+from dealwright.plans.quality.jobs import quality_report
 from dealwright.primitives.frames import with_keys_in
 from dealwright.sources.tables import read_table
-from tests.support.compare import column
+from tests.support.compare import assert_as_expected, column
 from tests.support.tables import TODAY
 
 
@@ -81,3 +83,10 @@ def test_joins_are_stored_for_reuse_only_if_they_shuffle(crm, plan, settings):
     assert crm.joined_once() is crm
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Join" not in plan(crm.joined_once().enriched)
+
+
+def test_checking_stored_marts_scans_the_deals_twice(spark, awkward_dir, plan, tmp_path):
+    build_marts(spark, awkward_dir, tmp_path)
+    report = quality_report(spark, awkward_dir, marts_dir=tmp_path)
+    assert plan(report).count("opportunities.parquet") == 2
+    assert_as_expected(report, "quality_report", awkward_dir)

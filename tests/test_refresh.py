@@ -12,10 +12,11 @@ from dealwright.plans.loading import refresh
 from dealwright.plans.loading.jobs import load_opportunity_csv
 from dealwright.plans.marts.jobs import ChecksFailed, publish_checked_marts
 from dealwright.plans.marts.models import CHECKS, MARTS
+from dealwright.plans.reps.jobs import rep_tenure
 from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import SCHEMAS
 from dealwright.sources.warehouse import Warehouse
-from tests.support.compare import assert_as_expected, column, rows
+from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
 from tests.support.tables import account, deal, product, rep, write_tables
 
 EXPORT = {
@@ -61,6 +62,19 @@ def test_text_survives_loading_exactly(spark, tmp_path, line_end, quoting):
     assert rows(read_typed_csv(spark, str(path), "sales_teams")) == roster
 
 
+def test_one_file_is_shared_by_many_tasks_whatever_its_line_breaks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    roster = [(f"rep {n}", "a,b,c\r\n" * (n % 5), 'say "\n' * 2000 * (n == 70)) for n in range(999)]
+    roster = [tuple(field or None for field in row) for row in roster]
+    for line_end in ("\r\n", "\n"):
+        with (tmp_path / f"{len(line_end)}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([SCHEMAS["sales_teams"].names, *roster])
+    loaded = read_typed_csv(spark, str(tmp_path), "sales_teams")
+    assert_same_rows(rows(loaded), roster * 2)
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
 def test_undeclared_types_are_inferred(spark, tmp_path):
     path = write_csv(tmp_path / "notes.csv", "note,count,share,day", "a,1,0.5,2025-01-31")
     types = [data_type for _, data_type in read_inferred_csv(spark, path).dtypes]
@@ -73,6 +87,10 @@ def test_undeclared_types_are_inferred(spark, tmp_path):
     [
         ("products", ["series,product,sales_price", "Office,Desk,10"]),
         ("products", ["product,series,sales_price", "Desk,Office,cheap"]),
+        ("products", ["PRODUCT,Series,SALES_PRICE", "Desk,Office,10"]),
+        ("products", ["product,series,sales_price", "Desk,Office,30d"]),
+        ("products", ["product,series,sales_price", "Desk,Office,0x1p4"]),
+        ("products", ["product,series,sales_price", '"Desk,Office,10', "Rack,Server,20"]),
         ("products", ["product,series,sales_price", "Desk,Office"]),
         ("opportunities", [",".join(SCHEMAS["opportunities"].names), "d,,,,,2025-02-30,,"]),
     ],
@@ -113,6 +131,14 @@ def test_the_phases_run_alone_from_the_command_line(spark, export_dir, tmp_path,
     scores = spark.read.parquet(capsys.readouterr().out.strip())
     assert rows(scores, "product_series", "open_deal_age_days") == [("Renamed", 10)]
 
+    main(["build", str(tmp_path), "--as-of", "2025-07-01", "--namespace", "nightly"])
+    assert column(spark.newSession().table("nightly.deal_scoring"), "open_deal_age_days") == [11]
+    capsys.readouterr()
+    main(["superseded", str(tmp_path / "marts")])
+    assert len(capsys.readouterr().out.split()) == len(MARTS)
+    main(["sql", str(tmp_path), "SELECT series FROM deal_scoring JOIN clean_products USING (product)"])
+    assert "Renamed" in capsys.readouterr().out
+
 
 def test_a_sound_export_refreshes_with_exit_status_zero(spark, export_dir, tmp_path):
     header = ",".join(SCHEMAS["opportunities"].names)
@@ -121,8 +147,12 @@ def test_a_sound_export_refreshes_with_exit_status_zero(spark, export_dir, tmp_p
 
 
 def test_any_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
-    assert main(["run", "rep_tenure", awkward_dir, "--output-dir", str(tmp_path)]) == 0
+    command = ["run", "rep_tenure", awkward_dir, "--output-dir", str(tmp_path)]
+    assert main([*command, "--as-of", "2025-06-30"]) == 0
     assert_as_expected(Warehouse(spark, tmp_path).read("rep_tenure"), "rep_tenure", awkward_dir)
+    assert main(command) == 0
+    by_today = rep_tenure(spark, awkward_dir, date.today())
+    assert_same_rows(rows(Warehouse(spark, tmp_path).read("rep_tenure")), rows(by_today))
     with pytest.raises(SystemExit, match="takes no as_of"):
         main(["run", "clean_products", awkward_dir, "--as-of", "2025-01-01"])
     main(["jobs"])
@@ -135,6 +165,29 @@ def test_loading_the_same_deal_files_again_adds_nothing(spark, awkward_dir, tmp_
     assert_as_expected(again, "load_opportunity_csv", awkward_dir)
     quarantine = Warehouse(spark, tmp_path).read("quarantined_lines")
     assert ("mixed.csv", "", "bad_shape") in rows(quarantine, "file_name", "line_text", "status")
+    loaded = Warehouse(spark, tmp_path).read("loaded_deals")
+    assert loaded.count() + quarantine.count() == again.count()
+
+
+def test_corrected_lines_and_headers_supersede_the_stored_ones(spark, tmp_path):
+    header, first_ids = ",".join(SCHEMAS["opportunities"].names), iter([100, 200, 300])
+
+    def load(*texts):
+        first_id = next(first_ids)
+        lines = [
+            {"line_id": first_id + n, "file_name": "deals.csv", "line_no": n, "line_text": text}
+            for n, text in enumerate(texts, 1)
+        ]
+        data_dir = write_tables(tmp_path / str(first_id), opportunity_csv=lines)
+        report = load_opportunity_csv(spark, data_dir, tmp_path / "out")
+        assert sorted(column(report, "line_id")) == [line["line_id"] for line in lines[1:]]
+        stored = map(Warehouse(spark, tmp_path / "out").read, ["loaded_deals", "quarantined_lines"])
+        return [sorted(column(table, "line_id")) for table in stored]
+
+    # The header and the word in place of a value are broken on purpose.
+    assert load("id,value", "a,,,,,,,1", "b,,,,,,,much", "c,,,,,,,3") == [[], [102, 103, 104]]
+    assert load(header, "a,,,,,,,1", "b,,,,,,,much", "c,,,,,,,3") == [[202, 204], [203]]
+    assert load(header, "a,,,,,,,1", "b,,,,,,,2", "c,,,,,,,much") == [[202, 303], [304]]
 
 
 def test_a_failed_check_leaves_the_earlier_marts_in_use(spark, tmp_path):
