@@ -66,7 +66,7 @@ def typed_field(field: str, data_type: str) -> Column:
 
 
 def as_field(value: str, data_type: str) -> str:
-    """SQL that writes a value as a field: text quoted, numbers without exponent, null as nothing."""
+    """SQL for a value as a field: text quoted, numbers without exponent, null as nothing."""
     text = f"string({value})"
     if data_type == "string":
         text = f"""'"' || replace({value}, '"', '""') || '"'"""

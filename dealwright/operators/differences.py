@@ -57,4 +57,5 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Differences:
 def checksum(rows: DataFrame) -> tuple:
     """A few numbers that are equal for tables with the same rows, in any order."""
     values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    return tuple(rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").first())
+    total = f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))"
+    return tuple(rows.selectExpr("count(*)", total).first())

@@ -84,7 +84,8 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
 def master_names(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each listed ``account`` with the ``master_account`` that names its cluster.
 
-    An unlisted name on deals is ``recovered`` into a cluster if all names within one edit lie there.
+    An unlisted name on deals is ``recovered`` into the cluster of all names within one edit, if
+    they share one.
     """
     clusters = materialize(
         duplicate_account_clusters(accounts)
@@ -103,7 +104,7 @@ def master_names(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         .where("cluster = rival")
     )
     heads = clusters.where("account = master_account").select("cluster", "master_account")
-    recovered = orphans.withColumn("digest", F.md5("key")).join(sole.join(heads, "cluster"), "digest")
+    recovered = orphans.join(sole.join(heads, "cluster"), F.expr("md5(key) = digest"))
     return clusters.selectExpr("account", "master_account", "false AS recovered").union(
         recovered.selectExpr("account", "master_account", "true")
     )

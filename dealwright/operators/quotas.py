@@ -104,7 +104,7 @@ def quota_cover_probability(
 
 
 def _covering_trials(kinds: DataFrame, trials: int) -> DataFrame:
-    """Per rep, in how many trials the quota is reached. Only reps of several lots need a shuffle."""
+    """Per rep, in how many trials the quota is reached. Only shared reps need another shuffle."""
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for lot in (row.as_py() for batch in batches for row in batch.to_struct_array()):

@@ -19,6 +19,14 @@ from dealwright.sources.tables import read_table
 # Returns a raw table by its name, wherever it is kept.
 RawReader = Callable[[str], DataFrame]
 
+_UNREAD_BY_MARTS = (
+    "year_established",
+    "employees",
+    "office_location",
+    "product_list_price",
+    "close_cohort_month",
+)
+
 
 @dataclass(frozen=True)
 class Crm:
@@ -45,15 +53,17 @@ class Crm:
         """The enriched deals with the stages that they reached."""
         return stage_transitions(self.enriched)
 
-    def joined_once(self) -> "Crm":
+    def joined_once(self, all_columns: bool = False) -> "Crm":
         """The same relations, for jobs that read the enriched deals many times.
 
         Joins that shuffle the deals are computed now. Broadcast joins cost less to repeat than
-        their result does to store, so if all three are, nothing changes.
+        their result does to store, so if all three are, nothing changes. Columns that no mart or
+        check reads are stored only with ``all_columns``.
         """
         if all(map(fits_broadcast, self.dimensions.by_key().values())):
             return self
-        return replace(self, enriched=materialize(self.enriched))
+        wanted = self.enriched if all_columns else self.enriched.drop(*_UNREAD_BY_MARTS)
+        return replace(self, enriched=materialize(wanted))
 
     def views(self) -> dict[str, DataFrame]:
         """The six relations below the marts, by the names under which SQL can read them."""

@@ -9,6 +9,7 @@ from dealwright.plans.marts.models import MARTS, stage_marts
 from dealwright.primitives.frames import union_all
 from dealwright.sources.catalog_tables import point_table, point_view
 from dealwright.sources.files import Folder
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.warehouse import Warehouse
 
 
@@ -19,7 +20,9 @@ def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
     the marts whatever happens to the export. No name moves until all ten models are written.
     """
     spark = warehouse.spark
-    warehouse.publish(stage_marts(crm.joined_once(), warehouse, with_views=True))
+    with scratch_scope(spark):
+        joined = crm.joined_once(all_columns=True)
+        warehouse.publish(stage_marts(joined, warehouse, with_views=True))
     home = Folder(spark, f"{warehouse.root}/_namespace").uri()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(home)}")
     for model, description in MODEL_DESCRIPTIONS.items():

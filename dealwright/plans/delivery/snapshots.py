@@ -38,10 +38,12 @@ def record_scores(data_dir: str, warehouse: Warehouse, days: Sequence[date] | No
             .groupBy("opportunity_id")
             .agg(*named(deal_score="max(deal_score)", is_stalled="bool_or(is_stalled)"))
         )
-        return Replace(best.select("*", *named(deal_tier=scores.deal_tier(), run_date=literal(day))))
+        dated = best.select("*", *named(deal_tier=scores.deal_tier(), run_date=literal(day)))
+        return Replace(dated)
 
+    runs = {f"{_PREFIX}{day}": partial(scored, day) for day in days or [date.today()]}
     with scratch_scope(warehouse.spark):
-        warehouse.commit({f"{_PREFIX}{day}": partial(scored, day) for day in days or [date.today()]})
+        warehouse.commit(runs)
 
 
 def score_history(warehouse: Warehouse) -> DataFrame:
@@ -55,7 +57,8 @@ def score_history(warehouse: Warehouse) -> DataFrame:
     follows = F.lag("run").over(its_runs) == F.col("run") - 1
     cold_since = F.expr("max(if(previous_tier <=> 'Cold', NULL, run))").over(its_runs)
     cold_runs = F.when(F.col("deal_tier") == "Cold", F.col("run") - cold_since + 1).otherwise(0)
-    return runs.withColumn("previous_tier", F.when(follows, F.lag("deal_tier").over(its_runs))).select(
+    previous_tier = F.when(follows, F.lag("deal_tier").over(its_runs))
+    return runs.withColumn("previous_tier", previous_tier).select(
         "run_date",
         "opportunity_id",
         "deal_score",

@@ -106,7 +106,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_models(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """A catalog of the ten models' columns, with their types, gaps, checks and descriptions."""
-    crm = read_crm(spark, data_dir, as_of).joined_once()
+    crm = read_crm(spark, data_dir, as_of).joined_once(all_columns=True)
     relations = {**crm.views(), **models.compute_marts(crm)}
     return profiling.describe_relations(relations, models.CHECKS).withColumns(
         {

@@ -69,7 +69,8 @@ def quota_cover_probability(
     """The chance that each rep's open deals cover their quota for the quarter after ``as_of``."""
     year, quarter = divmod(quarter_number_of(as_of) + 1, 4)
     scored = scoring.score_open_deals(read_crm(spark, data_dir, as_of).enriched)
-    return quotas.quota_cover_probability(scored, _quotas(spark, data_dir), f"{year}-Q{quarter + 1}")
+    coming = f"{year}-Q{quarter + 1}"
+    return quotas.quota_cover_probability(scored, _quotas(spark, data_dir), coming)
 
 
 def _quotas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep a sketch per report cell in memory instead of sorting the deals after 128 cells.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    # Streaming state grows with the number of deals and updates, so it must not live on the heap.
+    # Streaming state grows with the number of deals, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -136,7 +136,8 @@ def test_the_phases_run_alone_from_the_command_line(spark, export_dir, tmp_path,
     capsys.readouterr()
     main(["superseded", str(tmp_path / "marts")])
     assert len(capsys.readouterr().out.split()) == len(MARTS)
-    main(["sql", str(tmp_path), "SELECT series FROM deal_scoring JOIN clean_products USING (product)"])
+    query = "SELECT series FROM deal_scoring JOIN clean_products USING (product)"
+    main(["sql", str(tmp_path), query])
     assert "Renamed" in capsys.readouterr().out
 
 
