@@ -33,7 +33,8 @@ class BloomFilter:
         """Enter every row's key. At 16 bits per key, about one other key in 1,000 passes."""
         size = min(max(math.ceil(rows.count() * bits_per_key / (64 * _WORDS)), 1), MAX_BLOCKS)
         words = {f"_word{word}": f"bit_or({_bit(word)})" for word in range(_WORDS)}
-        return cls(stored(_hashed(rows, key, size).groupBy("_block").agg(*named(**words))), size, key)
+        blocks = _hashed(rows, key, size).groupBy("_block").agg(*named(**words))
+        return cls(stored(blocks), size, key)
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may have been entered."""

@@ -21,8 +21,8 @@ class Boosting:
 class Forest:
     """Complete binary trees, one per row of each array, with nodes in breadth-first order.
 
-    Node ``n`` sends a row to ``2n + 2`` if its feature exceeds the threshold and else to ``2n + 1``.
-    A node that does not split has an infinite threshold.
+    Node ``n`` sends a row to ``2n + 2`` if its feature exceeds the threshold and else to
+    ``2n + 1``. A node that does not split has an infinite threshold.
     """
 
     prior: float

@@ -18,7 +18,7 @@ FINAL_LINKS = 500_000
 
 @stored_alone
 def smallest_reachable(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
-    """Every ``node`` that links ``a``, ``b`` join to another, with the least of its ``component``."""
+    """Each ``node`` that links ``a``, ``b`` join to another, and the least of its ``component``."""
     ordered = links.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)"))
     rest, merges = stored(ordered.distinct()), []
     while rest.count() > final_links:

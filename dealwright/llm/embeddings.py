@@ -68,7 +68,8 @@ def near_duplicate_vectors(
         _self_join(distinct.where(F.size("vector") == length), length, min_cosine, block_vectors)
         for length, _ in lengths
     ]
-    findings = stored(union_all([no_rows(rows.sparkSession, StructType.fromDDL(_FINDINGS)), *joins]))
+    nothing = no_rows(rows.sparkSession, StructType.fromDDL(_FINDINGS))
+    findings = stored(union_all([nothing, *joins]))
 
     members = stored(attach(rows, distinct, "vector").drop("vector"))
     links = findings.select("node", "root").union(members.select("node", "vec_id")).toDF("a", "b")
@@ -79,7 +80,9 @@ def near_duplicate_vectors(
     return with_components(counted, smallest_reachable(links), "vec_id")
 
 
-def _self_join(distinct: DataFrame, length: int, min_cosine: float, block_vectors: int) -> DataFrame:
+def _self_join(
+    distinct: DataFrame, length: int, min_cosine: float, block_vectors: int
+) -> DataFrame:
     """For each pair of blocks, its vectors' numbers of ``links`` there and their local ``root``."""
     epsilon = math.sqrt(2 - 2 * min_cosine + _TOLERANCE)
     axes = _principal_axes(distinct, length)

@@ -158,3 +158,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours at a cosine of 0.9 or more, and its group."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+JOBS = (
+    packed_pieces,
+    document_shards,
+    quality_scores,
+    secret_findings,
+    url_verdicts,
+    benchmark_contamination,
+    repeated_passages,
+    license_findings,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+)

@@ -1,4 +1,4 @@
-"""The wordings that the licence scan looks for: names of public licences and their usual notices."""
+"""The wordings that the licence scan looks for: names of public licences and their notices."""
 
 from typing import NamedTuple
 

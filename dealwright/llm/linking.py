@@ -93,7 +93,7 @@ def _compared(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFr
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
-    """Hold each row against the next one in its tile, then the second next, in all tiles at once."""
+    """Hold each row against the next in its tile, then the second next, in all tiles at once."""
     for rows in whole_groups(batches, "tile", "payload"):
         matches = matcher(rows["payload"])
         labels, sets = np.unique(rows["label"].to_numpy(), return_inverse=True)

@@ -55,7 +55,9 @@ def near_duplicate_groups(
     clusters = smallest_reachable(survivors)
 
     weight = f"ceil(n_shingles / {_SHINGLES_PER_DOCUMENT})"
-    members = clusters.join(distinct, "node").select("node", *named(group="component", weight=weight))
+    members = clusters.join(distinct, "node").select(
+        "node", *named(group="component", weight=weight)
+    )
     their_texts = BloomFilter.of(clusters, "node").possible(texts.toDF("node", "payload"))
     links = spanning_links(members, their_texts.distinct(), similarity.confirmed, block_documents)
     components = smallest_reachable(links.union(copies.select("node", "doc_id")))
@@ -65,7 +67,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id.
 
-    Of rows that share that id, the one with the last text in sort order stays. Rows without id stay.
+    Of rows that share that id, the one whose text sorts last stays. Rows without id all stay.
     """
     exceptions = stored(
         near_duplicate_groups(docs, similarity)

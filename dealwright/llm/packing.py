@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its joined ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id`` its joined ``ids``, with its pieces' ``doc_ids`` and ``offsets``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return (
         packed.groupBy("sequence_id")

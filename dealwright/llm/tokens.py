@@ -28,7 +28,7 @@ def token_pieces(
 
     A document is its tokens and then ``end_id``; a null or empty text is that id alone. Only
     documents above ``capacity`` are cut, and only their first piece can be shorter than it. ``ids``
-    holds little-endian unsigned 32-bit numbers. Every row is cut, whether its id is null or repeats.
+    holds little-endian unsigned 32-bit numbers. Rows with null or repeated ids are cut as well.
     The tokenizer defaults to the byte-level one in the folder that ``TOKENIZER_DIR`` names.
     """
     if capacity < 1:

@@ -48,8 +48,10 @@ def brute_force(docs, items, window):
 @pytest.mark.parametrize("table_bytes", [2**24, 500])
 def test_overlap_matches_brute_force(spark, table_bytes):
     items = [(n, prose(-n, 3 + n, vocabulary=7)) for n in range(25)]
-    items += [(3, "ÀÉ İSTANBUL"), (None, "X"), (30, None), (31, "?!"), (32, items[9][1]), items[5]]
-    docs = [(n, prose(n + 1, n, vocabulary=7 + n % 9).upper()) for n in range(200)] + odd_documents()
+    items += [(3, "ÀÉ İSTANBUL"), (None, "X"), (30, None), (31, "?!")]
+    items += [(32, items[9][1]), items[5]]
+    docs = [(n, prose(n + 1, n, vocabulary=7 + n % 9).upper()) for n in range(200)]
+    docs += odd_documents()
     rule = Contamination(window=5, max_table_bytes=table_bytes)
     overlap = benchmark_overlap(documents(spark, docs), benchmark(spark, items), rule)
     found = [(*row[:3], tuple(row[3]), row[5]) for row in rows(overlap)]

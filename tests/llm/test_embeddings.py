@@ -29,7 +29,9 @@ def brute_force(values, min_cosine=0.9):
     return [(v, n, least[v], least[v] == v) for v, n in zip(ids, counts.tolist(), strict=True)]
 
 
-@pytest.mark.parametrize(("length", "cosine", "block"), [(3, 0.998, 25), (3, 0.998, 1200), (12, 0.9, 700)])
+@pytest.mark.parametrize(
+    ("length", "cosine", "block"), [(3, 0.998, 25), (3, 0.998, 1200), (12, 0.9, 700)]
+)
 def test_links_match_brute_force(spark, length, cosine, block):
     draw = np.random.default_rng(length)
     points = draw.normal(size=(1900, length)) * draw.uniform(0.1, 9, size=(1900, 1))

@@ -29,7 +29,8 @@ def base_report(doc_id, text):
 
 
 def test_the_job_counts_every_place_of_a_name(spark, sample_dir, tmp_path):
-    atoms = ["MIT", "mit", "License", "licenses", "Apache", "general", "PUBLIC", "é", "the", "MİT"]
+    atoms = ["MIT", "mit", "License", "licenses", "Apache", "general", "PUBLIC"]
+    atoms += ["é", "the", "MİT"]
     draw = random.Random(5)
     docs = [
         (n, "".join(draw.choice(atoms) + draw.choice("  \n-_é") for _ in range(draw.randrange(90))))
@@ -54,7 +55,8 @@ def test_every_template_finds_its_own_wording(spark):
 
 
 def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
-    notice = "Redistribution and use in source and binary forms, with or without {}, are {} provided"
+    notice = "Redistribution and use in source and binary forms, with or without {}, are {}"
+    notice += " provided"
     texts = {
         notice.format("changes", "permitted"): ["bsd"],
         notice.format("modification", "forbidden"): [],

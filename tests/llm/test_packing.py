@@ -46,8 +46,8 @@ def assert_gapless(places, capacity):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
-    atoms = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "The", "'s", "'", "7", "é", "!"]
-    atoms += ["😀", "<|endoftext|>", "<"]
+    atoms = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "The", "'s", "'"]
+    atoms += ["7", "é", "!", "😀", "<|endoftext|>", "<"]
     draw = random.Random(1)
     encoder, tokenizer = Encoder(definition(name)), Tokenizer.from_str(definition(name))
     for _ in range(3):
