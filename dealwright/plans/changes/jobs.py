@@ -9,6 +9,7 @@ from dealwright.operators import changes, history
 from dealwright.operators.funnel import FUNNEL_SUMS
 from dealwright.plans.crm import read_deals, read_dimensions
 from dealwright.settings import EXPORT_DATE
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming import merging
@@ -49,8 +50,10 @@ def opportunity_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the versions of each deal's stage, owner and value, which the export lacks."""
-    versions = history.opportunity_history(_updates(spark, data_dir))
-    return Warehouse(spark, output_dir).store("opportunity_history", versions)
+    warehouse = Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        versions = history.opportunity_history(_updates(spark, data_dir))
+        return warehouse.store("opportunity_history", versions)
 
 
 def deal_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ baseline's under ``<name>_quality``, and also log the test results.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwright.learning import clusters, forecast, outcomes, recommendations, score_weights
 from dealwright.plans.crm import read_accounts, read_crm, read_deals, read_dimensions
 from dealwright.settings import EXPORT_DATE, HISTORY_START, TRAINING_CUTOFF
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.warehouse import Replace, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,10 +26,8 @@ def win_probability_model(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """The learned chance of winning each open deal, tested on deals closed after the cutoff."""
-    predictions = outcomes.win_probability_model(
-        read_deals(spark, data_dir), read_accounts(spark, data_dir), cutoff
-    )
-    return _store("win_probability_model", predictions, Warehouse(spark, output_dir))
+    inputs = read_deals(spark, data_dir), read_accounts(spark, data_dir), cutoff
+    return _store(outcomes.win_probability_model, inputs, Warehouse(spark, output_dir))
 
 
 def sales_cycle_model(
@@ -37,10 +37,8 @@ def sales_cycle_model(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """An expected close date for each open deal, tested on deals closed after the cutoff."""
-    predictions = outcomes.sales_cycle_model(
-        read_deals(spark, data_dir), read_accounts(spark, data_dir), cutoff
-    )
-    return _store("sales_cycle_model", predictions, Warehouse(spark, output_dir))
+    inputs = read_deals(spark, data_dir), read_accounts(spark, data_dir), cutoff
+    return _store(outcomes.sales_cycle_model, inputs, Warehouse(spark, output_dir))
 
 
 def next_product_recommendations(
@@ -51,10 +49,9 @@ def next_product_recommendations(
 ) -> DataFrame:
     """Three products to offer each account next, tested on purchases after the cutoff."""
     dimensions = read_dimensions(spark, data_dir)
-    predictions = recommendations.next_product_recommendations(
-        read_deals(spark, data_dir), dimensions.accounts, dimensions.products, cutoff
-    )
-    return _store("next_product_recommendations", predictions, Warehouse(spark, output_dir))
+    inputs = read_deals(spark, data_dir), dimensions.accounts, dimensions.products, cutoff
+    model = recommendations.next_product_recommendations
+    return _store(model, inputs, Warehouse(spark, output_dir))
 
 
 def learned_score_weights(
@@ -76,9 +73,13 @@ def bookings_forecast(
     return forecast.bookings_forecast(read_crm(spark, data_dir, as_of).enriched, first_day, as_of)
 
 
-def _store(name: str, predictions: outcomes.Predictions, warehouse: Warehouse) -> DataFrame:
-    quality = f"{name}_quality"
-    warehouse.commit({name: Replace(predictions.rows), quality: Replace(predictions.quality)})
+def _store(
+    model: Callable[..., outcomes.Predictions], inputs: tuple, warehouse: Warehouse
+) -> DataFrame:
+    name, quality = model.__name__, f"{model.__name__}_quality"
+    with scratch_scope(warehouse.spark):
+        predictions = model(*inputs)
+        warehouse.commit({name: Replace(predictions.rows), quality: Replace(predictions.quality)})
     for row in warehouse.read(quality).collect():
         logger.info("%s: %s", quality, row.asDict())
     return warehouse.read(name)

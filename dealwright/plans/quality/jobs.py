@@ -12,6 +12,7 @@ from dealwright.plans.marts import models
 from dealwright.plans.marts.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from dealwright.settings import EXPORT_DATE
 from dealwright.sources.schemas import CORE_TABLES
+from dealwright.sources.scratch import scratch_scope
 from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Replace, Warehouse
 
@@ -61,14 +62,15 @@ def quarantine_bad_deals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store raw deals as ``trusted_deals`` or ``quarantined_deals``; return both with verdicts."""
-    screened = quarantine.screen_deals(read_table(spark, data_dir, "opportunities"))
     warehouse = Warehouse(spark, output_dir)
-    warehouse.commit(
-        {
-            "trusted_deals": Replace(quarantine.accepted(screened)),
-            "quarantined_deals": Replace(quarantine.rejected(screened)),
-        }
-    )
+    with scratch_scope(spark):
+        screened = quarantine.screen_deals(read_table(spark, data_dir, "opportunities"))
+        warehouse.commit(
+            {
+                "trusted_deals": Replace(quarantine.accepted(screened)),
+                "quarantined_deals": Replace(quarantine.rejected(screened)),
+            }
+        )
     return warehouse.read("trusted_deals").union(warehouse.read("quarantined_deals"))
 
 

@@ -22,7 +22,13 @@ from pyspark.sql.types import StructType
 
 from dealwright.functions.expressions import named
 from dealwright.primitives.concurrency import in_parallel
-from dealwright.primitives.frames import join_null_safe, no_rows, with_keys_in
+from dealwright.primitives.frames import (
+    fits_broadcast,
+    join_null_safe,
+    no_rows,
+    spread_by,
+    with_keys_in,
+)
 from dealwright.sources.files import Folder
 from dealwright.sources.scratch import scratch_path
 
@@ -264,7 +270,7 @@ class Warehouse:
         if not table.key:
             rows.write.parquet(path)
             return [folder]
-        by_bucket = rows.withColumn("_bucket", table.bucket()).hint("rebalance", "_bucket")
+        by_bucket = _dealt_by_bucket(rows.withColumn("_bucket", table.bucket()))
         by_bucket.sortWithinPartitions("_bucket", *table.key).write.parquet(
             path, partitionBy="_bucket"
         )
@@ -311,6 +317,18 @@ class Warehouse:
         return Commit(number, tables, stored["marks"], stored.get("owner"))
 
 
+def _dealt_by_bucket(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, letting adaptive execution split the large ones.
+
+    It would merge small ones into one task that writes all files in turn, and stateful streams run
+    without it.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    if is_adaptive and not fits_broadcast(rows):
+        return rows.hint("rebalance", "_bucket")
+    return spread_by(rows, "_bucket")
+
+
 def _bucket_in(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

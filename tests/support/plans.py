@@ -1,4 +1,4 @@
-"""Watching what Spark really runs: the plans of written tables, and the rows that tasks read."""
+"""Watching what Spark really runs, which for a stored table is the plan that wrote it."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -19,30 +19,13 @@ def unscalable_steps(plans):
 
 
 @contextmanager
-def written_plans():
-    """Collect the plan of every Parquet table that is written meanwhile."""
+def written_plans(describe=plan_of):
+    """Collect the plan, or another description, of every Parquet table written meanwhile."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
+        plans.append(describe(writer._df))
         write(writer, *args, **kwargs)
 
     with patch.object(DataFrameWriter, "parquet", recording):
         yield plans
-
-
-def rows_read_by(spark, action):
-    """How many rows all tasks of the action read from files."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages():
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        listed = context.statusStore().stageList(None, False, False, no_quantiles, [])
-        newest_first = listed.iterator()
-        while newest_first.hasNext():
-            yield newest_first.next()
-
-    last = next(stages()).stageId()
-    action()
-    return sum(stage.inputRecords() for stage in stages() if stage.stageId() > last)

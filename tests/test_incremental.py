@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from dealwright.plans.catalog import all_jobs
@@ -13,7 +14,7 @@ from dealwright.sources.warehouse import BUCKETS_SETTING, DEFAULT_BUCKETS, Wareh
 from dealwright.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_expected, column, rows
-from tests.support.plans import rows_read_by, written_plans
+from tests.support.plans import written_plans
 from tests.support.tables import deal, deliver, update, utc, write_tables
 
 STREAMS = sorted(name for name in all_jobs() if name.startswith("stream_"))
@@ -140,8 +141,10 @@ def test_a_batch_of_one_update_reads_a_small_share_of_the_deals(spark, tmp_path,
 
     assert deals_won() == [20_000]
     deliver(data_dir, "opportunity_updates", [update(1, "2025-07-01", "d7", "Lost")])
-    assert 0 < rows_read_by(spark, deals_won) < 0.05 * len(exported)
-    assert deals_won() == [19_999]
+    with written_plans(lambda table: table.inputFiles()) as inputs:
+        assert deals_won() == [19_999]
+    read = sum(pq.read_metadata(file).num_rows for files in inputs for file in files)
+    assert len(exported) / DEFAULT_BUCKETS / 2 < read < 0.05 * len(exported)
 
 
 def test_copies_of_an_update_collapse_before_they_are_shuffled(spark, tmp_path):
