@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns of ``docs``. Run it with ``spark-submit corpus_pipeline.py IN OUT``.
+
+In every stage a null text counts as empty, a long one is taken whole, further columns are never
+read, and an empty table stays empty. Of rows that share an id, deduplication keeps one; the other
+stages treat each row by itself.
 """
 
 from argparse import ArgumentParser
