@@ -2,8 +2,8 @@
 
 Operators read ``doc_id`` and ``text`` unless they say otherwise. Those that report on documents
 ignore all other columns; those that filter or rewrite documents hand them on untouched, whatever
-their names. ``jobs`` applies each operator to a table. Nothing else in the library imports this
-package.
+their names. A text is always taken whole, however long it is, and an empty table gives an empty
+result. ``jobs`` applies each operator to a table. Nothing else in the library imports this package.
 """
 
 import sys

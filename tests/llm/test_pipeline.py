@@ -1,8 +1,10 @@
 """Every stage of the corpus pipeline takes effect and leaves clean documents alone."""
 
 import os
+from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,6 +12,7 @@ from dealwright.llm.jobs import read_corpus_table
 from dealwright.llm.tables import stored
 from dealwright.llm.tokens import DEFAULT_TOKENIZER
 from tests.llm import test_decontamination, test_near_duplicates, test_secret_scan
+from tests.llm.corpus import documents, odd_documents
 from tests.support.compare import rows
 
 
@@ -43,6 +46,14 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, sample_dir):
     assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()} == redacted
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[:-1]).values())
+def test_a_stage_hands_on_odd_rows_unchanged_or_not_at_all(spark, sample_dir, stage):
+    docs = documents(spark, odd_documents()).selectExpr("*", "bigint(NULL) AS n_chars")
+    kept = stage(spark, docs, sample_dir)
+    assert kept.dtypes == docs.dtypes
+    assert Counter() < Counter(rows(kept)) <= Counter(rows(docs))
+
+
 def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = read_corpus_table(spark, sample_dir, name).limit(0)
