@@ -14,7 +14,6 @@ from dealwright.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from dealwright.functions.expressions import literals, named
 from dealwright.functions.numbers import ratio
 from dealwright.operators.changes import UPDATE_ORDER
-from dealwright.primitives.frames import only_unrepeated
 from dealwright.primitives.groups import Groups, first_after, last_before, sum_before
 from dealwright.sources.scratch import materialize
 
@@ -62,8 +61,8 @@ def deal_handoffs(deals: DataFrame, updates: DataFrame) -> DataFrame:
     changed = updates.where("NOT is_delete AND sales_agent IS NOT NULL").selectExpr(
         "opportunity_id", *UPDATE_ORDER, "sales_agent", "if(is_won, close_value, 0) AS won_value"
     )
-    owners = deals.where("sales_agent IS NOT NULL").select("opportunity_id", "sales_agent")
-    exported = only_unrepeated(owners.distinct(), "opportunity_id")
+    sole_owner = "if(min(sales_agent) = max(sales_agent), min(sales_agent), NULL)"
+    exported = deals.groupBy("opportunity_id").agg(*named(sales_agent=sole_owner))
     # An exported row has no time, which sorts it before all updates.
     timeline = changed.unionByName(exported, allowMissingColumns=True)
     return (

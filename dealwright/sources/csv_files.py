@@ -20,6 +20,7 @@ from dealwright.functions.csv_fields import (
 )
 from dealwright.functions.expressions import literal, named, quoted
 from dealwright.primitives.groups import Groups, first_after, sum_before
+from dealwright.sources.files import Folder
 from dealwright.sources.schemas import SCHEMAS
 from dealwright.sources.scratch import materialize
 
@@ -77,6 +78,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     if rows.isEmpty():
         rows, line = rows.sparkSession.range(0, 1, numPartitions=1), literal(header)
     rows.selectExpr(line).write.option("maxRecordsPerFile", 0).text(path, lineSep=CRLF)
+    Folder(rows.sparkSession, path).change_suffix(".txt", ".csv")
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,12 @@ class Folder:
         entries = self._fs.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files whose names end in ``old`` the ending ``new`` instead."""
+        for path in (entry.getPath() for entry in self._fs.listStatus(self._location)):
+            if (name := path.getName()).endswith(old):
+                self._fs.rename(path, self._entry(name.removesuffix(old) + new))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

@@ -63,7 +63,7 @@ def test_extracts_spell_every_value_plainly(spark, tmp_path):
     values = [('a,"b"\r\n\\', 1.25e7), ("", -1.2345678905e9), (None, 1e-5), (" é ", None)]
     table = constant_rows(spark, values, "note string, amount double").coalesce(1)
     extracts.write_extracts(spark, {"notes": table}, str(tmp_path))
-    (path,) = (tmp_path / "notes").glob("part-*")
+    (path,) = (tmp_path / "notes").glob("*.csv")
     with path.open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file, quoting=csv.QUOTE_NOTNULL)) == [
             ["note", "amount"],

@@ -139,12 +139,14 @@ def test_a_batch_of_one_update_reads_a_small_share_of_the_deals(spark, tmp_path,
     def deals_won():
         return column(live.stream_rep_leaderboard(spark, data_dir, tmp_path / "out"), "deals_won")
 
+    def rows_behind(table):
+        return sum(pq.read_metadata(file).num_rows for file in table.inputFiles())
+
     assert deals_won() == [20_000]
     deliver(data_dir, "opportunity_updates", [update(1, "2025-07-01", "d7", "Lost")])
-    with written_plans(lambda table: table.inputFiles()) as inputs:
+    with written_plans(rows_behind) as read:
         assert deals_won() == [19_999]
-    read = sum(pq.read_metadata(file).num_rows for files in inputs for file in files)
-    assert len(exported) / DEFAULT_BUCKETS / 2 < read < 0.05 * len(exported)
+    assert len(exported) / DEFAULT_BUCKETS / 2 < sum(read) < 0.05 * len(exported)
 
 
 def test_copies_of_an_update_collapse_before_they_are_shuffled(spark, tmp_path):
