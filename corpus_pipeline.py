@@ -18,7 +18,7 @@ from dealwright.llm.near_duplicates import drop_near_duplicates
 from dealwright.llm.packing import assemble_sequences, pack_documents
 from dealwright.llm.quality import drop_low_quality
 from dealwright.llm.secret_scan import redact_secrets
-from dealwright.llm.tables import stored
+from dealwright.llm.tables import stored_alone
 from dealwright.session import get_session
 
 
@@ -58,10 +58,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(read_corpus_table(spark, sf_dir), sf_dir, len(STAGES))
+
+
+@stored_alone
+def _after_stages(docs: DataFrame, sf_dir: str, count: int) -> DataFrame:
+    """The result of the first stages. Each one's input is released once its output is written."""
+    given = _after_stages(docs, sf_dir, count - 1) if count > 1 else docs
+    _, stage = STAGES[count - 1]
+    return stage(docs.sparkSession, given, sf_dir)
 
 
 def main() -> None:
