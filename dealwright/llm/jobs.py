@@ -102,10 +102,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict under the crawl policy. What is not listed is allowed."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Each page's verdict under the crawl policy. What is not listed is allowed.
+
+    ``blocklist`` may name a Parquet table of further addresses to block, in a column ``url``.
+    """
+    blocked = spark.read.parquet(blocklist) if blocklist else None
     rules = constant_rows(spark, URL_RULES, "verdict string, host string, path string")
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules).drop("listed")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, blocked).drop("listed")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

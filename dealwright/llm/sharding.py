@@ -5,7 +5,7 @@ into ranges. Ranges are measured over all records, and overfull ones are sampled
 task then sorts each range, which tells every record the size of all records before it, so a range
 that straddles two shards is divided at the very record where the first one is full.
 
-The driver sees a few dozen sampled keys and one total per range, never the records.
+Only a few dozen sampled keys and one total per range are collected, never the records.
 """
 
 import json
