@@ -71,13 +71,13 @@ def remove_repeats(
 @stored_alone
 def _repeated_spans(texts: DataFrame, length: int, max_anchor_bytes: int) -> DataFrame:
     anchor_lengths = sorted({max(length // 4, 1), length - length // 8, length})
-    span = f"struct(bigint(first) AS start, bigint(first) + windows + {length - 1} AS end)"
-    return (
-        _repeated_runs(texts, length, anchor_lengths, max_anchor_bytes)
-        .groupBy("key")
-        .agg(*named(spans=f"collect_set({span})"))
-        .withColumn("spans", merged(F.col("spans")))
-    )
+    return _spans_by_key(_repeated_runs(texts, length, anchor_lengths, max_anchor_bytes), length)
+
+
+def _spans_by_key(runs: DataFrame, width: int) -> DataFrame:
+    """Each key's runs as maximal ``spans``, where a window covers ``width`` places."""
+    span = f"struct(bigint(first) AS start, bigint(first) + windows + {width - 1} AS end)"
+    return runs.groupBy("key").agg(merged(F.collect_set(F.expr(span))).alias("spans"))
 
 
 def _repeated_runs(
@@ -105,11 +105,12 @@ def _repeated_runs(
     crowd = variants.where("crowded").select("key", "data")
     if not crowd.isEmpty():
         runs.append(_repeated_runs(crowd, length, longer, max_anchor_bytes))
-    in_variants = stored(union_all(runs)).toDF("variant", "shift", "windows")
+    in_variants = stored(_spans_by_key(union_all(runs), width=1)).toDF("variant", "spans")
     return (
         occurrences.select("key", "first", "variant")
         .join(in_variants, "variant")
-        .select("key", *named(first="first + shift"), "windows")
+        .select("key", "first", F.inline("spans"))
+        .select("key", *named(first="first + start", windows="end - start"))
         .union(shared.where("all_copies").select("key", "first", "windows"))
     )
 
