@@ -3,7 +3,8 @@
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from dealwright.llm.batches import Texts, borders_of, byte_strings, positions_in, text_steps
+from dealwright.llm.batches import (
+    NOT_ALPHANUMERIC,
+    Texts,
+    borders_of,
+    byte_strings,
+    positions_in,
+    text_steps,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_STEP_BYTES = 2**22
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_STEP_BYTES = 2**21
 _REMEMBERED_BYTES = 2**25
-_STRETCHES_PER_CALL = 2048
+_STRETCHES_PER_CALL = 256
 
 
 def token_pieces(
@@ -45,80 +55,109 @@ def token_pieces(
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(borders) + 1, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, schema)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(cut, schema)
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word once and looks up its later occurrences.
 
-    Byte-level tokenizers never merge across the blank that opens a word, so a text's ids are those
-    of its words in a row. Any other kind of tokenizer is given whole texts.
+    Byte-level tokenizers never merge a word with what follows it, so a text's ids are those of its
+    words and punctuation in a row. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_blanks(json.loads(definition))
+        self._tokenizer.post_processor = None
+        self._separators = _word_separators(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts."""
+        if not self._separators:
+            each = [self._ids_of(texts.data, pair) for pair in pairwise(texts.borders)]
+            return np.concatenate(each), borders_of([len(ids) for ids in each])
         if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        cuts = self._cuts(texts)
+        cuts = self._safe_cuts(texts)
+        cuts[texts.borders] = True
+        cuts = np.flatnonzero(cuts)
         stretches = byte_strings(texts.data, cuts).dictionary_encode()
         places = pc.index_in(stretches.dictionary, self._known).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         self._learn(stretches.dictionary.take(new))
-        places = places[stretches.indices.to_numpy()]
-        sizes = self._sizes[places]
-        ids = self._ids[positions_in(borders_of(self._sizes)[places], sizes)]
+        occurrences = stretches.indices.to_numpy()
+        starts, sizes = borders_of(self._sizes)[places], self._sizes[places].take(occurrences)
+        ids = self._ids[positions_in(starts.take(occurrences), sizes)]
         return ids, borders_of(sizes)[np.searchsorted(cuts, texts.borders)]
 
-    def _cuts(self, texts: Texts) -> np.ndarray:
+    def _safe_cuts(self, texts: Texts) -> np.ndarray:
+        """For each position, whether the bytes before and after it can be encoded apart."""
+        letter, feed = texts.is_any_of(_ALPHANUMERIC), texts.codes == ord("\n")
+        visible = texts.is_any_of(_ALPHANUMERIC + string.punctuation.encode())
+        ends_word = letter[:-1] & texts.is_any_of(self._separators)[1:]
         cuts = np.zeros(len(texts.data) + 1, dtype=bool)
-        if self._by_word:
-            # A blank between other white space belongs to a longer token, so it is no safe cut.
-            plain = texts.is_any_of((string.ascii_letters + string.digits).encode())
-            cuts[1:-2] = (texts.codes[1:-1] == ord(" ")) & (plain[:-2] | plain[2:])
-        cuts[texts.borders] = True
-        return np.flatnonzero(cuts)
+        cuts[1:-1] = ends_word | visible[:-1] & texts.is_any_of(b" \n")[1:]
+        # Within white space, only the blank before a word and a lone line feed part for sure.
+        cuts[:-2] |= (texts.codes[:-1] == ord(" ")) & letter[1:]
+        cuts[2:-1] |= visible[:-2] & feed[1:-1] & letter[2:]
+        return cuts
 
     def _learn(self, stretches: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(stretches), _STRETCHES_PER_CALL):
-            some = stretches.slice(start, _STRETCHES_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(
-                [stretch.decode(errors="replace") for stretch in some],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids.append(np.array(encoded.ids, dtype=np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, dtype=int), minlength=len(some)))
+        """Encode new stretches. Where they join at a safe cut, they go in as one cheaper text."""
+        joined = Texts.of(stretches)
+        apart = joined.borders[~self._safe_cuts(joined)[joined.borders]]
+        calls = np.union1d(joined.borders[::_STRETCHES_PER_CALL], joined.borders[-1:])
+        apart = np.union1d(apart, calls)
+        encoded = [
+            self._ids_of(joined.data, apart[first : last + 1].tolist())
+            for first, last in pairwise(np.searchsorted(apart, calls))
+        ]
+        ids = np.concatenate([self._ids, *encoded])
+        token_borders = borders_of(self._token_bytes[ids[len(self._ids) :]])
+        sizes = np.diff(np.searchsorted(token_borders, joined.borders))
         self._known = pa.concat_arrays([self._known, stretches])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids, self._sizes = ids, np.concatenate([self._sizes, sizes])
+
+    def _ids_of(self, data: bytes, borders: Sequence[int]) -> np.ndarray:
+        """The ids of the parts between the borders, each encoded alone."""
+        parts = [data[start:end].decode() for start, end in pairwise(borders)]
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoded.ids, dtype=np.uint32)
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
 
-def _splits_before_blanks(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _word_separators(definition: dict) -> bytes:
+    """The bytes that always begin a new token after a letter; none for an unknown tokenizer."""
+    splitter, markers = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    is_byte_level = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and all(map(_is_plain_marker, definition.get("added_tokens", [])))
+        and all(map(_is_plain_marker, markers))
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
     )
+    within_markers = "".join(marker["content"] for marker in markers).encode()
+    return NOT_ALPHANUMERIC.translate(None, within_markers) if is_byte_level else b""
 
 
 def _is_plain_marker(token: dict) -> bool:
-    content = token["content"]
-    return not (token["lstrip"] or token["rstrip"] or " " in content or content[0].isalnum())
+    content, greedy = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
+    is_one_word = content.isascii() and content.split() == [content]
+    return is_one_word and not greedy and not content[0].isalnum()
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
