@@ -96,14 +96,13 @@ def _self_join(
     content = "sort_array(collect_list(struct(position, variant, node, copies, vector)))"
     blocks = stored(sequence.groupBy("block").agg(*named(content=content)))
     pairs = _close_blocks(sequence, axes.shape[1], epsilon)
-    return (
-        spread_by(pairs.join(blocks.toDF("a", "left"), "a"), "b")
-        .join(blocks.toDF("b", "right"), "b")
-        .select("left", "right")
-        .mapInArrow(
-            partial(_join_blocks, axes=axes, epsilon=epsilon, min_cosine=min_cosine), _FINDINGS
-        )
-    )
+    seats = pairs.withColumn("block", F.expr("explode(array_distinct(array(a, b)))"))
+
+    def join_pair(pair: pa.Table) -> pa.Table:
+        return _join_blocks(pair.sort_by("block")["content"], axes, epsilon, min_cosine)
+
+    dealt = spread_by(seats.join(blocks, "block"), "a", "b")
+    return dealt.groupBy("a", "b").applyInArrow(join_pair, _FINDINGS)
 
 
 def _principal_axes(distinct: DataFrame, length: int) -> np.ndarray:
@@ -203,25 +202,23 @@ class _Sequence:
 
 
 def _join_blocks(
-    batches: Iterator[pa.RecordBatch], axes: np.ndarray, epsilon: float, min_cosine: float
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"], strict=True):
-            itself = left[0]["position"] == right[0]["position"]
-            rows = left.values if itself else pa.concat_arrays([left.values, right.values])
-            vectors = _matrix(rows.field("vector"))
-            units = _unit(vectors)
-            sequence = _Sequence(vectors, units, axes.T @ units.T)
-            nodes, copies = rows.field("node").to_numpy(), rows.field("copies").to_numpy()
-            roots, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-            sides = slice(0, len(left)), slice(len(rows) - len(right), len(rows))
-            for leaves in sequence.close_leaves(*sides, epsilon):
-                i, j = sequence.links(*leaves, min_cosine)
-                np.add.at(links, i, copies[j])
-                np.add.at(links, j, copies[i])
-                roots = join_sets(roots, i, j)
-            columns = [rows.field("variant"), nodes, nodes[roots], links]
-            yield pa.record_batch(columns, ["variant", "node", "root", "links"]).filter(links > 0)
+    blocks: pa.ChunkedArray, axes: np.ndarray, epsilon: float, min_cosine: float
+) -> pa.Table:
+    """Join the first of one or two blocks with the last."""
+    rows = blocks.combine_chunks().flatten()
+    vectors = _matrix(rows.field("vector"))
+    units = _unit(vectors)
+    sequence = _Sequence(vectors, units, axes.T @ units.T)
+    nodes, copies = rows.field("node").to_numpy(), rows.field("copies").to_numpy()
+    roots, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+    sides = slice(0, len(blocks[0])), slice(len(rows) - len(blocks[-1]), len(rows))
+    for leaves in sequence.close_leaves(*sides, epsilon):
+        i, j = sequence.links(*leaves, min_cosine)
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        roots = join_sets(roots, i, j)
+    columns = [rows.field("variant"), nodes, nodes[roots], links]
+    return pa.table(columns, ["variant", "node", "root", "links"]).filter(links > 0)
 
 
 def _halves(interval: slice) -> list[slice]:
