@@ -28,21 +28,25 @@ _SPELLINGS = {
 }
 
 
-def split_fields(line: str, keep_empty_text: bool = False) -> Column:
-    """The line's unquoted fields, or null if it is malformed.
+def split_fields(line: str) -> Column:
+    """The line's unquoted fields, with null for empty ones; null if the line is malformed."""
+    text = F.expr(line)
+    fields = F.when(~text.contains('"') | text.rlike(_LINE), leading_fields(line))
+    return F.transform(fields, lambda field: unquoted(field))
+
 
-    Empty fields are null, except for quoted ones with ``keep_empty_text``.
-    """
+def leading_fields(line: str) -> Column:
+    """The line's fields as they are written, up to the first that is malformed."""
     text = F.expr(line)
-    pieces = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_LINE), pieces)
-    nulls = [""] if keep_empty_text else ["", '""']
-    return F.transform(fields, lambda field: F.when(~field.isin(nulls), _unquoted(field)))
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(text.contains('"'), matched).otherwise(F.split(text, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquoted(field: Column, keep_empty_text: bool = False) -> Column:
+    """A field's content: null if empty, unless it is quoted and ``keep_empty_text`` is set."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_filled = ~field.isin([""] if keep_empty_text else ["", '""'])
+    return F.when(is_filled, F.when(field.startswith('"'), inner).otherwise(field))
 
 
 def strict_bigint(field: str) -> Column:

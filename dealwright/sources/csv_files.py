@@ -15,8 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dealwright.functions.csv_fields import (
     OPENS_QUOTED_FIELD,
     as_field,
+    leading_fields,
     split_fields,
     typed_field,
+    unquoted,
 )
 from dealwright.functions.expressions import literal, named, quoted
 from dealwright.primitives.groups import Groups, first_after, sum_before
@@ -29,6 +31,8 @@ CRLF = "\r\n"
 # The types that a column may be inferred to have, narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean")
 _LINE = ["file", "line_no"]
+# Naming the split lets the scan skip all but the start of each file.
+_IS_HEADER = "split = 0 AND line_no = 0"
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -50,7 +54,7 @@ def read_csv(
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that declare no types, at the cost of one more pass to infer them."""
     records = _records(spark, path)
-    (names,) = records.where("line_no = 0").agg(F.min(split_fields("text"))).first()
+    (names,) = records.where(_IS_HEADER).agg(F.min(split_fields("text"))).first()
     if not names or not all(names):
         raise ValueError(f"{path} has no header that names every column")
     rows = _below_header(records, names, keep_empty_text=False)
@@ -63,7 +67,7 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
         )
         return F.coalesce(*fitting, F.lit("string"))
 
-    kinds = rows.select(*(narrowest(f"fields[{n}]") for n in range(len(names)))).first()
+    kinds = rows.select(*(narrowest(f"field_{n}") for n in range(len(names)))).first()
     columns = (f"{quoted(name)} {kind}" for name, kind in zip(names, kinds, strict=True))
     return _typed(rows, StructType.fromDDL(", ".join(columns)))
 
@@ -112,7 +116,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
         .select("file", "split", "has_breaks", (so_far - 1 - F.col("last")).alias("shift"))
     )
     numbered = lines.join(splits, ["file", "split"]).withColumn("line_no", F.expr("serial + shift"))
-    return numbered.select(*_LINE, "text", "toggles"), not splits.where("has_breaks").isEmpty()
+    return numbered, not splits.where("has_breaks").isEmpty()
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:
@@ -135,18 +139,21 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
 
 
 def _below_header(records: DataFrame, names: Sequence[str], keep_empty_text: bool) -> DataFrame:
-    """Check each file's header, and return the ``fields`` of the records after it."""
+    """Check each file's header, and return the records after it as ``field_0`` and onwards."""
     is_declared = split_fields("text").eqNullSafe(F.lit(list(names)))
-    if wrong := records.where((F.col("line_no") == 0) & ~is_declared).agg(F.min("file")).first()[0]:
+    if wrong := records.where(F.expr(_IS_HEADER) & ~is_declared).agg(F.min("file")).first()[0]:
         raise ValueError(f"The header of {wrong} is not {','.join(names)}")
     # Spark may evaluate a later filter first, so the check itself must pass over other lines too.
     is_data = F.expr("line_no > 0 AND text != ''")
     misshapen = _failure(f"something other than {len(names)} well-formed fields")
-    checked = F.when(F.array_size("fields") == len(names), F.col("fields")).otherwise(misshapen)
+    is_whole = f"size(written) = {len(names)} AND concat_ws(',', written) = text"
+    checked = F.when(F.expr(is_whole), F.col("written")).otherwise(misshapen)
+    fields = (unquoted(F.col("written")[n], keep_empty_text) for n in range(len(names)))
     return (
         records.where(is_data)
-        .withColumn("fields", split_fields("text", keep_empty_text))
-        .select(*_LINE, F.when(is_data, checked).alias("fields"))
+        .withColumn("written", leading_fields("text"))
+        .select(*_LINE, F.when(is_data, checked).alias("written"))
+        .select(*_LINE, *(field.alias(f"field_{n}") for n, field in enumerate(fields)))
     )
 
 
@@ -158,7 +165,7 @@ def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
         return F.coalesce(typed_field(field, column.dataType.simpleString()), unfit)
 
     return rows.select(
-        *(value(f"fields[{n}]", column).alias(column.name) for n, column in enumerate(schema))
+        *(value(f"field_{n}", column).alias(column.name) for n, column in enumerate(schema))
     )
 
 
