@@ -3,7 +3,8 @@
 Spark's own reader takes a file in one task if fields may hold line breaks, and it accepts loose
 numbers and headers. Here files are read as plain lines, which any number of tasks can share. A line
 break lies inside a field exactly if an odd number of quotes precedes it, so only the few lines with
-an odd number of quotes are put in order, and only records of several lines are shuffled.
+an odd number of quotes are put in order, and only records of several lines are shuffled. Files with
+one record per line need no order at all: they are scanned twice, and neither copied nor shuffled.
 """
 
 from collections.abc import Sequence
@@ -31,6 +32,10 @@ CRLF = "\r\n"
 # The types that a column may be inferred to have, narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean")
 _LINE = ["file", "line_no"]
+_WITHOUT_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+# An error names its line by number, or by how it begins if the lines were never put in order.
+_LINE_NUMBER = "string(line_no + 1)"
+_LINE_NAME = f"coalesce({_LINE_NUMBER}, '<' || left(text, 60) || '>')"
 # Naming the split lets the scan skip all but the start of each file.
 _IS_HEADER = "split = 0 AND line_no = 0"
 
@@ -48,16 +53,20 @@ def read_csv(
     Empty fields become null, except for quoted ones with ``keep_empty_text``. Everything else
     survives exactly. Blank lines are skipped.
     """
-    return _typed(_below_header(_records(spark, path), schema.names, keep_empty_text), schema)
+    lines = _lines(spark, path)
+    records = _unordered_records(lines, schema.names)
+    if records is None:
+        records = _below_header(_records(lines), schema.names)
+    return _typed(_fields(records, len(schema), keep_empty_text), schema)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that declare no types, at the cost of one more pass to infer them."""
-    records = _records(spark, path)
+    records = _records(_lines(spark, path))
     (names,) = records.where(_IS_HEADER).agg(F.min(split_fields("text"))).first()
     if not names or not all(names):
         raise ValueError(f"{path} has no header that names every column")
-    rows = _below_header(records, names, keep_empty_text=False)
+    rows = _fields(_below_header(records, names), len(names), keep_empty_text=False)
 
     def narrowest(field: str) -> Column:
         filled = F.count(F.expr(field))
@@ -85,30 +94,51 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Folder(rows.sparkSession, path).change_suffix(".txt", ".csv")
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``text``, whether it ``toggles`` quoting, and a rising ``serial`` per split."""
+    return spark.read.text(path, lineSep="\n").select(
+        *named(
+            file="_metadata.file_path",
+            split="_metadata.file_block_start",
+            serial="monotonically_increasing_id()",
+            text="value",
+            toggles="""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""",
+        )
+    )
+
+
+def _unordered_records(lines: DataFrame, names: Sequence[str]) -> DataFrame | None:
+    """The records with ``is_data``, if each is one line and only first lines spell the header."""
+    spellings = (",".join(names), ",".join(f'"{name}"' for name in names))
+    is_header = F.col("text").isin([header + end for header in spellings for end in ("", "\r")])
+    opening = F.when(F.col("split") == 0, F.col("serial"))
+    needs_order = (
+        F.bool_or("toggles")
+        | (F.count_if(is_header) != 1)
+        | ~F.min(opening).eqNullSafe(F.min(F.when(is_header, opening)))
+    )
+    files = lines.groupBy("file").agg(needs_order.alias("needs_order"))
+    if not files.where("needs_order").isEmpty():
+        return None
+    is_data = ~is_header & ~F.col("text").isin("", "\r")
+    return lines.select(
+        "file", *named(line_no="bigint(NULL)", text=_WITHOUT_RETURN, is_data=is_data)
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
     """The ``text`` of each record under its first line's number; null on its further lines."""
-    lines, has_breaks = _numbered_lines(spark, path)
+    lines, has_breaks = _numbered_lines(lines)
     if has_breaks:
         joined = lines.join(_continued_lines(lines), _LINE, "left")
         lines = joined.withColumn("text", F.expr("if(first IS NULL, text, record)"))
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return lines.withColumn("text", F.expr(without_return))
+    return lines.withColumn("text", F.expr(_WITHOUT_RETURN))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+def _numbered_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
     """All lines, numbered from 0 in each file, and whether any of them ``toggles`` quoting."""
     # The serial numbers depend on how the files were split, so they are stored before any use.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            *named(
-                file="_metadata.file_path",
-                split="_metadata.file_block_start",
-                serial="monotonically_increasing_id()",
-                text="value",
-                toggles="""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""",
-            )
-        )
-    )
+    lines = materialize(lines)
     so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
     splits = materialize(
         lines.groupBy("file", "split")
@@ -124,7 +154,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
     opens = F.col("text").rlike(OPENS_QUOTED_FIELD)
     toggles = materialize(lines.where("toggles").select(*_LINE, opens.alias("opens")))
     is_sound = F.expr("opens AND last IS NOT NULL")
-    last = F.when(is_sound, F.col("last")).otherwise(_failure("an unmatched quote"))
+    last = F.when(is_sound, F.col("last")).otherwise(_failure("an unmatched quote", _LINE_NUMBER))
     members = materialize(
         Groups.of(toggles, "file")
         .scan(toggles, ["line_no"], earlier=sum_before("1"), last=first_after("line_no"))
@@ -138,22 +168,27 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
     return materialize(heads.unionByName(tails, allowMissingColumns=True))
 
 
-def _below_header(records: DataFrame, names: Sequence[str], keep_empty_text: bool) -> DataFrame:
-    """Check each file's header, and return the records after it as ``field_0`` and onwards."""
+def _below_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Check each file's header, and mark the records after it with ``is_data``."""
     is_declared = split_fields("text").eqNullSafe(F.lit(list(names)))
     if wrong := records.where(F.expr(_IS_HEADER) & ~is_declared).agg(F.min("file")).first()[0]:
         raise ValueError(f"The header of {wrong} is not {','.join(names)}")
+    return records.withColumn("is_data", F.expr("line_no > 0 AND text != ''"))
+
+
+def _fields(records: DataFrame, count: int, keep_empty_text: bool) -> DataFrame:
+    """The records that hold data, as ``field_0`` and onwards."""
     # Spark may evaluate a later filter first, so the check itself must pass over other lines too.
-    is_data = F.expr("line_no > 0 AND text != ''")
-    misshapen = _failure(f"something other than {len(names)} well-formed fields")
-    is_whole = f"size(written) = {len(names)} AND concat_ws(',', written) = text"
+    is_data = F.col("is_data")
+    misshapen = _failure(f"something other than {count} well-formed fields")
+    is_whole = f"size(written) = {count} AND concat_ws(',', written) = text"
     checked = F.when(F.expr(is_whole), F.col("written")).otherwise(misshapen)
-    fields = (unquoted(F.col("written")[n], keep_empty_text) for n in range(len(names)))
+    fields = (unquoted(F.col("written")[n], keep_empty_text) for n in range(count))
     return (
         records.where(is_data)
         .withColumn("written", leading_fields("text"))
-        .select(*_LINE, F.when(is_data, checked).alias("written"))
-        .select(*_LINE, *(field.alias(f"field_{n}") for n, field in enumerate(fields)))
+        .select(*_LINE, "text", F.when(is_data, checked).alias("written"))
+        .select(*_LINE, "text", *(field.alias(f"field_{n}") for n, field in enumerate(fields)))
     )
 
 
@@ -169,6 +204,6 @@ def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _failure(what: str) -> Column:
-    place = F.col("line_no") + 1, F.col("file")
-    return F.raise_error(F.format_string("Line %d of %s has %s", *place, F.lit(what)))
+def _failure(what: str, line: str = _LINE_NAME) -> Column:
+    place = F.expr(line), F.col("file")
+    return F.raise_error(F.format_string("Line %s of %s has %s", *place, F.lit(what)))

@@ -17,6 +17,7 @@ from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import SCHEMAS
 from dealwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
+from tests.support.plans import plan_of, written_plans
 from tests.support.tables import account, deal, product, rep, write_tables
 
 EXPORT = {
@@ -75,6 +76,39 @@ def test_one_file_is_shared_by_many_tasks_whatever_its_line_breaks(spark, tmp_pa
     assert loaded.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+def test_files_of_one_line_records_are_neither_copied_nor_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    roster = [(f" rep {n}", 'a,"b"\r' * (n % 3) or None, "East\t") for n in range(999)]
+    for line_end, quoting in [("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)]:
+        with (tmp_path / f"{quoting}.csv").open("w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
+            writer.writerows([SCHEMAS["sales_teams"].names, *roster, []])
+    with written_plans() as copies:
+        loaded = read_typed_csv(spark, str(tmp_path), "sales_teams")
+    assert not copies and "Join" not in plan_of(loaded)
+    assert_same_rows(rows(loaded), roster * 2)
+    assert loaded.where("manager IS NULL").count() == 666
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    names = SCHEMAS["sales_teams"].names
+    header = ",".join(names)
+    repeated = write_csv(tmp_path / "repeated.csv", header, header)
+    assert rows(read_typed_csv(spark, repeated, "sales_teams")) == [tuple(names)]
+    with pytest.raises(ValueError, match="header of .*late.csv"):
+        read_typed_csv(spark, write_csv(tmp_path / "late.csv", "a,b,c", header), "sales_teams")
+
+
+@pytest.mark.parametrize(("name", "line"), [("Desk", "<Rack,Server,30d>"), ('"De\nsk"', "4")])
+def test_an_error_points_to_its_line(spark, tmp_path, name, line):
+    # The last price is broken on purpose.
+    lines = ["product,series,sales_price", f"{name},Office,10", "Rack,Server,30d"]
+    path = write_csv(tmp_path / "products.csv", *lines)
+    with pytest.raises(Exception, match=f"Line {line} of .*products.csv has an unfit sales_price"):
+        rows(read_typed_csv(spark, path, "products"))
+
+
 def test_undeclared_types_are_inferred(spark, tmp_path):
     path = write_csv(tmp_path / "notes.csv", "note,count,share,day", "a,1,0.5,2025-01-31")
     types = [data_type for _, data_type in read_inferred_csv(spark, path).dtypes]
