@@ -17,6 +17,9 @@ from dealwright.operators.changes import UPDATE_ORDER
 from dealwright.primitives.groups import Groups, first_after, last_before, sum_before
 from dealwright.sources.scratch import materialize
 
+# What an update contributes to a stall schedule, beginning with its order.
+STALL_COLUMNS = (*UPDATE_ORDER, "is_delete", "is_closed", "sales_agent", "engage_date")
+
 
 def opportunity_history(updates: DataFrame) -> DataFrame:
     """The versions of each deal's owner, stage and value, with the time span of each.
@@ -211,13 +214,11 @@ def stall_schedule(updates: DataFrame, days: int = rules.STALLED_AFTER_DAYS) ->
     """Per deal, when it stalls if no further update comes; the times may lie in the future.
 
     ``stalled_at`` is its first stall, with the owner and engage date then in force, and
-    ``stalled_for_good_at`` the one under its last update. Each is null if there is none.
+    ``stalled_for_good_at`` the one under its ``last_update``. Each is null if there is none.
     """
     rows = updates.select(
         "opportunity_id",
-        *UPDATE_ORDER,
-        "sales_agent",
-        "engage_date",
+        *STALL_COLUMNS,
         *named(
             due_at=dates.utc_midnight(
                 f"if(is_closed OR is_delete, NULL, date_add(engage_date, {days + 1}))"
@@ -235,10 +236,27 @@ def stall_schedule(updates: DataFrame, days: int = rules.STALLED_AFTER_DAYS) ->
             *named(
                 first="min_by(struct(stalled_at, sales_agent, engage_date), stalled_at)",
                 stalled_for_good_at="max(if(superseded_at IS NULL, stalled_at, NULL))",
+                last_update=f"max(struct({', '.join(STALL_COLUMNS)}))",
             )
         )
-        .select("opportunity_id", "first.*", "stalled_for_good_at")
+        .select("opportunity_id", "first.*", "stalled_for_good_at", "last_update")
+    )
+
+
+def condensed_history(schedule: DataFrame) -> DataFrame:
+    """At most two updates per deal that stand for all those behind its :func:`stall_schedule`.
+
+    They are the last update and, if the deal stalled before it, one that states that stall. Further
+    updates that are later than the earlier of the two act on them as on the whole history.
+    """
+    first_stalls = schedule.where("stalled_at < last_update.updated_at").select(
+        "opportunity_id",
+        "sales_agent",
+        "engage_date",
+        *named(updated_at="stalled_at", is_delete="false", is_closed="false"),
     )
+    last_updates = schedule.select("opportunity_id", "last_update.*")
+    return last_updates.unionByName(first_stalls, allowMissingColumns=True)
 
 
 def open_value_waterfall(

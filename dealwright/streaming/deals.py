@@ -8,6 +8,7 @@ from dealwright.functions.expressions import named
 from dealwright.operators import history, scoring
 from dealwright.operators.changes import UPDATE_ORDER, clean_updates
 from dealwright.operators.enrichment import Dimensions
+from dealwright.primitives.frames import union_all
 from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 from dealwright.streaming.runner import BatchStep
@@ -105,10 +106,8 @@ def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
     touches is found and raised when the clock passes that time.
     """
     updates = materialize(updates, warehouse.spark)
-    new = clean_updates(updates).select(
-        *_DEAL, *UPDATE_ORDER, "is_delete", "is_closed", "sales_agent", "engage_date"
-    )
-    rescheduled = materialize(history.stall_schedule(_with_earlier_updates(warehouse, new)))
+    new = clean_updates(updates).select(*_DEAL, *history.STALL_COLUMNS)
+    rescheduled = materialize(history.stall_schedule(_with_stall_history(warehouse, new)))
     times = updates.select("updated_at")
     if "clock" in warehouse:
         clock = _latest(times.union(warehouse.read("clock")))
@@ -132,6 +131,22 @@ def watch_stalls(warehouse: Warehouse, updates: DataFrame) -> dict[str, Change]:
     }
 
 
+def _with_stall_history(warehouse: Warehouse, new: DataFrame) -> DataFrame:
+    """The new updates together with as much of their deals' past as bears on when they stall.
+
+    A deal's stored schedule stands for its past. The log is read only for a deal with an update so
+    late that it may move or undo the first stall.
+    """
+    if "stall_schedule" not in warehouse:
+        return new
+    touched = materialize(new.groupBy(*_DEAL).agg(*named(since="min(updated_at)")))
+    schedules = warehouse.look_up("stall_schedule", touched.select(*_DEAL))
+    held = materialize(schedules.join(touched, _DEAL))
+    in_time = F.expr("(since > least(stalled_at, last_update.updated_at)) IS TRUE")
+    logged = warehouse.look_up("update_log", held.where(~in_time).select(*_DEAL))
+    return materialize(union_all([new, history.condensed_history(held.where(in_time)), logged]))
+
+
 def _latest(times: DataFrame) -> DataFrame:
     return times.agg(*named(updated_at="max(updated_at)"))
 
@@ -162,7 +177,7 @@ def _enriched(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     return dimensions.enrich(dated, as_of="updated_on").drop("updated_on")
 
 
-def _with_earlier_updates(warehouse: Warehouse, new: DataFrame, reach: str = "true") -> DataFrame:
+def _with_earlier_updates(warehouse: Warehouse, new: DataFrame, reach: str) -> DataFrame:
     """The new updates together with the logged ones of the same deals that meet ``reach``."""
     if "update_log" not in warehouse:
         return new

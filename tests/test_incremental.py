@@ -102,6 +102,27 @@ def test_an_alert_fires_as_time_passes_and_a_late_update_withdraws_it(spark, tmp
     assert alerts_after(update(3, "2025-07-20", stage="Won")) == []
 
 
+def test_a_busy_deals_log_is_read_only_for_an_update_before_its_first_stall(spark, tmp_path):
+    def alerts_and_log_use_after(*updates):
+        deliver(tmp_path, "opportunity_updates", list(updates))
+        with written_plans(lambda table: " ".join(table.inputFiles())) as read:
+            alerts = live.stream_stalled_alerts(spark, str(tmp_path), tmp_path / "out")
+        (alert,) = rows(alerts, "stalled_at", "sales_agent", "still_stalled")
+        return (*alert, "/update_log/" in " ".join(read))
+
+    def change(number, at, **fields):
+        return update(number, at, engaged="2025-07-01", **fields)
+
+    stall, busy = utc("2025-08-01"), [change(day, f"2025-07-{day:02d}") for day in range(1, 21)]
+    for updates, expected in [
+        ([*busy, change(21, "2025-08-10", sales_agent="new")], (stall, "rep", True, False)),
+        ([change(22, "2025-08-20", stage="Won")], (stall, "rep", False, False)),
+        ([change(23, "2025-08-05", stage="delete")], (stall, "rep", False, False)),
+        ([change(24, "2025-08-01", stage="Lost")], (utc("2025-08-10"), "new", False, True)),
+    ]:
+        assert alerts_and_log_use_after(*updates) == expected
+
+
 def test_late_updates_go_to_the_side_output_once(spark, tmp_path):
     late = update(2, "2025-07-01", received="2025-07-04T00:00:01")
     feed = [update(1, "2025-07-01", received="2025-07-04"), late, late]
