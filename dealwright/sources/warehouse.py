@@ -37,15 +37,24 @@ FOLDERS_PER_MERGE = 32
 
 # The session setting for the number of buckets, which a table keeps from its first write on.
 BUCKETS_SETTING = "spark.dealwright.tableBuckets"
+
+# Without the setting, a table that starts large gets more than the default. Commits list the
+# folders of every bucket, hence the upper limit.
 DEFAULT_BUCKETS = 32
+MAX_DEFAULT_BUCKETS = 4096
+BYTES_PER_BUCKET = 2**28
 
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table, which is to be looked up by ``key`` if one is given."""
+    """The rows become the whole table, which is to be looked up by ``key`` if one is given.
+
+    ``expected_bytes`` then decides into how many buckets it is divided.
+    """
 
     rows: DataFrame
     key: Sequence[str] = ()
+    expected_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -245,7 +254,7 @@ class Warehouse:
     def _write(self, name: str, change: Change) -> StoredTable:
         removed = change.removed if isinstance(change, Upsert) else None
         schema = StructType([column for column in change.rows.schema if column.name != removed])
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = self._buckets_for(change.expected_bytes if isinstance(change, Replace) else 0)
         table = StoredTable(schema.toNullable().jsonValue(), key=list(change.key), buckets=buckets)
         if name in self and not isinstance(change, Replace):
             table = self.current.tables[name]
@@ -263,6 +272,10 @@ class Warehouse:
         written = self._new_folders(name, table, rows)
         return replace(table, folders=[*kept, *written], appends=table.appends + 1)
 
+    def _buckets_for(self, size: int) -> int:
+        fitting = min(max(size // BYTES_PER_BUCKET, DEFAULT_BUCKETS), MAX_DEFAULT_BUCKETS)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(fitting)))
+
     def _new_folders(self, name: str, table: StoredTable, rows: DataFrame) -> list[str]:
         """Write rows in the table's layout and return the folders that hold them."""
         folder = f"{name}/{self.current.number + 1:010d}-{uuid4().hex}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealwright.operators import changes, funnel, reps
 from dealwright.operators.cleaning import clean_opportunities
 from dealwright.operators.enrichment import Dimensions, stage_transitions
-from dealwright.primitives.frames import add_totals, join_null_safe, negated
+from dealwright.primitives.frames import add_totals, estimated_bytes, join_null_safe, negated
 from dealwright.sources.scratch import materialize
 from dealwright.sources.warehouse import Change, Replace, Upsert, Warehouse
 
@@ -66,7 +66,7 @@ def start_from_export(
     """Store the exported deals and their totals, unless an earlier run has done so."""
     if "deals" in warehouse:
         return
-    tables = {"deals": Replace(changes.versioned_export(export), _DEAL)}
+    tables = {"deals": Replace(changes.versioned_export(export), _DEAL, estimated_bytes(export))}
     if totals:
         tables[totals.table] = Replace(totals.report(totals.sums(export)), totals.keys)
     warehouse.commit(tables)

@@ -10,6 +10,7 @@ from dealwright.plans.catalog import all_jobs
 from dealwright.plans.changes import jobs as changes
 from dealwright.plans.live import jobs as live
 from dealwright.plans.marts import jobs as marts
+from dealwright.sources import warehouse as warehouse_module
 from dealwright.sources.warehouse import BUCKETS_SETTING, DEFAULT_BUCKETS, Warehouse
 from dealwright.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
@@ -170,6 +171,22 @@ def test_a_batch_of_one_update_reads_a_small_share_of_the_deals(spark, tmp_path,
     assert len(exported) / DEFAULT_BUCKETS / 2 < sum(read) < 0.05 * len(exported)
 
 
+def test_a_larger_export_is_stored_in_more_buckets(spark, tmp_path, monkeypatch, settings):
+    data_dir = write_tables(tmp_path / "data", opportunities=[deal()])
+    (export,) = (tmp_path / "data" / "opportunities.parquet").iterdir()
+
+    def buckets(folder, bytes_per_bucket):
+        monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", bytes_per_bucket)
+        assert changes.merge_opportunity_updates(spark, data_dir, tmp_path / folder).count() == 1
+        return Warehouse(spark, tmp_path / folder).current.tables["deals"].buckets
+
+    settings({BUCKETS_SETTING: "5"})
+    assert buckets("set", 10) == 5
+    spark.conf.unset(BUCKETS_SETTING)
+    assert buckets("large", 10) == export.stat().st_size // 10
+    assert buckets("small", 10**6) == DEFAULT_BUCKETS
+
+
 def test_copies_of_an_update_collapse_before_they_are_shuffled(spark, tmp_path):
     feed = [update(number, "2025-07-01") for number in range(200)] + [update(7, "2025-07-01")] * 100
     with written_plans() as plans:
