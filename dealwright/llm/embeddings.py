@@ -4,7 +4,9 @@ Unit vectors with a cosine of ``t`` or more are at most ``epsilon = sqrt(2 - 2t)
 their leading principal axes. The vectors are sorted by their cells in a grid of that width on those
 axes. The sequence is joined with itself by dividing it into ever shorter intervals and dropping the
 pairs of intervals whose bounding boxes are more than epsilon apart (Böhm, Braunmüller, Krebs and
-Kriegel, "Epsilon grid order", 2001). Spark divides down to blocks, and a task goes on from there.
+Kriegel, "Epsilon grid order", 2001). Spark divides down to blocks and deals the remaining pairs out
+in square tiles, so that a block travels once per tile and not once per partner. A task goes on
+dividing, and bounds cosines from the leading axes before it computes any exactly.
 
 What can be skipped depends on the data. Vectors that spread evenly over many dimensions leave no
 interval distant, and the work then grows with the square of the number of distinct vectors.
@@ -34,6 +36,9 @@ GRID_AXES = 8
 
 _LEAF_VECTORS = 512
 _FAN_OUT = 8
+# One side of a tile holds so many vector components at most, or else a single block.
+_TILE_COMPONENTS = 2**21
+_TILES_PER_CORE = 2
 # Wider than any rounding error: nothing this close to a limit is decided by a shortcut.
 _TOLERANCE = 1e-9
 _FINDINGS = "variant long, node long, root long, links long"
@@ -83,30 +88,50 @@ def near_duplicate_vectors(
 def _self_join(
     distinct: DataFrame, length: int, min_cosine: float, block_vectors: int
 ) -> DataFrame:
-    """For each pair of blocks, its vectors' numbers of ``links`` there and their local ``root``."""
+    """For each tile, its vectors' numbers of ``links`` there and their local ``root``."""
     epsilon = math.sqrt(2 - 2 * min_cosine + _TOLERANCE)
     axes = _principal_axes(distinct, length)
-    placed = distinct.withColumn("point", _projection(axes))
-    cells = [F.floor(F.col("point")[axis] / epsilon) for axis in range(axes.shape[1])]
+    grid_axes = min(length, GRID_AXES)
+    placed = distinct.withColumn("point", _projection(axes[:, :grid_axes]))
+    cells = [F.floor(F.col("point")[axis] / epsilon) for axis in range(grid_axes)]
+    lineup = line_up(placed, [*cells, F.col("node")], F.lit(1))
     sequence = stored(
-        line_up(placed, [*cells, F.col("node")], F.lit(1)).records.select(
-            "position", "row.*", *named(block=f"position DIV {block_vectors}")
-        )
+        lineup.records.select("position", "row.*", *named(block=f"position DIV {block_vectors}"))
     )
     content = "sort_array(collect_list(struct(position, variant, node, copies, vector)))"
     blocks = stored(sequence.groupBy("block").agg(*named(content=content)))
-    pairs = _close_blocks(sequence, axes.shape[1], epsilon)
-    seats = pairs.withColumn("block", F.expr("explode(array_distinct(array(a, b)))"))
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    width = max(_tile_side(lineup.total_size, length, cores) // block_vectors, 1)
+    seats = _seats(_close_blocks(sequence, grid_axes, epsilon), width)
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _join_tile(tile.sort_by("block"), axes, epsilon, min_cosine)
+
+    dealt = spread_by(seats.join(blocks, "block"), "first", "second")
+    return dealt.groupBy("first", "second").applyInArrow(join_tile, _FINDINGS)
 
-    def join_pair(pair: pa.Table) -> pa.Table:
-        return _join_blocks(pair.sort_by("block")["content"], axes, epsilon, min_cosine)
 
-    dealt = spread_by(seats.join(blocks, "block"), "a", "b")
-    return dealt.groupBy("a", "b").applyInArrow(join_pair, _FINDINGS)
+def _tile_side(vectors: int, length: int, cores: int) -> int:
+    """As many vectors as fit into a task, but few enough to leave tiles for every core."""
+    return min(vectors // math.isqrt(2 * _TILES_PER_CORE * cores), _TILE_COMPONENTS // length)
+
+
+def _seats(pairs: DataFrame, width: int) -> DataFrame:
+    """Each ``block`` that a tile needs. A tile joins its ``first`` and ``second`` ``stretch``."""
+    return (
+        pairs.selectExpr(
+            f"a DIV {width} AS first", f"b DIV {width} AS second", "explode(array(a, b)) AS block"
+        )
+        .distinct()
+        .withColumn("stretch", F.expr(f"block DIV {width}"))
+    )
 
 
 def _principal_axes(distinct: DataFrame, length: int) -> np.ndarray:
-    """As columns, the directions in which all unit vectors vary most, from summed moments."""
+    """As columns, the directions in which all unit vectors vary most, from summed moments.
+
+    They are about half of all directions, and at least those of the grid.
+    """
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((length + 1, length + 1))
@@ -120,7 +145,7 @@ def _principal_axes(distinct: DataFrame, length: int) -> np.ndarray:
     sums = partial_sums.groupBy("cell").agg(*named(moment="sum(moment)")).toArrow().sort_by("cell")
     total = sums["moment"].to_numpy().reshape(length + 1, length + 1)
     scatter = total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1]) / total[-1, -1]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :GRID_AXES].copy()
+    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, : max(GRID_AXES, length // 2)].copy()
 
 
 def _projection(axes: np.ndarray) -> Column:
@@ -170,11 +195,26 @@ def _close_blocks(sequence: DataFrame, axes: int, epsilon: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sequence:
-    """The vectors of one or two blocks in grid order, with their points on the principal axes."""
+    """The vectors of a tile in grid order, with their points on the axes of the grid.
+
+    An outline is a unit vector's place on the leading axes, followed by the length of its rest. The
+    product of two outlines is never less than the cosine, and far cheaper.
+    """
 
     vectors: np.ndarray
     units: np.ndarray
     points: np.ndarray
+    outlines: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array, axes: np.ndarray) -> "_Sequence":
+        """Place the vectors on the principal axes."""
+        vectors = _matrix(column)
+        units = _unit(vectors)
+        leading = units @ axes
+        rest = np.sqrt((1 - (leading * leading).sum(1)).clip(min=0))
+        outlines = np.column_stack([leading, rest]).astype(np.float32)
+        return cls(vectors, units, leading[:, :GRID_AXES].T.copy(), outlines)
 
     def close_leaves(self, a: slice, b: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
         """Halve two intervals down to short ones, leaving out those that are provably distant."""
@@ -190,10 +230,13 @@ class _Sequence:
 
     def links(self, a: slice, b: slice, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs of an earlier vector from ``a`` and a later one from ``b``."""
-        cosines = (self.units[a] @ self.units[b].T).ravel()
+        rounding = (self.outlines.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        highest = (self.outlines[b] @ self.outlines[a].T).max(axis=0)
+        hopeful = a.start + np.flatnonzero(highest >= min_cosine - rounding)
+        cosines = (self.units[hopeful] @ self.units[b].T).ravel()
         near = np.flatnonzero(cosines >= min_cosine - _TOLERANCE)
         i, j = np.divmod(near, b.stop - b.start)
-        i, j, linked = i + a.start, j + b.start, cosines[near] >= min_cosine + _TOLERANCE
+        i, j, linked = hopeful[i], j + b.start, cosines[near] >= min_cosine + _TOLERANCE
         # Ties are settled pair by pair, so that they do not depend on how the blocks fell.
         x, y = self.vectors[i[~linked]], self.vectors[j[~linked]]
         linked[~linked] = (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)) >= min_cosine
@@ -201,22 +244,22 @@ class _Sequence:
         return i[linked], j[linked]
 
 
-def _join_blocks(
-    blocks: pa.ChunkedArray, axes: np.ndarray, epsilon: float, min_cosine: float
-) -> pa.Table:
-    """Join the first of one or two blocks with the last."""
-    rows = blocks.combine_chunks().flatten()
-    vectors = _matrix(rows.field("vector"))
-    units = _unit(vectors)
-    sequence = _Sequence(vectors, units, axes.T @ units.T)
+def _join_tile(tile: pa.Table, axes: np.ndarray, epsilon: float, min_cosine: float) -> pa.Table:
+    """Join the ordered blocks of the first stretch with those of the second, which may be it."""
+    blocks = tile["content"].combine_chunks()
+    rows = blocks.flatten()
+    sequence = _Sequence.of(rows.field("vector"), axes)
     nodes, copies = rows.field("node").to_numpy(), rows.field("copies").to_numpy()
     roots, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-    sides = slice(0, len(blocks[0])), slice(len(rows) - len(blocks[-1]), len(rows))
+    stretches = np.repeat(tile["stretch"].to_numpy(), blocks.value_lengths().to_numpy())
+    sizes = np.unique(stretches, return_counts=True)[1].tolist()
+    sides = slice(0, sizes[0]), slice(len(rows) - sizes[-1], len(rows))
     for leaves in sequence.close_leaves(*sides, epsilon):
         i, j = sequence.links(*leaves, min_cosine)
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        roots = join_sets(roots, i, j)
+        if len(i):
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            roots = join_sets(roots, i, j)
     columns = [rows.field("variant"), nodes, nodes[roots], links]
     return pa.table(columns, ["variant", "node", "root", "links"]).filter(links > 0)
 

@@ -42,6 +42,27 @@ def test_links_match_brute_force(spark, length, cosine, block):
     assert sorted(rows(found)) == brute_force(values, cosine)
 
 
+def test_cosines_too_close_to_the_limit_for_single_precision_are_told_apart(spark):
+    # These vectors span few of their dimensions, so the cheap bound on a cosine has no room.
+    draw = np.random.default_rng(0)
+    span = np.linalg.qr(draw.normal(size=(64, 24))).Q
+    points = []
+    for cosine in [0.9 + 1e-8, 0.9 - 1e-8] * 300:
+        along, across = (span @ np.linalg.qr(draw.normal(size=(24, 2))).Q).T
+        points += [along, cosine * along + math.sqrt(1 - cosine**2) * across]
+    values = list(enumerate(np.array(points).tolist()))
+    found = rows(near_duplicate_vectors(vectors(spark, values, pa.float64()), block_vectors=20))
+    assert sorted(found) == brute_force(values)
+    assert sum(links for _, links, _, _ in found) == 600
+
+
+def test_a_block_travels_once_per_tile_and_tiles_stay_bounded(spark):
+    pairs = spark.range(12).selectExpr("id AS a", "explode(sequence(id, 11)) AS b")
+    trips = Counter(block for (block,) in rows(embeddings._seats(pairs, width=4), "block"))
+    assert trips == dict.fromkeys(range(12), 3)
+    assert embeddings._tile_side(10**7, 64, cores=8) == embeddings._tile_side(10**10, 64, cores=8)
+
+
 def test_distant_blocks_are_never_paired(spark):
     sequence = spark.range(100).select(F.col("id").alias("block"), F.array("id").alias("point"))
     pairs = rows(embeddings._close_blocks(sequence, axes=1, epsilon=1.5))
