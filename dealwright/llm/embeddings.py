@@ -76,7 +76,7 @@ def near_duplicate_vectors(
     nothing = no_rows(rows.sparkSession, StructType.fromDDL(_FINDINGS))
     findings = stored(union_all([nothing, *joins]))
 
-    members = stored(attach(rows, distinct, "vector").drop("vector"))
+    members = stored(_members(rows, distinct))
     links = findings.select("node", "root").union(members.select("node", "vec_id")).toDF("a", "b")
     totals = stored(findings.groupBy("variant").agg(*named(links="sum(links)")))
     counted = attach(members, totals, "variant").select(
@@ -85,6 +85,13 @@ def near_duplicate_vectors(
     return with_components(counted, smallest_reachable(links), "vec_id")
 
 
+def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each row's ``variant``, ``node`` and ``copies``. Only repeated vectors are looked up."""
+    single = distinct.where("copies = 1").withColumn("vec_id", F.col("node"))
+    looked_up = attach(rows, stored(distinct.where("copies > 1")), "vector")
+    return looked_up.where("copies > 1 OR vector IS NULL").unionByName(single).drop("vector")
+
+
 def _self_join(
     distinct: DataFrame, length: int, min_cosine: float, block_vectors: int
 ) -> DataFrame:
