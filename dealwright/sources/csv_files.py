@@ -183,12 +183,14 @@ def _fields(records: DataFrame, count: int, keep_empty_text: bool) -> DataFrame:
     misshapen = _failure(f"something other than {count} well-formed fields")
     is_whole = f"size(written) = {count} AND concat_ws(',', written) = text"
     checked = F.when(F.expr(is_whole), F.col("written")).otherwise(misshapen)
-    fields = (unquoted(F.col("written")[n], keep_empty_text) for n in range(count))
+    # Taking each field out once keeps the generated code short enough for the JVM to compile.
+    fields = {f"field_{n}": F.try_element_at("written", F.lit(n + 1)) for n in range(count)}
     return (
         records.where(is_data)
         .withColumn("written", leading_fields("text"))
         .select(*_LINE, "text", F.when(is_data, checked).alias("written"))
-        .select(*_LINE, "text", *(field.alias(f"field_{n}") for n, field in enumerate(fields)))
+        .select(*_LINE, "text", *named(**fields))
+        .withColumns({name: unquoted(F.col(name), keep_empty_text) for name in fields})
     )
 
 

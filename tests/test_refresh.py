@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from datetime import date
 
 import pytest
@@ -91,6 +92,12 @@ def test_files_of_one_line_records_are_neither_copied_nor_shuffled(spark, tmp_pa
     assert loaded.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, export_dir, capsys):
+    read_typed_csv(spark, str(export_dir / "opportunities.csv"), "opportunities").explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) <= 8000
+
+
 def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
     names = SCHEMAS["sales_teams"].names
     header = ",".join(names)
