@@ -29,6 +29,7 @@ from dealwright.llm.batches import (
 )
 from dealwright.llm.spans import SPANS_TYPE, cut_out, merged, total_length, with_text
 from dealwright.llm.tables import stored, whole_row
+from dealwright.llm.workers import lean
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _OVERLAP_TYPE = f"n_words long, words {SPANS_TYPE}, bytes {SPANS_TYPE}, item_ids array<string>"
@@ -104,9 +105,11 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataF
 
 def _overlap(arrays: Broadcast, text: Column) -> Column:
     @F.arrow_udf(_OVERLAP_TYPE)
-    def overlap(column: pa.Array) -> pa.Array:
+    @lean
+    def overlap(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _WindowTable(**arrays.value)
-        return pa.concat_arrays([table.overlap(texts) for _, texts in text_steps(column)])
+        for column in columns:
+            yield pa.concat_arrays([table.overlap(texts) for _, texts in text_steps(column)])
 
     return overlap(text)
 

@@ -18,6 +18,7 @@ from dealwright.functions.expressions import named
 from dealwright.llm.batches import opens_run, whole_groups
 from dealwright.llm.components import join_sets, smallest_reachable, with_components
 from dealwright.llm.tables import stored, stored_alone
+from dealwright.llm.workers import lean
 from dealwright.primitives.frames import spread_by
 
 # Given the payloads of some rows, a test that tells which pairs of row numbers match.
@@ -88,7 +89,7 @@ def _compared(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFr
     return (
         spread_by(seats.join(payloads, "node").select("tile", "label", "payload"), "tile")
         .sortWithinPartitions("tile", "label")
-        .mapInArrow(partial(_link_tiles, matcher=matcher), "a long, b long")
+        .mapInArrow(lean(partial(_link_tiles, matcher=matcher)), "a long, b long")
     )
 
 

@@ -23,6 +23,7 @@ from dealwright.llm.components import smallest_reachable, with_components
 from dealwright.llm.linking import spanning_links
 from dealwright.llm.signatures import HASHES, Similarity, signature
 from dealwright.llm.tables import stored, stored_alone, whole_row
+from dealwright.llm.workers import lean
 from dealwright.primitives.frames import attach
 
 # A task compares about so many documents at a time. Long ones count once per so many shingles.
@@ -86,6 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @lean
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             described = [

@@ -6,6 +6,7 @@ enters a score. A null text is scored like an empty one.
 """
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from dealwright.functions.expressions import named
 from dealwright.llm.batches import WHITESPACE, Texts, Words, borders_of, opens_run, text_steps
 from dealwright.llm.boosting import Boosting, Forest, fit_forest
+from dealwright.llm.workers import lean
 
 MAX_LABELLED = 100_000
 THRESHOLD = 0.5
@@ -57,9 +59,11 @@ def fit_quality(
     )
 
     @F.arrow_udf("array<double>")
-    def statistics(column: pa.Array) -> pa.Array:
-        rows = [row for _, texts in text_steps(column) for row in text_statistics(texts)]
-        return pa.array(rows, pa.list_(pa.float64()))
+    @lean
+    def statistics(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            rows = [row for _, texts in text_steps(column) for row in text_statistics(texts)]
+            yield pa.array(rows, pa.list_(pa.float64()))
 
     examples = (
         docs.select("doc_id", "text")
@@ -79,11 +83,13 @@ def quality_score(forest: Forest, text: str | Column = "text") -> Column:
     """The chance, from 0 to 1, that a text is of good quality."""
 
     @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        scores = np.empty(len(column))
-        for rows, texts in text_steps(column):
-            scores[rows] = forest.predict(text_statistics(texts))
-        return pa.array(scores)
+    @lean
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            scores = np.empty(len(column))
+            for rows, texts in text_steps(column):
+                scores[rows] = forest.predict(text_statistics(texts))
+            yield pa.array(scores)
 
     return score(text)
 

@@ -22,6 +22,7 @@ from dealwright.llm.batches import (
     positions_in,
     text_steps,
 )
+from dealwright.llm.workers import lean
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -46,6 +47,7 @@ def token_pieces(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
+    @lean
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in batches:
