@@ -86,10 +86,12 @@ def _seats_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _compared(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+    """The links found in all tiles. Near copies meet in many groups, but are listed once."""
     return (
         spread_by(seats.join(payloads, "node").select("tile", "label", "payload"), "tile")
         .sortWithinPartitions("tile", "label")
         .mapInArrow(lean(partial(_link_tiles, matcher=matcher)), "a long, b long")
+        .distinct()
     )
 
 
