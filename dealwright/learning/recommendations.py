@@ -1,10 +1,10 @@
 """Which products to offer each account next.
 
 The model is a sparse nearest-neighbour one (Deshpande and Karypis, "Item-based top-N recommendation
-algorithms", 2004). Two products are companions when an account first buys them close together in
-its order of purchases. Every product that an account owns votes for its strongest companions, and
-popularity ranks the products without votes. All steps are linear in the purchases, so neither the
-catalog nor a basket has a limit.
+algorithms", 2004). Two products are companions when accounts first buy them close together in
+their order of purchases, more often than popularity alone explains. Each of an account's wins votes
+for its product's strongest companions, and popularity ranks the products without votes. All steps
+are linear in the purchases, so neither the catalog nor a basket has a limit.
 """
 
 from datetime import date
@@ -38,13 +38,13 @@ def next_product_recommendations(
     owned = materialize(
         deals.where(f"is_won AND close_date <= {literal(cutoff)}")
         .groupBy("account", "product")
-        .agg(*named(since="min(close_date)"))
+        .agg(*named(since="min(close_date)", wins="count(*)"))
         .join(products, "product", "semi")
         .join(accounts, "account", "semi")
     )
     popularity = materialize(_popularity(owned))
     voted = owned.join(materialize(_companions(owned, neighbours)), "product").select(
-        "account", *named(product="companion"), "votes"
+        "account", *named(product="companion", votes="wins * votes")
     )
     # Among the most popular products, so many more than the account owns leave enough to offer.
     popular = (
@@ -86,14 +86,15 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(owned: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's strongest companions, whose ``votes`` are their shares of its pairings.
+    """Each product's strongest companions, with their ``votes``.
 
-    A purchase is paired with the account's two purchases before it and the two after it.
+    A purchase is paired with the account's two purchases before it and the two after it. The votes
+    are a companion's share of the product's pairings, less its share of all pairings.
     """
     accounts, order = Groups.of(owned, "account"), ["since", "product"]
     with_last = accounts.scan(owned, order, last=last_before("product"))
     both_ways = "product, last, last, product, product, earlier, earlier, product"
-    pairings = (
+    pairings = materialize(
         accounts.scan(with_last, order, earlier=last_before("last"))
         .selectExpr(f"stack(4, {both_ways}) AS (product, companion)")
         .dropna()
@@ -101,10 +102,16 @@ def _companions(owned: DataFrame, neighbours: int) -> DataFrame:
         .count()
     )
     totals = pairings.groupBy("product").agg(*named(total="sum(count)"))
-    strongest_first = Window.partitionBy("product").orderBy(F.desc("count"), "companion")
+    usual = totals.withColumn("overall", pairings.select(F.sum("count")).scalar()).select(
+        *named(companion="product", usual=f"total * {_VOTE_UNITS} DIV overall")
+    )
+    strongest_first = Window.partitionBy("product").orderBy(F.desc("votes"), "companion")
     return (
-        pairings.withColumn("place", F.row_number().over(strongest_first))
-        .where(f"place <= {neighbours}")
+        pairings.join(usual, "companion")
         .join(totals, "product")
-        .select("product", "companion", *named(votes=f"count * {_VOTE_UNITS} DIV total"))
+        .select("product", "companion", *named(votes=f"count * {_VOTE_UNITS} DIV total - usual"))
+        .where("votes > 0")
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where(f"place <= {neighbours}")
+        .drop("place")
     )

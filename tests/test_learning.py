@@ -135,6 +135,29 @@ def test_recommendations_take_a_large_catalog_and_an_account_that_owns_nearly_al
     assert not offered & set(wins)
 
 
+def test_a_bestseller_does_not_crowd_out_a_true_companion(spark):
+    baskets = [["pen"], *[["pen", "ink"]] * 2, *[["pen", "paper"]] * 3, *[["paper", "tape"]] * 20]
+    crm = crm_of(
+        spark,
+        [
+            deal(closed="2024-01-01", account=f"a{n}", product=name)
+            for n, basket in enumerate(baskets)
+            for name in basket
+        ],
+        accounts=[account(f"a{n}") for n in range(len(baskets))],
+        products=[product(name) for name in ("pen", "ink", "paper", "tape")],
+    )
+    offers = recommendations.next_product_recommendations(
+        crm.deals, crm.dimensions.accounts, crm.dimensions.products, TRAINING_CUTOFF
+    )
+    # Of the pen's 5 pairings and of all 50, ink has 2 and 2, and paper has 3 and 23.
+    assert sorted(rows(offers.rows.where("account = 'a0'"), "priority", "product", "score")) == [
+        (1, "ink", pytest.approx(2 / 5 - 2 / 50, abs=1e-5)),
+        (2, "paper", pytest.approx(3 / 5 - 23 / 50, abs=1e-5)),
+        (3, "tape", 0),
+    ]
+
+
 def test_later_outcomes_do_not_leak_into_predictions(spark, sample_dir):
     crm = read_crm(spark, sample_dir)
     is_later = F.col("is_closed") & (F.col("close_date") > TRAINING_CUTOFF)
