@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import named
 from dealwright.functions.text import name_key
-from dealwright.primitives.frames import attach
+from dealwright.primitives.frames import attach, spread_by
 from dealwright.primitives.graphs import connected_components
 from dealwright.sources.scratch import materialize
 
@@ -57,6 +57,11 @@ def match_orphan_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
     """Group account names that chains of single edits connect, under the smallest of them."""
+    return _clustered_names(accounts).drop("key", "component")
+
+
+def _clustered_names(accounts: DataFrame) -> DataFrame:
+    """The clusters, with each name's ``key`` and, unless that is empty, a ``component`` number."""
     names = materialize(_keyed_names(accounts))
     keys = _numbered_keys(names)
     variants = _hashed_variants(keys, f"if(position <= size, {_MASKED}, NULL)", _GAP_MASKED)
@@ -78,6 +83,8 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
         "records",
         "coalesce(canonical, account) AS canonical_account",
         "coalesce(size, 1) AS cluster_size",
+        "key",
+        "component",
     )
 
 
@@ -88,23 +95,20 @@ def master_names(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     they share one.
     """
     clusters = materialize(
-        duplicate_account_clusters(accounts)
-        .select("account", *named(master_account="canonical_account", key=name_key("account")))
-        .withColumn("cluster", F.md5("master_account"))
+        _clustered_names(accounts).selectExpr(
+            "account", "canonical_account AS master_account", "key", "component AS cluster"
+        )
     )
     orphans, wanted = _orphans_and_their_keys(deals, accounts)
     listed = clusters.where("key != ''").select("key", "cluster").distinct()
-    sole = (
-        _one_edit_variants(listed, "listed", "orphan")
-        .groupBy(*_VARIANT)
-        .agg(*named(cluster="min(cluster)", rival="max(cluster)"))
-        .join(_one_edit_variants(wanted, "orphan", "listed"), _VARIANT)
-        .groupBy("digest")
-        .agg(*named(cluster="min(cluster)", rival="max(rival)"))
-        .where("cluster = rival")
-    )
+    sole = _near_keys(
+        wanted,
+        listed.withColumn("rival", F.col("cluster")),
+        cluster="min(cluster)",
+        rival="max(rival)",
+    ).where("cluster = rival")
     heads = clusters.where("account = master_account").select("cluster", "master_account")
-    recovered = orphans.join(sole.join(heads, "cluster"), F.expr("md5(key) = digest"))
+    recovered = orphans.join(sole.join(heads, "cluster").hint("merge"), F.expr("md5(key) = digest"))
     return clusters.selectExpr("account", "master_account", "false AS recovered").union(
         recovered.selectExpr("account", "master_account", "true")
     )
@@ -123,6 +127,22 @@ def _orphans_and_their_keys(deals: DataFrame, accounts: DataFrame) -> tuple[Data
     return orphans, keys.withColumn("digest", F.md5("key"))
 
 
+def _near_keys(wanted: DataFrame, listed: DataFrame, **totals: str) -> DataFrame:
+    """Per wanted ``digest``, aggregates of the listed keys that it meets, taken per variant first.
+
+    Spark expects variants to be no larger than the keys that they come from, and would broadcast
+    dozens of rows per key if the join were left to it. Few variants repeat within a task, so they
+    are shuffled before they are aggregated.
+    """
+    offers = spread_by(_one_edit_variants(listed, "listed", "orphan"), *_VARIANT)
+    return (
+        _one_edit_variants(wanted, "orphan", "listed")
+        .join(offers.groupBy(*_VARIANT).agg(*named(**totals)).hint("merge"), _VARIANT)
+        .groupBy("digest")
+        .agg(*named(**totals))
+    )
+
+
 def _keyed_names(accounts: DataFrame) -> DataFrame:
     return (
         accounts.groupBy("account")
