@@ -30,18 +30,12 @@ def match_orphan_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     orphans, wanted = _orphans_and_their_keys(deals, accounts)
     listed = _numbered_keys(_keyed_names(accounts))
-    offers = (
-        _one_edit_variants(listed, "listed", "orphan")
-        .groupBy(*_VARIANT)
-        .agg(*named(names="sum(names)", key_id="min(key_id)"))
-    )
-    near = (
-        _one_edit_variants(wanted, "orphan", "listed")
-        .join(offers, _VARIANT)
-        .groupBy("digest")
-        .agg(*named(meetings="sum(names)", key_id="min(key_id)"))
-        .join(listed.selectExpr("key_id", "first_name AS near_name"), "key_id")
-    )
+    near = _near_keys(
+        wanted,
+        listed.withColumnRenamed("names", "meetings"),
+        meetings="sum(meetings)",
+        key_id="min(key_id)",
+    ).join(listed.selectExpr("key_id", "first_name AS near_name"), "key_id")
     same = listed.selectExpr("key", "names AS same_names", "first_name AS same_name")
     # A key one edit away is met once, but an equal key is met at each of its masked positions.
     candidates = "meetings - coalesce(same_names, 0) * (length(key) - 1)"

@@ -8,7 +8,7 @@ from dealwright.plans.catalog import all_jobs
 from tests.support.plans import plan_of, written_plans
 
 
-@pytest.mark.parametrize("name", ["consolidate_accounts"])
+@pytest.mark.parametrize("name", ["consolidate_accounts", "match_orphan_accounts"])
 def test_name_variants_are_never_broadcast(spark, awkward_dir, name):
     with written_plans() as plans:
         plans.append(plan_of(all_jobs()[name](spark, awkward_dir)))
