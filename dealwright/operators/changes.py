@@ -5,13 +5,24 @@ records that pair with each row and keeps deleted deals as markers, so that an o
 recognised however late or often it arrives.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.functions.expressions import named
+from dealwright.functions.dates import utc_midnight
+from dealwright.functions.expressions import literal, named
 from dealwright.operators.cleaning import clean_opportunities
-from dealwright.primitives.frames import latest_per_key
+from dealwright.primitives.frames import (
+    attach,
+    latest_per_key,
+    union_all,
+    with_keys_in,
+    without_keys_in,
+)
 from dealwright.sources.schemas import DEAL_COLUMNS
+from dealwright.sources.scratch import materialize
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
@@ -34,24 +45,59 @@ def versioned_export(raw: DataFrame) -> DataFrame:
     )
 
 
-def live_deals(versioned: DataFrame) -> DataFrame:
+def live_deals(versioned: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The raw deals of a versioned table that are not deleted, with their ``last_update_id``."""
-    return versioned.where("NOT is_delete").selectExpr(*DEAL_COLUMNS, "update_id AS last_update_id")
+    live = versioned.where("NOT is_delete")
+    return live.selectExpr(*DEAL_COLUMNS, "update_id AS last_update_id", *carry)
 
 
-def deciding_updates(updates: DataFrame) -> DataFrame:
-    """The deciding one among the raw updates of each deal, as a versioned row."""
+def deciding_updates(updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The deciding one among the raw updates of each deal and ``per``, as a versioned row."""
     versioned = updates.where("opportunity_id IS NOT NULL").selectExpr(
-        *DEAL_COLUMNS, *UPDATE_ORDER, _IS_DELETE
+        *DEAL_COLUMNS, *UPDATE_ORDER, _IS_DELETE, *per
+    )
+    return latest_per_key(versioned, ["opportunity_id", *per], UPDATE_ORDER)
+
+
+def apply_updates(
+    raw: DataFrame, updates: DataFrame, received_by: Sequence[date] = ()
+) -> DataFrame:
+    """The raw deals after all the raw updates, computed in one step.
+
+    Given ascending UTC days, it returns the deals as they were known at the end of each. A row
+    then holds on the days ``received_by[since:until]``, so that an unchanged deal comes only once.
+    """
+    export = versioned_export(raw)
+    if received_by:
+        return live_deals(_versions_by_day(export, updates, received_by), ["since", "until"])
+    changed = materialize(updates.select("opportunity_id").distinct())
+    return live_deals(without_keys_in(export, changed).unionByName(deciding_updates(updates)))
+
+
+def _versions_by_day(export: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFrame:
+    arrived = (F.col("received_at") < utc_midnight(f"date_add({literal(d)}, 1)") for d in days)
+    first_day = F.coalesce(*(F.when(by_then, number) for number, by_then in enumerate(arrived)))
+    known = updates.withColumn("since", first_day).where("since IS NOT NULL")
+    # An update holds until any later one has arrived. A deal has one per day here at most.
+    later = (
+        Window.partitionBy("opportunity_id")
+        .orderBy(*map(F.desc, UPDATE_ORDER), "since")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    versions = materialize(
+        deciding_updates(known, per=["since"])
+        .withColumn("until", F.coalesce(F.min("since").over(later), F.lit(len(days))))
+        .where("since < until")
+    )
+    ends = materialize(versions.groupBy("opportunity_id").agg(*named(until="min(since)")))
+    export, changed = export.withColumn("since", F.lit(0)), ends.select("opportunity_id")
+    return union_all(
+        [
+            without_keys_in(export, changed).withColumn("until", F.lit(len(days))),
+            attach(with_keys_in(export, changed), ends, "opportunity_id").where("until > 0"),
+            versions,
+        ]
     )
-    return latest_per_key(versioned, ["opportunity_id"], UPDATE_ORDER)
-
-
-def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw deals after all the raw updates, computed in one step."""
-    deciding = deciding_updates(updates)
-    untouched = versioned_export(raw).join(deciding, "opportunity_id", "anti")
-    return live_deals(untouched.unionByName(deciding))
 
 
 def newer_than(offered: DataFrame, held: DataFrame) -> DataFrame:

@@ -59,12 +59,19 @@ def enrich_deals(
         .transform(attach, accounts, "account")
         .transform(attach, products, "product")
         .selectExpr(*deals.columns, *_DIMENSION_COLUMNS)
-        .withColumn("open_deal_age_days", rules.open_deal_age(as_of))
-        .withColumn("is_stalled", rules.is_stalled(days=stalled_after_days))
+        .transform(aged, as_of, stalled_after_days)
         .transform(cohort_months)
     )
 
 
+def aged(
+    deals: DataFrame, as_of: date | str, stalled_after_days: int = rules.STALLED_AFTER_DAYS
+) -> DataFrame:
+    """Set each deal's age and stalled flag to those of the day ``as_of``."""
+    with_age = deals.withColumn("open_deal_age_days", rules.open_deal_age(as_of))
+    return with_age.withColumn("is_stalled", rules.is_stalled(days=stalled_after_days))
+
+
 def cohort_months(deals: DataFrame) -> DataFrame:
     """Add the month in which each deal was engaged and, for won deals only, closed."""
     return deals.withColumns(

@@ -52,9 +52,9 @@ def best_first(scored: DataFrame) -> DataFrame:
     return scored.orderBy(F.desc("deal_score"), "opportunity_id")
 
 
-def historical_win_rates(enriched: DataFrame) -> DataFrame:
-    """The win rate of all closed deals per product series and account size tier."""
-    return win_rates(enriched, *SEGMENT_KEYS).withColumnsRenamed(
+def historical_win_rates(enriched: DataFrame, *per: str) -> DataFrame:
+    """The win rate of all closed deals per product series, account size tier and ``per``."""
+    return win_rates(enriched, *SEGMENT_KEYS, *per).withColumnsRenamed(
         {"won": "total_won", "win_rate_pct": "segment_win_rate_pct"}
     )
 

@@ -7,8 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.functions.dates import utc_midnight
-from dealwright.functions.expressions import literal
 from dealwright.operators import changes, cleaning
 from dealwright.operators.enrichment import Dimensions, stage_transitions
 from dealwright.primitives.frames import fits_broadcast
@@ -87,13 +85,9 @@ def read_crm(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> C
     return Crm.from_raw(partial(read_table, spark, data_dir), as_of)
 
 
-def read_updated_crm(
-    spark: SparkSession, data_dir: str, as_of: date, received_by: date | None = None
-) -> Crm:
-    """The same after the change feed, or after the part of it received up to a UTC day."""
+def read_updated_crm(spark: SparkSession, data_dir: str, as_of: date) -> Crm:
+    """The same after the change feed."""
     feed = read_table(spark, data_dir, "opportunity_updates")
-    if received_by:
-        feed = feed.where(feed.received_at < utc_midnight(f"date_add({literal(received_by)}, 1)"))
     raw = changes.apply_updates(read_table(spark, data_dir, "opportunities"), feed)
     deals = materialize(cleaning.clean_opportunities(raw))
     return Crm.from_clean(deals, read_dimensions(spark, data_dir), as_of)

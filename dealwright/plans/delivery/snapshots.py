@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from dealwright.functions import scores
 from dealwright.functions.expressions import literal, named
-from dealwright.operators.scoring import score_open_deals
-from dealwright.plans.crm import read_updated_crm
+from dealwright.operators.changes import apply_updates
+from dealwright.operators.cleaning import clean_opportunities
+from dealwright.operators.enrichment import aged
+from dealwright.operators.scoring import SEGMENT_KEYS, historical_win_rates, score_open_deals
+from dealwright.plans.crm import Crm, read_dimensions
 from dealwright.primitives.frames import union_all
-from dealwright.sources.scratch import scratch_scope
+from dealwright.sources.scratch import materialize, scratch_scope
+from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Replace, Warehouse
 
 _PREFIX = "deal_scores_"
+_SPAN = ("since", "until")
+_SCORED_BY = ("deal_stage", "engage_date", "is_closed", "revenue_tier", *SEGMENT_KEYS)
 
 
 def run_dates(warehouse: Warehouse) -> list[date]:
@@ -29,21 +35,33 @@ def run_dates(warehouse: Warehouse) -> list[date]:
 
 
 def record_scores(data_dir: str, warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
-    """Store each open deal's best score on each day, by default today, as it was known by then."""
+    """Store each open deal's best score on each day, by default today, as it was known by then.
 
-    def scored(day: date) -> Replace:
-        crm = read_updated_crm(warehouse.spark, data_dir, day, received_by=day)
+    Each version of a deal is joined to its dimensions once, on however many of the days it holds.
+    """
+    spark, days = warehouse.spark, sorted(set(days or [date.today()]))
+
+    def scored(number: int, day: date) -> Replace:
+        known = aged(open_deals.where(f"since <= {number} AND {number} < until"), day)
         best = (
-            score_open_deals(crm.enriched)
+            score_open_deals(known, rates.where(f"run = {number}"))
             .groupBy("opportunity_id")
             .agg(*named(deal_score="max(deal_score)", is_stalled="bool_or(is_stalled)"))
         )
         dated = best.select("*", *named(deal_tier=scores.deal_tier(), run_date=literal(day)))
         return Replace(dated)
 
-    runs = {f"{_PREFIX}{day}": partial(scored, day) for day in days or [date.today()]}
-    with scratch_scope(warehouse.spark):
-        warehouse.commit(runs)
+    with scratch_scope(spark):
+        read = partial(read_table, spark, data_dir)
+        raw = apply_updates(read("opportunities"), read("opportunity_updates"), received_by=days)
+        deals = materialize(clean_opportunities(raw, carry=_SPAN))
+        versions = Crm.from_clean(deals, read_dimensions(spark, data_dir), days[-1]).enriched
+        per_run = versions.withColumn("run", F.expr("explode(sequence(since, until - 1))"))
+        rates = materialize(historical_win_rates(per_run, "run"))
+        open_deals = materialize(
+            versions.where("NOT is_closed").select("opportunity_id", *_SPAN, *_SCORED_BY)
+        )
+        warehouse.commit({f"{_PREFIX}{day}": partial(scored, n, day) for n, day in enumerate(days)})
 
 
 def score_history(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,9 @@ from dealwright.functions.expressions import Constant, literals, named
 # A bitmap of key hashes has at most this many 64-bit words, however many keys there are.
 _BITMAP_WORDS = 2**22
 
+# A broadcast row costs several words of overhead, so each holds this many of the bitmap's.
+_WORDS_PER_ROW = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -91,14 +94,40 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Up to tens of millions of keys, it drops most other rows before the exact join shuffles them.
     """
     if not fits_broadcast(keys):
-        position = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * _BITMAP_WORDS})"
-        word, bit = f"{position} DIV 64", f"shiftleft(1L, int({position} % 64))"
-        bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
-        is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
-        rows = rows.join(F.broadcast(bitmap), is_set, "semi")
+        rows = rows.join(*_bitmap_of(keys), "semi")
     return join_null_safe(rows, keys, keys.columns, "semi")
 
 
+def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys_in` leaves out. Those that its bitmap rules out stay put."""
+    if fits_broadcast(keys):
+        return join_null_safe(rows, keys, keys.columns, "anti")
+    bitmap, is_set = _bitmap_of(keys)
+    cleared = join_null_safe(rows.join(bitmap, is_set, "semi"), keys, keys.columns, "anti")
+    return rows.join(bitmap, is_set, "anti").union(cleared)
+
+
+def _bitmap_of(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A bitmap of the keys' hashes, and the join condition that a row's bit is set in it."""
+    position = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * _BITMAP_WORDS})"
+
+    def address(of: str) -> tuple[str, str, str]:
+        word = f"int({of} DIV 64 % {_WORDS_PER_ROW})"
+        return f"{of} DIV {64 * _WORDS_PER_ROW}", word, f"shiftleft(1L, int({of} % 64))"
+
+    block, word, bit = address("_position")
+    words = ", ".join(f"bit_or(if({word} = {n}, {bit}, 0))" for n in range(_WORDS_PER_ROW))
+    bitmap = (
+        keys.select(*named(_position=position))
+        .withColumn("_block", F.expr(block))
+        .repartition("_block")
+        .groupBy("_block")
+        .agg(*named(_words=f"array({words})"))
+    )
+    block, word, bit = address(position)
+    return F.broadcast(bitmap), F.expr(f"{block} = _block AND ({bit} & _words[{word}]) != 0")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. Spark keeps one per key in each task before the shuffle."""
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

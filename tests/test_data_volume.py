@@ -1,11 +1,17 @@
 """Jobs broadcast, shuffle and store no more than their results need."""
 
 import re
+from datetime import date
 
 import pytest
 
+from dealwright.operators.changes import apply_updates
 from dealwright.plans.catalog import all_jobs
+from dealwright.plans.delivery.snapshots import record_scores
+from dealwright.sources.warehouse import Warehouse
+from tests.support.compare import assert_same_rows, rows
 from tests.support.plans import plan_of, written_plans
+from tests.support.tables import deal, frame, update
 
 
 @pytest.mark.parametrize("name", ["consolidate_accounts", "match_orphan_accounts"])
@@ -13,3 +19,31 @@ def test_name_variants_are_never_broadcast(spark, awkward_dir, name):
     with written_plans() as plans:
         plans.append(plan_of(all_jobs()[name](spark, awkward_dir)))
     assert set(re.findall(r"(\w+Join) \[variant_high", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_more_scoring_days_do_not_read_the_export_more_often(spark, awkward_dir):
+    def passes(*months):
+        with written_plans(lambda table: "".join(table.inputFiles())) as sources:
+            record_scores(awkward_dir, Warehouse(spark), [date(2025, m, 1) for m in months])
+        return sum("opportunities.parquet" in files for files in sources)
+
+    assert passes(8, 9, 10) == passes(8) == 1
+
+
+def test_a_version_holds_from_its_arrival_until_that_of_a_later_one(spark):
+    export = frame(spark, "opportunities", [deal("d"), deal("d"), deal("kept"), deal("early")])
+    feed = [
+        update(1, "2025-07-01", "early"),
+        update(2, "2025-07-02"),
+        update(3, "2025-07-01", received="2025-07-03"),
+        update(4, "2025-07-04", stage="delete"),
+        update(5, "2025-07-05 23:59:59"),
+        update(6, "2025-07-01", "kept", received="2025-07-06"),
+    ]
+    days = [date(2025, 7, day) for day in range(1, 6)]
+    versions = apply_updates(export, frame(spark, "opportunity_updates", feed * 2), days)
+    exported = [("d", None, 0, 1), ("d", None, 0, 1), ("kept", None, 0, 5)]
+    assert_same_rows(
+        rows(versions, "opportunity_id", "last_update_id", "since", "until"),
+        [*exported, ("early", 1, 0, 5), ("d", 2, 1, 3), ("d", 5, 4, 5)],
+    )
