@@ -1,5 +1,6 @@
 """The intermediate layer: deals joined to their dimensions, and the stages they have passed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -82,10 +83,11 @@ def cohort_months(deals: DataFrame) -> DataFrame:
     )
 
 
-def stage_transitions(enriched: DataFrame) -> DataFrame:
+def stage_transitions(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per enriched deal, with 0/1 flags for the stages reached and its age at closing.
 
     The export holds only the current stage, so a deal is taken to have passed all earlier ones.
+    The further columns named in ``carry`` are kept as well.
     """
     return enriched.selectExpr(
         "opportunity_id",
@@ -108,4 +110,5 @@ def stage_transitions(enriched: DataFrame) -> DataFrame:
         f"int(stage_order >= {rules.STAGE_ORDER['Engaging']}) AS reached_engaging",
         "int(is_closed) AS reached_terminal",
         "int(is_won) AS reached_won",
+        *carry,
     ).withColumn("deal_age_bucket", rules.deal_age_bucket())

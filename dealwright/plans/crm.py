@@ -11,7 +11,7 @@ from dealwright.operators import changes, cleaning
 from dealwright.operators.enrichment import Dimensions, stage_transitions
 from dealwright.primitives.frames import fits_broadcast
 from dealwright.settings import EXPORT_DATE
-from dealwright.sources.scratch import materialize
+from dealwright.sources.scratch import DENSE_CODEC, materialize
 from dealwright.sources.tables import read_table
 
 # Returns a raw table by its name, wherever it is kept.
@@ -89,7 +89,7 @@ def read_updated_crm(spark: SparkSession, data_dir: str, as_of: date) -> Crm:
     """The same after the change feed."""
     feed = read_table(spark, data_dir, "opportunity_updates")
     raw = changes.apply_updates(read_table(spark, data_dir, "opportunities"), feed)
-    deals = materialize(cleaning.clean_opportunities(raw))
+    deals = materialize(cleaning.clean_opportunities(raw), codec=DENSE_CODEC)
     return Crm.from_clean(deals, read_dimensions(spark, data_dir), as_of)
 
 

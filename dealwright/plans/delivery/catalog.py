@@ -1,16 +1,21 @@
 """Publishing the ten models under names that stay the same from build to build."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.functions.expressions import literal, named
+from dealwright.operators.enrichment import stage_transitions
 from dealwright.plans.crm import Crm
 from dealwright.plans.marts.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from dealwright.plans.marts.models import MARTS, stage_marts
 from dealwright.primitives.frames import union_all
 from dealwright.sources.catalog_tables import point_table, point_view
 from dealwright.sources.files import Folder
-from dealwright.sources.scratch import scratch_scope
-from dealwright.sources.warehouse import Warehouse
+from dealwright.sources.warehouse import Commit, Replace, Warehouse
+
+# Views that have a row for each row of another are stored as further columns of its table.
+_STORED_WITH = {"stage_transitions": "enrich_deals"}
 
 
 def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
@@ -19,19 +24,31 @@ def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
     The views read rows that are stored with the marts, so they outlast the session and agree with
     the marts whatever happens to the export. No name moves until all ten models are written.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark):
-        joined = crm.joined_once(all_columns=True)
-        warehouse.publish(stage_marts(joined, warehouse, with_views=True))
+    spark, views = warehouse.spark, crm.views()
+    warehouse.publish(_stage_models(crm, warehouse))
     home = Folder(spark, f"{warehouse.root}/_namespace").uri()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(home)}")
     for model, description in MODEL_DESCRIPTIONS.items():
-        (folder,) = warehouse.locations(model)
+        (folder,) = warehouse.locations(_STORED_WITH.get(model, model))
         point = point_table if model in MARTS else point_view
-        name, schema = f"{namespace}.{model}", warehouse.read(model).schema
+        rows = warehouse.read(model) if model in MARTS else views[model]
+        name, schema = f"{namespace}.{model}", rows.schema
         point(spark, name, Folder(spark, folder).uri(), schema, description, COLUMN_DESCRIPTIONS)
 
 
+def _stage_models(crm: Crm, warehouse: Warehouse) -> Commit:
+    """Write the rows of the views, the enriched deals only once, and build the marts from those."""
+    shown = crm.transitions.columns
+    tables = {name: rows for name, rows in crm.views().items() if name not in _STORED_WITH}
+    tables["enrich_deals"] = stage_transitions(
+        crm.enriched, carry=[name for name in crm.enriched.columns if name not in shown]
+    )
+    views = warehouse.stage({name: Replace(rows) for name, rows in tables.items()})
+    enriched = warehouse.read("enrich_deals", views).select(*crm.enriched.columns)
+    marts = stage_marts(replace(crm, enriched=enriched), warehouse)
+    return replace(marts, tables={**marts.tables, **{name: views.tables[name] for name in tables}})
+
+
 def published_models(spark: SparkSession, namespace: str) -> DataFrame:
     """Each model as a session finds it by its name: kind, size and descriptions."""
 

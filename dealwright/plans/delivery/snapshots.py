@@ -19,7 +19,7 @@ from dealwright.operators.enrichment import aged
 from dealwright.operators.scoring import SEGMENT_KEYS, historical_win_rates, score_open_deals
 from dealwright.plans.crm import Crm, read_dimensions
 from dealwright.primitives.frames import union_all
-from dealwright.sources.scratch import materialize, scratch_scope
+from dealwright.sources.scratch import DENSE_CODEC, materialize, scratch_scope
 from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Replace, Warehouse
 
@@ -54,7 +54,7 @@ def record_scores(data_dir: str, warehouse: Warehouse, days: Sequence[date] | No
     with scratch_scope(spark):
         read = partial(read_table, spark, data_dir)
         raw = apply_updates(read("opportunities"), read("opportunity_updates"), received_by=days)
-        deals = materialize(clean_opportunities(raw, carry=_SPAN))
+        deals = materialize(clean_opportunities(raw, carry=_SPAN), codec=DENSE_CODEC)
         versions = Crm.from_clean(deals, read_dimensions(spark, data_dir), days[-1]).enriched
         per_run = versions.withColumn("run", F.expr("explode(sequence(since, until - 1))"))
         rates = materialize(historical_win_rates(per_run, "run"))

@@ -47,9 +47,9 @@ def point_view(
     description: str,
     column_descriptions: Mapping[str, str],
 ) -> None:
-    """Make the name a permanent view of the folder, replacing an earlier view."""
+    """Make the name a permanent view of these columns of the folder, replacing an earlier view."""
     declared = ", ".join(quoted(c) + _comment(column_descriptions.get(c)) for c in schema.names)
-    query = f"SELECT * FROM parquet.{quoted(folder)}"
+    query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(folder)}"
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({declared}){_comment(description)} AS {query}")
 
 

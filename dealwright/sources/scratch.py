@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.sources.files import TemporaryFolder
 
+# Ids and names take less room in this Parquet codec than in Spark's default.
+DENSE_CODEC = "zstd"
+
 _open_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, codec: str | None = None
+) -> DataFrame:
     """Compute the rows once and return them as a table, in the session ``reader`` if given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

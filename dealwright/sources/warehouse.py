@@ -30,7 +30,7 @@ from dealwright.primitives.frames import (
     with_keys_in,
 )
 from dealwright.sources.files import Folder
-from dealwright.sources.scratch import scratch_path
+from dealwright.sources.scratch import DENSE_CODEC, scratch_path
 
 # This many folders of one bucket, or of equally old appends, are merged into one.
 FOLDERS_PER_MERGE = 32
@@ -281,11 +281,11 @@ class Warehouse:
         folder = f"{name}/{self.current.number + 1:010d}-{uuid4().hex}"
         path = f"{self.root}/{folder}"
         if not table.key:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=DENSE_CODEC)
             return [folder]
         by_bucket = _dealt_by_bucket(rows.withColumn("_bucket", table.bucket()))
         by_bucket.sortWithinPartitions("_bucket", *table.key).write.parquet(
-            path, partitionBy="_bucket"
+            path, partitionBy="_bucket", compression=DENSE_CODEC
         )
         return [f"{folder}/{bucket}" for bucket in Folder(self.spark, path).subfolders()]
 

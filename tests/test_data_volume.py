@@ -7,9 +7,11 @@ import pytest
 
 from dealwright.operators.changes import apply_updates
 from dealwright.plans.catalog import all_jobs
+from dealwright.plans.crm import read_crm
+from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
 from dealwright.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_as_expected, assert_same_rows, rows
 from tests.support.plans import plan_of, written_plans
 from tests.support.tables import deal, frame, update
 
@@ -47,3 +49,11 @@ def test_a_version_holds_from_its_arrival_until_that_of_a_later_one(spark):
         rows(versions, "opportunity_id", "last_update_id", "since", "until"),
         [*exported, ("early", 1, 0, 5), ("d", 2, 1, 3), ("d", 5, 4, 5)],
     )
+
+
+def test_the_catalog_stores_the_enriched_deals_once_for_both_views(spark, awkward_dir, tmp_path):
+    publish_models(read_crm(spark, awkward_dir), Warehouse(spark, tmp_path), "lean")
+    views = {name: spark.table(f"lean.{name}") for name in ("enrich_deals", "stage_transitions")}
+    assert set(views["enrich_deals"].inputFiles()) == set(views["stage_transitions"].inputFiles())
+    for name, view in views.items():
+        assert_as_expected(view, name, awkward_dir)
