@@ -1,13 +1,14 @@
 """What changed between two versions of a table, by key and column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dealwright.functions.expressions import literal, named
-from dealwright.primitives.frames import add_totals, attach
-from dealwright.sources.scratch import materialize
+from dealwright.primitives.frames import add_totals, attach, spread_by
+from dealwright.primitives.groups import Groups
+from dealwright.sources.scratch import DENSE_CODEC, materialize
 
 
 @dataclass(frozen=True)
@@ -26,31 +27,38 @@ class Differences:
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Differences:
     """Match rows on the key. Null equals only null, and a key may have any number of rows.
 
-    Rows that are the same in both versions cancel out before the rest is split into columns.
+    Rows that are the same in both versions cancel out before the rest is split into columns. A
+    key's rows meet in one task, so its values cancel out there too instead of being shuffled. Only
+    keys with too many rows for one task are spread by value.
     """
     columns = [name for name in old.columns if name not in key]
     as_json = f"to_json(struct({', '.join(key)}), map('ignoreNullFields', 'false')) AS key"
-    rows = materialize(
-        add_totals(
-            ["key", *columns],
-            old.selectExpr(as_json, *columns, "1L AS old_copies", "0L AS new_copies"),
-            new.selectExpr(as_json, *columns, "0L AS old_copies", "1L AS new_copies"),
-        )
-    )
+    old = old.selectExpr(as_json, *columns, "1L AS old_copies", "0L AS new_copies")
+    rows = materialize(old.union(new.selectExpr(as_json, *columns, "0L", "1L")), codec=DENSE_CODEC)
     status = "CASE 0 WHEN sum(old_copies) THEN 'added' WHEN sum(new_copies) THEN 'removed'"
     keys = materialize(rows.groupBy("key").agg(*named(status=f"{status} ELSE 'shared' END")))
     pairs = ", ".join(f"{literal(name)}, string({name})" for name in columns)
-    cells = (
-        attach(rows.where("old_copies != new_copies"), keys, "key")
-        .where("status = 'shared'")
-        .selectExpr(
-            "key",
-            f"stack({len(columns)}, {pairs}) AS (column_name, value)",
-            "old_copies",
-            "new_copies",
+
+    def changed_cells(part: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        differing = add_totals(["key", *columns], part).where("old_copies != new_copies")
+        # Keys as JSON compress so well that Spark would broadcast millions of them.
+        cells = (
+            join(differing, keys.hint("merge"), "key")
+            .where("status = 'shared'")
+            .selectExpr(
+                "key",
+                f"stack({len(columns)}, {pairs}) AS (column_name, value)",
+                "old_copies",
+                "new_copies",
+            )
         )
-    )
-    changed = add_totals(["key", "column_name", "value"], cells).where("old_copies != new_copies")
+        return add_totals(["key", "column_name", "value"], cells).where("old_copies != new_copies")
+
+    crowded = Groups.of(rows, "key").crowded
+    ordinary = rows.where(f"NOT {crowded}") if crowded else rows
+    changed = changed_cells(spread_by(ordinary, "key"), DataFrame.join)
+    if crowded:
+        changed = changed.union(changed_cells(rows.where(crowded), attach))
     return Differences(keys, changed)
 
 

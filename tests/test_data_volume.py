@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from dealwright.operators.changes import apply_updates
+from dealwright.operators.differences import compare
 from dealwright.plans.catalog import all_jobs
 from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
+from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_expected, assert_same_rows, rows
 from tests.support.plans import plan_of, written_plans
@@ -57,3 +59,14 @@ def test_the_catalog_stores_the_enriched_deals_once_for_both_views(spark, awkwar
     assert set(views["enrich_deals"].inputFiles()) == set(views["stage_transitions"].inputFiles())
     for name, view in views.items():
         assert_as_expected(view, name, awkward_dir)
+
+
+def test_values_are_shuffled_one_by_one_only_for_crowded_keys(spark, settings, capsys):
+    old = spark.range(60).selectExpr("greatest(id, 50) AS name", "id AS size", "1 AS same")
+    new = old.selectExpr("name", "size + 1 AS size", "same")
+    cells = compare(old, new, ["name"]).cells
+    cells.explain()
+    assert not re.search(r"Exchange .*column_name", capsys.readouterr().out)
+    assert len(rows(cells)) == 20
+    settings({MAX_GROUP_ROWS_SETTING: "50"})
+    assert_same_rows(rows(compare(old, new, ["name"]).cells), rows(cells))
