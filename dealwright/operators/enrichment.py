@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dealwright.functions import rules
 from dealwright.functions.dates import month_label
-from dealwright.primitives.frames import attach
+from dealwright.primitives.frames import attach, fits_broadcast
 
 _DIMENSION_COLUMNS = (
     "manager",
@@ -37,9 +37,9 @@ class Dimensions:
         """Each dimension under the name of the column that joins it to deals."""
         return {"sales_agent": self.teams, "account": self.accounts, "product": self.products}
 
-    def enrich(self, deals: DataFrame, as_of: date | str) -> DataFrame:
+    def enrich(self, deals: DataFrame, as_of: date | str, large_first: bool = False) -> DataFrame:
         """:func:`enrich_deals` with these dimensions."""
-        return enrich_deals(deals, self.teams, self.accounts, self.products, as_of)
+        return enrich_deals(deals, *self.by_key().values(), as_of, large_first=large_first)
 
 
 def enrich_deals(
@@ -49,17 +49,24 @@ def enrich_deals(
     products: DataFrame,
     as_of: date | str,
     stalled_after_days: int = rules.STALLED_AFTER_DAYS,
+    large_first: bool = False,
 ) -> DataFrame:
     """Clean deals with team, account and product attributes, age, stalled flag and cohort months.
 
     A deal without a match keeps nulls, and a name listed twice doubles its deals. ``as_of``, a date
     or the name of a date column, sets the clock and filters nothing.
+
+    ``large_first`` suits readers of most columns: the joins that shuffle the deals come first, so
+    that the attributes of broadcast dimensions do not travel with them.
     """
+    dimensions = list(Dimensions(teams, accounts, products).by_key().items())
+    if large_first:
+        dimensions.sort(key=lambda entry: fits_broadcast(entry[1]))
+    joined = deals
+    for key, dimension in dimensions:
+        joined = attach(joined, dimension, key)
     return (
-        deals.transform(attach, teams, "sales_agent")
-        .transform(attach, accounts, "account")
-        .transform(attach, products, "product")
-        .selectExpr(*deals.columns, *_DIMENSION_COLUMNS)
+        joined.selectExpr(*deals.columns, *_DIMENSION_COLUMNS)
         .transform(aged, as_of, stalled_after_days)
         .transform(cohort_months)
     )

@@ -51,6 +51,11 @@ class Crm:
         """The enriched deals with the stages that they reached."""
         return stage_transitions(self.enriched)
 
+    def joined_wide(self) -> "Crm":
+        """The same relations, joined in the order that suits readers of most columns."""
+        enriched = self.dimensions.enrich(self.deals, self.as_of, large_first=True)
+        return replace(self, enriched=enriched)
+
     def joined_once(self, all_columns: bool = False) -> "Crm":
         """The same relations, for jobs that read the enriched deals many times.
 
@@ -60,8 +65,9 @@ class Crm:
         """
         if all(map(fits_broadcast, self.dimensions.by_key().values())):
             return self
-        wanted = self.enriched if all_columns else self.enriched.drop(*_UNREAD_BY_MARTS)
-        return replace(self, enriched=materialize(wanted))
+        enriched = self.joined_wide().enriched
+        wanted = enriched if all_columns else enriched.drop(*_UNREAD_BY_MARTS)
+        return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
 
     def views(self) -> dict[str, DataFrame]:
         """The six relations below the marts, by the names under which SQL can read them."""

@@ -25,7 +25,7 @@ def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
     the marts whatever happens to the export. No name moves until all ten models are written.
     """
     spark, views = warehouse.spark, crm.views()
-    warehouse.publish(_stage_models(crm, warehouse))
+    warehouse.publish(_stage_models(crm.joined_wide(), warehouse))
     home = Folder(spark, f"{warehouse.root}/_namespace").uri()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(home)}")
     for model, description in MODEL_DESCRIPTIONS.items():

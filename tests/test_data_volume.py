@@ -11,12 +11,15 @@ from dealwright.plans.catalog import all_jobs
 from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
+from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_expected, assert_same_rows, rows
 from tests.support.plans import plan_of, written_plans
 from tests.support.tables import deal, frame, update
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.mark.parametrize("name", ["consolidate_accounts", "match_orphan_accounts"])
 def test_name_variants_are_never_broadcast(spark, awkward_dir, name):
@@ -70,3 +73,11 @@ def test_values_are_shuffled_one_by_one_only_for_crowded_keys(spark, settings, c
     assert len(rows(cells)) == 20
     settings({MAX_GROUP_ROWS_SETTING: "50"})
     assert_same_rows(rows(compare(old, new, ["name"]).cells), rows(cells))
+
+
+def test_broadcast_attributes_are_added_after_the_deals_are_shuffled(spark, sample_dir, settings):
+    settings({BROADCAST_LIMIT: str(estimated_bytes(read_crm(spark, sample_dir).dimensions.teams))})
+    with written_plans() as plans:
+        read_crm(spark, sample_dir).joined_once(all_columns=True)
+    last_first = re.findall(r"(\w+)Join ", plans[0])
+    assert last_first == ["BroadcastHash", "BroadcastHash", "SortMerge"]
