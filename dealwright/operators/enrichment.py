@@ -1,14 +1,15 @@
 """The intermediate layer: deals joined to their dimensions, and the stages they have passed."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from dealwright.functions import rules
 from dealwright.functions.dates import month_label
-from dealwright.primitives.frames import attach, fits_broadcast
+from dealwright.primitives.frames import attach, attach_in_parts, fits_broadcast
+from dealwright.primitives.groups import parts_per_key
 
 _DIMENSION_COLUMNS = (
     "manager",
@@ -27,19 +28,26 @@ _DIMENSION_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The clean roster, accounts and catalog."""
+    """The clean roster, accounts and catalog, and the ``parts`` for :func:`enrich_deals`."""
 
     teams: DataFrame
     accounts: DataFrame
     products: DataFrame
+    parts: Mapping[str, str | None] | None = None
 
     def by_key(self) -> dict[str, DataFrame]:
         """Each dimension under the name of the column that joins it to deals."""
         return {"sales_agent": self.teams, "account": self.accounts, "product": self.products}
 
+    def balanced_for(self, deals: DataFrame) -> "Dimensions":
+        """Count the deals behind each join that will shuffle, so that it can split busy names."""
+        large = (key for key, rows in self.by_key().items() if not fits_broadcast(rows))
+        return replace(self, parts={key: parts_per_key(deals, key) for key in large})
+
     def enrich(self, deals: DataFrame, as_of: date | str, large_first: bool = False) -> DataFrame:
         """:func:`enrich_deals` with these dimensions."""
-        return enrich_deals(deals, *self.by_key().values(), as_of, large_first=large_first)
+        tables = self.by_key().values()
+        return enrich_deals(deals, *tables, as_of, large_first=large_first, parts=self.parts)
 
 
 def enrich_deals(
@@ -50,6 +58,7 @@ def enrich_deals(
     as_of: date | str,
     stalled_after_days: int = rules.STALLED_AFTER_DAYS,
     large_first: bool = False,
+    parts: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
     """Clean deals with team, account and product attributes, age, stalled flag and cohort months.
 
@@ -57,14 +66,18 @@ def enrich_deals(
     or the name of a date column, sets the clock and filters nothing.
 
     ``large_first`` suits readers of most columns: the joins that shuffle the deals come first, so
-    that the attributes of broadcast dimensions do not travel with them.
+    that the attributes of broadcast dimensions do not travel with them. ``parts`` holds, per join
+    column, the result of ``parts_per_key``. Neither changes the rows.
     """
     dimensions = list(Dimensions(teams, accounts, products).by_key().items())
     if large_first:
         dimensions.sort(key=lambda entry: fits_broadcast(entry[1]))
     joined = deals
     for key, dimension in dimensions:
-        joined = attach(joined, dimension, key)
+        if parts and parts.get(key):
+            joined = attach_in_parts(joined, dimension, key, parts[key], "opportunity_id")
+        else:
+            joined = attach(joined, dimension, key)
     return (
         joined.selectExpr(*deals.columns, *_DIMENSION_COLUMNS)
         .transform(aged, as_of, stalled_after_days)

@@ -38,6 +38,7 @@ class Crm:
     @classmethod
     def from_clean(cls, deals: DataFrame, dimensions: Dimensions, as_of: date) -> "Crm":
         """Start from clean deals and dimensions."""
+        dimensions = dimensions.balanced_for(deals)
         return cls(deals, dimensions, dimensions.enrich(deals, as_of), as_of)
 
     @classmethod

@@ -87,6 +87,20 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return join_null_safe(facts, dimension.where(f"{key} IS NOT NULL"), [key], "left")
 
 
+def attach_in_parts(
+    facts: DataFrame, dimension: DataFrame, key: str, parts: str, dealt_by: str
+) -> DataFrame:
+    """:func:`attach`, with each key's facts dealt out by another column over ``parts`` tasks.
+
+    ``parts`` is SQL over the key. Each part gets its own copy of the key's dimension rows.
+    """
+    dealt = facts.withColumn("_part", F.expr(f"int(pmod(xxhash64({dealt_by}), {parts}))"))
+    copies = dimension.where(f"{key} IS NOT NULL").withColumn(
+        "_part", F.expr(f"explode(sequence(0, {parts} - 1))")
+    )
+    return join_null_safe(dealt, copies, [key, "_part"], "left").drop("_part")
+
+
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all its columns, null matching null.
 

@@ -25,6 +25,9 @@ MAX_GROUP_ROWS_SETTING = "spark.dealwright.maxGroupRows"
 _BUCKETS_PER_PARTITION = 4
 _SLICES_PER_LIMIT = 4
 
+# The parts of a join reach their tasks by hash, which is even only with many parts per task.
+_PARTS_PER_LIMIT = 16
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -94,16 +97,12 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Find crowded groups by counting rows in a fixed number of hash buckets."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {partitions * _BUCKETS_PER_PARTITION})"
-        sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-        fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) // partitions)
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
-        crowded = sorted(number for number, size in sizes.items() if size > limit)
-        if not crowded:
+        bucket, sizes, limit = _crowded_buckets(rows, keys)
+        if not sizes:
             return cls(keys)
-        slices = _SLICES_PER_LIMIT * sum(map(sizes.get, crowded)) // max(limit, 1)
-        return cls(keys, f"{bucket} IN ({literals(crowded)})", min(slices, partitions))
+        slices = _SLICES_PER_LIMIT * sum(sizes.values()) // limit
+        partitions = shuffle_partitions(rows.sparkSession)
+        return cls(keys, f"{bucket} IN ({literals(sizes)})", min(slices, partitions))
 
     def split_by(self, rows: DataFrame, *more_keys: str) -> "Groups":
         """A finer grouping of the same rows. Parts of small groups need no new check."""
@@ -150,6 +149,27 @@ class Groups:
         return rows.groupBy(*self.keys, value).agg(*named(_rows=f"sum({weight})"))
 
 
+def parts_per_key(rows: DataFrame, key: str) -> str | None:
+    """SQL for the number of tasks that should share a key's rows; none if no key is crowded."""
+    bucket, sizes, limit = _crowded_buckets(rows, [key])
+    most = _PARTS_PER_LIMIT * shuffle_partitions(rows.sparkSession)
+    parts = ", ".join(
+        f"{number}L, {min(_PARTS_PER_LIMIT * size // limit, most)}"
+        for number, size in sizes.items()
+    )
+    return f"coalesce(try_element_at(map({parts}), {bucket}), 1)" if sizes else None
+
+
+def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[str, dict[int, int], int]:
+    """SQL for a row's hash bucket, the sizes of the crowded buckets, and the limit they exceed."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {partitions * _BUCKETS_PER_PARTITION})"
+    sizes = dict(sorted(rows.groupBy(F.expr(bucket)).count().collect()))
+    fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) // partitions)
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
+    return bucket, {number: size for number, size in sizes.items() if size > limit}, max(limit, 1)
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs broadcast, shuffle and store no more than their results need."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -14,9 +15,9 @@ from dealwright.plans.delivery.snapshots import record_scores
 from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.warehouse import Warehouse
-from tests.support.compare import assert_as_expected, assert_same_rows, rows
+from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
 from tests.support.plans import plan_of, written_plans
-from tests.support.tables import deal, frame, update
+from tests.support.tables import account, deal, frame, update, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -81,3 +82,16 @@ def test_broadcast_attributes_are_added_after_the_deals_are_shuffled(spark, samp
         read_crm(spark, sample_dir).joined_once(all_columns=True)
     last_first = re.findall(r"(\w+)Join ", plans[0])
     assert last_first == ["BroadcastHash", "BroadcastHash", "SortMerge"]
+
+
+def test_no_task_joins_all_deals_of_a_busy_account(spark, settings, tmp_path):
+    names = ["busy", "busy", None, "unlisted"]
+    deals = [deal(f"d{n}", account=names[n % 4]) for n in range(1000)] + [deal(account="quiet")]
+    accounts = [account("busy"), account("busy", employees=5000), account("quiet")]
+    data_dir = write_tables(tmp_path, opportunities=deals, accounts=accounts)
+    settings({BROADCAST_LIMIT: "-1", MAX_GROUP_ROWS_SETTING: "100"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    transitions = all_jobs()["stage_transitions"](spark, data_dir)
+    per_task = Counter(column(transitions.selectExpr("spark_partition_id() AS task"), "task"))
+    assert max(per_task.values()) < 300
+    assert_as_expected(transitions, "stage_transitions", data_dir)
