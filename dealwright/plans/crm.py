@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealwright.operators import changes, cleaning
 from dealwright.operators.enrichment import Dimensions, stage_transitions
@@ -64,12 +65,25 @@ class Crm:
         their result does to store, so if all three are, nothing changes. Columns that no mart or
         check reads are stored only with ``all_columns``.
         """
-        if all(map(fits_broadcast, self.dimensions.by_key().values())):
+        if self._joins_by_broadcast():
             return self
         enriched = self.joined_wide().enriched
         wanted = enriched if all_columns else enriched.drop(*_UNREAD_BY_MARTS)
         return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
 
+    def joined_for_marts(self) -> "Crm":
+        """:meth:`joined_once` for jobs that read only the marts and totals of the enriched deals.
+
+        Closed deals enter those only as sums, so their ids are neither shuffled nor stored.
+        """
+        if self._joins_by_broadcast():
+            return self
+        nameless = _only_if_open(self.deals, "opportunity_id", "deal_stage")
+        return replace(replace(self, deals=nameless).joined_once(), deals=self.deals)
+
+    def _joins_by_broadcast(self) -> bool:
+        return all(map(fits_broadcast, self.dimensions.by_key().values()))
+
     def views(self) -> dict[str, DataFrame]:
         """The six relations below the marts, by the names under which SQL can read them."""
         return {
@@ -115,6 +129,10 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return _clean_dimensions(partial(read_table, spark, data_dir))
 
 
+def _only_if_open(deals: DataFrame, *columns: str) -> DataFrame:
+    return deals.withColumns({name: F.expr(f"if(is_closed, NULL, {name})") for name in columns})
+
+
 def _clean_dimensions(read: RawReader) -> Dimensions:
     return Dimensions(
         cleaning.clean_sales_teams(read("sales_teams")),

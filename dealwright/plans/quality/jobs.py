@@ -87,7 +87,7 @@ def reconcile_marts(spark: SparkSession, data_dir: str, marts_dir: str | None =
     """
     crm, warehouse = read_crm(spark, data_dir), Warehouse(spark, marts_dir)
     if not marts_dir:
-        crm = crm.joined_once()
+        crm = crm.joined_for_marts()
         warehouse.publish(models.stage_marts(crm, warehouse, reconciliation.RECONCILED_MARTS))
     return reconciliation.reconcile_marts(
         read_table(spark, data_dir, "opportunities"),

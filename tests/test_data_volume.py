@@ -95,3 +95,22 @@ def test_no_task_joins_all_deals_of_a_busy_account(spark, settings, tmp_path):
     per_task = Counter(column(transitions.selectExpr("spark_partition_id() AS task"), "task"))
     assert max(per_task.values()) < 300
     assert_as_expected(transitions, "stage_transitions", data_dir)
+
+
+def kept_of_closed_deals(name, job):
+    """For each table of enriched deals that the job stores, its closed deals with that value."""
+
+    def filled(table):
+        is_enriched = {"is_closed", "sector"} <= set(table.columns)
+        return [table.where(f"is_closed AND {name} IS NOT NULL").count()] if is_enriched else []
+
+    with written_plans(filled) as counts:
+        job()
+    return sum(counts, [])
+
+
+@pytest.mark.parametrize("name", ["reconcile_marts"])
+def test_marts_are_built_without_the_ids_of_closed_deals(spark, awkward_dir, settings, name):
+    settings({BROADCAST_LIMIT: "-1"})
+    job = all_jobs()[name]
+    assert kept_of_closed_deals("opportunity_id", lambda: job(spark, awkward_dir)) == [0]
