@@ -52,7 +52,7 @@ def diff_mart_builds(
     """How many keys and figures of each mart the change feed would add, remove or restate."""
 
     def build(read: Callable[..., Crm]) -> dict[str, DataFrame]:
-        return compute_marts(read(spark, data_dir, as_of).joined_once())
+        return compute_marts(read(spark, data_dir, as_of).joined_for_marts())
 
     builds = {"old": partial(build, read_crm), "new": partial(build, read_updated_crm)}
     return diff_builds(**in_parallel(spark, builds), warehouse=Warehouse(spark, output_dir))

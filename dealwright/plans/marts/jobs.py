@@ -63,7 +63,7 @@ def write_marts(crm: Crm, warehouse: Warehouse) -> DataFrame:
     """:func:`build_marts` for relations from any source."""
     crm.register_views()
     with scratch_scope(warehouse.spark):
-        warehouse.publish(stage_marts(crm.joined_once(), warehouse))
+        warehouse.publish(stage_marts(crm.joined_for_marts(), warehouse))
     return summarize_marts(stored_marts(warehouse))
 
 
