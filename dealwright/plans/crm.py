@@ -1,6 +1,6 @@
 """The chain from raw tables to enriched deals that most jobs start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -71,15 +71,19 @@ class Crm:
         wanted = enriched if all_columns else enriched.drop(*_UNREAD_BY_MARTS)
         return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
 
-    def joined_for_marts(self) -> "Crm":
+    def joined_for_marts(self, keep: Collection[str] = ()) -> "Crm":
         """:meth:`joined_once` for jobs that read only the marts and totals of the enriched deals.
 
-        Closed deals enter those only as sums, so their ids are neither shuffled nor stored.
+        Closed deals enter those only as sums, so the values that merely tell them apart are set to
+        null as soon as no join needs them. The columns in ``keep`` stay whole.
         """
         if self._joins_by_broadcast():
             return self
-        nameless = _only_if_open(self.deals, "opportunity_id", "deal_stage")
-        return replace(replace(self, deals=nameless).joined_once(), deals=self.deals)
+        deals = _only_if_open(self.deals, {"opportunity_id", "deal_stage", "close_date"} - {*keep})
+        enriched = replace(self, deals=deals).joined_wide().enriched
+        lean = _only_if_open(enriched, {"account", "product"} - {*keep})
+        wanted = lean.drop(*({*_UNREAD_BY_MARTS} - {*keep}))
+        return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
 
     def _joins_by_broadcast(self) -> bool:
         return all(map(fits_broadcast, self.dimensions.by_key().values()))
@@ -129,7 +133,7 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return _clean_dimensions(partial(read_table, spark, data_dir))
 
 
-def _only_if_open(deals: DataFrame, *columns: str) -> DataFrame:
+def _only_if_open(deals: DataFrame, columns: Collection[str]) -> DataFrame:
     return deals.withColumns({name: F.expr(f"if(is_closed, NULL, {name})") for name in columns})
 
 

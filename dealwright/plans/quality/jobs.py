@@ -30,7 +30,8 @@ def quality_report(
     if marts_dir:
         relations = {**crm.views(), **models.stored_marts(Warehouse(spark, marts_dir))}
     else:
-        relations = _checked_relations(crm.joined_once(), models.CHECKS)
+        checked = {c.column for c in models.CHECKS if c.at_source().relation == "enrich_deals"}
+        relations = _checked_relations(crm.joined_for_marts(keep=checked), models.CHECKS)
     return checks.quality_report(relations, models.CHECKS)
 
 

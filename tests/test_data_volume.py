@@ -114,3 +114,9 @@ def test_marts_are_built_without_the_ids_of_closed_deals(spark, awkward_dir, set
     settings({BROADCAST_LIMIT: "-1"})
     job = all_jobs()[name]
     assert kept_of_closed_deals("opportunity_id", lambda: job(spark, awkward_dir)) == [0]
+
+
+def test_checks_do_not_store_the_accounts_of_closed_deals(spark, awkward_dir, settings):
+    settings({BROADCAST_LIMIT: "-1"})
+    job = all_jobs()["quality_report"]
+    assert kept_of_closed_deals("account", lambda: job(spark, awkward_dir)) == [0]
