@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.expressions import literal, literals, named
 from dealwright.functions.rules import CLOSED_STAGES, STAGES
-from dealwright.primitives.frames import attach
-from dealwright.sources.scratch import materialize
+from dealwright.primitives.frames import attach, fits_broadcast, with_keys_in, without_keys_in
+from dealwright.sources.scratch import DENSE_CODEC, materialize
 
 ACCEPTED = "accepted"
 
@@ -60,8 +60,13 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def _distinct_rows(rows: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``copies``, flagged ``conflicting`` if a different row has their key."""
-    distinct = materialize(rows.groupBy(*rows.columns).agg(*named(copies="count(*)")))
+    counted = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    distinct = materialize(counted, codec=DENSE_CODEC)
     conflicts = materialize(
         distinct.groupBy(key).agg(*named(conflicting="count(*) > 1")).where("conflicting")
     )
-    return attach(distinct, conflicts, key)
+    if fits_broadcast(conflicts):
+        return attach(distinct, conflicts, key)
+    keys = conflicts.select(key).dropna()
+    sound = without_keys_in(distinct, keys).withColumn("conflicting", F.lit(False))
+    return sound.union(with_keys_in(distinct, keys).withColumn("conflicting", F.lit(True)))

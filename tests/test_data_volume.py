@@ -8,6 +8,7 @@ import pytest
 
 from dealwright.operators.changes import apply_updates
 from dealwright.operators.differences import compare
+from dealwright.operators.quarantine import screen_deals
 from dealwright.plans.catalog import all_jobs
 from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
@@ -120,3 +121,12 @@ def test_checks_do_not_store_the_accounts_of_closed_deals(spark, awkward_dir, se
     settings({BROADCAST_LIMIT: "-1"})
     job = all_jobs()["quality_report"]
     assert kept_of_closed_deals("account", lambda: job(spark, awkward_dir)) == [0]
+
+
+def test_many_conflicts_do_not_make_all_deals_shuffle_again(spark, settings):
+    settings({BROADCAST_LIMIT: "-1"})
+    raw = [deal("a"), deal("a"), deal("b"), deal("b", value=1.0), deal(None), deal(None, value=1.0)]
+    screened = screen_deals(frame(spark, "opportunities", raw))
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(screened))
+    verdicts = Counter(column(screened, "verdict"))
+    assert verdicts == {"bad_dates": 1, "conflicting_id": 2, "no_id": 2}
