@@ -13,9 +13,12 @@ from dealwright.plans.catalog import all_jobs
 from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
+from dealwright.plans.loading.refresh import build_models
 from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
-from dealwright.sources.warehouse import Warehouse
+from dealwright.sources.schemas import CORE_TABLES
+from dealwright.sources.tables import read_table
+from dealwright.sources.warehouse import Replace, Warehouse
 from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
 from tests.support.plans import plan_of, written_plans
 from tests.support.tables import account, deal, frame, update, write_tables
@@ -130,3 +133,10 @@ def test_many_conflicts_do_not_make_all_deals_shuffle_again(spark, settings):
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(screened))
     verdicts = Counter(column(screened, "verdict"))
     assert verdicts == {"bad_dates": 1, "conflicting_id": 2, "no_id": 2}
+
+
+def test_a_refresh_builds_without_the_ids_of_closed_deals(spark, awkward_dir, settings, tmp_path):
+    raw = {table: Replace(read_table(spark, awkward_dir, table)) for table in CORE_TABLES}
+    Warehouse(spark, tmp_path / "raw").commit(raw)
+    settings({BROADCAST_LIMIT: "-1"})
+    assert kept_of_closed_deals("opportunity_id", lambda: build_models(spark, tmp_path)) == [0]
