@@ -112,12 +112,17 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "semi")
 
 
-def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that :func:`with_keys_in` leaves out. Those that its bitmap rules out stay put."""
-    if fits_broadcast(keys):
+def without_keys_in(rows: DataFrame, keys: DataFrame, many: bool = False) -> DataFrame:
+    """The rows that :func:`with_keys_in` leaves out. Those that its bitmap rules out stay put.
+
+    ``many`` overrules the size that Spark expects of the keys, which is too low for ids that are
+    taken from a wider table.
+    """
+    if not many and fits_broadcast(keys):
         return join_null_safe(rows, keys, keys.columns, "anti")
     bitmap, is_set = _bitmap_of(keys)
-    cleared = join_null_safe(rows.join(bitmap, is_set, "semi"), keys, keys.columns, "anti")
+    suspects = rows.join(bitmap, is_set, "semi")
+    cleared = join_null_safe(suspects, keys.hint("merge"), keys.columns, "anti")
     return rows.join(bitmap, is_set, "anti").union(cleared)
 
 

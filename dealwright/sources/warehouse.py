@@ -28,6 +28,7 @@ from dealwright.primitives.frames import (
     no_rows,
     spread_by,
     with_keys_in,
+    without_keys_in,
 )
 from dealwright.sources.files import Folder
 from dealwright.sources.scratch import DENSE_CODEC, scratch_path
@@ -163,7 +164,7 @@ class Warehouse:
 
         table = self._table(name, self.current)
         (touched,) = keys.select(F.collect_set(table.bucket())).first()
-        return self._read(table.only(set(touched)), scan_matches)
+        return self._read(table.only(set(touched)), scan_matches, is_filtered=True)
 
     def locations(self, name: str) -> list[str]:
         """The plain Parquet folders of a table, for other tools to read."""
@@ -235,7 +236,9 @@ class Warehouse:
 
     @staticmethod
     def _read(
-        table: StoredTable, scan: Callable[[Sequence[str], StructType], DataFrame]
+        table: StoredTable,
+        scan: Callable[[Sequence[str], StructType], DataFrame],
+        is_filtered: bool = False,
     ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.upserts:
@@ -248,8 +251,10 @@ class Warehouse:
         rows = newest.where("NOT _removed").select(*schema.names)
         if not table.folders:
             return rows
-        older = scan(table.folders, schema)
-        return join_null_safe(older, upserts.select(*table.key), table.key, "anti").union(rows)
+        older, changed = scan(table.folders, schema), upserts.select(*table.key)
+        if is_filtered or fits_broadcast(upserts):
+            return join_null_safe(older, changed, table.key, "anti").union(rows)
+        return without_keys_in(older, changed, many=True).union(rows)
 
     def _write(self, name: str, change: Change) -> StoredTable:
         removed = change.removed if isinstance(change, Upsert) else None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions.dates import MICROS_PER_DAY
-from dealwright.sources.scratch import scratch_path, scratch_scope
+from dealwright.sources.scratch import DENSE_CODEC, scratch_path, scratch_scope
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.runner import BatchStep
 
@@ -29,7 +29,9 @@ def run_in_batches(feed: DataFrame, warehouse: Warehouse, step: BatchStep, batch
         return
     with scratch_scope(spark):
         periods = scratch_path(spark)
-        dated.where(F.col("start").isin(list(due))).write.parquet(periods, partitionBy="start")
+        dated.where(F.col("start").isin(list(due))).write.parquet(
+            periods, partitionBy="start", compression=DENSE_CODEC
+        )
         for start, marks in due.items():
             batch = spark.read.schema(feed.schema).parquet(f"{periods}/start={start}")
             with scratch_scope(spark):

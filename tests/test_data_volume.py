@@ -18,7 +18,7 @@ from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.schemas import CORE_TABLES
 from dealwright.sources.tables import read_table
-from dealwright.sources.warehouse import Replace, Warehouse
+from dealwright.sources.warehouse import Replace, Upsert, Warehouse
 from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
 from tests.support.plans import plan_of, written_plans
 from tests.support.tables import account, deal, frame, update, write_tables
@@ -140,3 +140,13 @@ def test_a_refresh_builds_without_the_ids_of_closed_deals(spark, awkward_dir, se
     Warehouse(spark, tmp_path / "raw").commit(raw)
     settings({BROADCAST_LIMIT: "-1"})
     assert kept_of_closed_deals("opportunity_id", lambda: build_models(spark, tmp_path)) == [0]
+
+
+def test_rows_that_no_upsert_touches_are_read_without_a_shuffle(spark, settings):
+    settings({BROADCAST_LIMIT: "-1"})
+    warehouse, ids = Warehouse(spark), spark.range(300).selectExpr("nullif(id, 0) AS id")
+    changed = ids.where("id IS NULL OR id < 10").selectExpr("id", "2 AS version")
+    warehouse.commit({"t": Replace(ids.selectExpr("id", "1 AS version"), ["id"])})
+    warehouse.commit({"t": Upsert(changed, ["id"])})
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(warehouse.read("t")))
+    assert_same_rows(rows(warehouse.read("t")), [(n or None, 1 + (n < 10)) for n in range(300)])
