@@ -85,7 +85,7 @@ def merge_and_correct(
     """:func:`merge_updates`, and rewrite only the groups of totals that deals enter or leave."""
     offered = materialize(changes.deciding_updates(updates))
     held = materialize(warehouse.look_up("deals", offered.select(*_DEAL)))
-    arriving = changes.newer_than(offered, held)
+    arriving = materialize(changes.newer_than(offered, held))
     gained = totals.sums(changes.live_deals(arriving))
     lost = totals.sums(changes.live_deals(join_null_safe(held, arriving, _DEAL, "semi")))
     difference = materialize(add_totals(totals.keys, gained, negated(lost, totals.keys)))

@@ -19,6 +19,7 @@ from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.schemas import CORE_TABLES
 from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Replace, Upsert, Warehouse
+from dealwright.streaming import merging
 from tests.support.compare import assert_as_expected, assert_same_rows, column, rows
 from tests.support.plans import plan_of, written_plans
 from tests.support.tables import account, deal, frame, update, write_tables
@@ -150,3 +151,14 @@ def test_rows_that_no_upsert_touches_are_read_without_a_shuffle(spark, settings)
     warehouse.commit({"t": Upsert(changed, ["id"])})
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(warehouse.read("t")))
     assert_same_rows(rows(warehouse.read("t")), [(n or None, 1 + (n < 10)) for n in range(300)])
+
+
+def test_arriving_updates_are_found_once_for_the_deals_and_their_totals(spark):
+    warehouse, totals = Warehouse(spark), merging.REP_TOTALS
+    merging.start_from_export(warehouse, frame(spark, "opportunities", [deal()]), totals)
+    for number in (1, 2):
+        batch = frame(spark, "opportunity_updates", [update(number, "2025-07-01")])
+        changes = merging.merge_and_correct(warehouse, batch, totals)
+        assert "Join" not in plan_of(changes["deals"].rows)
+        warehouse.commit(changes)
+    assert column(warehouse.read("deals"), "update_id") == [2]
