@@ -11,7 +11,7 @@ from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.frames import union_all
 from dealwright.sources.csv_files import read_csv, write_csv
 from dealwright.sources.files import Folder
-from dealwright.sources.scratch import materialize
+from dealwright.sources.scratch import DENSE_CODEC, materialize
 
 MANIFEST = "manifest"
 
@@ -31,7 +31,8 @@ def write_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     def verified(name: str) -> DataFrame:
         rows, path = tables[name], f"{folder}/{name}"
         write_csv(rows, path)
-        read_back = materialize(read_csv(spark, path, rows.schema, keep_empty_text=True))
+        parsed = read_csv(spark, path, rows.schema, keep_empty_text=True)
+        read_back = materialize(parsed, codec=DENSE_CODEC)
         if checksum(read_back) != checksum(rows):
             raise ExtractDiffers(path)
         return _column_totals(name, read_back)

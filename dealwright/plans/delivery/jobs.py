@@ -41,7 +41,7 @@ def export_dashboard_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DATE
 ) -> DataFrame:
     """Deliver the four marts as verified CSV folders under their names, and return the manifest."""
-    warehouse, crm = Warehouse(spark), read_crm(spark, data_dir, as_of).joined_once()
+    warehouse, crm = Warehouse(spark), read_crm(spark, data_dir, as_of).joined_for_marts()
     marts = stored_marts(warehouse, stage_marts(crm, warehouse))
     return write_extracts(spark, marts, str(output_dir or scratch_path(spark)))
 

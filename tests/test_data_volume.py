@@ -114,7 +114,7 @@ def kept_of_closed_deals(name, job):
     return sum(counts, [])
 
 
-@pytest.mark.parametrize("name", ["reconcile_marts", "build_marts"])
+@pytest.mark.parametrize("name", ["reconcile_marts", "build_marts", "export_dashboard_extracts"])
 def test_marts_are_built_without_the_ids_of_closed_deals(spark, awkward_dir, settings, name):
     settings({BROADCAST_LIMIT: "-1"})
     job = all_jobs()[name]
