@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from dealwright.functions.expressions import literal, named
 from dealwright.primitives.frames import only_unrepeated
 from dealwright.primitives.groups import Groups, last_before, sum_before
-from dealwright.sources.scratch import materialize
+from dealwright.sources.scratch import DENSE_CODEC, materialize
+
+_DEAL_NAMES = ("opportunity_id", "sales_agent", "account", "product")
 
 
 def prior_account_record(deals: DataFrame) -> DataFrame:
@@ -76,21 +78,28 @@ def contested_deals(deals: DataFrame, as_of: date) -> DataFrame:
     The deals that overlap one are those that started by its end, less those that ended before its
     start. Counting that over all reps and subtracting the rep's own leaves the rivals.
     """
-    names = ("opportunity_id", "sales_agent", "account", "product")
-    spans = deals.selectExpr(
-        *names, "is_won", "engage_date", f"if(is_closed, close_date, {literal(as_of)}) AS end_date"
-    )
+    end_date = f"if(is_closed, close_date, {literal(as_of)}) AS end_date"
+    spans = deals.selectExpr(*_DEAL_NAMES, "is_won", "engage_date", end_date)
     spans = materialize(
-        only_unrepeated(spans, "opportunity_id").dropna().where("engage_date <= end_date")
+        only_unrepeated(spans, "opportunity_id").dropna().where("engage_date <= end_date"),
+        codec=DENSE_CODEC,
     )
+    market = Groups.of(spans, "account", "product")
+    if not market.crowded:
+        return _count_rivals(spans, market)
+    # Kept apart from the sliced markets, the others need only one shuffle for all three steps.
+    ordinary = _count_rivals(spans.where(f"NOT {market.crowded}"), Groups(market.keys))
+    return ordinary.union(_count_rivals(spans.where(market.crowded), market))
+
+
+def _count_rivals(spans: DataFrame, market: Groups) -> DataFrame:
     events = spans.selectExpr(
-        *names, "is_won", "stack(2, engage_date, false, end_date, true) AS (day, is_end)"
+        *_DEAL_NAMES, "is_won", "stack(2, engage_date, false, end_date, true) AS (day, is_end)"
     )
-    market = Groups.of(spans, "account", "product")
     events = _count_overlaps(events, market, "all")
     events = _count_overlaps(events, market.split_by(spans, "sales_agent"), "own")
     return (
-        events.groupBy(*names)
+        events.groupBy(*_DEAL_NAMES)
         .agg(*named(rival_deals="sum(all_deals - own_deals)", rivals_won="sum(all_won - own_won)"))
         .where("rival_deals > 0")
     )

@@ -162,3 +162,17 @@ def test_arriving_updates_are_found_once_for_the_deals_and_their_totals(spark):
         assert "Join" not in plan_of(changes["deals"].rows)
         warehouse.commit(changes)
     assert column(warehouse.read("deals"), "update_id") == [2]
+
+
+def test_one_crowded_market_adds_no_shuffle_for_the_others(spark, settings, tmp_path, capsys):
+    deals = [
+        deal(f"d{n}", "Engaging", sales_agent=f"r{n % 3}", account=f"a{max(n, 60) // 2}")
+        for n in range(80)
+    ]
+    data_dir = write_tables(tmp_path, opportunities=deals)
+    settings({MAX_GROUP_ROWS_SETTING: "30"})
+    contested = all_jobs()["contested_deals"](spark, data_dir)
+    contested.explain()
+    first_branch = capsys.readouterr().out.split("FileScan")[0]
+    assert first_branch.count("Exchange ") == 1
+    assert_as_expected(contested, "contested_deals", data_dir)
