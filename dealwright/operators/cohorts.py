@@ -10,7 +10,8 @@ from dealwright.functions.expressions import literal, literals, named
 from dealwright.functions.numbers import percent, ratio, rounded_ratio
 from dealwright.functions.rules import SIZE_TIERS
 from dealwright.operators.funnel import dated
-from dealwright.primitives.frames import attach, fill_gaps
+from dealwright.primitives.buckets import Buckets
+from dealwright.primitives.frames import attach, fill_gaps, fits_broadcast
 from dealwright.sources.scratch import materialize
 
 COHORT_KEYS = (
@@ -22,14 +23,19 @@ COHORT_KEYS = (
     "tenure_bucket",
 )
 _SEGMENT = ("account_size_tier", "product_series")
+_MEASURED = ("is_closed", "is_won", "close_value", "days_to_close")
 
 # Two win rates differ at the 5 percent level if their z-score is beyond this.
 _SIGNIFICANT_Z = 1.96
 
 
-def cohort_analysis(enriched: DataFrame, tenure: DataFrame) -> DataFrame:
+def cohort_analysis(
+    enriched: DataFrame, tenure: DataFrame, layout: Buckets | None = None
+) -> DataFrame:
     """Results and maturity per month, segment and rep tenure, with a rolling win rate."""
-    return rolling_win_rate(cohort_metrics(attach_rep_tenure(dated(enriched), tenure)))
+    keys = (key for key in COHORT_KEYS if key != "tenure_bucket")
+    deals = dated(enriched).select("sales_agent", *keys, *_MEASURED)
+    return rolling_win_rate(cohort_metrics(attach_rep_tenure(deals, tenure, layout)))
 
 
 def in_cohort_order(cohorts: DataFrame) -> DataFrame:
@@ -37,9 +43,16 @@ def in_cohort_order(cohorts: DataFrame) -> DataFrame:
     return cohorts.orderBy(*(F.asc_nulls_last(key) for key in COHORT_KEYS))
 
 
-def attach_rep_tenure(enriched: DataFrame, tenure: DataFrame) -> DataFrame:
-    """Add each rep's present ``tenure_bucket`` from ``rep_tenure`` to their deals."""
+def attach_rep_tenure(
+    enriched: DataFrame, tenure: DataFrame, layout: Buckets | None = None
+) -> DataFrame:
+    """Add each rep's present ``tenure_bucket`` from ``rep_tenure`` to their deals.
+
+    With too many reps to broadcast, the deals are stored in the ``layout`` instead of shuffled.
+    """
     buckets = materialize(tenure.select("sales_agent", "tenure_bucket"))
+    if layout and not fits_broadcast(buckets):
+        return layout.attach(enriched, buckets)
     return attach(enriched, buckets, "sales_agent")
 
 

@@ -1,13 +1,14 @@
 """The intermediate layer: deals joined to their dimensions, and the stages they have passed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from dealwright.functions import rules
 from dealwright.functions.dates import month_label
+from dealwright.primitives.buckets import Buckets
 from dealwright.primitives.frames import attach, attach_in_parts, fits_broadcast
 from dealwright.primitives.groups import parts_per_key
 
@@ -28,12 +29,13 @@ _DIMENSION_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The clean roster, accounts and catalog, and the ``parts`` for :func:`enrich_deals`."""
+    """The clean roster, accounts and catalog, and how :func:`enrich_deals` is to join them."""
 
     teams: DataFrame
     accounts: DataFrame
     products: DataFrame
     parts: Mapping[str, str | None] | None = None
+    buckets: Mapping[str, Buckets] = field(default_factory=dict)
 
     def by_key(self) -> dict[str, DataFrame]:
         """Each dimension under the name of the column that joins it to deals."""
@@ -41,13 +43,32 @@ class Dimensions:
 
     def balanced_for(self, deals: DataFrame) -> "Dimensions":
         """Count the deals behind each join that will shuffle, so that it can split busy names."""
-        large = (key for key, rows in self.by_key().items() if not fits_broadcast(rows))
-        return replace(self, parts={key: parts_per_key(deals, key) for key in large})
-
-    def enrich(self, deals: DataFrame, as_of: date | str, large_first: bool = False) -> DataFrame:
+        large = {key: rows for key, rows in self.by_key().items() if not fits_broadcast(rows)}
+        parts = {key: parts_per_key(deals, key) for key in large}
+        layouts = (Buckets.of(deals, rows, key, parts[key]) for key, rows in large.items())
+        return replace(self, parts=parts, buckets={each.key: each for each in layouts if each})
+
+    def first_buckets(self) -> Buckets | None:
+        """The layout in which the first large dimension is joined to the deals, if any."""
+        return next(iter(self.buckets.values()), None)
+
+    def enrich(
+        self,
+        deals: DataFrame,
+        as_of: date | str,
+        large_first: bool = False,
+        stored_in: str | None = None,
+    ) -> DataFrame:
         """:func:`enrich_deals` with these dimensions."""
-        tables = self.by_key().values()
-        return enrich_deals(deals, *tables, as_of, large_first=large_first, parts=self.parts)
+        return enrich_deals(
+            deals,
+            *self.by_key().values(),
+            as_of,
+            large_first=large_first,
+            parts=self.parts,
+            buckets=self.buckets,
+            stored_in=stored_in,
+        )
 
 
 def enrich_deals(
@@ -59,6 +80,8 @@ def enrich_deals(
     stalled_after_days: int = rules.STALLED_AFTER_DAYS,
     large_first: bool = False,
     parts: Mapping[str, str | None] | None = None,
+    buckets: Mapping[str, Buckets] | None = None,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Clean deals with team, account and product attributes, age, stalled flag and cohort months.
 
@@ -66,15 +89,19 @@ def enrich_deals(
     or the name of a date column, sets the clock and filters nothing.
 
     ``large_first`` suits readers of most columns: the joins that shuffle the deals come first, so
-    that the attributes of broadcast dimensions do not travel with them. ``parts`` holds, per join
-    column, the result of ``parts_per_key``. Neither changes the rows.
+    that the attributes of broadcast dimensions do not travel with them, and those that have
+    ``buckets`` store the deals now instead of shuffling them. ``stored_in`` is a folder that holds
+    them in the buckets of the first join already. ``parts`` holds, per join column, the result of
+    ``parts_per_key``. None of these changes the rows.
     """
     dimensions = list(Dimensions(teams, accounts, products).by_key().items())
     if large_first:
         dimensions.sort(key=lambda entry: fits_broadcast(entry[1]))
     joined = deals
     for key, dimension in dimensions:
-        if parts and parts.get(key):
+        if large_first and buckets and key in buckets:
+            joined = buckets[key].attach(joined, dimension, stored_in if joined is deals else None)
+        elif parts and parts.get(key):
             joined = attach_in_parts(joined, dimension, key, parts[key], "opportunity_id")
         else:
             joined = attach(joined, dimension, key)

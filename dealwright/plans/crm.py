@@ -53,23 +53,29 @@ class Crm:
         """The enriched deals with the stages that they reached."""
         return stage_transitions(self.enriched)
 
-    def joined_wide(self) -> "Crm":
-        """The same relations, joined in the order that suits readers of most columns."""
-        enriched = self.dimensions.enrich(self.deals, self.as_of, large_first=True)
+    def joined_wide(self, stored_in: str | None = None) -> "Crm":
+        """The same relations, joined in the way that suits readers of most columns.
+
+        Many deals are stored now, in buckets for each dimension that is too large to broadcast.
+        ``stored_in`` is a folder that already holds them in the dimensions' ``first_buckets``.
+        """
+        enriched = self.dimensions.enrich(
+            self.deals, self.as_of, large_first=True, stored_in=stored_in
+        )
         return replace(self, enriched=enriched)
 
     def joined_once(self, all_columns: bool = False) -> "Crm":
         """The same relations, for jobs that read the enriched deals many times.
 
-        Joins that shuffle the deals are computed now. Broadcast joins cost less to repeat than
-        their result does to store, so if all three are, nothing changes. Columns that no mart or
-        check reads are stored only with ``all_columns``.
+        Joins that shuffle the deals are computed now. Broadcast and bucketed joins cost less to
+        repeat than their result does to store, so if all three are broadcast, nothing changes.
+        Columns that no mart or check reads are kept only with ``all_columns``.
         """
         if self._joins_by_broadcast():
             return self
         enriched = self.joined_wide().enriched
         wanted = enriched if all_columns else enriched.drop(*_UNREAD_BY_MARTS)
-        return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
+        return self._reusing(wanted)
 
     def joined_for_marts(self, keep: Collection[str] = ()) -> "Crm":
         """:meth:`joined_once` for jobs that read only the marts and totals of the enriched deals.
@@ -83,7 +89,12 @@ class Crm:
         enriched = replace(self, deals=deals).joined_wide().enriched
         lean = _only_if_open(enriched, {"account", "product"} - {*keep})
         wanted = lean.drop(*({*_UNREAD_BY_MARTS} - {*keep}))
-        return replace(self, enriched=materialize(wanted, codec=DENSE_CODEC))
+        return self._reusing(wanted)
+
+    def _reusing(self, enriched: DataFrame) -> "Crm":
+        if not self.dimensions.buckets:
+            enriched = materialize(enriched, codec=DENSE_CODEC)
+        return replace(self, enriched=enriched)
 
     def _joins_by_broadcast(self) -> bool:
         return all(map(fits_broadcast, self.dimensions.by_key().values()))
@@ -110,12 +121,18 @@ def read_crm(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> C
     return Crm.from_raw(partial(read_table, spark, data_dir), as_of)
 
 
-def read_updated_crm(spark: SparkSession, data_dir: str, as_of: date) -> Crm:
-    """The same after the change feed."""
+def read_updated_crm(spark: SparkSession, data_dir: str, as_of: date, store: bool = True) -> Crm:
+    """The same after the change feed. A caller that stores the deals itself turns ``store`` off."""
+    export = read_table(spark, data_dir, "opportunities")
     feed = read_table(spark, data_dir, "opportunity_updates")
-    raw = changes.apply_updates(read_table(spark, data_dir, "opportunities"), feed)
-    deals = materialize(cleaning.clean_opportunities(raw), codec=DENSE_CODEC)
-    return Crm.from_clean(deals, read_dimensions(spark, data_dir), as_of)
+    deals = cleaning.clean_opportunities(changes.apply_updates(export, feed))
+    dimensions = read_dimensions(spark, data_dir)
+    if store:
+        return Crm.from_clean(materialize(deals, codec=DENSE_CODEC), dimensions, as_of)
+    # All versions of the deals show which names are busy, and counting them takes no merge.
+    versions = export.unionByName(feed.select(*export.columns))
+    dimensions = dimensions.balanced_for(cleaning.clean_opportunities(versions))
+    return Crm(deals, dimensions, dimensions.enrich(deals, as_of), as_of)
 
 
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:

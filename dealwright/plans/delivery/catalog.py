@@ -14,6 +14,8 @@ from dealwright.sources.catalog_tables import point_table, point_view
 from dealwright.sources.files import Folder
 from dealwright.sources.warehouse import Commit, Replace, Warehouse
 
+_CLEAN = ("clean_opportunities", "clean_accounts", "clean_sales_teams", "clean_products")
+
 # Views that have a row for each row of another are stored as further columns of its table.
 _STORED_WITH = {"stage_transitions": "enrich_deals"}
 
@@ -25,7 +27,7 @@ def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
     the marts whatever happens to the export. No name moves until all ten models are written.
     """
     spark, views = warehouse.spark, crm.views()
-    warehouse.publish(_stage_models(crm.joined_wide(), warehouse))
+    warehouse.publish(_stage_models(crm, warehouse))
     home = Folder(spark, f"{warehouse.root}/_namespace").uri()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(home)}")
     for model, description in MODEL_DESCRIPTIONS.items():
@@ -37,16 +39,27 @@ def publish_models(crm: Crm, warehouse: Warehouse, namespace: str) -> None:
 
 
 def _stage_models(crm: Crm, warehouse: Warehouse) -> Commit:
-    """Write the rows of the views, the enriched deals only once, and build the marts from those."""
+    """Write the clean relations, the enriched deals and the marts, each from the ones before."""
+    clean = _stage_clean(crm, warehouse)
+    (folder,) = warehouse.locations("clean_opportunities", clean)
+    crm = replace(crm, deals=warehouse.read("clean_opportunities", clean)).joined_wide(folder)
+
     shown = crm.transitions.columns
-    tables = {name: rows for name, rows in crm.views().items() if name not in _STORED_WITH}
-    tables["enrich_deals"] = stage_transitions(
-        crm.enriched, carry=[name for name in crm.enriched.columns if name not in shown]
-    )
-    views = warehouse.stage({name: Replace(rows) for name, rows in tables.items()})
-    enriched = warehouse.read("enrich_deals", views).select(*crm.enriched.columns)
+    carry = [name for name in crm.enriched.columns if name not in shown]
+    joined = warehouse.stage({"enrich_deals": Replace(stage_transitions(crm.enriched, carry))})
+    enriched = warehouse.read("enrich_deals", joined).select(*crm.enriched.columns)
     marts = stage_marts(replace(crm, enriched=enriched), warehouse)
-    return replace(marts, tables={**marts.tables, **{name: views.tables[name] for name in tables}})
+
+    views = {name: clean.tables[name] for name in _CLEAN}
+    views["enrich_deals"] = joined.tables["enrich_deals"]
+    return replace(marts, tables={**marts.tables, **views})
+
+
+def _stage_clean(crm: Crm, warehouse: Warehouse) -> Commit:
+    """Write the clean relations, the deals laid out so that their first join needs no copy."""
+    views, layouts = crm.views(), {"clean_opportunities": crm.dimensions.first_buckets()}
+    changes = {name: Replace(views[name], layout=layouts.get(name)) for name in _CLEAN}
+    return warehouse.stage(changes)
 
 
 def published_models(spark: SparkSession, namespace: str) -> DataFrame:

@@ -33,7 +33,7 @@ def publish_model_catalog(
     """
     warehouse, namespace = Warehouse(spark, output_dir), namespace or f"crm_{uuid4().hex}"
     publish_models(read_crm(spark, data_dir), warehouse, namespace)
-    publish_models(read_updated_crm(spark, data_dir, as_of), warehouse, namespace)
+    publish_models(read_updated_crm(spark, data_dir, as_of, store=False), warehouse, namespace)
     return materialize(published_models(spark.newSession(), namespace), spark)
 
 

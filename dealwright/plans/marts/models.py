@@ -48,7 +48,11 @@ MARTS = {
         control="deal_score",
     ),
     "cohort_analysis": Mart(
-        lambda crm: cohorts.cohort_analysis(crm.enriched, reps.rep_tenure(crm.deals, crm.as_of)),
+        lambda crm: cohorts.cohort_analysis(
+            crm.enriched,
+            reps.rep_tenure(crm.deals, crm.as_of),
+            crm.dimensions.buckets.get("sales_agent"),
+        ),
         key=cohorts.COHORT_KEYS,
         deals="total_deals",
         control="total_revenue",

@@ -95,10 +95,15 @@ def attach_in_parts(
     ``parts`` is SQL over the key. Each part gets its own copy of the key's dimension rows.
     """
     dealt = facts.withColumn("_part", F.expr(f"int(pmod(xxhash64({dealt_by}), {parts}))"))
-    copies = dimension.where(f"{key} IS NOT NULL").withColumn(
+    copies = copies_per_part(dimension, key, parts)
+    return join_null_safe(dealt, copies, [key, "_part"], "left").drop("_part")
+
+
+def copies_per_part(dimension: DataFrame, key: str, parts: str) -> DataFrame:
+    """Each row that has a key, once for every ``_part`` of that key."""
+    return dimension.where(f"{key} IS NOT NULL").withColumn(
         "_part", F.expr(f"explode(sequence(0, {parts} - 1))")
     )
-    return join_null_safe(dealt, copies, [key, "_part"], "left").drop("_part")
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealwright.functions.expressions import named
+from dealwright.primitives.buckets import Buckets
 from dealwright.primitives.concurrency import in_parallel
 from dealwright.primitives.frames import (
     fits_broadcast,
@@ -50,12 +51,14 @@ BYTES_PER_BUCKET = 2**28
 class Replace:
     """The rows become the whole table, which is to be looked up by ``key`` if one is given.
 
-    ``expected_bytes`` then decides into how many buckets it is divided.
+    ``expected_bytes`` then decides into how many buckets it is divided. A table without a key may
+    be written in the ``layout`` of a later join.
     """
 
     rows: DataFrame
     key: Sequence[str] = ()
     expected_bytes: int = 0
+    layout: Buckets | None = None
 
 
 @dataclass(frozen=True)
@@ -166,9 +169,9 @@ class Warehouse:
         (touched,) = keys.select(F.collect_set(table.bucket())).first()
         return self._read(table.only(set(touched)), scan_matches, is_filtered=True)
 
-    def locations(self, name: str) -> list[str]:
-        """The plain Parquet folders of a table, for other tools to read."""
-        table = self._table(name, self.current)
+    def locations(self, name: str, commit: Commit | None = None) -> list[str]:
+        """The plain Parquet folders of a published or staged table, for other tools to read."""
+        table = self._table(name, commit or self.current)
         if table.upserts:
             raise ValueError(f"{name} has upserts; compact it first")
         return [f"{self.root}/{folder}" for folder in table.folders]
@@ -274,19 +277,25 @@ class Warehouse:
         rows, kept = change.rows, table.folders
         if not table.key:
             rows, kept = self._with_due_folders(table, rows)
-        written = self._new_folders(name, table, rows)
+        layout = change.layout if isinstance(change, Replace) else None
+        written = self._new_folders(name, table, rows, layout)
         return replace(table, folders=[*kept, *written], appends=table.appends + 1)
 
     def _buckets_for(self, size: int) -> int:
         fitting = min(max(size // BYTES_PER_BUCKET, DEFAULT_BUCKETS), MAX_DEFAULT_BUCKETS)
         return int(self.spark.conf.get(BUCKETS_SETTING, str(fitting)))
 
-    def _new_folders(self, name: str, table: StoredTable, rows: DataFrame) -> list[str]:
+    def _new_folders(
+        self, name: str, table: StoredTable, rows: DataFrame, layout: Buckets | None = None
+    ) -> list[str]:
         """Write rows in the table's layout and return the folders that hold them."""
         folder = f"{name}/{self.current.number + 1:010d}-{uuid4().hex}"
         path = f"{self.root}/{folder}"
         if not table.key:
-            rows.write.parquet(path, compression=DENSE_CODEC)
+            if layout:
+                layout.write(rows, path)
+            else:
+                rows.write.parquet(path, compression=DENSE_CODEC)
             return [folder]
         by_bucket = _dealt_by_bucket(rows.withColumn("_bucket", table.bucket()))
         by_bucket.sortWithinPartitions("_bucket", *table.key).write.parquet(

@@ -14,6 +14,7 @@ from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
 from dealwright.plans.loading.refresh import build_models
+from dealwright.plans.marts.descriptions import MODEL_DESCRIPTIONS
 from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
 from dealwright.sources.schemas import CORE_TABLES
@@ -25,6 +26,7 @@ from tests.support.plans import plan_of, written_plans
 from tests.support.tables import account, deal, frame, update, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+ALL_TABLES_LARGE = {BROADCAST_LIMIT: "-1", "spark.dealwright.minBucketedBytes": "0"}
 
 
 @pytest.mark.parametrize("name", ["consolidate_accounts", "match_orphan_accounts"])
@@ -70,6 +72,48 @@ def test_the_catalog_stores_the_enriched_deals_once_for_both_views(spark, awkwar
         assert_as_expected(view, name, awkward_dir)
 
 
+def shuffled_deals(table):
+    """How many shuffles in the table's plan carry single deals."""
+
+    def below(step):
+        is_deals = step.nodeName() == "Exchange" and "is_closed#" in step.output().toString()
+        children = step.children()
+        return is_deals + sum(below(children.apply(n)) for n in range(children.size()))
+
+    plan = table._jdf.queryExecution().executedPlan()
+    return below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def test_the_catalog_joins_many_deals_without_shuffling_them(spark, awkward_dir, settings):
+    def published(namespace):
+        all_jobs()["publish_model_catalog"](spark, awkward_dir, namespace=namespace)
+        return {name: spark.table(f"{namespace}.{name}") for name in MODEL_DESCRIPTIONS}
+
+    wanted = published("broadcast")
+    settings(ALL_TABLES_LARGE)
+    with written_plans(shuffled_deals) as shuffles:
+        found = published("bucketed")
+    assert set(shuffles) == {0}
+    for name, model in found.items():
+        assert model.dtypes == wanted[name].dtypes
+        assert_same_rows(rows(model), rows(wanted[name]))
+    assert not spark.catalog.listTables(pattern="dealwright_buckets_*")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_no_bucket_holds_all_closed_deals_of_a_busy_account(spark, settings, tmp_path):
+    deals = [deal(f"d{n}", "Won", account="busy") for n in range(1000)]
+    data_dir = write_tables(tmp_path, opportunities=deals, accounts=[account("busy")] * 2)
+    settings({**ALL_TABLES_LARGE, MAX_GROUP_ROWS_SETTING: "100"})
+    crm = read_crm(spark, data_dir)
+    joined = crm.dimensions.buckets["account"].attach(
+        crm.deals.drop("opportunity_id"), crm.dimensions.accounts
+    )
+    per_task = Counter(column(joined.selectExpr("spark_partition_id() AS task"), "task"))
+    assert (per_task.total(), shuffled_deals(joined)) == (2000, 0)
+    assert max(per_task.values()) < 2 * 2000 / crm.dimensions.buckets["account"].count
+
+
 def test_values_are_shuffled_one_by_one_only_for_crowded_keys(spark, settings, capsys):
     old = spark.range(60).selectExpr("greatest(id, 50) AS name", "id AS size", "1 AS same")
     new = old.selectExpr("name", "size + 1 AS size", "same")
