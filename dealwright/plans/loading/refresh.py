@@ -5,7 +5,7 @@ reads what the one before it stored and publishes all of its tables at once, so
 alone, and a stopped refresh is simply started again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -16,8 +16,13 @@ from dealwright.operators.checks import quality_report
 from dealwright.operators.profiling import profile_columns
 from dealwright.plans.crm import Crm
 from dealwright.plans.delivery.catalog import publish_models
-from dealwright.plans.marts.jobs import write_marts
-from dealwright.plans.marts.models import CHECKS, stored_marts, summarize_marts
+from dealwright.plans.marts.models import (
+    CHECKED_ENRICHED_COLUMNS,
+    CHECKS,
+    replace_marts,
+    stored_marts,
+    summarize_marts,
+)
 from dealwright.primitives.frames import union_all
 from dealwright.sources.csv_files import read_inferred_csv, read_typed_csv
 from dealwright.sources.schemas import CORE_TABLES
@@ -40,8 +45,11 @@ def full_refresh(
     ``as_of`` defaults to today. Failed checks are reported, and neither stop nor undo anything.
     """
     raw = _store_raw_tables(spark, export_dir, output_dir, file_names)
-    built = build_models(spark, output_dir, as_of, namespace)
-    failures = run_checks(spark, output_dir).groupBy("relation").agg(*named(n="sum(failures)"))
+    with scratch_scope(spark):
+        enriched = _store_models(spark, output_dir, as_of, namespace, CHECKED_ENRICHED_COLUMNS)
+        report = run_checks(spark, output_dir, enriched)
+    built = summarize_marts(stored_marts(_marts(spark, output_dir)))
+    failures = report.groupBy("relation").agg(*named(n="sum(failures)"))
     return union_all(
         [
             *(_phase(rows, "load", literal(name), "count(*)") for name, rows in raw.items()),
@@ -80,12 +88,9 @@ def build_models(
 
     With a namespace, all ten get lasting names in the catalog. Otherwise the views are temporary.
     """
-    crm = Crm.from_raw(_raw(spark, output_dir).read, as_of or date.today())
-    marts = _marts(spark, output_dir)
-    if not namespace:
-        return write_marts(crm, marts)
-    publish_models(crm, marts, namespace)
-    return summarize_marts(stored_marts(marts))
+    with scratch_scope(spark):
+        _store_models(spark, output_dir, as_of, namespace)
+    return summarize_marts(stored_marts(_marts(spark, output_dir)))
 
 
 def built_models(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -96,10 +101,33 @@ def built_models(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     return {**Crm.from_raw(_raw(spark, output_dir).read, as_of).views(), **built}
 
 
-def run_checks(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Check the views and the stored marts; the result is also stored, as ``quality_report``."""
-    report = quality_report(built_models(spark, output_dir), CHECKS)
-    return _marts(spark, output_dir).store("quality_report", report)
+def run_checks(
+    spark: SparkSession, output_dir: str, enriched: DataFrame | None = None
+) -> DataFrame:
+    """Check the views and the stored marts; the result is also stored, as ``quality_report``.
+
+    Given the ``enriched`` deals that the marts were just built from, it does not join them again.
+    """
+    models = built_models(spark, output_dir)
+    if enriched is not None:
+        models["enrich_deals"] = enriched
+    return _marts(spark, output_dir).store("quality_report", quality_report(models, CHECKS))
+
+
+def _store_models(
+    spark: SparkSession,
+    output_dir: str,
+    as_of: date | None,
+    namespace: str | None,
+    keep: Collection[str] = (),
+) -> DataFrame:
+    """Build from the stored raw tables and return the enriched deals, whole in ``keep``."""
+    crm = Crm.from_raw(_raw(spark, output_dir).read, as_of or date.today())
+    marts = _marts(spark, output_dir)
+    if not namespace:
+        return replace_marts(crm, marts, keep)
+    publish_models(crm, marts, namespace)
+    return spark.table(f"{namespace}.enrich_deals")
 
 
 def _store_raw_tables(

@@ -12,7 +12,13 @@ from dealwright.operators.checks import Check, quality_report
 from dealwright.operators.cleaning import clean_opportunities
 from dealwright.operators.enrichment import Dimensions
 from dealwright.plans.crm import Crm, read_crm, read_dimensions
-from dealwright.plans.marts.models import CHECKS, stage_marts, stored_marts, summarize_marts
+from dealwright.plans.marts.models import (
+    CHECKS,
+    replace_marts,
+    stage_marts,
+    stored_marts,
+    summarize_marts,
+)
 from dealwright.primitives.concurrency import in_parallel
 from dealwright.settings import EXPORT_DATE
 from dealwright.sources.scratch import scratch_scope
@@ -61,9 +67,8 @@ def build_marts(
 
 def write_marts(crm: Crm, warehouse: Warehouse) -> DataFrame:
     """:func:`build_marts` for relations from any source."""
-    crm.register_views()
     with scratch_scope(warehouse.spark):
-        warehouse.publish(stage_marts(crm.joined_for_marts(), warehouse))
+        replace_marts(crm, warehouse)
     return summarize_marts(stored_marts(warehouse))
 
 

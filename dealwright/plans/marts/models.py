@@ -1,6 +1,6 @@
 """Which marts there are, how each is built, and the checks that guard all ten models."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -98,6 +98,9 @@ CHECKS = (
     not_null("cohort_analysis", "engage_cohort_month"),
     won_value_positive("clean_opportunities"),
 )
+CHECKED_ENRICHED_COLUMNS = frozenset(
+    check.column for check in CHECKS if check.at_source().relation == "enrich_deals"
+)
 
 
 def compute_marts(crm: Crm, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
@@ -120,6 +123,17 @@ def stage_marts(crm: Crm, warehouse: Warehouse, names: Iterable[str] = MARTS) ->
         return warehouse.stage(changes, {"as_of": crm.as_of.isoformat()})
 
 
+def replace_marts(crm: Crm, warehouse: Warehouse, keep: Collection[str] = ()) -> DataFrame:
+    """Register the views, publish all four marts and return the enriched deals behind them.
+
+    Of those, the columns in ``keep`` are whole. They last as long as the open scratch scope.
+    """
+    crm.register_views()
+    joined = crm.joined_for_marts(keep)
+    warehouse.publish(stage_marts(joined, warehouse))
+    return joined.enriched
+
+
 def stored_marts(warehouse: Warehouse, commit: Commit | None = None) -> dict[str, DataFrame]:
     """The four published marts, or those of a staged commit."""
     return {name: warehouse.read(name, commit) for name in MARTS}

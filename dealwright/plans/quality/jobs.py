@@ -30,8 +30,8 @@ def quality_report(
     if marts_dir:
         relations = {**crm.views(), **models.stored_marts(Warehouse(spark, marts_dir))}
     else:
-        checked = {c.column for c in models.CHECKS if c.at_source().relation == "enrich_deals"}
-        relations = _checked_relations(crm.joined_for_marts(keep=checked), models.CHECKS)
+        joined = crm.joined_for_marts(keep=models.CHECKED_ENRICHED_COLUMNS)
+        relations = _checked_relations(joined, models.CHECKS)
     return checks.quality_report(relations, models.CHECKS)
 
 

@@ -13,10 +13,11 @@ from dealwright.plans.catalog import all_jobs
 from dealwright.plans.crm import read_crm
 from dealwright.plans.delivery.catalog import publish_models
 from dealwright.plans.delivery.snapshots import record_scores
-from dealwright.plans.loading.refresh import build_models
+from dealwright.plans.loading.refresh import RAW_TABLES, build_models, full_refresh, run_checks
 from dealwright.plans.marts.descriptions import MODEL_DESCRIPTIONS
 from dealwright.primitives.frames import estimated_bytes
 from dealwright.primitives.groups import MAX_GROUP_ROWS_SETTING
+from dealwright.sources.csv_files import write_csv
 from dealwright.sources.schemas import CORE_TABLES
 from dealwright.sources.tables import read_table
 from dealwright.sources.warehouse import Replace, Upsert, Warehouse
@@ -187,6 +188,18 @@ def test_a_refresh_builds_without_the_ids_of_closed_deals(spark, awkward_dir, se
     assert kept_of_closed_deals("opportunity_id", lambda: build_models(spark, tmp_path)) == [0]
 
 
+def test_a_refresh_checks_the_deals_that_its_build_joined(spark, awkward_dir, settings, tmp_path):
+    for table in RAW_TABLES:
+        write_csv(read_table(spark, awkward_dir, table), f"{tmp_path}/{table}.csv")
+    settings(ALL_TABLES_LARGE)
+    with written_plans(shuffled_deals) as shuffles:
+        assert len(rows(full_refresh(spark, tmp_path, tmp_path / "out"))) == 19
+    assert set(shuffles) == {0}
+    report = rows(Warehouse(spark, tmp_path / "out" / "marts").read("quality_report"))
+    assert_same_rows(report, rows(run_checks(spark, tmp_path / "out")))
+    assert spark.table("enrich_deals").count() > spark.table("clean_opportunities").count()
+
+
 def test_rows_that_no_upsert_touches_are_read_without_a_shuffle(spark, settings):
     settings({BROADCAST_LIMIT: "-1"})
     warehouse, ids = Warehouse(spark), spark.range(300).selectExpr("nullif(id, 0) AS id")
