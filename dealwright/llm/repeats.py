@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,8 +27,9 @@ from dealwright.functions.expressions import named
 from dealwright.llm.batches import Texts, opens_run, text_steps, whole_groups
 from dealwright.llm.bloom import BloomFilter, attach_sparse
 from dealwright.llm.burrows_wheeler import MAX_SYMBOLS, repeated_windows
-from dealwright.llm.spans import cut_out, merged
+from dealwright.llm.spans import cut_out, merged, once
 from dealwright.llm.tables import fingerprint, stored, stored_alone
+from dealwright.llm.workers import lean, limit_scan_batches
 from dealwright.primitives.frames import spread_by, union_all
 
 MIN_LENGTH = 200
@@ -54,6 +55,7 @@ def remove_repeats(
     """
     if not 1 <= min_length <= _BLOCK_BYTES or max_anchor_bytes > MAX_SYMBOLS // 4:
         raise ValueError("The minimum length or the bytes per anchor do not fit a block")
+    limit_scan_batches(docs.sparkSession)
     texts = docs.select(
         "doc_id", *named(key=fingerprint("text"), data="coalesce(binary(text), X'')")
     )
@@ -96,11 +98,12 @@ def _repeated_runs(
     )
 
     whole = named(first="0", windows=f"length(data) - {length - 1}")
+    search = lean(partial(_search_blocks, length=length))
     runs = [
         variants.where("copies > 1").select("key", *whole),
         spread_by(variants.where("NOT crowded").select("anchor", "key", "data"), "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search_blocks, length=length), "key binary, first int, windows int"),
+        .mapInArrow(search, "key binary, first int, windows int"),
     ]
     crowd = variants.where("crowded").select("key", "data")
     if not crowd.isEmpty():
@@ -118,7 +121,7 @@ def _repeated_runs(
 @stored_alone
 def _segments_with_shared_anchor(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The segments that may hold a repeat, with what is known about their anchors."""
-    cut = partial(_cut_segments, length=length, anchor_length=anchor_length)
+    cut = lean(partial(_cut_segments, length=length, anchor_length=anchor_length))
     schema = "key binary, first int, windows int, anchor long, digest long, periodic boolean"
     segments = stored(texts.mapInArrow(cut, schema))
     anchors = (
@@ -146,14 +149,20 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
         .groupBy("key")
         .agg(*named(wanted="collect_list(struct(first, windows, anchor, crowded, copies))"))
     )
-    data = f"substring(data, s.first + 1, s.windows + {length - 1}) AS data"
-    cut = f"transform(wanted, s -> struct(s.first, s.anchor, s.crowded, s.copies, {data}))"
+
+    def filled(segment: Column, text: Column) -> Column:
+        data = text.substr(segment["first"] + 1, segment["windows"] + (length - 1))
+        fields = [segment[name].alias(name) for name in ("first", "anchor", "crowded", "copies")]
+        return F.struct(*fields, data.alias("data"))
+
+    # Reading a binary column copies it, so a text is read once and not for each of its segments.
+    cut = once(F.col("data"), lambda text: F.transform("wanted", lambda s: filled(s, text)))
     return (
         BloomFilter.of(wanted, "key")
         .possible(texts)
         .dropDuplicates(["key"])
         .join(wanted, "key")
-        .select("key", F.inline(F.expr(cut)))
+        .select("key", F.inline(cut))
         .withColumn("variant", fingerprint("data"))
     )
 

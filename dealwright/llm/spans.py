@@ -19,7 +19,7 @@ def merged(spans: Column) -> Column:
 
     # Pairing the sorted starts with the sorted ends covers the same places, without any nesting.
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
-    return _once(F.struct(starts.alias("starts"), ends.alias("ends")), runs)
+    return once(F.struct(starts.alias("starts"), ends.alias("ends")), runs)
 
 
 def total_length(runs: Column) -> Column:
@@ -39,7 +39,7 @@ def cut_out(data: Column, runs: Column, filler: bytes = b"", unit: int = 1) -> C
         # Casts between bytes and strings copy the bytes unchecked, even amid a character.
         return F.array_join(F.zip_with(starts, ends, between), filler.decode()).cast("binary")
 
-    cut = _once(F.struct(data.alias("data"), runs.alias("runs")), remainder)
+    cut = once(F.struct(data.alias("data"), runs.alias("runs")), remainder)
     return F.when(F.size(runs) > 0, cut).otherwise(data)
 
 
@@ -54,6 +54,6 @@ def with_text(packed: DataFrame, text: Column) -> DataFrame:
     return changed.select(row.alias("row")).select("row.*")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Named inside a lambda, it would be evaluated for every element."""
     return F.transform(F.array(value), use)[0]

@@ -1,4 +1,4 @@
-"""Keeping small the memory that Python tasks take outside an executor's heap."""
+"""Keeping small the memory that tasks take for texts, inside and outside an executor's heap."""
 
 import ctypes
 from collections.abc import Callable, Iterator
@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
+SCAN_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+SCAN_ROWS = 2**7
 
 Task = Callable[[Iterator], Iterator]
 
@@ -20,9 +22,7 @@ def lean(task: Task) -> Task:
     and its idle workers keep. The active session therefore gets a limit on the bytes of a batch,
     unless it has one. No result depends on it.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _set_default(SparkSession.active(), BATCH_BYTES_SETTING, BATCH_BYTES)
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
@@ -32,6 +32,20 @@ def lean(task: Task) -> Task:
     return run
 
 
+def limit_scan_batches(spark: SparkSession) -> None:
+    """Have the session decode Parquet a few rows at a time, unless it has a limit of its own.
+
+    Spark's usual batch of 4,096 documents lies in one array, which every task grows anew by
+    doubling, and the heap grows to make room for such arrays. No result depends on the limit.
+    """
+    _set_default(spark, SCAN_ROWS_SETTING, SCAN_ROWS)
+
+
+def _set_default(spark: SparkSession, setting: str, value: int) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def _release_freed_memory() -> None:
     pa.default_memory_pool().release_unused()
     # NumPy and tokenizers allocate through the C library. Only glibc has this call.

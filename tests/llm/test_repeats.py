@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -11,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealwright.llm import jobs
+from dealwright.llm import jobs, repeats
 from dealwright.llm.burrows_wheeler import common_prefixes, suffix_array
 from dealwright.llm.repeats import remove_repeats
+from dealwright.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, SCAN_ROWS, SCAN_ROWS_SETTING
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.compare import rows
+from tests.support.plans import written_plans
 
 
 def brute_force(docs, length):
@@ -81,6 +84,35 @@ def test_no_documents_give_no_rows(spark):
     assert_as_brute_force(spark, [], 200)
 
 
+def test_a_text_is_not_read_anew_for_each_of_its_segments(spark):
+    docs = [(n, f"{prose(n, 50)} {prose('shared', 100)}") for n in range(2)]
+    with written_plans() as plans:
+        assert_as_brute_force(spark, docs, 200)
+    cut_from = {source for plan in plans for source in re.findall(r"substr(?:ing)?\((\w+)", plan)}
+    assert "lambda" in cut_from
+    assert "data" not in cut_from
+
+
+def test_texts_are_read_and_hashed_in_small_batches(spark, settings, monkeypatch):
+    for setting in (BATCH_BYTES_SETTING, SCAN_ROWS_SETTING):
+        settings({setting: 1})
+        spark.conf.unset(setting)
+    count, size, cut = 100, 2**16, repeats._cut_segments
+
+    def cut_small_batches(batches, **options):
+        for batch in batches:
+            if batch.nbytes > BATCH_BYTES + 2 * size:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from cut([batch], **options)
+
+    monkeypatch.setattr(repeats, "_cut_segments", cut_small_batches)
+    docs = [(n, random.Random(n).randbytes(size // 2).hex()) for n in range(count)]
+    with written_plans(lambda _: spark.conf.get(SCAN_ROWS_SETTING)) as scan_rows:
+        found = remove_repeats(documents(spark, docs).coalesce(1))
+    assert sorted(rows(found, "doc_id", "kept")) == [(n, text.encode()) for n, text in docs]
+    assert set(scan_rows) == {str(SCAN_ROWS)}
+
+
 def test_the_job_digests_what_is_left(spark, sample_dir):
     docs = rows(jobs.read_corpus_table(spark, sample_dir), "doc_id", "text")
     wanted = [

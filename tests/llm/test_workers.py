@@ -3,7 +3,13 @@
 import pyarrow as pa
 import pytest
 
-from dealwright.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, lean
+from dealwright.llm.workers import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    SCAN_ROWS_SETTING,
+    lean,
+    limit_scan_batches,
+)
 from tests.support.compare import rows
 
 TEXTS, TEXT_BYTES = 300, 2**16
@@ -24,3 +30,9 @@ def test_batches_keep_to_the_limit_of_the_session_or_else_the_default(spark, set
     counts = [texts for (texts,) in rows(texts.mapInArrow(count, "texts long"))]
     assert sum(counts) == TEXTS
     assert max(counts) == pytest.approx((own_limit or BATCH_BYTES) / TEXT_BYTES, abs=1)
+
+
+def test_a_session_keeps_its_own_size_of_scan_batches(spark, settings):
+    settings({SCAN_ROWS_SETTING: 1000})
+    limit_scan_batches(spark)
+    assert spark.conf.get(SCAN_ROWS_SETTING) == "1000"
